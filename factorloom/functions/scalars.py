@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from itertools import combinations
 
@@ -22,6 +22,11 @@ def days(values: Iterable[date]) -> str:
     return f"CAST(array({', '.join(map(day, values))}) AS ARRAY<DATE>)"
 
 
+def on_days(column: str, values: Collection[date]) -> str:
+    """True where ``column`` is one of the dates."""
+    return f"{column} IN ({', '.join(map(day, sorted(values)))})" if values else "false"
+
+
 def month_start(moment: str) -> str:
     """The first day of the month of a date or a timestamp without zone."""
     return f"trunc(CAST({moment} AS DATE), 'month')"

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from factorloom.functions.factors import LOOKBACK, RETURN_FACTORS, SIZE_FACTORS, past_return
-from factorloom.functions.scalars import all_present, day, month_number
+from factorloom.functions.scalars import all_present, month_number, on_days
 from factorloom.operators.cleaning import null_non_finite
 from factorloom.operators.grouping import TICKER_HISTORY, distinct_dates, newest_rows
 from factorloom.operators.standardize import with_zscores
@@ -79,8 +79,8 @@ def engineer_features(raw: DataFrame, bounds: Bounds | None = None, *, keep_unla
 
 
 def features_of_dates(raw: DataFrame, bounds: Bounds, dates: Sequence[date]) -> DataFrame:
-    """The rows of ``engineer_features`` for the given dates, of which there must be at least one."""
-    wanted = unscaled_features(raw, bounds).where(f"trade_date IN ({', '.join(map(day, dates))})")
+    """The rows of ``engineer_features`` for the given dates."""
+    wanted = unscaled_features(raw, bounds).where(on_days("trade_date", dates))
     return model_ready(with_zscores(wanted, MEASURES, len(dates)))
 
 

@@ -1,8 +1,8 @@
 """Exact, linearly interpolated quantiles of columns that no single task could hold.
 
-Spark's ``percentile`` gathers every distinct value in one task. Here the values are counted in
-slices, only the slices that contain a wanted position are kept, and that is repeated until what is
-left is small. The full column is scanned a few times but never shuffled.
+Spark's ``percentile`` gathers every distinct value in one task. Here the range in which a wanted
+value lies is narrowed first, the values below that range are only counted, and just the few inside
+it are sorted. The full column is scanned a few times but never shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +18,10 @@ from factorloom.operators.lookups import as_lookup
 from factorloom.operators.slicing import with_slices
 from factorloom.session import checkpoint, rows_per_task
 
-# Each narrowing pass shrinks the candidates for a position by about this factor.
+# One task merges the quantile sketches of all partitions, so there must not be too many of those.
+MAX_SKETCHES = 4096
+
+_SKETCH_ACCURACY = 5000
 _FANOUT = 256
 
 
@@ -28,39 +31,41 @@ def exact_quantiles(rows: DataFrame, column: str, probabilities: Sequence[float]
     count = values.count()
     if not count:
         return [None] * len(probabilities)
-    positions = [(count - 1) * probability for probability in probabilities]
-    value_at = _values_at(values, count, {side(position) for position in positions for side in (floor, ceil)})
-    return [
-        value_at[floor(position)] + (value_at[ceil(position)] - value_at[floor(position)]) * (position - floor(position))
-        for position in positions
-    ]
-
-
-def _values_at(values: DataFrame, count: int, positions: set[int]) -> dict[int, float]:
-    """The values that sorting would put at the given zero-based positions."""
-    limit = rows_per_task(values.sparkSession)
-    if count <= limit:
-        ordered = values.selectExpr("sort_array(collect_list(value)) AS ordered")
-        wanted = sorted(positions)
-        return dict(zip(wanted, ordered.selectExpr(*(f"ordered[{position}]" for position in wanted)).first()))
-
-    sliced = with_slices(values, "value", count, _FANOUT)
-    histogram = sorted(aggregate(sliced, ["slice"], "count(*)", "min(value)", "max(value)").collect())
-    found, moved_to, kept_ranges = {}, {}, []
-    start = kept_count = 0
-    for _, size, low, high in histogram:
-        inside = [position for position in positions if start <= position < start + size]
-        if low == high:
-            found.update(dict.fromkeys(inside, low))
-        elif inside:
-            moved_to.update({position: position - start + kept_count for position in inside})
-            kept_ranges.append(f"value BETWEEN {double(low)} AND {double(high)}")
-            kept_count += size
-        start += size
-    if moved_to:
-        kept = values.where(" OR ".join(kept_ranges))
-        narrowed = _values_at(checkpoint(kept) if kept_count > limit else kept, kept_count, set(moved_to.values()))
-        found.update({position: narrowed[moved] for position, moved in moved_to.items()})
+    places = [(count - 1) * probability for probability in probabilities]
+    neighbours = _values_at(values, count, [[floor(place), ceil(place)] for place in places])
+    return [low + (high - low) * (place - floor(place)) for place, (low, high) in zip(places, neighbours)]
+
+
+def _values_at(values: DataFrame, count: int, runs: list[list[int]]) -> list[list[float]]:
+    """The values that sorting would put at each run of neighbouring, zero-based positions."""
+    # A sketch misplaces a value by at most half this slack, so a bracket holds at most four times as many.
+    slack = 2 * count // _SKETCH_ACCURACY + 2
+    fits = 4 * slack <= max(rows_per_task(values.sparkSession), 8)
+    shares = [min(1.0, max(0.0, end / count)) for run in runs for end in (run[0] - slack, run[-1] + 1 + slack)]
+    sketch = f"percentile_approx(value, array({', '.join(map(double, shares))}), {_SKETCH_ACCURACY})"
+    ends = values.coalesce(MAX_SKETCHES).selectExpr(sketch).first()[0]
+    brackets = list(zip(ends[::2], ends[1::2]))
+
+    def between(low: float, high: float) -> str:
+        return f"value > {double(low)} AND value < {double(high)}"
+
+    def tally(low: float, high: float) -> str:
+        return f"""struct(
+            count_if(value < {double(low)}) AS below_low, count_if(value <= {double(low)}) AS up_to_low,
+            count_if(value < {double(high)}) AS below_high, count_if(value <= {double(high)}) AS up_to_high,
+            sort_array(collect_list(value) FILTER (WHERE {fits} AND {between(low, high)})) AS inside)"""
+
+    found = []
+    for run, (low, high), seen in zip(runs, brackets, values.selectExpr(*(tally(*ends) for ends in brackets)).first()):
+        if run[0] < seen.below_low or run[-1] >= seen.up_to_high:
+            raise RuntimeError("The values changed between two scans, so their quantiles can't be found.")
+        inner = [position - seen.up_to_low for position in run if seen.up_to_low <= position < seen.below_high]
+        if fits or not inner:
+            middle = [seen.inside[position] for position in inner]
+        else:
+            [middle] = _values_at(checkpoint(values.where(between(low, high))), seen.below_high - seen.up_to_low, [inner])
+        at_low = sum(position < seen.up_to_low for position in run)
+        found.append([low] * at_low + middle + [high] * (len(run) - at_low - len(middle)))
     return found
 
 

@@ -13,6 +13,8 @@ from factorloom.operators.lookups import as_lookup
 from factorloom.operators.slicing import with_slices
 from factorloom.session import checkpoint, rows_per_task
 
+_MIN_SLICES = 64
+
 
 def with_standing(
     rows: DataFrame, by: Sequence[str], values: Sequence[str], *, sized_by: DataFrame | None = None
@@ -23,20 +25,22 @@ def with_standing(
     smaller value, and ``v_up_to``, which includes the ties. ``group_size`` counts them all. Ranks
     under any tie rule, and quantile buckets, follow from these.
 
-    Groups are counted first. If each fits a task, a plain window does the work; otherwise they are
-    sorted in slices. ``sized_by`` may name a superset of ``rows`` that is cheaper to count.
+    Groups are counted first. They are sorted in slices if one is too large for a task, or is large
+    and holds so much of the data that the other tasks would wait for it; otherwise a plain window
+    does the work. ``sized_by`` may name a superset of ``rows`` that is cheaper to count.
     """
     sizes = aggregate(rows if sized_by is None else sized_by, by, "count(*) AS size")
     row_count, largest = sizes.selectExpr("sum(size)", "coalesce(max(size), 0)").first()
     limit = rows_per_task(rows.sparkSession)
-    if largest <= limit:
+    if largest <= limit // 10 or largest <= min(limit, row_count // 10):
         group = ", ".join(by)
         counts = [count for value in values for count in _window_counts(group, value, offset="0L")]
         return rows.selectExpr("*", *counts, f"count(*) OVER (PARTITION BY {group}) AS group_size")
+    slice_count = max(_MIN_SLICES, ceil(4 * row_count / limit))
     for value in values:
         # Slices are counted and sorted in separate passes, which must see the same values to the last bit.
         settled = checkpoint(rows.drop("group_size"))
-        rows = _standing_from_slices(with_slices(settled, value, row_count, ceil(4 * row_count / limit)), by, value)
+        rows = _standing_from_slices(with_slices(settled, value, row_count, slice_count), by, value)
     return rows
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from factorloom.functions.scalars import all_present, double, month_start
 from factorloom.operators.factor_analysis import feature_values
 from factorloom.operators.grouping import aggregate
+from factorloom.operators.quantiles import MAX_SKETCHES
 from factorloom.operators.winsorize import RETURN, TAILS
 
 # Sketches of input partitions are first merged in this many groups, so that no task merges them all.
@@ -18,9 +19,8 @@ _MERGE_GROUPS = 256
 def approx_return_bounds(raw: DataFrame, rank_error: float = 0.0002) -> DataFrame:
     """One row: the number of returns, and two of them within ``rank_error`` of the clipping percentiles."""
     estimate = f"percentile_approx({RETURN}, array({', '.join(map(double, TAILS))}), {ceil(1 / rank_error)})"
-    return raw.selectExpr(f"count({RETURN}) AS value_count", f"{estimate} AS bounds").selectExpr(
-        "value_count", "bounds[0] AS lower_bound", "bounds[1] AS upper_bound"
-    )
+    sketched = raw.coalesce(MAX_SKETCHES).selectExpr(f"count({RETURN}) AS value_count", f"{estimate} AS bounds")
+    return sketched.selectExpr("value_count", "bounds[0] AS lower_bound", "bounds[1] AS upper_bound")
 
 
 def approx_feature_quantiles(features: DataFrame, rank_error: float = 0.001) -> DataFrame:

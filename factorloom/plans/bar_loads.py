@@ -58,11 +58,9 @@ def ingest_quotes(quotes: DataFrame, universe: DataFrame, raw: Table, as_of: dat
     return appended
 
 
-def record_rejects(downloads: DataFrame, universe: DataFrame, rejects: ParquetTable) -> int:
+def record_rejects(downloads: DataFrame, universe: DataFrame, rejects: ParquetTable) -> None:
     """Store the symbols that each run in ``downloads`` had to skip, in place of any earlier list for that run."""
-    count = rejects.replace_dates(symbol_rejects(downloads, universe), distinct_dates(downloads, "run_date"))
-    log.info("Recorded %d rejected symbols", count)
-    return count
+    rejects.replace_dates(symbol_rejects(downloads, universe), distinct_dates(downloads, "run_date"))
 
 
 def load_bar_lines(lines: DataFrame, bars: ParquetTable, quarantine: ParquetTable, load: str) -> tuple[int, int]:

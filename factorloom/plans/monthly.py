@@ -44,9 +44,11 @@ class Warehouse:
     signals: Table
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> Warehouse:
-        """Parquet tables under ``folder``."""
-        return cls(*(ParquetTable(spark, f"{folder}/{name}", schema) for name, schema in _TABLES.items()))
+    def in_folder(cls, spark: SparkSession, folder: str, *, partitioned: bool = True) -> Warehouse:
+        """Parquet tables under ``folder``, by default partitioned by date."""
+        return cls(
+            *(ParquetTable(spark, f"{folder}/{name}", schema, partitioned=partitioned) for name, schema in _TABLES.items())
+        )
 
     @classmethod
     def in_database(cls, spark: SparkSession, options: Mapping[str, str]) -> Warehouse:

@@ -70,6 +70,6 @@ def feature_incremental_upsert(spark: SparkSession, data_dir: str, new_from: dat
     raw.append(history.where(f"trade_date >= {day(new_from)}"))
     updated = update_features(raw, table, bounds)
 
-    untouched = table.read(set(table.dates()) - set(updated)).selectExpr("*", "false AS is_new")
+    untouched = table.read(table.dates() - set(updated)).selectExpr("*", "false AS is_new")
     rewritten = table.read(updated).join(first_build, list(KEY), "left")
     return untouched.unionByName(rewritten.selectExpr(*FEATURE_TABLE.names, "was_built IS NULL AS is_new"))

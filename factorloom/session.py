@@ -1,4 +1,4 @@
-"""The Spark session, its shared scratch space and the two size limits that steer query plans."""
+"""The Spark session, its shared scratch space and the size limits that steer query plans."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.factorloom.rowsPerTask"
 BROADCAST_ROWS = "spark.factorloom.broadcastRows"
+PARTITION_FROM_BYTES = "spark.factorloom.partitionFromBytes"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,7 +29,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def rows_per_task(spark: SparkSession) -> int:
     """The largest group that one task may sort alone. Larger groups are split by value."""
-    return int(spark.conf.get(ROWS_PER_TASK, "250000"))
+    return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
 def broadcast_rows(spark: SparkSession) -> int:
@@ -36,6 +37,11 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS, "200000"))
 
 
+def partition_from_bytes(spark: SparkSession) -> int:
+    """The size of market data from which a folder per date saves more than its many files cost."""
+    return int(spark.conf.get(PARTITION_FROM_BYTES, str(1 << 30)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, registered for checkpoints on first use.
 

@@ -1,4 +1,4 @@
-"""Stored tables, and their default form: Parquet folders by date, listed in a manifest.
+"""Stored tables, and their default form: Parquet folders listed in a manifest.
 
 Spark's own ``append`` and ``overwrite`` can stop halfway. Half an appended month would raise the
 table's latest date and lock the other half out for good, and half an overwrite loses data. So each
@@ -14,19 +14,22 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from factorloom.functions.scalars import on_days
 from factorloom.operators.cleaning import null_non_finite
+from factorloom.operators.grouping import aggregate
 from factorloom.operators.lookups import local_frame
+from factorloom.sources.folders import Folder
 
 _MANIFESTS = "_manifests"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WRITE = "write="
 
 
 class Table(Protocol):
@@ -51,43 +54,52 @@ class ConcurrentWrite(RuntimeError):
 
 class _Manifest(NamedTuple):
     version: int
-    folders: list[str]
+    # Each live folder, relative to the table, with the ISO dates that it holds.
+    folders: dict[str, list[str]]
     labels: list[str]
 
 
 class ParquetTable:
-    """A table at ``path`` on any file system that Spark can reach.
+    """A table at ``path``.
 
-    ``date_column`` names the partition column, which must not be null; None stores the table
-    unpartitioned. A write may carry a ``label``, which is published with it, so that a job can tell
-    after a restart whether that write took place.
+    ``date_column`` names a column without nulls by which parts of the table are read and replaced;
+    None suits a table that is only ever used whole. Writes make a folder per date unless
+    ``partitioned`` is turned off, which spares a small table many tiny files and may be changed at
+    any time. A write may carry a ``label``, which is published with it, so that a job can tell after
+    a restart whether that write took place.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, date_column: str | None = "trade_date"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        date_column: str | None = "trade_date",
+        *,
+        partitioned: bool = True,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.date_column = date_column
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
+        self.partitioned = partitioned and date_column is not None
+        self._root = Folder(spark, path)
         self._last_scan: tuple[list[str], DataFrame] | None = None
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows stored now, of all dates or of the given ones. Later writes don't change the result."""
         folders = self._manifest().folders
-        if dates is not None:
-            wanted = set(dates)
-            folders = [folder for folder in folders if _date_of(folder) in wanted]
-        return self._scan(folders)
+        if dates is None:
+            return self._scan(folders)
+        return self._scan(_holding(folders, dates)).where(on_days(self.date_column, dates))
 
     def written_since(self, version: int) -> DataFrame:
-        """The stored rows that were written after ``version``, found without reading the others."""
-        earlier = set(self._manifest(version).folders)
-        return self._scan([folder for folder in self._manifest().folders if folder not in earlier])
+        """The stored rows that were written or rewritten after ``version``, found without reading the others."""
+        return self._scan(self._manifest().folders.keys() - self._manifest(version).folders.keys())
 
-    def dates(self) -> list[date]:
-        """The stored dates, oldest first, found without reading any row."""
-        return sorted(set(map(_date_of, self._manifest().folders)))
+    def dates(self) -> set[date]:
+        """The stored dates, found without reading any row."""
+        return _dates_in(self._manifest().folders)
 
     def latest_date(self) -> date | None:
         """The greatest stored date; None if the table is empty."""
@@ -95,7 +107,7 @@ class ParquetTable:
 
     def version(self) -> int:
         """The number of writes that have changed the table."""
-        published = (name.removesuffix(".json") for name in self._list(_MANIFESTS) if name.endswith(".json"))
+        published = (name.removesuffix(".json") for name in self._root.names(_MANIFESTS) if name.endswith(".json"))
         return max(map(int, published), default=0)
 
     def labels(self) -> list[str]:
@@ -104,97 +116,92 @@ class ParquetTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add all of ``rows`` or none, and return their number. No rows leave the table as it is."""
-        current = self._manifest()
-        return self._write(rows, current, current.folders, label)
+        return self._write(rows, self._manifest(), (), label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> int:
         """Make ``rows`` the whole table, whatever columns it had, and return their number."""
-        return self._write(rows, self._manifest(), [], label)
+        current = self._manifest()
+        return self._write(rows, current, current.folders, label)
 
-    def replace_dates(self, rows: DataFrame, dates: Collection[date], label: str | None = None) -> int:
-        """Put ``rows`` in place of everything stored for ``dates``. The files of other dates stay."""
-        current, replaced = self._manifest(), set(dates)
-        return self._write(rows, current, [f for f in current.folders if _date_of(f) not in replaced], label)
+    def replace_dates(self, rows: DataFrame, dates: Collection[date], label: str | None = None) -> None:
+        """Put ``rows`` in place of everything stored for ``dates``. Folders that hold none of those dates stay."""
+        current = self._manifest()
+        outdated = _holding(current.folders, dates)
+        if neighbours := _dates_in(outdated) - set(dates):
+            rows = self._scan(outdated).where(on_days(self.date_column, neighbours)).unionByName(self._typed(rows))
+        self._write(rows, current, outdated, label)
 
     def unused_folders(self) -> list[str]:
         """Replaced or abandoned folders, which a retention job may delete while no job uses the table."""
-        live = set(self._manifest().folders)
-        writes = [name for name in self._list() if name.startswith("write=")]
-        return [f"{self.path}/{folder}" for write in writes for folder in self._folders_of(write) if folder not in live]
-
-    def _write(self, rows: DataFrame, current: _Manifest, kept: list[str], label: str | None) -> int:
-        write = f"write={uuid.uuid4()}"
-        try:
-            self._save(rows, write)
-            added = self._folders_of(write)
-            if any(folder.endswith(_NULL_PARTITION) for folder in added):
-                raise ValueError(f"Rows without a {self.date_column} can't be stored in {self.path}.")
-            count = self._scan(added).count() if added else 0
-        except Exception:
-            self._files.delete(self._at(write), True)
-            raise
-        if not count:
-            self._files.delete(self._at(write), True)
-            added = []
-        if kept + added != current.folders:
-            self._publish(_Manifest(current.version + 1, kept + added, current.labels + ([label] if label else [])))
+        live, unused = self._manifest().folders, []
+        for write in (name for name in self._root.names() if name.startswith(_WRITE)):
+            parts = [f"{write}/{name}" for name in self._root.names(write) if name.startswith(f"{self.date_column}=")]
+            unused += [f"{self.path}/{folder}" for folder in parts or [write] if folder not in live]
+        return unused
+
+    def _write(self, rows: DataFrame, current: _Manifest, outdated: Collection[str], label: str | None) -> int:
+        folders = {folder: held for folder, held in current.folders.items() if folder not in outdated}
+        with self._root.attempt(_WRITE) as write:
+            count, added = self._save(self._typed(rows), write.name)
+            if count:
+                write.kept = True
+                folders.update(added)
+        if folders != current.folders:
+            manifest = _Manifest(current.version + 1, folders, [*current.labels, label] if label else current.labels)
+            if not self._root.create_text(_manifest_name(manifest.version), json.dumps(manifest._asdict())):
+                raise ConcurrentWrite(f"Version {manifest.version} of {self.path} was written by another job.")
         return count
 
-    def _save(self, rows: DataFrame, write: str) -> None:
-        partitions = [self.date_column] if self.date_column else []
-        typed = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
-        # Rebalancing gathers a small date in one file and splits a large one over many tasks.
-        balanced = typed.hint("rebalance", *partitions) if partitions else typed
-        balanced.write.partitionBy(partitions).parquet(f"{self.path}/{write}")
-
-    def _folders_of(self, write: str) -> list[str]:
-        if not self.date_column:
-            return [write]
-        return [f"{write}/{name}" for name in self._list(write) if name.startswith(f"{self.date_column}=")]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _save(self, rows: DataFrame, write: str) -> tuple[int, dict[str, list[str]]]:
+        """Write the rows, and return their number and their folders as read back."""
+        if self.partitioned:
+            # Rebalancing gathers a small date in one file and splits a large one over many tasks.
+            rows.hint("rebalance", self.date_column).write.partitionBy(self.date_column).parquet(f"{self.path}/{write}")
+            folders = [f"{write}/{name}" for name in self._root.names(write) if name.startswith(f"{self.date_column}=")]
+        else:
+            rows.write.parquet(f"{self.path}/{write}")
+            folders = [write]
+        if self.date_column is None:
+            return self._scan(folders).count(), {write: []}
+
+        per_date = dict(aggregate(self._scan(folders), [self.date_column], "count(*)").collect())
+        if None in per_date:
+            raise ValueError(f"Rows without a {self.date_column} can't be stored in {self.path}.")
+        held = sorted(map(date.isoformat, per_date))
+        added = {f"{write}/{self.date_column}={day}": [day] for day in held} if self.partitioned else {write: held}
+        return sum(per_date.values()), added
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             return local_frame(self.spark, [], self.schema)
         # Folders never change, so the listing made to count a write also serves the read after it.
-        if self._last_scan is None or self._last_scan[0] != folders:
-            reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-            stored = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-            self._last_scan = folders, null_non_finite(stored.selectExpr(*self.schema.names))
+        wanted = sorted(folders)
+        if self._last_scan is None or self._last_scan[0] != wanted:
+            by_date, whole = [f for f in wanted if "/" in f], [f for f in wanted if "/" not in f]
+            scans = (self._scan_alike(alike) for alike in (by_date, whole) if alike)
+            self._last_scan = wanted, null_non_finite(reduce(DataFrame.unionByName, scans))
         return self._last_scan[1]
 
+    def _scan_alike(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*self.schema.names)
+
     def _manifest(self, version: int | None = None) -> _Manifest:
         version = self.version() if version is None else version
-        if not version:
-            return _Manifest(0, [], [])
-        stream = self._files.open(self._manifest_path(version))
-        try:
-            return _Manifest(**json.loads(bytes(stream.readAllBytes())))
-        finally:
-            stream.close()
-
-    def _publish(self, manifest: _Manifest) -> None:
-        draft = self._at(_MANIFESTS, f"{uuid.uuid4().hex}.draft")
-        final = self._manifest_path(manifest.version)
-        stream = self._files.create(draft)
-        try:
-            stream.write(json.dumps(manifest._asdict()).encode())
-        finally:
-            stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise ConcurrentWrite(f"Version {manifest.version} of {self.path} was written by another job.")
-
-    def _manifest_path(self, version: int):
-        return self._at(_MANIFESTS, f"{version:010d}.json")
-
-    def _at(self, *names: str):
-        return self._hadoop_path("/".join([self.path, *names]))
-
-    def _list(self, *names: str) -> list[str]:
-        folder = self._at(*names)
-        if not self._files.exists(folder):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(folder))
-
-
-def _date_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
+        return _Manifest(**json.loads(self._root.read_text(_manifest_name(version)))) if version else _Manifest(0, {}, [])
+
+
+def _manifest_name(version: int) -> str:
+    return f"{_MANIFESTS}/{version:010d}.json"
+
+
+def _holding(folders: dict[str, list[str]], dates: Collection[date]) -> dict[str, list[str]]:
+    wanted = {value.isoformat() for value in dates}
+    return {folder: held for folder, held in folders.items() if wanted.intersection(held)}
+
+
+def _dates_in(folders: dict[str, list[str]]) -> set[date]:
+    return {date.fromisoformat(value) for held in folders.values() for value in held}
