@@ -12,9 +12,6 @@ from factorloom.operators.grouping import aggregate
 from factorloom.operators.quantiles import MAX_SKETCHES
 from factorloom.operators.winsorize import RETURN, TAILS
 
-# Sketches of input partitions are first merged in this many groups, so that no task merges them all.
-_MERGE_GROUPS = 256
-
 
 def approx_return_bounds(raw: DataFrame, rank_error: float = 0.0002) -> DataFrame:
     """One row: the number of returns, and two of them within ``rank_error`` of the clipping percentiles."""
@@ -26,7 +23,7 @@ def approx_return_bounds(raw: DataFrame, rank_error: float = 0.0002) -> DataFram
 def approx_feature_quantiles(features: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Per date and feature, values within ``rank_error`` of the 1st, 50th and 99th percentiles."""
     estimates = aggregate(
-        feature_values(features),
+        feature_values(features.coalesce(MAX_SKETCHES)),
         ["trade_date", "feature_name"],
         "count(*) AS value_count",
         f"percentile_approx(value, array(0.01D, 0.5D, 0.99D), {ceil(1 / rank_error)}) AS at",
@@ -56,15 +53,8 @@ def approx_busiest_symbols(quotes: DataFrame, share: float = 0.01) -> DataFrame:
 
     The sketch is sized to miscount by under a tenth of ``share``, and the cut lies midway between the two limits.
     """
-    tracked = ceil(40 / share)
-    parts = aggregate(
-        quotes.where("symbol IS NOT NULL").selectExpr("symbol", f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS part"),
-        ["part"],
-        "count(*) AS row_count",
-        f"approx_top_k_accumulate(symbol, {tracked}) AS sketch",
-    )
-    merged = parts.selectExpr("sum(row_count) AS total_rows", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
-    return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {ceil(2 / share)})) AS (symbol, row_estimate)", "total_rows")
-        .where(f"row_estimate >= {double(0.75 * share)} * total_rows")
+    sketched = quotes.coalesce(MAX_SKETCHES).where("symbol IS NOT NULL").selectExpr(
+        "count(*) AS total_rows", f"approx_top_k(symbol, {ceil(2 / share)}, {ceil(40 / share)}) AS busiest"
     )
+    listed = sketched.selectExpr("inline(busiest) AS (symbol, row_estimate)", "total_rows")
+    return listed.where(f"row_estimate >= {double(0.75 * share)} * total_rows")
