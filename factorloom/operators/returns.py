@@ -58,23 +58,21 @@ def with_returns(bars: DataFrame, series: Sequence[str] = ("symbol",)) -> DataFr
     )
 
 
-def raw_rows(returns: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Shape bars that have a ticker and a previous bar as raw rows.
+def raw_rows(returns: DataFrame, one_per: Sequence[str]) -> DataFrame:
+    """Shape bars that have a ticker and a previous bar as raw rows, keeping the ``one_per`` columns.
 
-    Where several listings of one security have a bar on the same date, the smallest symbol stands
-    for it. ``within`` names further key columns, which are kept.
+    Where several listings of a security agree in those columns, the smallest symbol stands for it.
     """
-    listings = returns.where("previous_date IS NOT NULL").selectExpr(
-        *KEY, *within, "symbol", "close_price AS generic", "volume", "return_generic", "return_adj_generic"
-    )
-    chosen = keep_first(listings, [*KEY, *within], ["symbol"])
-    return chosen.selectExpr("*", f"'{SECURITY_TYPE}' AS security_type").selectExpr(*RAW.names, *within)
+    columns = list(dict.fromkeys([*RAW.names, *one_per]))
+    listings = returns.where("previous_date IS NOT NULL").withColumnRenamed("close_price", "generic")
+    chosen = keep_first(listings.selectExpr("symbol", *(c for c in columns if c != "security_type")), one_per, ["symbol"])
+    return chosen.selectExpr("*", f"'{SECURITY_TYPE}' AS security_type").selectExpr(*columns)
 
 
 def run_deltas(downloads: DataFrame, universe: DataFrame, as_of: date | None = None) -> DataFrame:
     """Per run, one raw row for each tracked security with two complete bars, and its ``run_date``."""
     bars = with_ticker(complete_bars(run_bars(downloads, as_of)), universe)
-    return raw_rows(with_returns(bars, ["symbol", "run_date"]).where("is_latest"), ["run_date"])
+    return raw_rows(with_returns(bars, ["symbol", "run_date"]).where("is_latest"), ["ticker", "run_date"])
 
 
 def monthly_delta(downloads: DataFrame, universe: DataFrame, as_of: date) -> DataFrame:
@@ -89,7 +87,7 @@ def current_bars(bar_history: DataFrame) -> DataFrame:
 
 def return_history(bars: DataFrame, universe: DataFrame) -> DataFrame:
     """A raw row for every complete bar of a tracked symbol but its first."""
-    return raw_rows(with_returns(with_ticker(complete_bars(bars), universe)))
+    return raw_rows(with_returns(with_ticker(complete_bars(bars), universe)), KEY)
 
 
 def rekey_to_isin(raw: DataFrame, universe: DataFrame) -> DataFrame:

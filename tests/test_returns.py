@@ -57,6 +57,15 @@ def test_the_smallest_listing_with_a_return_stands_for_a_security(spark):
     assert_rows(_returns(spark, rows, A="ZZ1", b="ZZ1", Z="ZZ1", É="ZZ1"), [("ZZ1", 1.0)])
 
 
+def test_listings_whose_latest_dates_differ_still_give_one_row(spark):
+    rows = [
+        (1, month(2), [bar("A", 1.0), bar("B", 1.0)]),
+        (1, month(3), [bar("A", 2.0)]),
+        (1, month(3, 3), [bar("B", 5.0)]),
+    ]
+    assert_rows(_returns(spark, rows, A="ZZ1", B="ZZ1"), [("ZZ1", 1.0)])
+
+
 def test_rejects_name_the_first_reason_that_applies(spark):
     rows = [(1, month(2), [bar("OK", 1.0), bar("SHORT", 1.0), bar("BROKEN", None)]), (1, month(3), [bar("OK", 1.0)])]
     rejects = symbol_rejects(_downloads(spark, rows), _universe(spark, OK=None, SHORT=None, BROKEN=None, ABSENT=None))
