@@ -34,6 +34,7 @@ def _cut_points(rows: DataFrame, value: str, row_count: int, slice_count: int) -
     """Evenly spaced values of a random draw. They decide how work is balanced, never what it returns."""
     fraction = min(1.0, slice_count * _DRAWS_PER_SLICE / row_count)
     drawn = rows.selectExpr(f"0D + {value}").sample(fraction=fraction, seed=0).toArrow().column(0).to_numpy()
+    drawn = drawn[np.isfinite(drawn)]
     if not len(drawn):
         return [0.0]
     return np.unique(np.quantile(drawn, np.arange(1, slice_count) / slice_count, method="nearest")).tolist()

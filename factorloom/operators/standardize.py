@@ -47,25 +47,29 @@ def with_iterated_zscores(rows: DataFrame, measures: Sequence[str], limit: float
     """Add ``<measure>_z``: standardized, then ``passes`` times clipped to ±``limit`` and standardized again.
 
     Clipping a z-score is clipping the value at mean ± limit × deviation, and clips of clips are one
-    clip. So each pass only tightens two bounds per date, and no row is shuffled or rewritten.
+    clip. So each pass only tightens two bounds per date, and no row is shuffled or rewritten. Values
+    and bounds are taken relative to a centre that follows the mean, because on a date where nearly
+    all values are equal the bounds close in further than the values' own precision.
     """
-    sides = [f"{m}_{side}" for m in measures for side in ("floor", "ceiling")]
-
-    def held(bounded: DataFrame) -> DataFrame:
-        return bounded.selectExpr("*", *(f"{clip(m, f'{m}_floor', f'{m}_ceiling')} AS {m}_held" for m in measures))
-
-    def summary(bounded: DataFrame) -> DataFrame:
-        stats = _mean_and_deviation([f"{m}_held" for m in measures])
-        return as_lookup(aggregate(held(bounded), ["trade_date"], *stats, *(f"max({side}) AS {side}" for side in sides)))
-
-    tightened = [
-        f"{tighter}({m}_{side}, {m}_held_mean {sign} {double(limit)} * {m}_held_deviation) AS {m}_{side}"
-        for m in measures
-        for tighter, side, sign in (("greatest", "floor", "-"), ("least", "ceiling", "+"))
-    ]
-    stats = summary(rows.selectExpr("*", *(f"{double(None)} AS {side}" for side in sides)))
+    state = [f"{m}_{part}" for m in measures for part in ("centre", "floor", "ceiling")]
+    held = [f"{clip(f'({m} - {m}_centre)', f'{m}_floor', f'{m}_ceiling')} AS {m}_held" for m in measures]
+    statistics = [*_mean_and_deviation([f"{m}_held" for m in measures]), *(f"first({s}) AS {s}" for s in state)]
+
+    def summarize(bounded: DataFrame) -> DataFrame:
+        return as_lookup(aggregate(bounded.selectExpr("*", *held), ["trade_date"], *statistics))
+
+    def tightened(m: str) -> tuple[str, str, str]:
+        centre, reach = f"({m}_centre + {m}_held_mean)", f"{double(limit)} * {m}_held_deviation"
+        return (
+            f"{centre} AS {m}_centre",
+            f"greatest({m}_floor, {m}_held_mean - {reach}) - ({centre} - {m}_centre) AS {m}_floor",
+            f"least({m}_ceiling, {m}_held_mean + {reach}) - ({centre} - {m}_centre) AS {m}_ceiling",
+        )
+
+    unbounded = (f"{double(0 if name.endswith('_centre') else None)} AS {name}" for name in state)
+    summary = summarize(rows.selectExpr("*", *unbounded))
     for _ in range(passes):
-        stats = summary(rows.join(stats, "trade_date").selectExpr("trade_date", *measures, *tightened))
-    return held(rows.join(stats, "trade_date")).selectExpr(
-        *rows.columns, *(f"try_divide({m}_held - {m}_held_mean, {m}_held_deviation) AS {m}_z" for m in measures)
-    )
+        bounds = summary.selectExpr("trade_date", *(column for m in measures for column in tightened(m)))
+        summary = summarize(rows.join(bounds, "trade_date"))
+    zscores = (f"try_divide({m}_held - {m}_held_mean, {m}_held_deviation) AS {m}_z" for m in measures)
+    return rows.join(summary, "trade_date").selectExpr("*", *held).selectExpr(*rows.columns, *zscores)

@@ -12,7 +12,6 @@ from factorloom.operators.deliveries import with_lateness
 from factorloom.operators.downloads import symbol_rejects
 from factorloom.operators.grouping import aggregate, distinct_dates
 from factorloom.operators.quotes import (
-    BAR_KEY,
     finished_months,
     merge_bars,
     mergeable_bars,
@@ -77,16 +76,16 @@ def load_bar_lines(lines: DataFrame, bars: ParquetTable, quarantine: ParquetTabl
     return good, bad
 
 
-def merge_quote_load(usable: DataFrame, bars: ParquetTable, load: str) -> int:
-    """Merge usable quotes that no earlier load held into the stored bars; return the bars touched.
+def merge_quote_load(usable: DataFrame, bars: ParquetTable, load: str) -> list[date]:
+    """Merge usable quotes that no earlier load held into the stored bars; return the months touched.
 
     Volumes would add up twice, so a ``load`` whose name the table has seen is skipped.
     """
-    return 0 if load in bars.labels() else upsert(bars, mergeable_bars(usable), BAR_KEY, merge_bars, load)
+    return [] if load in bars.labels() else upsert(bars, mergeable_bars(usable), merge_bars, load)
 
 
 def merge_published_months(quotes: DataFrame, bars: ParquetTable) -> None:
     """Merge quotes as one load per month of publication, oldest first. Each month must be complete."""
     for month in distinct_dates(quotes, month_start("published_at")):
         touched = merge_quote_load(usable_quotes(published_in(quotes, month)), bars, f"published-{month:%Y-%m}")
-        log.info("Quotes published in %s touched %d bars", f"{month:%Y-%m}", touched)
+        log.info("Quotes published in %s touched the bars of %d months", f"{month:%Y-%m}", len(touched))

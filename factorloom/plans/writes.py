@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from factorloom.operators.deliveries import newer_than
-from factorloom.operators.grouping import aggregate, distinct_dates
-from factorloom.operators.lookups import broadcast_if_small
+from factorloom.operators.grouping import distinct_dates
 from factorloom.schemas import KEY
 from factorloom.session import cached
 from factorloom.sources.tables import ParquetTable, Table
@@ -30,21 +30,13 @@ def insert_missing(table: ParquetTable, rows: DataFrame, key: Sequence[str] = KE
 
 
 def upsert(
-    table: ParquetTable,
-    changes: DataFrame,
-    key: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-    label: str | None = None,
-) -> int:
-    """Merge ``changes``, one row per key, into the table, and return their number.
-
-    ``combine`` gets the changes together with the stored rows of the same keys and returns one row per key.
+    table: ParquetTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None
+) -> list[date]:
+    """Merge ``changes`` into the table, and return the dates that they touched.
+
+    ``combine`` gets the changes together with the stored rows of those dates and returns one row per key.
     """
-    with cached(changes):
-        per_date = dict(aggregate(changes, [table.date_column], "count(*)").collect())
-        count = sum(per_date.values())
-        if count:
-            stored, keys = table.read(per_date), broadcast_if_small(changes.select(*key), count)
-            merged = combine(stored.join(keys, list(key), "left_semi").unionByName(changes))
-            table.replace_dates(stored.join(keys, list(key), "left_anti").unionByName(merged), per_date, label)
-    return count
+    dates = distinct_dates(changes, table.date_column)
+    if dates:
+        table.replace_dates(combine(table.read(dates).unionByName(changes)), dates, label)
+    return dates

@@ -61,7 +61,7 @@ def feature_incremental_upsert(spark: SparkSession, data_dir: str, new_from: dat
     ``is_new`` marks the keys that the update added.
     """
     sandbox, history = Sandbox(spark, data_dir), read_feed(spark, data_dir, "raw_market_data")
-    raw, table = sandbox.table("raw_market_data", RAW), sandbox.table("engineered_features", FEATURE_TABLE)
+    raw, table = sandbox.table("raw_market_data", RAW), sandbox.table_by_date("engineered_features", FEATURE_TABLE)
     bounds = sandbox.table("clip_bounds", CLIP_BOUNDS, None)
 
     raw.append(history.where(f"trade_date < {day(new_from)}"))

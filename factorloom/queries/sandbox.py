@@ -32,9 +32,13 @@ class Sandbox:
         self.partitioned = feed_bytes(spark, data_dir) >= partition_from_bytes(spark)
 
     def table(self, name: str, schema: StructType, date_column: str | None = "trade_date") -> ParquetTable:
-        """The named table, which is empty at first."""
+        """The named table, empty at first, and partitioned if the market data is large."""
         return ParquetTable(self.spark, f"{self.folder}/{name}", schema, date_column, partitioned=self.partitioned)
 
+    def table_by_date(self, name: str, schema: StructType) -> ParquetTable:
+        """A table with a folder per date at any size, for a job that revises a few dates and leaves the rest."""
+        return ParquetTable(self.spark, f"{self.folder}/{name}", schema)
+
     def raw_copy(self, schema: StructType = RAW) -> ParquetTable:
         """Copy the folder's raw history. Any further columns of ``schema`` are null in the copied rows."""
         self.table("raw_market_data", RAW).append(read_feed(self.spark, self.data_dir, "raw_market_data"))

@@ -14,11 +14,13 @@ from factorloom.queries.shared_sql import (
     STORED,
     UNSCALED,
     clipped,
+    engineered,
     measured,
     query,
     ranked,
     ridge,
     ridge_scored,
+    splits,
 )
 
 APPENDED_DELIVERIES = query(
@@ -31,6 +33,16 @@ WHERE {AFTER_HISTORY}
 QUALIFY row_number() OVER (PARTITION BY run_date, trade_date, ticker ORDER BY record_id DESC) = 1""",
 )
 
+# Takes the delivery's date as its one parameter.
+SIGNALS_AFTER_DELIVERY = query(
+    RAW,
+    f"history AS (FROM raw UNION ALL SELECT {RAW_LIST} FROM ({APPENDED_DELIVERIES}) WHERE run_date <= $1)",
+    engineered("history"),
+    splits("engineered"),
+    ridge(),
+    ranked(ridge_scored("scoring")),
+)
+
 UPSERTED_RAW = query(MERGED_RAW, "SELECT * FROM merged")
 
 LATEST_RETURNS = query(

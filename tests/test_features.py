@@ -67,8 +67,12 @@ def test_zscores_need_two_different_values(spark, at_any_size):
     assert [row[-1] for row in rows_of(cross_section_stats(frame, ["x"]))] == [1.0, None, 0.0]
 
 
-def test_iterated_zscores_equal_repeated_clipping(spark):
-    values = np.random.default_rng(5).lognormal(0, 2, 200)
+@pytest.mark.parametrize(
+    "values",
+    [np.random.default_rng(5).lognormal(0, 2, 200), np.array([1000.1] * 5000 + [1001.0])],
+    ids=["long tail", "all equal but one"],
+)
+def test_iterated_zscores_equal_repeated_clipping(spark, values):
     z = (values - values.mean()) / values.std(ddof=1)
     for _ in range(10):
         z = np.clip(z, -3, 3)
