@@ -16,7 +16,6 @@ from factorloom import schemas
 from factorloom.models.settings import DEFAULT_SETTINGS, ModelSettings
 from factorloom.operators.signals import TOP_N
 from factorloom.plans import bar_loads, monthly
-from factorloom.plans.writes import append_newer
 from factorloom.queries import features, loading, models, quality, signals, steps, streams
 from factorloom.queries import monthly as monthly_queries
 from factorloom.session import build_session
@@ -40,7 +39,9 @@ def _feeds(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
 def run(spark: SparkSession, args: Arguments) -> dict:
     """Load the month, rebuild the features and publish signals."""
     options = {"top_n": args.top_n, "score_newest": args.score_newest}
-    return monthly.run_month(*_feeds(spark, args), _warehouse(spark, args), args.as_of, args.models, **options)._asdict()
+    return monthly.run_month(
+        *_feeds(spark, args), _warehouse(spark, args), args.as_of, args.models, **options
+    )._asdict()
 
 
 def preview(spark: SparkSession, args: Arguments) -> dict:
@@ -56,7 +57,11 @@ def ingest(spark: SparkSession, args: Arguments) -> dict:
 def rebuild_features(spark: SparkSession, args: Arguments) -> dict:
     """Replace the feature table with that of the stored history."""
     warehouse = _warehouse(spark, args)
-    return {"engineered": monthly.rebuild_features(warehouse.raw.read(), warehouse.features, keep_unlabeled=args.score_newest)}
+    return {
+        "engineered": monthly.rebuild_features(
+            warehouse.raw.read(), warehouse.features, keep_unlabeled=args.score_newest
+        )
+    }
 
 
 def publish_signals(spark: SparkSession, args: Arguments) -> dict:
@@ -66,8 +71,9 @@ def publish_signals(spark: SparkSession, args: Arguments) -> dict:
 
 
 def import_history(spark: SparkSession, args: Arguments) -> dict:
-    """Start the raw table from existing raw rows."""
-    return {"appended": append_newer(_warehouse(spark, args).raw, read_parquet(spark, args.source, schemas.RAW))}
+    """Start the raw table from a history kept elsewhere, whose column names may be spelt differently."""
+    source = spark.read.format(args.format).option("header", True).load(args.source)
+    return {"appended": monthly.import_history(source, _warehouse(spark, args).raw)}
 
 
 def catch_up(spark: SparkSession, args: Arguments) -> dict:
@@ -78,13 +84,15 @@ def catch_up(spark: SparkSession, args: Arguments) -> dict:
 
 def backfill(spark: SparkSession, args: Arguments) -> dict:
     """Fill the raw table's missing keys from a history of monthly bars."""
-    bars, universe = read_parquet(spark, args.source, schemas.BAR_HISTORY), read_parquet(spark, args.symbols, schemas.UNIVERSE)
+    bars, universe = read_parquet(spark, args.source, schemas.BAR_HISTORY), read_parquet(
+        spark, args.symbols, schemas.UNIVERSE
+    )
     return {"inserted": bar_loads.backfill(bars, universe, _warehouse(spark, args).raw)}
 
 
 def load_bar_files(spark: SparkSession, args: Arguments) -> dict:
     """Load a folder of CSV bar files, once, and quarantine its malformed lines."""
-    bars = ParquetTable(spark, f"{args.warehouse}/bars", schemas.BARS, partitioned=not args.unpartitioned)
+    bars = ParquetTable(spark, f"{args.warehouse}/bars", schemas.BARS_BY_FILE, partitioned=not args.unpartitioned)
     quarantine = ParquetTable(spark, f"{args.warehouse}/bad_lines", schemas.BAD_LINES, None)
     stored, quarantined = bar_loads.load_bar_lines(read_lines(spark, args.source), bars, quarantine, args.source)
     return {"stored": stored, "quarantined": quarantined}
@@ -120,13 +128,18 @@ _OPTIONS = {
     "--downloads": {"required": True, "help": "Parquet path of the provider's downloads"},
     "--symbols": {"required": True, "help": "Parquet path of the tracked symbols and their ISINs"},
     "--source": {"required": True, "help": "path of the data to load"},
+    "--format": {"default": "parquet", "choices": ["parquet", "csv", "orc", "json"], "help": "format of the source"},
     "--as-of": {"required": True, "type": date.fromisoformat, "help": "the day of the run, as YYYY-MM-DD"},
     "--warehouse": {"help": "folder of the stored tables"},
     "--database": {"help": "JSON file of JDBC options, to keep the tables in a database instead"},
     "--unpartitioned": {"action": "store_true", "help": "write no folder per date; faster for small tables"},
     "--score-newest": {"action": "store_true", "help": "keep the newest month, whose outcome is unknown, for scoring"},
     "--top-n": {"type": int, "default": TOP_N, "help": "the last rank that is labelled BUY"},
-    "--models": {"type": _model_settings, "default": DEFAULT_SETTINGS, "help": 'settings as JSON, e.g. {"forest_depth": 5}'},
+    "--models": {
+        "type": _model_settings,
+        "default": DEFAULT_SETTINGS,
+        "help": 'settings as JSON, e.g. {"forest_depth": 5}',
+    },
     "--data-dir": {"required": True, "help": "market data folder"},
     "--output": {"help": "new folder for the result as Parquet"},
     "name": {"choices": sorted(_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -138,7 +151,7 @@ _COMMANDS = {
     ingest: "--downloads --symbols --as-of --warehouse --database --unpartitioned",
     rebuild_features: "--warehouse --database --unpartitioned --score-newest",
     publish_signals: "--warehouse --database --unpartitioned --top-n --models",
-    import_history: "--source --warehouse --database --unpartitioned",
+    import_history: "--source --format --warehouse --database --unpartitioned",
     catch_up: "--downloads --symbols --warehouse --unpartitioned",
     backfill: "--source --symbols --warehouse --unpartitioned",
     load_bar_files: "--source --warehouse --unpartitioned",
@@ -150,7 +163,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="factorloom", description="Monthly equity signals on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for action, options in _COMMANDS.items():
-        command = commands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
+        command = commands.add_parser(
+            action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__
+        )
         command.set_defaults(action=action)
         storage = command.add_mutually_exclusive_group(required=True) if "--warehouse" in options else command
         for option in options.split():

@@ -9,7 +9,7 @@ from factorloom.operators.grouping import aggregate
 from factorloom.operators.lookups import as_lookup
 from factorloom.operators.signals import PREDICTION, TOP_N, with_label, with_rank
 from factorloom.schemas import MODEL_SCORES, SIGNALS
-from factorloom.session import checkpoint
+from factorloom.session import materialize
 
 
 def signals_with_confidence(scores: DataFrame, top_n: int = TOP_N) -> DataFrame:
@@ -21,7 +21,7 @@ def signals_with_confidence(scores: DataFrame, top_n: int = TOP_N) -> DataFrame:
     the models disagree. It speaks for the label, not for the chance of a gain, and is 1 on a date
     where every row is bought.
     """
-    settled = checkpoint(scores)
+    settled = materialize(scores)
     labelled = with_label(settled, top_n)
     lowest_buy = f"min({PREDICTION}) FILTER (WHERE signal_label = 'BUY')"
     highest_hold = f"max({PREDICTION}) FILTER (WHERE signal_label = 'HOLD')"

@@ -60,7 +60,9 @@ def tree_depth_search(
     return local_frame(features.sparkSession, report, schema)
 
 
-def feature_importance(features: DataFrame, holdout_start: date, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+def feature_importance(
+    features: DataFrame, holdout_start: date, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The held-out error of ridge and of the ensemble with each feature in turn, or 'none', set to its mean of 0."""
     training, holdout = split_at(features, holdout_start)
     ensemble = None if holdout.isEmpty() else fit_ensemble(training, settings)

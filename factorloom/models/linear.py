@@ -146,7 +146,9 @@ def huber(
 
     def assess(coefficients: np.ndarray) -> tuple[float, Moments, Moments]:
         score = linear_score([double(value) for value in coefficients])
-        judged = rows.selectExpr("*", f"{double(threshold)} / greatest(abs({label} - {score}), {double(threshold)}) AS trust")
+        judged = rows.selectExpr(
+            "*", f"{double(threshold)} / greatest(abs({label} - {score}), {double(threshold)}) AS trust"
+        )
         groups = moments_by(judged, "trust = 1", label, weight="trust")
         near, far = groups.get(True, NO_MOMENTS), groups.get(False, NO_MOMENTS)
         loss = near.squared_error(coefficients) + 2 * far.squared_error(coefficients) - far.row_count * threshold**2

@@ -21,8 +21,9 @@ from factorloom.session import cached, shared_folder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# A forest keeps one sample count per tree for each cached row, so training partitions are kept modest.
-_ROWS_PER_PARTITION = 500_000
+# A forest keeps a sample count and a node per tree for each cached row, so training partitions are kept modest.
+_MAX_PARTITION_ROWS = 500_000
+_MIN_PARTITION_ROWS = 5_000
 
 
 def with_vectors(rows: DataFrame) -> DataFrame:
@@ -38,6 +39,7 @@ def forest(settings: ModelSettings) -> RandomForestRegressor:
         maxDepth=settings.forest_depth,
         minInstancesPerNode=settings.forest_leaf_rows,
         featureSubsetStrategy="all",
+        cacheNodeIds=True,
         maxBins=settings.max_bins,
         seed=settings.seed,
     )
@@ -77,8 +79,8 @@ def fit_trees(
 
 
 def _partition_count(row_count: int) -> int:
-    """Enough partitions to bound each one, and up to eight for small inputs so that they still use several cores."""
-    return max(ceil(row_count / _ROWS_PER_PARTITION), min(8, ceil(row_count / 15_000)))
+    """Few partitions for few rows, and beyond that a multiple of eight, so that the last wave of tasks is full."""
+    return min(ceil(row_count / _MIN_PARTITION_ROWS), 8 * ceil(row_count / (8 * _MAX_PARTITION_ROWS)))
 
 
 def with_tree_scores(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
@@ -100,8 +102,10 @@ def fit_and_describe(training: DataFrame, estimator: Estimator) -> DataFrame:
     return local_frame(training.sparkSession, described, schema)
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int) -> list[Result]:
-    """Run ``work`` on each item from its own thread, so that the gaps between one fit's jobs are filled by another's."""
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int
+) -> list[Result]:
+    """Run ``work`` on each item from its own thread, so that one fit's jobs fill the gaps between another's."""
     with ThreadPoolExecutor(threads) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [result.result() for result in pending]

@@ -59,7 +59,9 @@ def monthly_regressions(features: DataFrame, penalty: float = DEFAULT_SETTINGS.r
         for when, own in moments_by(labelled(features), "trade_date").items()
         for term, coefficient in ridge(own, penalty).terms()
     ]
-    return local_frame(features.sparkSession, fitted, "trade_date DATE, term STRING, coefficient DOUBLE, row_count BIGINT")
+    return local_frame(
+        features.sparkSession, fitted, "trade_date DATE, term STRING, coefficient DOUBLE, row_count BIGINT"
+    )
 
 
 def ridge_penalty_search(features: DataFrame, penalties: Sequence[int] = PENALTIES) -> DataFrame:
@@ -69,7 +71,9 @@ def ridge_penalty_search(features: DataFrame, penalties: Sequence[int] = PENALTI
     row_count = sum(by_year[year].row_count for year in history)
 
     def pooled_error(penalty: int) -> float:
-        return sum(by_year[year].squared_error(ridge(past, penalty).coefficients) for year, past in history.items()) / row_count
+        return sum(
+            by_year[year].squared_error(ridge(past, penalty).coefficients) for year, past in history.items()
+        ) / row_count
 
     errors = {penalty: pooled_error(penalty) for penalty in sorted(penalties) if row_count}
     return local_frame(
@@ -84,7 +88,10 @@ def ensemble_walk_forward(features: DataFrame, settings: ModelSettings = DEFAULT
     spark, rows = features.sparkSession, scorable(features)
     years = distinct_dates(rows, "trunc(trade_date, 'year')")
     ensembles = side_by_side(
-        spark, lambda year: fit_ensemble(split_at(features, year)[0], settings), years, max(1, settings.parallel_fits // 2)
+        spark,
+        lambda year: fit_ensemble(split_at(features, year)[0], settings),
+        years,
+        max(1, settings.parallel_fits // 2),
     )
     scored = (
         ensemble.score(rows.where(f"trade_date BETWEEN {day(year)} AND {day(year.replace(month=12, day=31))}"))
@@ -92,5 +99,7 @@ def ensemble_walk_forward(features: DataFrame, settings: ModelSettings = DEFAULT
         if ensemble is not None
     )
     return reduce(
-        DataFrame.unionByName, (year.selectExpr(*ENSEMBLE_SCORES.names) for year in scored), local_frame(spark, [], ENSEMBLE_SCORES)
+        DataFrame.unionByName,
+        (year.selectExpr(*ENSEMBLE_SCORES.names) for year in scored),
+        local_frame(spark, [], ENSEMBLE_SCORES),
     )

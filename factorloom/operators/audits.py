@@ -32,7 +32,9 @@ def value_profile(uncleaned: DataFrame) -> DataFrame:
         + ")"
         for field in NUMERIC_FIELDS
     )
-    return aggregate(uncleaned, ["trade_date"], f"array({profiles}) AS fields").selectExpr("trade_date", "inline(fields)")
+    return aggregate(uncleaned, ["trade_date"], f"array({profiles}) AS fields").selectExpr(
+        "trade_date", "inline(fields)"
+    )
 
 
 def history_gaps(raw: DataFrame) -> DataFrame:
@@ -71,7 +73,9 @@ def return_mismatches(raw: DataFrame, tolerance: float = 0.0001) -> DataFrame:
     """Rows whose stored return is further than ``tolerance`` from the one that the stored prices imply."""
     return (
         raw.selectExpr("*", f"lag(trade_date) {_HISTORY} AS previous_date", f"lag(generic) {_HISTORY} AS previous")
-        .selectExpr(*KEY, "previous_date", "return_generic", f"{relative_change('generic', 'previous')} AS implied_return")
+        .selectExpr(
+            *KEY, "previous_date", "return_generic", f"{relative_change('generic', 'previous')} AS implied_return"
+        )
         .where(f"abs(return_generic - implied_return) > {double(tolerance)}")
     )
 

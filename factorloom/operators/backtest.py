@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from factorloom.operators.grouping import TICKER_HISTORY, aggregate
 from factorloom.operators.lookups import broadcast_if_small, calendar_days
-from factorloom.operators.ranking import rank_correlation
+from factorloom.operators.ranking import rank_correlation, with_average_ranks
 from factorloom.operators.signals import PREDICTION, TOP_N, buy_cutoffs, with_label
 from factorloom.operators.winsorize import RETURN
 from factorloom.schemas import KEY, MODEL_SCORES
-from factorloom.session import checkpoint
+from factorloom.session import materialize
 
 
 def with_outcomes(predictions: DataFrame, raw: DataFrame, horizons: Sequence[int] = (1,)) -> DataFrame:
@@ -52,7 +52,9 @@ def backtest(predictions: DataFrame, raw: DataFrame, top_n: int = TOP_N) -> Data
 def signal_turnover(predictions: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """Per date, the tickers that enter, stay on or leave the BUY list, and how long they have been on it."""
     dates = buy_cutoffs(predictions, top_n).selectExpr(
-        "*", "row_number() OVER (ORDER BY trade_date) AS date_no", "lead(trade_date) OVER (ORDER BY trade_date) AS next_date"
+        "*",
+        "row_number() OVER (ORDER BY trade_date) AS date_no",
+        "lead(trade_date) OVER (ORDER BY trade_date) AS next_date",
     )
     bought = (
         predictions.join(broadcast_if_small(dates, calendar_days(predictions)), "trade_date")
@@ -80,7 +82,9 @@ def signal_decay(predictions: DataFrame, raw: DataFrame, periods: int = 12, top_
     outcomes = with_outcomes(with_label(predictions, top_n).selectExpr(*KEY, "signal_label"), raw, horizons)
     listed = ", ".join(f"{h}, outcome_{h}" for h in horizons)
     return aggregate(
-        outcomes.selectExpr("signal_label", f"stack({periods}, {listed}) AS (horizon, outcome)").where("outcome IS NOT NULL"),
+        outcomes.selectExpr("signal_label", f"stack({periods}, {listed}) AS (horizon, outcome)").where(
+            "outcome IS NOT NULL"
+        ),
         ["horizon", "signal_label"],
         "count(*) AS outcome_count",
         "avg(outcome) AS mean_return",
@@ -92,7 +96,8 @@ def model_rank_ic(predictions: DataFrame, raw: DataFrame) -> DataFrame:
     """Per date, the rank correlation of each model's score, and of their mean, with the outcome."""
     scores = {**{score.removesuffix("_score"): score for score in MODEL_SCORES}, "ensemble": PREDICTION}
     listed = ", ".join(f"'{name}', {score}" for name, score in scores.items())
-    # Ranking counts its input before it sorts it, and the outcomes are too costly to find twice.
-    judged = checkpoint(with_outcomes(predictions, raw).where("outcome_1 IS NOT NULL").drop("ticker"))
-    pairs = judged.selectExpr("trade_date", f"stack({len(scores)}, {listed}) AS (model_name, score)", "outcome_1")
+    outcomes = materialize(with_outcomes(predictions, raw).where("outcome_1 IS NOT NULL").drop("ticker"))
+    # All four scores are judged on the same rows, so the outcomes are ranked once.
+    ranked = materialize(with_average_ranks(outcomes, ["trade_date"], ["outcome_1"]))
+    pairs = ranked.selectExpr("trade_date", f"stack({len(scores)}, {listed}) AS (model_name, score)", "outcome_1_rank")
     return rank_correlation(pairs, ["trade_date", "model_name"], "score", "outcome_1")

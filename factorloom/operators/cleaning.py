@@ -1,10 +1,12 @@
-"""One representation for missing numbers."""
+"""Bringing outside data into the form that the operators expect."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from factorloom.functions.scalars import finite
+from factorloom.schemas import SchemaMismatch
 
 
 def null_non_finite(rows: DataFrame) -> DataFrame:
@@ -15,3 +17,20 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
     """
     quoted = [(f"`{name}`", kind) for name, kind in rows.dtypes]
     return rows.selectExpr(*(f"{finite(name)} AS {name}" if kind == "double" else name for name, kind in quoted))
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Rows kept by another system, renamed and cast to ``schema``.
+
+    Names match regardless of case, spaces and underscores, so a timestamp ``TradeDate`` becomes the
+    date ``trade_date``. Further columns are dropped.
+    """
+
+    def plain(name: str) -> str:
+        return name.lower().replace("_", "").replace(" ", "")
+
+    found = {plain(name): name for name in rows.columns}
+    if missing := [name for name in schema.names if plain(name) not in found]:
+        raise SchemaMismatch(f"Found no column for {missing} among {rows.columns}.")
+    casts = (f"CAST(`{found[plain(f.name)]}` AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+    return null_non_finite(null_non_finite(rows).selectExpr(*casts))

@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from factorloom.functions.scalars import all_present, day, days, relative_change
-from factorloom.operators.cleaning import null_non_finite
+from factorloom.operators.cleaning import conform, null_non_finite
 from factorloom.operators.grouping import aggregate, distinct_dates, keep_last
-from factorloom.schemas import BAR_FIELDS
+from factorloom.schemas import BAR_FIELDS, BARS
 
 COMPLETE_BAR = all_present(BAR_FIELDS)
 
@@ -37,7 +37,9 @@ def trailing_window(downloads: DataFrame, as_of: date | None = None) -> DataFram
 def entries(downloads: DataFrame) -> DataFrame:
     """One row per list entry, numbered from 1 in ``entry_no``. Rows that landed twice come twice."""
     listed = downloads.selectExpr("download_id", "trade_date", "run_date", "posexplode(bars) AS (position, bar)")
-    return null_non_finite(listed.selectExpr("download_id", "trade_date", "position + 1 AS entry_no", "run_date", "bar.*"))
+    return null_non_finite(
+        listed.selectExpr("download_id", "trade_date", "position + 1 AS entry_no", "run_date", "bar.*")
+    )
 
 
 def unpivot_downloads(downloads: DataFrame) -> DataFrame:
@@ -51,8 +53,14 @@ def unpivot_downloads(downloads: DataFrame) -> DataFrame:
 def unpivot_symbol_columns(wide: DataFrame, fields: Mapping[str, str] = PROVIDER_FIELDS) -> DataFrame:
     """Bars from a frame that has ``trade_date`` and one struct column per symbol."""
     long = wide.unpivot("trade_date", None, "symbol", "bar")
-    typed = (f"try_cast(bar.`{fields[name]}` AS {'BIGINT' if name == 'volume' else 'DOUBLE'}) AS {name}" for name in BAR_FIELDS)
-    return null_non_finite(long.selectExpr("CAST(trade_date AS DATE) AS trade_date", "symbol", *typed))
+    named = long.selectExpr("trade_date", "symbol", *(f"bar.`{fields[name]}` AS {name}" for name in BAR_FIELDS))
+    return conform(named, BARS)
+
+
+def as_download(bars: DataFrame, run_date: date) -> DataFrame:
+    """Monthly bars from any source, unique by symbol and date, in the form that the monthly run takes."""
+    entry = f"struct(symbol, {', '.join(BAR_FIELDS)})"
+    return bars.selectExpr("0L AS download_id", f"{day(run_date)} AS run_date", "trade_date", f"array({entry}) AS bars")
 
 
 def run_bars(downloads: DataFrame, as_of: date | None = None) -> DataFrame:

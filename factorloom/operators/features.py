@@ -8,15 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from factorloom.functions.factors import LOOKBACK, RETURN_FACTORS, SIZE_FACTORS, past_return
-from factorloom.functions.scalars import all_present, month_number, on_days
+from factorloom.functions.scalars import all_present, day, month_number, on_days
 from factorloom.operators.cleaning import null_non_finite
-from factorloom.operators.grouping import TICKER_HISTORY, distinct_dates, newest_rows
+from factorloom.operators.grouping import TICKER_HISTORY, aggregate, distinct_dates, newest_rows
+from factorloom.operators.lookups import as_lookup
 from factorloom.operators.standardize import with_zscores
 from factorloom.operators.winsorize import RETURN, Bounds, return_bounds
 from factorloom.schemas import FACTORS, FEATURE_TABLE, KEY, LABEL, NEWEST_FACTORS
 
 MEASURES = (*FACTORS, "target")
 _PERIODS = range(1, LOOKBACK + 1)
+_SPARE_MONTHS = 2
 
 
 def unscaled_features(raw: DataFrame, bounds: Bounds | None = None) -> DataFrame:
@@ -79,9 +81,9 @@ def engineer_features(raw: DataFrame, bounds: Bounds | None = None, *, keep_unla
 
 
 def features_of_dates(raw: DataFrame, bounds: Bounds, dates: Sequence[date]) -> DataFrame:
-    """The rows of ``engineer_features`` for the given dates."""
-    wanted = unscaled_features(raw, bounds).where(on_days("trade_date", dates))
-    return model_ready(with_zscores(wanted, MEASURES, len(dates)))
+    """The rows of ``engineer_features`` for the given dates, of which there must be at least one."""
+    unscaled = unscaled_features(_history_from(raw, min(dates), LOOKBACK), bounds)
+    return model_ready(with_zscores(unscaled.where(on_days("trade_date", dates)), MEASURES, len(dates)))
 
 
 def affected_dates(raw: DataFrame, changed: DataFrame) -> list[date]:
@@ -90,7 +92,26 @@ def affected_dates(raw: DataFrame, changed: DataFrame) -> list[date]:
     A row supplies the target of its ticker's previous row and a return to the twelve after it.
     Through the mean and deviation, that reaches every ticker on the dates of those rows.
     """
-    marks = changed.selectExpr(*KEY, "true AS is_changed")
-    within_reach = f"bool_or(is_changed) OVER ({TICKER_HISTORY} ROWS BETWEEN {LOOKBACK} PRECEDING AND 1 FOLLOWING)"
-    reached = raw.selectExpr(*KEY).join(marks, list(KEY), "left").selectExpr("trade_date", f"{within_reach} AS reached")
-    return distinct_dates(reached.where("reached"))
+    first_change = changed.selectExpr("min(trade_date)").first()[0]
+    if first_change is None:
+        return []
+    reach = f"OVER ({TICKER_HISTORY} ROWS BETWEEN {LOOKBACK} PRECEDING AND 1 FOLLOWING)"
+    return distinct_dates(
+        _history_from(raw, first_change, 1)
+        .join(changed.selectExpr(*KEY, "true AS is_changed"), list(KEY), "left")
+        .selectExpr("trade_date", f"bool_or(is_changed) {reach} AS is_reached")
+        .where("is_reached")
+    )
+
+
+def _history_from(raw: DataFrame, start: date, earlier_rows: int) -> DataFrame:
+    """The rows from ``start`` on and, for their tickers, at least the ``earlier_rows`` rows before it.
+
+    For most tickers those lie in the preceding months. Older rows are taken only for the few with
+    long gaps or a short history, so the bulk of the history is never shuffled.
+    """
+    is_recent = f"trade_date >= add_months({day(start)}, -{earlier_rows + _SPARE_MONTHS})"
+    recent = raw.where(is_recent)
+    counted = aggregate(recent, ["ticker"], f"count_if(trade_date < {day(start)}) AS earlier", "count(*) AS total")
+    short = as_lookup(counted.where(f"earlier < {earlier_rows} AND earlier < total").select("ticker"))
+    return recent.unionByName(raw.where(f"NOT {is_recent}").join(short, "ticker", "left_semi"))

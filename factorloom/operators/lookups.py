@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from factorloom.session import broadcast_rows, checkpoint
+from factorloom.session import broadcast_rows, materialize
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -28,13 +28,13 @@ def broadcast_if_small(lookup: DataFrame, row_bound: int) -> DataFrame:
 def as_lookup(summary: DataFrame) -> DataFrame:
     """Compute ``summary`` now, so that every later use sees the same values.
 
-    It is broadcast if it turns out small, and otherwise checkpointed for a shuffle join.
+    It is broadcast if it turns out small, and otherwise materialized for a shuffle join.
     """
     spark = summary.sparkSession
     limit = broadcast_rows(spark)
     fetched = summary.limit(limit + 1).toArrow()
     if fetched.num_rows > limit:
-        return checkpoint(summary)
+        return materialize(summary)
     return F.broadcast(spark.createDataFrame(fetched, summary.schema))
 
 

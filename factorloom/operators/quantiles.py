@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from math import ceil, floor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -16,56 +17,79 @@ from factorloom.functions.scalars import double
 from factorloom.operators.grouping import aggregate
 from factorloom.operators.lookups import as_lookup
 from factorloom.operators.slicing import with_slices
-from factorloom.session import checkpoint, rows_per_task
+from factorloom.session import materialize, rows_per_task
 
 # One task merges the quantile sketches of all partitions, so there must not be too many of those.
 MAX_SKETCHES = 4096
 
+# A sketch misplaces a value by at most one in this many ranks.
 _SKETCH_ACCURACY = 5000
+_BRACKET_MARGIN = 3 / _SKETCH_ACCURACY
+
+# Each pass of ``expanding_quantiles`` splits a range of values into about this many parts.
 _FANOUT = 256
 
 
+class _Bracket(NamedTuple):
+    """Two of the values, with a wanted position on or between them."""
+
+    low: float
+    high: float
+
+    def inside(self) -> str:
+        return f"value > {double(self.low)} AND value < {double(self.high)}"
+
+    def tally(self, *, with_values: bool) -> str:
+        low, high = double(self.low), double(self.high)
+        return f"""struct(
+            count_if(value < {low}) AS below_low, count_if(value <= {low}) AS up_to_low,
+            count_if(value < {high}) AS below_high, count_if(value <= {high}) AS up_to_high,
+            sort_array(collect_list(value) FILTER (WHERE {with_values} AND {self.inside()})) AS inside)"""
+
+
 def exact_quantiles(rows: DataFrame, column: str, probabilities: Sequence[float]) -> list[float | None]:
     """Quantiles of the non-null values; the p-quantile of n values lies at position (n - 1) * p."""
     values = rows.selectExpr(f"{column} AS value").where("value IS NOT NULL")
-    count = values.count()
+    count, brackets = _count_and_bracket(values, probabilities)
     if not count:
         return [None] * len(probabilities)
     places = [(count - 1) * probability for probability in probabilities]
-    neighbours = _values_at(values, count, [[floor(place), ceil(place)] for place in places])
+    neighbours = _values_at(values, [[floor(place), ceil(place)] for place in places], count, brackets)
     return [low + (high - low) * (place - floor(place)) for place, (low, high) in zip(places, neighbours)]
 
 
-def _values_at(values: DataFrame, count: int, runs: list[list[int]]) -> list[list[float]]:
-    """The values that sorting would put at each run of neighbouring, zero-based positions."""
-    # A sketch misplaces a value by at most half this slack, so a bracket holds at most four times as many.
-    slack = 2 * count // _SKETCH_ACCURACY + 2
-    fits = 4 * slack <= max(rows_per_task(values.sparkSession), 8)
-    shares = [min(1.0, max(0.0, end / count)) for run in runs for end in (run[0] - slack, run[-1] + 1 + slack)]
-    sketch = f"percentile_approx(value, array({', '.join(map(double, shares))}), {_SKETCH_ACCURACY})"
-    ends = values.coalesce(MAX_SKETCHES).selectExpr(sketch).first()[0]
-    brackets = list(zip(ends[::2], ends[1::2]))
+def _count_and_bracket(values: DataFrame, probabilities: Sequence[float]) -> tuple[int, list[_Bracket]]:
+    """The number of values, and a narrow bracket around each quantile."""
+    probes = [min(1.0, max(0.0, p + side * _BRACKET_MARGIN)) for p in probabilities for side in (-1, 1)]
+    sketch = f"percentile_approx(value, array({', '.join(map(double, [0, 1, *probes]))}), {_SKETCH_ACCURACY})"
+    count, ends = values.coalesce(MAX_SKETCHES).selectExpr("count(*)", sketch).first()
+    if not count:
+        return 0, []
+    whole_range, *brackets = map(_Bracket, ends[::2], ends[1::2])
+    # With very few values, the margin may not reach from one value to the next.
+    return count, brackets if count >= _SKETCH_ACCURACY else [whole_range] * len(brackets)
 
-    def between(low: float, high: float) -> str:
-        return f"value > {double(low)} AND value < {double(high)}"
 
-    def tally(low: float, high: float) -> str:
-        return f"""struct(
-            count_if(value < {double(low)}) AS below_low, count_if(value <= {double(low)}) AS up_to_low,
-            count_if(value < {double(high)}) AS below_high, count_if(value <= {double(high)}) AS up_to_high,
-            sort_array(collect_list(value) FILTER (WHERE {fits} AND {between(low, high)})) AS inside)"""
+def _values_at(values: DataFrame, runs: list[list[int]], count: int, brackets: list[_Bracket]) -> list[list[float]]:
+    """The values that sorting would put at each run of neighbouring, zero-based positions.
 
+    Copies of a bracket's ends are only counted, so a value that fills much of the column costs nothing.
+    """
+    fits = count < _SKETCH_ACCURACY or 3 * _BRACKET_MARGIN * count <= rows_per_task(values.sparkSession)
+    tallies = values.selectExpr(*(bracket.tally(with_values=fits) for bracket in brackets)).first()
     found = []
-    for run, (low, high), seen in zip(runs, brackets, values.selectExpr(*(tally(*ends) for ends in brackets)).first()):
+    for run, bracket, seen in zip(runs, brackets, tallies):
         if run[0] < seen.below_low or run[-1] >= seen.up_to_high:
             raise RuntimeError("The values changed between two scans, so their quantiles can't be found.")
         inner = [position - seen.up_to_low for position in run if seen.up_to_low <= position < seen.below_high]
         if fits or not inner:
             middle = [seen.inside[position] for position in inner]
         else:
-            [middle] = _values_at(checkpoint(values.where(between(low, high))), seen.below_high - seen.up_to_low, [inner])
+            narrowed = materialize(values.where(bracket.inside()))
+            share = inner[0] / (seen.below_high - seen.up_to_low)
+            [middle] = _values_at(narrowed, [inner], *_count_and_bracket(narrowed, [share]))
         at_low = sum(position < seen.up_to_low for position in run)
-        found.append([low] * at_low + middle + [high] * (len(run) - at_low - len(middle)))
+        found.append([bracket.low] * at_low + middle + [bracket.high] * (len(run) - at_low - len(middle)))
     return found
 
 
@@ -97,11 +121,13 @@ def expanding_quantiles(rows: DataFrame, column: str, probabilities: dict[str, f
         sliced = with_slices(candidates, "value", candidate_count, ceil(candidate_count / slice_size))
         # Cell and slice both rise with the value, so their sum identifies the pair.
         located = _locate(targets, sliced, "slice", calendar, date_count)
-        targets = as_lookup(located.selectExpr("date_no", "name", "fraction", "side", "cell + slice AS cell", "position"))
+        targets = as_lookup(
+            located.selectExpr("date_no", "name", "fraction", "side", "cell + slice AS cell", "position")
+        )
         narrowed = sliced.selectExpr("cell + slice AS cell", "trade_date", "value", "copies").join(
             targets, "cell", "left_semi"
         )
-        candidates = checkpoint(aggregate(narrowed, ["cell", "trade_date", "value"], "sum(copies) AS copies"))
+        candidates = materialize(aggregate(narrowed, ["cell", "trade_date", "value"], "sum(copies) AS copies"))
         cells = aggregate(candidates, ["cell"], "count(*) AS size")
         candidate_count, largest_cell = cells.selectExpr("sum(size)", "max(size)").first()
 

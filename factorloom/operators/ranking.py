@@ -11,7 +11,7 @@ from factorloom.functions.aggregates import correlation
 from factorloom.operators.grouping import aggregate
 from factorloom.operators.lookups import as_lookup
 from factorloom.operators.slicing import with_slices
-from factorloom.session import checkpoint, rows_per_task
+from factorloom.session import materialize, rows_per_task
 
 _MIN_SLICES = 64
 
@@ -39,7 +39,7 @@ def with_standing(
     slice_count = max(_MIN_SLICES, ceil(4 * row_count / limit))
     for value in values:
         # Slices are counted and sorted in separate passes, which must see the same values to the last bit.
-        settled = checkpoint(rows.drop("group_size"))
+        settled = materialize(rows.drop("group_size"))
         rows = _standing_from_slices(with_slices(settled, value, row_count, slice_count), by, value)
     return rows
 
@@ -69,8 +69,13 @@ def _standing_from_slices(sliced: DataFrame, by: Sequence[str], value: str) -> D
     return spread.unionByName(tied)
 
 
+def with_average_ranks(rows: DataFrame, by: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Add ``<value>_rank`` for each value: its rank from 1 in the group, with ties sharing their average."""
+    ranks = (f"({value}_below + {value}_up_to + 1) / 2 AS {value}_rank" for value in values)
+    return with_standing(rows, by, values).selectExpr(*rows.columns, *ranks)
+
+
 def rank_correlation(rows: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
-    """Per group, ``pair_count`` and the Spearman correlation ``rank_ic``; ties get their average rank."""
-    standing = with_standing(rows.select(*by, x, y), by, [x, y])
-    ranks = standing.selectExpr(*by, *(f"({v}_below + {v}_up_to + 1) / 2 AS {v}_rank" for v in (x, y)))
-    return aggregate(ranks, by, "count(*) AS pair_count", f"{correlation(f'{x}_rank', f'{y}_rank')} AS rank_ic")
+    """Per group, ``pair_count`` and the Spearman correlation ``rank_ic``. Ranks that are already there are used."""
+    ranked = with_average_ranks(rows, by, [value for value in (x, y) if f"{value}_rank" not in rows.columns])
+    return aggregate(ranked, by, "count(*) AS pair_count", f"{correlation(f'{x}_rank', f'{y}_rank')} AS rank_ic")

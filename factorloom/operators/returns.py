@@ -65,7 +65,9 @@ def raw_rows(returns: DataFrame, one_per: Sequence[str]) -> DataFrame:
     """
     columns = list(dict.fromkeys([*RAW.names, *one_per]))
     listings = returns.where("previous_date IS NOT NULL").withColumnRenamed("close_price", "generic")
-    chosen = keep_first(listings.selectExpr("symbol", *(c for c in columns if c != "security_type")), one_per, ["symbol"])
+    chosen = keep_first(
+        listings.selectExpr("symbol", *(c for c in columns if c != "security_type")), one_per, ["symbol"]
+    )
     return chosen.selectExpr("*", f"'{SECURITY_TYPE}' AS security_type").selectExpr(*columns)
 
 

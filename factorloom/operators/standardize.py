@@ -26,7 +26,9 @@ def _zscores(measures: Sequence[str]) -> list[str]:
 
 def cross_section_stats(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Per date and measure, the count, mean and sample deviation of its values."""
-    stats = aggregate(rows, ["trade_date"], *_mean_and_deviation(measures), *(f"count({m}) AS {m}_count" for m in measures))
+    stats = aggregate(
+        rows, ["trade_date"], *_mean_and_deviation(measures), *(f"count({m}) AS {m}_count" for m in measures)
+    )
     listed = ", ".join(f"'{m}', {m}_count, {m}_mean, {m}_deviation" for m in measures)
     return stats.selectExpr(
         "trade_date", f"stack({len(measures)}, {listed}) AS (measure_name, value_count, mean_value, stddev_value)"

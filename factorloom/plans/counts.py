@@ -14,22 +14,32 @@ from factorloom.operators.grouping import aggregate, latest_date
 from factorloom.operators.returns import monthly_delta
 from factorloom.plans.monthly import Warehouse
 from factorloom.schemas import KEY
-from factorloom.session import checkpoint
+from factorloom.session import materialize
 
 _COUNTS = ("count(*) AS row_count", "count(DISTINCT ticker) AS ticker_count")
 
 
 def stage_counts(downloads: DataFrame, universe: DataFrame, history: DataFrame, as_of: date) -> DataFrame:
     """The rows, tickers and latest date that each step of the run would see. Nothing is stored or fitted."""
-    delta = checkpoint(monthly_delta(downloads, universe, as_of))
+    delta = materialize(monthly_delta(downloads, universe, as_of))
     appended = newer_than(delta, latest_date(history))
     raw = history.unionByName(appended)
-    features = checkpoint(engineer_features(raw))
+    features = materialize(engineer_features(raw))
     training, scored = split_at_latest(features)
-    stages = {"delta": delta, "appended": appended, "raw": raw, "features": features, "training": training, "scored": scored}
+    stages = {
+        "delta": delta,
+        "appended": appended,
+        "raw": raw,
+        "features": features,
+        "training": training,
+        "scored": scored,
+    }
     return reduce(
         DataFrame.unionByName,
-        (rows.selectExpr(f"'{name}' AS stage", *_COUNTS, "max(trade_date) AS latest_date") for name, rows in stages.items()),
+        (
+            rows.selectExpr(f"'{name}' AS stage", *_COUNTS, "max(trade_date) AS latest_date")
+            for name, rows in stages.items()
+        ),
     )
 
 

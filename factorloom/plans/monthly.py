@@ -16,14 +16,17 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.functions.scalars import all_present
 from factorloom.models.ensemble import score_latest
 from factorloom.models.settings import DEFAULT_SETTINGS, ModelSettings
+from factorloom.operators.cleaning import conform
 from factorloom.operators.deliveries import newer_than
 from factorloom.operators.features import engineer_features
+from factorloom.operators.grouping import aggregate
 from factorloom.operators.returns import monthly_delta
 from factorloom.operators.signals import TOP_N, in_rank_order, rank_signals
 from factorloom.plans.writes import append_newer
-from factorloom.schemas import FEATURE_TABLE, RAW, SIGNALS
+from factorloom.schemas import FEATURE_TABLE, KEY, RAW, SIGNALS
 from factorloom.session import cached
 from factorloom.sources.database import DatabaseTable
 from factorloom.sources.tables import ParquetTable, Table
@@ -47,7 +50,10 @@ class Warehouse:
     def in_folder(cls, spark: SparkSession, folder: str, *, partitioned: bool = True) -> Warehouse:
         """Parquet tables under ``folder``, by default partitioned by date."""
         return cls(
-            *(ParquetTable(spark, f"{folder}/{name}", schema, partitioned=partitioned) for name, schema in _TABLES.items())
+            *(
+                ParquetTable(spark, f"{folder}/{name}", schema, partitioned=partitioned)
+                for name, schema in _TABLES.items()
+            )
         )
 
     @classmethod
@@ -80,6 +86,15 @@ class StageFailed(RuntimeError):
         self.stage = stage
 
 
+def import_history(history: DataFrame, raw: Table) -> int:
+    """Append a history that was kept elsewhere, and return the rows added. Its keys must be present and unique."""
+    rows = conform(history, RAW)
+    faulty = aggregate(rows, KEY, "count(*) AS copies").where(f"copies > 1 OR NOT {all_present(KEY)}").first()
+    if faulty:
+        raise ValueError(f"Nothing was imported, because the history has missing or repeated keys, such as {faulty}.")
+    return append_newer(raw, rows)
+
+
 def delta_preview(delta: DataFrame) -> DataFrame:
     """The first few rows of a delta by ticker."""
     return delta.orderBy("ticker").limit(PREVIEW_ROWS)

@@ -55,12 +55,18 @@ CROSS_SECTION_STATS = query(
 )
 
 _SIZES = ("log_size_z", "turnover_z")
-_RESTANDARDIZED = ", ".join(f"{zscore(f'CASE WHEN {z} < -3 THEN -3 WHEN {z} > 3 THEN 3 ELSE {z} END')} AS {z}" for z in _SIZES)
+_RESTANDARDIZED = ", ".join(
+    f"{zscore(f'CASE WHEN {z} < -3 THEN -3 WHEN {z} > 3 THEN 3 ELSE {z} END')} AS {z}" for z in _SIZES
+)
 
 ITERATED_ZSCORES = query(
     RAW,
-    f"pass_0 AS (SELECT trade_date, ticker, {zscore(LOG_SIZE)} AS log_size_z, {zscore('volume')} AS turnover_z FROM raw)",
-    *(f"pass_{k} AS MATERIALIZED (SELECT trade_date, ticker, {_RESTANDARDIZED} FROM pass_{k - 1})" for k in range(1, 11)),
+    f"""pass_0 AS (
+    SELECT trade_date, ticker, {zscore(LOG_SIZE)} AS log_size_z, {zscore('volume')} AS turnover_z FROM raw)""",
+    *(
+        f"pass_{k} AS MATERIALIZED (SELECT trade_date, ticker, {_RESTANDARDIZED} FROM pass_{k - 1})"
+        for k in range(1, 11)
+    ),
     "SELECT * FROM pass_10",
 )
 

@@ -74,7 +74,8 @@ QUOTE_INGEST = query(
 RUN_DAY_PRICES = query(
     TRADES,
     """runs AS (
-    SELECT symbol, CAST(unnest(generate_series(DATE '2024-11-03', DATE '2025-04-03', INTERVAL 1 MONTH)) AS DATE) AS run_date
+    SELECT symbol,
+           CAST(unnest(generate_series(DATE '2024-11-03', DATE '2025-04-03', INTERVAL 1 MONTH)) AS DATE) AS run_date
     FROM tracked_symbols)""",
     """SELECT run_date, r.symbol, quote_id, price, CAST(run_date - CAST(quoted_at AS DATE) AS INTEGER) AS age_days
 FROM runs r LEFT JOIN (SELECT * FROM trades WHERE price IS NOT NULL) t
@@ -110,7 +111,9 @@ FROM inserted i""",
 TICKER_REKEY = query(
     RAW,
     """moved AS (
-    SELECT raw.* REPLACE (coalesce(isin, ticker) AS ticker), CASE WHEN isin <> raw.ticker THEN raw.ticker END AS old_ticker
+    SELECT raw.* REPLACE (coalesce(isin, ticker) AS ticker),
+           CASE WHEN isin <> raw.ticker THEN raw.ticker END AS old_ticker
     FROM raw LEFT JOIN tracked_symbols ON symbol = raw.ticker)""",
-    "SELECT * FROM moved QUALIFY row_number() OVER (PARTITION BY trade_date, ticker ORDER BY old_ticker NULLS FIRST) = 1",
+    """SELECT * FROM moved
+QUALIFY row_number() OVER (PARTITION BY trade_date, ticker ORDER BY old_ticker NULLS FIRST) = 1""",
 )

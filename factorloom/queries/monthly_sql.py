@@ -25,7 +25,8 @@ _TABLES = {"raw": "ingested", "features": "engineered", "signals": "scoring"}
 STAGE_COUNTS = query(
     *_RUN,
     " UNION ALL ".join(
-        f"SELECT '{stage}' AS stage, {_COUNTS}, max(trade_date) AS latest_date FROM {rows}" for stage, rows in _STAGES.items()
+        f"SELECT '{stage}' AS stage, {_COUNTS}, max(trade_date) AS latest_date FROM {rows}"
+        for stage, rows in _STAGES.items()
     ),
 )
 

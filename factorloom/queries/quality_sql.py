@@ -22,7 +22,8 @@ CONSTRAINT_CHECK = query(
     """SELECT record_id, 'null_trade_date' AS rule_name, run_date FROM d WHERE trade_date IS NULL
 UNION SELECT record_id, 'null_ticker', run_date FROM d WHERE ticker IS NULL
 UNION SELECT record_id, 'ticker_too_long', run_date FROM d WHERE length(ticker) > 50
-UNION SELECT record_id, 'repeated_key', run_date FROM d WHERE copies > 1 AND trade_date IS NOT NULL AND ticker IS NOT NULL
+UNION SELECT record_id, 'repeated_key', run_date FROM d
+      WHERE copies > 1 AND trade_date IS NOT NULL AND ticker IS NOT NULL
 UNION SELECT record_id, 'key_stored', run_date FROM d JOIN raw_market_data USING (trade_date, ticker)""",
 )
 

@@ -49,7 +49,8 @@ OF_RUN = "run_date = DATE '2025-01-03'"
 
 RUN_BARS = f"""run_bars AS (
     SELECT * FROM entries WHERE {IN_WINDOW} AND symbol IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY run_date, symbol, trade_date ORDER BY download_id DESC, entry_no DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY run_date, symbol, trade_date
+                               ORDER BY download_id DESC, entry_no DESC) = 1)"""
 
 
 def measured(bars: str, series: str = "symbol") -> str:
@@ -107,7 +108,12 @@ clipped AS (
 
 def rolling_factors(order: str, unit: str) -> str:
     """The four rolling factors over frames counted in ``unit``, ROWS or RANGE."""
-    frames = {"mom_6m": ("sum", 6, 2), "mom_12m": ("sum", 12, 2), "vol_3m": ("stddev", 3, 1), "vol_6m": ("stddev", 6, 1)}
+    frames = {
+        "mom_6m": ("sum", 6, 2),
+        "mom_12m": ("sum", 12, 2),
+        "vol_3m": ("stddev", 3, 1),
+        "vol_6m": ("stddev", 6, 1),
+    }
     columns = []
     for name, (function, oldest, newest) in frames.items():
         frame = f"OVER (PARTITION BY ticker ORDER BY {order} {unit} BETWEEN {oldest} PRECEDING AND {newest} PRECEDING)"
@@ -184,7 +190,8 @@ FROM {scored}"""
 
 def ridge_scored(rows: str) -> str:
     """A subquery of ``rows`` with the prediction of the only model in ``ridge``."""
-    return f"(SELECT *, {RIDGE_SCORE} AS predicted_return_z FROM (SELECT *, 0 AS model FROM {rows}) JOIN ridge USING (model))"
+    return f"""(SELECT *, {RIDGE_SCORE} AS predicted_return_z
+    FROM (SELECT *, 0 AS model FROM {rows}) JOIN ridge USING (model))"""
 
 
 PREDICTIONS = f"""{SCORES},

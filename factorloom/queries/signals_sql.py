@@ -21,7 +21,8 @@ def _pearson(x: str, y: str) -> str:
 
 def _spearman(rows: str, group: str) -> str:
     ranks = ", ".join(
-        f"rank() OVER (PARTITION BY {group} ORDER BY {v}) + (count(*) OVER (PARTITION BY {group}, {v}) - 1) / 2 AS {v}_rank"
+        f"rank() OVER (PARTITION BY {group} ORDER BY {v})"
+        f" + (count(*) OVER (PARTITION BY {group}, {v}) - 1) / 2 AS {v}_rank"
         for v in ("x", "y")
     )
     return f"""SELECT {group}, count(*) AS pair_count, {_pearson('x_rank', 'y_rank')} AS rank_ic
@@ -65,7 +66,8 @@ SIGNAL_BACKTEST = query(
     SELECT trade_date, count(*) FILTER (WHERE signal_label = 'BUY') AS buy_count,
            avg(outcome) FILTER (WHERE signal_label = 'BUY') AS buy_return,
            avg(outcome) FILTER (WHERE signal_label = 'HOLD') AS hold_return
-    FROM signals LEFT JOIN (SELECT * FROM outcomes WHERE horizon = 1) USING (trade_date, ticker) GROUP BY trade_date)""",
+    FROM signals LEFT JOIN (SELECT * FROM outcomes WHERE horizon = 1) USING (trade_date, ticker)
+    GROUP BY trade_date)""",
     "compounded AS (SELECT *, product(1 + coalesce(buy_return, 0)) OVER (ORDER BY trade_date) AS wealth FROM by_date)",
     "SELECT *, wealth / greatest(1, max(wealth) OVER (ORDER BY trade_date)) - 1 AS drawdown FROM compounded",
 )

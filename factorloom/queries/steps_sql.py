@@ -25,6 +25,7 @@ from factorloom.queries.shared_sql import (
 
 _BARS = (ENTRIES, RUN_BARS, f"bars AS (SELECT symbol, trade_date, {BAR_LIST} FROM run_bars WHERE {OF_RUN})")
 _MEASURED = (*_BARS, measured("bars"))
+_VECTOR = ", ".join(f"{name} AS x{i}" for i, name in enumerate(FEATURES))
 
 
 def _unscaled(column: str) -> str:
@@ -36,7 +37,8 @@ QUOTE_UNPIVOT = query(*_BARS, "SELECT * FROM bars")
 TRADE_DATE_CAST = """SELECT quote_id, CAST(quoted_at AS DATE) AS quoted_on,
        CAST(date_trunc('month', quoted_at) AS DATE) AS trade_date FROM quotes"""
 SYMBOL_TO_ISIN = query(
-    *_BARS, "SELECT symbol, trade_date, coalesce(isin, symbol) AS ticker FROM bars LEFT JOIN tracked_symbols USING (symbol)"
+    *_BARS,
+    "SELECT symbol, trade_date, coalesce(isin, symbol) AS ticker FROM bars LEFT JOIN tracked_symbols USING (symbol)",
 )
 UNIVERSE_FILTER = query(*_BARS, "SELECT * FROM bars SEMI JOIN tracked_symbols USING (symbol)")
 COMPLETE_BARS = query(*_MEASURED, f"SELECT symbol, trade_date, {BAR_LIST} FROM measured")
@@ -46,7 +48,9 @@ MIN_HISTORY = query(
 FROM measured QUALIFY bar_count >= 2""",
 )
 PRICE_RETURN = query(*_MEASURED, "SELECT symbol, trade_date, previous_date, close_price, return_generic FROM measured")
-ADJUSTED_RETURN = query(*_MEASURED, "SELECT symbol, trade_date, previous_date, adj_close, return_adj_generic FROM measured")
+ADJUSTED_RETURN = query(
+    *_MEASURED, "SELECT symbol, trade_date, previous_date, adj_close, return_adj_generic FROM measured"
+)
 LATEST_BAR = query(
     *_MEASURED,
     f"""SELECT symbol, trade_date, previous_date, {BAR_LIST}
@@ -73,7 +77,9 @@ SCALAR_COMPARE = query(
        return_adj_generic > upper_bound AS is_above, trade_date = max(trade_date) OVER () AS is_latest
 FROM clipped""",
 )
-CLIPPED_RETURNS = query(RAW, clipped(), "SELECT trade_date, ticker, return_adj_generic, w AS clipped_return FROM clipped")
+CLIPPED_RETURNS = query(
+    RAW, clipped(), "SELECT trade_date, ticker, return_adj_generic, w AS clipped_return FROM clipped"
+)
 TRADED_VALUE = query(RAW, "SELECT trade_date, ticker, nullif(generic * volume, 0) AS traded_value FROM raw")
 LOG_SIZE = _unscaled("log_size")
 TURNOVER = _unscaled("turnover")
@@ -89,11 +95,7 @@ FEATURES_AFTER_INGEST = query(INGESTED, engineered("ingested"), "SELECT * FROM e
 
 TRAIN_SPLIT = query(STORED, splits(), f"SELECT trade_date, ticker, {FEATURE_LIST}, target_z FROM training")
 SCORE_SPLIT = query(STORED, splits(), f"SELECT trade_date, ticker, {FEATURE_LIST} FROM scoring")
-FEATURE_VECTORS = query(
-    STORED,
-    splits(),
-    f"SELECT trade_date, ticker, {', '.join(f'{name} AS x{i}' for i, name in enumerate(FEATURES))}, target_z FROM training",
-)
+FEATURE_VECTORS = query(STORED, splits(), f"SELECT trade_date, ticker, {_VECTOR}, target_z FROM training")
 PREDICTION_RANK = query(PREDICTIONS, "SELECT * EXCLUDE (signal_label) FROM signals")
 SIGNAL_LABEL = query(PREDICTIONS, "SELECT * EXCLUDE (rank_order) FROM signals")
 SIGNALS_SORTED = query(PREDICTIONS, "SELECT * FROM signals ORDER BY trade_date, rank_order, ticker")

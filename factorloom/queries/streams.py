@@ -67,7 +67,9 @@ def stream_latest_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     recent = sandbox.table("recent_bars", schemas.RECENT_BARS, None)
     returns = sandbox.table("latest_returns", schemas.LATEST_RETURNS, None)
     downloads, universe = scan_feed(spark, data_dir, "bar_downloads"), read_feed(spark, data_dir, "tracked_symbols")
-    replay(downloads, "run_date", sandbox.folder, lambda inbox: maintain_latest_returns(inbox, universe, recent, returns))
+    replay(
+        downloads, "run_date", sandbox.folder, lambda inbox: maintain_latest_returns(inbox, universe, recent, returns)
+    )
     return returns.read()
 
 

@@ -65,7 +65,8 @@ QUALIFY trade_date = max(trade_date) OVER (PARTITION BY ticker)""",
 
 STREAMED_SIGNALS = query(
     STORED,
-    f"training AS (SELECT * FROM stored WHERE {HAS_FEATURES} AND target_z IS NOT NULL AND trade_date < DATE '2024-01-01')",
+    f"""training AS (
+    SELECT * FROM stored WHERE {HAS_FEATURES} AND target_z IS NOT NULL AND trade_date < DATE '2024-01-01')""",
     f"arriving AS (SELECT * FROM stored WHERE {HAS_FEATURES} AND trade_date >= DATE '2024-01-01')",
     ridge(),
     ranked(ridge_scored("arriving")),

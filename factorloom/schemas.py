@@ -56,6 +56,7 @@ QUOTES = schema_of(
 DOWNLOADS = schema_of(
     download_id=LONG, run_date=DATE, trade_date=DATE, bars=ArrayType(schema_of(symbol=STRING, **_BAR_VALUES))
 )
+BARS = schema_of(trade_date=DATE, symbol=STRING, **_BAR_VALUES)
 BAR_HISTORY = schema_of(bar_id=LONG, symbol=STRING, trade_date=DATE, **_BAR_VALUES)
 BAR_LINES = schema_of(line_id=LONG, file_name=STRING, line_text=STRING)
 DELIVERIES = schema_of(record_id=LONG, run_date=DATE, trade_date=DATE, ticker=STRING, **_RAW_VALUES)
@@ -70,10 +71,11 @@ SIGNALS = schema_of(_KEYED, predicted_return_z=DOUBLE, rank_order=LONG, signal_l
 RAW_BY_RUN = schema_of(RAW, run_date=DATE)
 RAW_BY_RECORD = schema_of(RAW_BY_RUN, record_id=LONG)
 RAW_WITH_LATENESS = schema_of(RAW_BY_RUN, was_late=BooleanType())
+RAW_REKEYED = schema_of(RAW, old_ticker=STRING)
 SIGNALS_BY_RUN = schema_of(SIGNALS, run_date=DATE)
 
 # Side tables.
-BARS = schema_of(trade_date=DATE, symbol=STRING, **_BAR_VALUES, file_name=STRING)
+BARS_BY_FILE = schema_of(BARS, file_name=STRING)
 BAD_LINES = schema_of(file_name=STRING, status=STRING, bad_line=STRING)
 SYMBOL_REJECTS = schema_of(run_date=DATE, symbol=STRING, bar_count=LONG, complete_count=LONG, reason=STRING)
 FAILED_RECORDS = schema_of(DELIVERIES, failed_rules=STRING)

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.sources.folders import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.factorloom.rowsPerTask"
 BROADCAST_ROWS = "spark.factorloom.broadcastRows"
@@ -62,10 +64,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor.
+
+    They are kept as Parquet, which is several times faster to read again than a checkpoint, and
+    are removed when the application ends.
+    """
+    spark = rows.sparkSession
+    with Folder(spark, shared_folder(spark)).attempt("rows-", until_exit=True) as copy:
+        rows.write.parquet(copy.path)
+        copy.kept = True
+    return spark.read.schema(rows.schema).parquet(copy.path)
 
 
 @contextmanager

@@ -26,6 +26,9 @@ def embedded_database(spark: SparkSession) -> dict[str, str]:
     """
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("Executors can't reach an embedded database; pass the JDBC options of a real one.")
+    # Derby would otherwise leave a log file in the working directory. Its errors still arrive as exceptions.
+    properties = spark._jvm.java.lang.System.getProperties()
+    properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return {"url": f"jdbc:derby:memory:factorloom_{uuid.uuid4().hex};create=true"}
 
 

@@ -5,10 +5,20 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
+@dataclass
+class Attempt:
+    """A subfolder that is being filled."""
+
+    name: str
+    path: str
+    kept: bool = False
+
+
 class Folder:
     """A folder, which need not exist yet."""
 
@@ -48,22 +58,21 @@ class Folder:
         return not self._system.exists(final) and self._system.rename(draft, final)
 
     @contextmanager
-    def attempt(self, prefix: str) -> Iterator[Attempt]:
-        """A subfolder with a new random name. It is removed at the end unless the block has marked it as kept."""
-        attempt = Attempt(f"{prefix}{uuid.uuid4()}")
+    def attempt(self, prefix: str, *, until_exit: bool = False) -> Iterator[Attempt]:
+        """A subfolder with a new random name, for the block to fill.
+
+        It is removed after the block unless that has marked it as kept, and with ``until_exit`` it
+        is kept no longer than the application runs. Nothing else in the library removes files.
+        """
+        name = f"{prefix}{uuid.uuid4()}"
+        attempt = Attempt(name, f"{self.path}/{name}")
         try:
             yield attempt
         finally:
             if not attempt.kept:
-                self._system.delete(self._at(attempt.name), True)
+                self._system.delete(self._at(name), True)
+            elif until_exit:
+                self._system.deleteOnExit(self._at(name))
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
-
-
-class Attempt:
-    """The name of a subfolder that is being filled."""
-
-    def __init__(self, name: str):
-        self.name = name
-        self.kept = False

@@ -17,7 +17,9 @@ from factorloom.sources.tables import ParquetTable
 from factorloom.streaming.inbox import Inbox, consume
 
 
-def maintain_newest_factors(inbox: Inbox, bounds: Bounds, recent: ParquetTable, factors: ParquetTable) -> StreamingQuery:
+def maintain_newest_factors(
+    inbox: Inbox, bounds: Bounds, recent: ParquetTable, factors: ParquetTable
+) -> StreamingQuery:
     """Keep the unscaled factors of each ticker's latest row current.
 
     ``recent`` holds that row and the twelve before it. A late row takes its place among them by date,

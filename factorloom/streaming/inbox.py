@@ -29,7 +29,9 @@ class Inbox:
     max_files: int | None = None
 
 
-def consume(spark: SparkSession, inbox: Inbox, schema: StructType, handle: Callable[[DataFrame], object]) -> StreamingQuery:
+def consume(
+    spark: SparkSession, inbox: Inbox, schema: StructType, handle: Callable[[DataFrame], object]
+) -> StreamingQuery:
     """Start calling ``handle`` on each micro-batch, from where an earlier run left off."""
     # By default Spark would skip a file that was written a week before the newest one and moved in later.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
@@ -45,7 +47,9 @@ def consume(spark: SparkSession, inbox: Inbox, schema: StructType, handle: Calla
     )
 
 
-def replay(archive: DataFrame, arrival: str, folder: str, start: Callable[[Inbox], StreamingQuery], waves: int = 3) -> None:
+def replay(
+    archive: DataFrame, arrival: str, folder: str, start: Callable[[Inbox], StreamingQuery], waves: int = 3
+) -> None:
     """Feed archived rows to a streaming job in the order of ``arrival``, a date that is never null.
 
     The rows land in ``waves`` of whole arrival dates under the new ``folder``. The job stops after
@@ -56,5 +60,7 @@ def replay(archive: DataFrame, arrival: str, folder: str, start: Callable[[Inbox
     per_wave = max(1, ceil(len(dates) / waves))
     for first in range(0, len(dates), per_wave):
         wave = dates[first : first + per_wave]
-        archive.where(f"{arrival} BETWEEN {day(wave[0])} AND {day(wave[-1])}").write.parquet(f"{inbox.folder}/{wave[0]}")
+        archive.where(f"{arrival} BETWEEN {day(wave[0])} AND {day(wave[-1])}").write.parquet(
+            f"{inbox.folder}/{wave[0]}"
+        )
         start(inbox).awaitTermination()

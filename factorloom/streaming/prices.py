@@ -40,7 +40,9 @@ def _unseen(offered: DataFrame, seen: ParquetTable) -> DataFrame:
     return offered.join(listed, "quote_id", "left_anti")
 
 
-def maintain_latest_returns(inbox: Inbox, universe: DataFrame, recent: ParquetTable, returns: ParquetTable) -> StreamingQuery:
+def maintain_latest_returns(
+    inbox: Inbox, universe: DataFrame, recent: ParquetTable, returns: ParquetTable
+) -> StreamingQuery:
     """Keep each tracked symbol's latest return current as downloads arrive in any order.
 
     ``recent`` holds the best version of each symbol's two latest complete bars; no older bar can matter again.

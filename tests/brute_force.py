@@ -14,7 +14,9 @@ def _number(value):
 
 def features(raw_rows: list[tuple], bounds=None) -> list[tuple]:
     """The feature table of raw rows."""
-    rows = sorted((ticker, when, _number(price), volume, _number(r)) for when, ticker, _, price, volume, _, r in raw_rows)
+    rows = sorted(
+        (ticker, when, _number(price), volume, _number(r)) for when, ticker, _, price, volume, _, r in raw_rows
+    )
     low, high = bounds or np.quantile([row[4] for row in rows if row[4] is not None], [0.01, 0.99]).tolist()
 
     def returns(index: int, first: int, last: int) -> list[float] | None:
@@ -50,7 +52,9 @@ def features(raw_rows: list[tuple], bounds=None) -> list[tuple]:
 
 def design(feature_rows: list[tuple], label_position: int = 10) -> tuple[np.ndarray, np.ndarray]:
     """The matrix of 1 and the features, and the labels, of complete feature rows."""
-    return np.array([[1.0, *row[3:10]] for row in feature_rows]), np.array([row[label_position] for row in feature_rows])
+    return np.array([[1.0, *row[3:10]] for row in feature_rows]), np.array(
+        [row[label_position] for row in feature_rows]
+    )
 
 
 def ridge(feature_rows: list[tuple], penalty: float = 1.0) -> np.ndarray:

@@ -15,15 +15,14 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    scratch = tmp_path_factory.mktemp("spark")
+    """A local session in which, as on a cluster, a failed task is tried again."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
-            CHECKPOINT_DIR: str(scratch / "shared"),
+            CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -51,7 +50,12 @@ def _configured(spark: SparkSession, settings: dict[str, int]) -> Iterator[None]
             spark.conf.unset(name)
 
 
-_TINY_LIMITS = {ROWS_PER_TASK: 10, BROADCAST_ROWS: 2, PARTITION_FROM_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+_TINY_LIMITS = {
+    ROWS_PER_TASK: 10,
+    BROADCAST_ROWS: 2,
+    PARTITION_FROM_BYTES: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
 
 
 @pytest.fixture

@@ -118,7 +118,9 @@ class HostileMarket:
         def record(record_id: int) -> tuple:
             run = self._pick(*RUNS)
             when = self._pick(*[month(run - 1)] * 12, month(run - 2), month(40), month(run - 1, 3), None)
-            return record_id, month(run, self._pick(3, 3, 4)), when, self._pick(*TICKERS, "  ", None), *self._raw_values()
+            return record_id, month(run, self._pick(3, 3, 4)), when, self._pick(
+                *TICKERS, "  ", None
+            ), *self._raw_values()
 
         return self._with_copies([record(record_id) for record_id in range(300)])
 

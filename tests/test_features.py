@@ -3,7 +3,13 @@ from datetime import date
 import numpy as np
 import pytest
 
-from factorloom.operators.features import calendar_features, engineer_features, unscaled_features
+from factorloom.operators.features import (
+    affected_dates,
+    calendar_features,
+    engineer_features,
+    features_of_dates,
+    unscaled_features,
+)
 from factorloom.operators.lookups import local_frame
 from factorloom.operators.standardize import cross_section_stats, with_iterated_zscores, with_zscores
 from factorloom.operators.winsorize import Bounds
@@ -60,7 +66,9 @@ def test_size_needs_a_positive_traded_value(spark):
 
 
 def test_zscores_need_two_different_values(spark, at_any_size):
-    rows = [(month(1), 1.0), (month(1), 2.0), (month(1), 3.0), (month(1), None), (month(2), 5.0)] + [(month(3), 0.1)] * 23
+    rows = [(month(1), 1.0), (month(1), 2.0), (month(1), 3.0), (month(1), None), (month(2), 5.0)] + [
+        (month(3), 0.1)
+    ] * 23
     frame = local_frame(spark, rows, DATED)
     zscores = [-1.0, 0.0, 1.0] + [None] * 25
     assert_rows(with_zscores(frame, ["x"]), [(*row, z) for row, z in zip(rows, zscores)])
@@ -88,7 +96,9 @@ def test_fifteen_months_give_two_feature_rows_per_ticker(spark):
     table = engineer_features(raw)
     assert table.columns == FEATURE_TABLE.names
     assert_rows(table.select("trade_date"), [(month(13),), (month(14),)] * 3)
-    assert_rows(engineer_features(raw, keep_unlabeled=True).select("trade_date"), [(month(m),) for m in (13, 14, 15)] * 3)
+    assert_rows(
+        engineer_features(raw, keep_unlabeled=True).select("trade_date"), [(month(m),) for m in (13, 14, 15)] * 3
+    )
 
 
 def test_young_tickers_count_towards_the_mean_before_they_are_dropped(spark):
@@ -105,8 +115,12 @@ def test_features_of_a_flawed_history_equal_plain_loops_in_any_row_order(spark,
 
 
 def test_an_update_rewrites_only_the_dates_that_new_rows_reach(spark, new_table):
-    raw, table, frozen = new_table("raw", RAW), new_table("features", FEATURE_TABLE), new_table("bounds", CLIP_BOUNDS, None)
-    history = [row for row in random_history(8, 32, flawed=False) if not (row[1] == "T0" and month(27) < row[0] < month(32))]
+    raw, table, frozen = new_table("raw", RAW), new_table("features", FEATURE_TABLE), new_table(
+        "bounds", CLIP_BOUNDS, None
+    )
+    history = [
+        row for row in random_history(8, 32, flawed=False) if not (row[1] == "T0" and month(27) < row[0] < month(32))
+    ]
     newest = [row for row in history if row[0] == month(32)]
     late = [row for row in history if row[:2] == (month(15), "T1")]
     raw.append(raw_frame(spark, [row for row in history if row not in newest + late]))
@@ -127,6 +141,19 @@ def test_an_update_rewrites_only_the_dates_that_new_rows_reach(spark, new_table)
     assert update_with(late) == [month(m) for m in range(14, 28)]
 
 
+def test_recomputing_a_date_reaches_back_across_a_gap_of_years(spark, at_any_size):
+    history = [
+        row for row in random_history(4, 60, flawed=False) if row[1] != "T0" or not month(14) < row[0] < month(59)
+    ]
+    expected = [row for row in brute_force.features(history, (-1.0, 1.0)) if row[0] == month(59)]
+    assert len(expected) == 4
+    raw = raw_frame(spark, history)
+    assert_rows(features_of_dates(raw, Bounds(-1.0, 1.0), [month(59)]), expected)
+    assert affected_dates(raw, raw.where(raw.trade_date == month(59))) == [month(m) for m in (14, 58, 59, 60)]
+
+
 def test_an_update_needs_a_first_build(new_table):
     with pytest.raises(ValueError, match="build the feature table"):
-        update_features(new_table("raw", RAW), new_table("features", FEATURE_TABLE), new_table("bounds", CLIP_BOUNDS, None))
+        update_features(
+            new_table("raw", RAW), new_table("features", FEATURE_TABLE), new_table("bounds", CLIP_BOUNDS, None)
+        )

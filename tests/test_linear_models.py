@@ -44,7 +44,9 @@ def _assert_lasso_minimum(rows, coefficients, objective, penalty):
     intercept_pull, *pulls = x.T @ residuals / len(rows)
     assert intercept_pull == pytest.approx(0, abs=1e-9)
     for weight, pull in zip(weights, pulls):
-        assert abs(pull) <= penalty + 1e-9 if weight == 0 else pull == pytest.approx(penalty * np.sign(weight), abs=1e-9)
+        assert abs(pull) <= penalty + 1e-9 if weight == 0 else pull == pytest.approx(
+            penalty * np.sign(weight), abs=1e-9
+        )
     assert objective == pytest.approx((residuals**2).mean() / 2 + penalty * np.abs(weights).sum(), abs=1e-9)
 
 
@@ -70,7 +72,9 @@ def test_huber_meets_the_conditions_for_a_minimum(spark, name):
     _assert_huber_minimum(TRAINING_SETS[name], model.coefficients, objective)
 
 
-@pytest.mark.parametrize(("fit", "label"), [(models.sparse_regression, "target_z"), (models.robust_regression, "target_raw")])
+@pytest.mark.parametrize(
+    ("fit", "label"), [(models.sparse_regression, "target_z"), (models.robust_regression, "target_raw")]
+)
 def test_regression_queries_reach_their_minimum_on_the_stored_features(spark, data_dir, fit, label):
     earlier = "trade_date < (SELECT max(trade_date) FROM stored)"
     with duckdb_over(data_dir) as connection:
@@ -100,15 +104,23 @@ def test_the_latest_date_counts_even_if_none_of_its_rows_is_complete(spark):
 def test_walking_forward_equals_refitting_on_each_prefix_of_the_history(spark):
     rows = [_changed(row, p10=None) if row[0] == month(3) else row for row in ROWS]
     rows += [_changed(rows[-1], p1="TWIN"), _changed(rows[-1], p1="INCOMPLETE", p5=None)]
-    expected = [signal for m in range(1, 7) for signal in brute_force.ridge_signals([r for r in rows if r[0] <= month(m)])]
+    expected = [
+        signal for m in range(1, 7) for signal in brute_force.ridge_signals([r for r in rows if r[0] <= month(m)])
+    ]
     result = walk_forward.ridge_walk_forward(feature_frame(spark, rows))
     assert_rows(result.drop("training_rows"), expected)
-    assert_rows(result.selectExpr("month(trade_date)", "training_rows").distinct(), [(2, 40), (3, 80), (4, 80), (5, 120), (6, 160)])
+    assert_rows(
+        result.selectExpr("month(trade_date)", "training_rows").distinct(),
+        [(2, 40), (3, 80), (4, 80), (5, 120), (6, 160)],
+    )
 
 
 def test_a_tie_between_penalties_goes_to_the_smallest(spark):
     blank = [(month(m), "A", 0.0, *[0.0] * 7, float(m)) for m in (1, 13)]
-    assert_rows(walk_forward.ridge_penalty_search(feature_frame(spark, blank), [10, 1]), [(1, 1, 144.0, True), (10, 1, 144.0, False)])
+    assert_rows(
+        walk_forward.ridge_penalty_search(feature_frame(spark, blank), [10, 1]),
+        [(1, 1, 144.0, True), (10, 1, 144.0, False)],
+    )
     assert walk_forward.ridge_penalty_search(feature_frame(spark, blank[:1])).isEmpty()
 
 

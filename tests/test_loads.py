@@ -49,7 +49,9 @@ def test_a_folder_of_files_is_loaded_once(spark, tmp_path, new_table):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "bars.csv").write_bytes(b"trade_date,symbol\r\n2020-02-29,A,1,2.5,-3,NaN,,007\r\ncut off\r\n")
     bars, quarantine = new_table("bars", schemas.BARS), new_table("bad", schemas.BAD_LINES, None)
-    counts = [bar_loads.load_bar_lines(read_lines(spark, str(tmp_path / "in")), bars, quarantine, "in") for _ in range(2)]
+    counts = [
+        bar_loads.load_bar_lines(read_lines(spark, str(tmp_path / "in")), bars, quarantine, "in") for _ in range(2)
+    ]
     assert counts == [(1, 1), (0, 0)]
     assert_rows(bars.read(), [(date(2020, 2, 29), "A", 1.0, 2.5, -3.0, None, None, 7, "bars.csv")])
     assert_rows(quarantine.read(), [("bars.csv", "bad_shape", "cut off")])
@@ -70,7 +72,9 @@ def test_catching_up_equals_running_each_month_on_its_day(spark, small_data_dir,
 
 def test_a_backfill_uses_the_last_version_of_each_bar_and_skips_stored_keys(spark, new_table):
     versions = [(1, 1, 10.0), (2, 2, 99.0), (5, 2, 20.0), (3, 3, 25.0), (6, 3, None), (4, 6, 30.0)]
-    bars = local_frame(spark, [(n, "A", month(m), 1.0, 1.0, 1.0, c, c, 100) for n, m, c in versions], schemas.BAR_HISTORY)
+    bars = local_frame(
+        spark, [(n, "A", month(m), 1.0, 1.0, 1.0, c, c, 100) for n, m, c in versions], schemas.BAR_HISTORY
+    )
     raw, universe = new_table("raw", schemas.RAW), local_frame(spark, [("A", None)], schemas.UNIVERSE)
     stored = [raw_row(month(2), "A", 7.0), raw_row(month(9), "A")]
     raw.append(raw_frame(spark, stored))
@@ -112,7 +116,11 @@ RECORDS = [
     [
         (delivery_loads.append_deliveries, schemas.RAW, [(2, "A", 0.0), (3, "A", 3.0), (4, "B", 6.0)]),
         (delivery_loads.repair_late_rows, schemas.RAW, [(2, "A", 0.0), (3, "A", 3.0), (3, "B", 5.0), (4, "B", 6.0)]),
-        (delivery_loads.merge_deliveries, schemas.RAW_BY_RECORD, [(2, "A", 1.0), (3, "A", None), (3, "B", 5.0), (4, "B", 6.0)]),
+        (
+            delivery_loads.merge_deliveries,
+            schemas.RAW_BY_RECORD,
+            [(2, "A", 1.0), (3, "A", None), (3, "B", 5.0), (4, "B", 6.0)],
+        ),
     ],
     ids=["append", "repair", "merge"],
 )
@@ -152,7 +160,9 @@ def test_constraints_count_characters_and_find_a_key_sent_in_many_records(spark)
 
 
 def test_the_quality_gate_lists_every_failed_rule(spark, new_table):
-    passed, failed = new_table("passed", schemas.DELIVERIES, "run_date"), new_table("failed", schemas.FAILED_RECORDS, "run_date")
+    passed, failed = new_table("passed", schemas.DELIVERIES, "run_date"), new_table(
+        "failed", schemas.FAILED_RECORDS, "run_date"
+    )
     records = [
         record(1, FIRST, FIRST, "\t", -1.0, volume=0),
         record(2, FIRST, SECOND, "  ", -1.5, price=0.0, volume=-1),
@@ -161,10 +171,14 @@ def test_the_quality_gate_lists_every_failed_rule(spark, new_table):
     failures = delivery_loads.quality_gate(delivery_frame(spark, records * 2), passed, failed)
     assert failures == {"date": 1, "ticker": 1, "price": 1, "volume": 1, "return": 2}
     assert_rows(passed.read(), records[:1])
-    assert_rows(failed.read().select("record_id", "failed_rules"), [(2, "date,ticker,price,volume,return"), (3, "return")])
+    assert_rows(
+        failed.read().select("record_id", "failed_rules"), [(2, "date,ticker,price,volume,return"), (3, "return")]
+    )
 
 
 def test_the_quality_gate_refuses_a_feed_with_other_columns(spark):
-    changed = delivery_frame(spark, RECORDS).selectExpr("* EXCEPT (volume, ticker)", "string(volume) AS volume", "1 AS extra")
+    changed = delivery_frame(spark, RECORDS).selectExpr(
+        "* EXCEPT (volume, ticker)", "string(volume) AS volume", "1 AS extra"
+    )
     with pytest.raises(schemas.SchemaMismatch, match="ticker: .*volume: expected bigint, found string.*extra: "):
         delivery_loads.quality_gate(changed, None, None)

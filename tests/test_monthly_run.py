@@ -6,10 +6,10 @@ import pytest
 
 from factorloom import StageFailed, Warehouse, run_month
 from factorloom.cli import main
-from factorloom.plans.monthly import rebuild_features
+from factorloom.plans.monthly import import_history, rebuild_features
 from factorloom.queries import monthly_sql, steps_sql
 from factorloom.queries.sandbox import AS_OF, downloads_and_universe
-from factorloom.schemas import FEATURE_TABLE
+from factorloom.schemas import FEATURE_TABLE, RAW, SchemaMismatch
 from factorloom.sources.database import embedded_database
 from factorloom.sources.feeds import feed_path, read_feed
 from tests.builders import FEW_TREES, feature_frame, random_features, raw_frame
@@ -71,7 +71,9 @@ def test_a_second_run_rebuilds_the_features_and_changes_nothing(undisturbed, fee
 def test_a_failed_run_says_so_and_its_retry_ends_like_an_undisturbed_one(
     undisturbed, warehouse, feeds, monkeypatch, caplog, stage, table
 ):
-    with monkeypatch.context() as patch, pytest.raises(StageFailed) as failure, caplog.at_level(logging.INFO, "factorloom"):
+    with monkeypatch.context() as patch, pytest.raises(StageFailed) as failure, caplog.at_level(
+        logging.INFO, "factorloom"
+    ):
         patch.setattr(getattr(warehouse, table)._root, "create_text", lambda *_: 1 / 0)
         run_month(*feeds, warehouse, AS_OF, FEW_TREES)
     assert failure.value.stage == stage and "failed" in caplog.text and "succeeded" not in caplog.text
@@ -104,6 +106,21 @@ def test_an_empty_history_leaves_the_feature_table_alone(spark, new_table):
     assert rebuild_features(raw_frame(spark, []), features) == 0 and features.version() == 1
 
 
+def test_a_history_with_other_spellings_is_imported_if_its_keys_are_sound(spark, tmp_path, new_table):
+    export = tmp_path / "export.csv"
+    export.write_text(
+        "Ticker,TradeDate,SecurityType,Generic,Volume,ReturnGeneric,ReturnAdjGeneric,Note\n"
+        "ZZ1,2020-01-31 00:00:00,Ordinary Shares,10.5,7,inf,0.25,made up\n"
+    )
+    history, raw = spark.read.csv(str(export), header=True), new_table("raw", RAW)
+    with pytest.raises(SchemaMismatch, match="volume"):
+        import_history(history.drop("Volume"), raw)
+    with pytest.raises(ValueError, match="repeated keys"):
+        import_history(history.union(history), raw)
+    assert import_history(history, raw) == 1
+    assert_rows(raw.read(), [(date(2020, 1, 31), "ZZ1", "Ordinary Shares", 10.5, 7, None, 0.25)])
+
+
 def test_the_stages_run_one_by_one_from_the_command_line(spark, undisturbed, small_data_dir, tmp_path, capsys):
     def command(*arguments: str) -> dict:
         main(arguments)

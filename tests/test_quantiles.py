@@ -42,7 +42,9 @@ def test_expanding_quantiles_use_each_date_and_all_before_it(spark, at_any_size)
         5: [-2.3] * 3000,
         6: RNG.normal(8, 3, size=3000).round(1).tolist(),
     }
-    rows = local_frame(spark, [(month(m), x) for m, values in by_month.items() for x in values], "trade_date DATE, x DOUBLE")
+    rows = local_frame(
+        spark, [(month(m), x) for m, values in by_month.items() for x in values], "trade_date DATE, x DOUBLE"
+    )
     expected = []
     for last in range(2, 7):
         known = [x for m in range(1, last + 1) for x in by_month[m] if x is not None]

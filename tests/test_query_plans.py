@@ -62,18 +62,25 @@ def test_the_run_date_and_its_window_reach_the_scan(spark, small_data_dir, capsy
 
 
 def test_a_single_factor_reads_only_its_columns(spark, small_data_dir, capsys):
-    assert "struct<trade_date:date,ticker:string,return_adj_generic:double>" in _details(steps.mom_6m(spark, small_data_dir), capsys)
+    assert "struct<trade_date:date,ticker:string,return_adj_generic:double>" in _details(
+        steps.mom_6m(spark, small_data_dir), capsys
+    )
 
 
 def test_a_date_filter_prunes_the_folders_of_a_stored_table(spark, small_data_dir, new_table, capsys):
     raw = new_table("raw", RAW)
     raw.append(read_feed(spark, small_data_dir, "raw_market_data"))
-    assert re.search(r"PartitionFilters: .*trade_date.* = 2024-12-01", _details(raw.read().where("trade_date = '2024-12-01'"), capsys))
+    assert re.search(
+        r"PartitionFilters: .*trade_date.* = 2024-12-01",
+        _details(raw.read().where("trade_date = '2024-12-01'"), capsys),
+    )
     assert len(raw.read([raw.latest_date()]).inputFiles()) == 1
 
 
 def test_the_top_list_is_cut_before_its_shuffle(spark, small_data_dir):
-    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", _plan(signals.top_signals(spark, small_data_dir)))
+    assert re.search(
+        r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", _plan(signals.top_signals(spark, small_data_dir))
+    )
 
 
 def test_trades_are_never_put_in_a_window(spark, small_data_dir):

@@ -2,7 +2,13 @@ from datetime import date
 
 from factorloom import schemas
 from factorloom.operators.cleaning import null_non_finite
-from factorloom.operators.downloads import bar_revisions, symbol_rejects, unpivot_downloads, unpivot_symbol_columns
+from factorloom.operators.downloads import (
+    as_download,
+    bar_revisions,
+    symbol_rejects,
+    unpivot_downloads,
+    unpivot_symbol_columns,
+)
 from factorloom.operators.lookups import local_frame
 from factorloom.operators.quotes import last_known_prices, monthly_bars
 from factorloom.operators.returns import monthly_delta, rekey_to_isin
@@ -46,7 +52,9 @@ def test_the_last_retry_and_its_last_entry_count_even_if_incomplete(spark):
 
 
 def test_a_zero_price_gives_a_row_without_a_return(spark):
-    assert_rows(_returns(spark, [(1, month(2), [bar("A", 0.0)]), (1, month(3), [bar("A", 5.0)])], A=None), [("A", None)])
+    assert_rows(
+        _returns(spark, [(1, month(2), [bar("A", 0.0)]), (1, month(3), [bar("A", 5.0)])], A=None), [("A", None)]
+    )
 
 
 def test_the_smallest_listing_with_a_return_stands_for_a_security(spark):
@@ -86,16 +94,29 @@ def test_unpivoting_keeps_null_entries_and_drops_repeated_rows(spark):
 def test_a_frame_with_a_column_per_symbol_unpivots_to_bars(spark):
     fields = "named_struct('Open', 1D, 'High', 2D, 'Low', 0.5D, 'Close', {0}, 'Adj Close', 1.4D, 'Volume', {0})"
     full, partial = fields.format("3D"), fields.format("CAST('NaN' AS DOUBLE)")
-    wide = spark.sql(f"SELECT TIMESTAMP_NTZ'2020-02-01 00:00:00' AS trade_date, {full} AS `AAA.ZQ`, {partial} AS `B-B.ZX`")
+    wide = spark.sql(
+        f"SELECT TIMESTAMP_NTZ'2020-02-01 00:00:00' AS trade_date, {full} AS `AAA.ZQ`, {partial} AS `B-B.ZX`"
+    )
     assert_rows(
         unpivot_symbol_columns(wide),
         [(month(2), "AAA.ZQ", 1.0, 2.0, 0.5, 3.0, 1.4, 3), (month(2), "B-B.ZX", 1.0, 2.0, 0.5, None, 1.4, None)],
     )
 
 
+def test_plain_bars_can_stand_in_for_a_download(spark):
+    bars = local_frame(spark, [(month(m), "A", 1.0, 1.0, 1.0, float(m), float(m), 9) for m in (2, 3, 4)], schemas.BARS)
+    delta = monthly_delta(as_download(bars, RUN), _universe(spark, A="ZZ1"), RUN)
+    assert_rows(delta, [(month(3), "ZZ1", "Ordinary Shares", 3.0, 9, 0.5, 0.5)])
+
+
 def test_revisions_compare_the_first_download_with_the_last(spark):
-    rows = [(n, month(2), [bar("A", a), bar("B", b), bar("C", c)]) for n, a, b, c in ((1, 10.0, 5.0, 0.0), (2, 50.0, 6.0, None), (3, 11.0, 5.0, 2.0))]
-    assert_rows(bar_revisions(_downloads(spark, rows)).drop("trade_date"), [("A", 3, 10.0, 11.0, 0.1), ("C", 2, 0.0, 2.0, None)])
+    rows = [
+        (n, month(2), [bar("A", a), bar("B", b), bar("C", c)])
+        for n, a, b, c in ((1, 10.0, 5.0, 0.0), (2, 50.0, 6.0, None), (3, 11.0, 5.0, 2.0))
+    ]
+    assert_rows(
+        bar_revisions(_downloads(spark, rows)).drop("trade_date"), [("A", 3, 10.0, 11.0, 0.1), ("C", 2, 0.0, 2.0, None)]
+    )
 
 
 def test_rekeying_follows_no_chains_and_prefers_the_row_already_under_the_isin(spark):

@@ -63,7 +63,11 @@ def test_symbol_coverage_is_within_five_percent(spark, long_tail):
     result = sketches.approx_symbol_coverage(local_frame(spark, long_tail, QUOTES)).collect()
     assert len(result) == 3
     for row in result:
-        so_far = [(made.month, symbol) for _, symbol, made, *_ in long_tail if symbol is not None and made.month <= row.month_start.month]
+        so_far = [
+            (made.month, symbol)
+            for _, symbol, made, *_ in long_tail
+            if symbol is not None and made.month <= row.month_start.month
+        ]
         own = [symbol for number, symbol in so_far if number == row.month_start.month]
         assert row.row_count == len(own)
         assert row.symbol_estimate == pytest.approx(len(set(own)), rel=0.05)

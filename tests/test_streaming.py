@@ -82,7 +82,9 @@ def test_deliveries_are_appended_whole_in_order_and_once(feed, new_table, quaran
     raw = new_table("raw", schemas.RAW_BY_RUN)
     first = [record(n, month(2, 3), month(1), f"T{n}", NAN) for n in range(6)]
     broken = record(10, month(2, 3), month(9), None)
-    late, corrected, correction = (record(n, month(3, 3), month(m), "A", float(n)) for n, m in ((11, 1), (12, 2), (13, 2)))
+    late, corrected, correction = (
+        record(n, month(3, 3), month(m), "A", float(n)) for n, m in ((11, 1), (12, 2), (13, 2))
+    )
     after_the_close = record(14, month(3, 4), month(2), "B")
     batches = [*first, broken], [after_the_close, late, correction, corrected, correction], [*first, broken]
 
@@ -124,7 +126,10 @@ def test_latest_returns_follow_dates_and_download_ids_rather_than_arrival(spark,
     run = month(5, 3)
     batches = (
         [(5, run, month(4), [bar("A", 30.0), bar("A", None), bar("SHORT", 1.0)]), (1, run, month(1), [bar("A", 1.0)])],
-        [(4, run, month(4), [bar("A", 99.0), bar("OTHER", 1.0)]), (4, run, month(3), [bar("A", 20.0), bar("OTHER", 2.0)])],
+        [
+            (4, run, month(4), [bar("A", 99.0), bar("OTHER", 1.0)]),
+            (4, run, month(3), [bar("A", 20.0), bar("OTHER", 2.0)]),
+        ],
     )
 
     start = partial(maintain_latest_returns, universe=universe, recent=recent, returns=returns)
@@ -156,7 +161,11 @@ def test_a_month_that_arrives_in_parts_is_ranked_as_a_whole(spark, feed, new_tab
 def test_each_delivery_publishes_the_signals_of_the_history_as_it_then_was(spark, feed, new_table, quarantine):
     raw, features, signals = (
         new_table(name, schema, partitioned=False)
-        for name, schema in (("raw", schemas.RAW), ("features", schemas.FEATURE_TABLE), ("signals", schemas.SIGNALS_BY_RUN))
+        for name, schema in (
+            ("raw", schemas.RAW),
+            ("features", schemas.FEATURE_TABLE),
+            ("signals", schemas.SIGNALS_BY_RUN),
+        )
     )
     history = random_history(tickers=14, months=20, flawed=False)
     raw.append(raw_frame(spark, [row for row in history if row[0] <= month(18)]))

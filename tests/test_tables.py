@@ -27,7 +27,9 @@ def database(spark) -> DatabaseTable:
 
 @pytest.fixture(params=["partitioned", "unpartitioned", "database"])
 def table(new_table, database, request):
-    return database if request.param == "database" else new_table("raw", RAW, partitioned=request.param == "partitioned")
+    return database if request.param == "database" else new_table(
+        "raw", RAW, partitioned=request.param == "partitioned"
+    )
 
 
 def _files(table: ParquetTable) -> set[Path]:
@@ -72,7 +74,9 @@ def test_a_failed_write_leaves_none_of_its_rows(spark, table, write):
     table.append(raw_frame(spark, [JAN_A]))
     failing = "IF(ticker = 'B', raise_error('lost'), volume) AS volume"
     with pytest.raises(Exception, match="lost"):
-        getattr(table, write)(raw_frame(spark, [FEB_A, FEB_B, MAR_A]).repartition(3).selectExpr("* EXCEPT (volume)", failing))
+        getattr(table, write)(
+            raw_frame(spark, [FEB_A, FEB_B, MAR_A]).repartition(3).selectExpr("* EXCEPT (volume)", failing)
+        )
     assert_rows(table.read(), [JAN_A])
 
 
@@ -161,7 +165,9 @@ def test_rows_that_a_retried_task_staged_twice_reach_the_database_once(spark, da
 
 def test_database_reads_are_even_when_all_rows_share_a_date(spark, database):
     database.append(raw_frame(spark, [raw_row(month(1), f"T{i}") for i in range(800)]))
-    sizes = [row[1] for row in database.read().selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()]
+    sizes = [
+        row[1] for row in database.read().selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()
+    ]
     assert len(sizes) == database.connections and max(sizes) < 150
 
 

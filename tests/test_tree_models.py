@@ -86,7 +86,9 @@ def test_yearly_refits_see_only_earlier_years(spark):
 
 def test_the_depth_search_picks_the_lowest_held_out_error(spark):
     report = holdout.tree_depth_search(feature_frame(spark, CLEAR_SIGNAL), month(5), QUICK, (1, 4), (1, 2)).toPandas()
-    training, held_out = (np.array([row[10] for row in CLEAR_SIGNAL if (row[0] >= month(5)) == side]) for side in (False, True))
+    training, held_out = (
+        np.array([row[10] for row in CLEAR_SIGNAL if (row[0] >= month(5)) == side]) for side in (False, True)
+    )
     assert np.allclose(report.baseline_mse, ((held_out - training.mean()) ** 2).mean())
     assert (report.holdout_rows == 400).all() and (report.holdout_mse < report.baseline_mse).all()
     assert set(report.index[report.is_best]) == set(report.groupby("model_name").holdout_mse.idxmin())
@@ -94,7 +96,9 @@ def test_the_depth_search_picks_the_lowest_held_out_error(spark):
 
 
 def test_blanking_a_feature_costs_only_if_it_carries_signal(spark):
-    report = holdout.feature_importance(feature_frame(spark, CLEAR_SIGNAL), month(5), QUICK).toPandas().set_index("blanked_feature")
+    report = holdout.feature_importance(feature_frame(spark, CLEAR_SIGNAL), month(5), QUICK).toPandas().set_index(
+        "blanked_feature"
+    )
     for error in (report.ridge_mse, report.ensemble_mse):
         assert set(error.index[error > 1.2 * error["none"]]) == {"mom_12m_z", "rev_1m_z"}
     x, y = brute_force.design([row for row in CLEAR_SIGNAL if row[0] >= month(5)])
@@ -122,7 +126,9 @@ def test_patience_counts_steps_since_the_best_error():
     assert holdout.errors_until_stop([3, 2, 1], patience=2) == [3, 2, 1]
 
 
-@pytest.mark.parametrize("report", [holdout.tree_depth_search, holdout.feature_importance, holdout.boosting_early_stopping])
+@pytest.mark.parametrize(
+    "report", [holdout.tree_depth_search, holdout.feature_importance, holdout.boosting_early_stopping]
+)
 def test_held_out_reports_need_rows_on_both_sides(spark, report):
     features = feature_frame(spark, random_features(months=2))
     assert report(features, month(1)).isEmpty() and report(features, month(3)).isEmpty()
@@ -143,4 +149,5 @@ def test_confidence_rises_with_the_margin_and_falls_with_disagreement(spark):
     for ticker in ("FAR", "DISPUTED", "NEAR"):
         plausible_means = np.mean(scores[ticker]) + draws * np.std(scores[ticker], ddof=1) / np.sqrt(3)
         assert confidence[ticker] == pytest.approx((plausible_means > 0).mean(), abs=0.002)
-    assert confidence["DISPUTED"] < confidence["NEAR"] < confidence["FAR"] < confidence["UNANIMOUS"] == confidence["ALONE"] == 1
+    assert confidence["DISPUTED"] < confidence["NEAR"] < confidence["FAR"] < 1
+    assert confidence["UNANIMOUS"] == confidence["ALONE"] == 1
