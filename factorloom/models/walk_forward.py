@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 from typing import TypeVar
 
@@ -71,9 +72,8 @@ def ridge_penalty_search(features: DataFrame, penalties: Sequence[int] = PENALTI
     row_count = sum(by_year[year].row_count for year in history)
 
     def pooled_error(penalty: int) -> float:
-        return sum(
-            by_year[year].squared_error(ridge(past, penalty).coefficients) for year, past in history.items()
-        ) / row_count
+        yearly = (by_year[year].squared_error(ridge(past, penalty).coefficients) for year, past in history.items())
+        return sum(yearly) / row_count
 
     errors = {penalty: pooled_error(penalty) for penalty in sorted(penalties) if row_count}
     return local_frame(
@@ -86,20 +86,17 @@ def ridge_penalty_search(features: DataFrame, penalties: Sequence[int] = PENALTI
 def ensemble_walk_forward(features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The three scores and their mean for every year, from an ensemble of all earlier years."""
     spark, rows = features.sparkSession, scorable(features)
+
+    def score_year(start: date) -> DataFrame | None:
+        training, _ = split_at(features, start)
+        ensemble = fit_ensemble(training, settings)
+        if ensemble is None:
+            return None
+        in_year = rows.where(f"trade_date BETWEEN {day(start)} AND {day(start.replace(month=12, day=31))}")
+        return ensemble.score(in_year).selectExpr(*ENSEMBLE_SCORES.names)
+
     years = distinct_dates(rows, "trunc(trade_date, 'year')")
-    ensembles = side_by_side(
-        spark,
-        lambda year: fit_ensemble(split_at(features, year)[0], settings),
-        years,
-        max(1, settings.parallel_fits // 2),
-    )
-    scored = (
-        ensemble.score(rows.where(f"trade_date BETWEEN {day(year)} AND {day(year.replace(month=12, day=31))}"))
-        for year, ensemble in zip(years, ensembles)
-        if ensemble is not None
-    )
-    return reduce(
-        DataFrame.unionByName,
-        (year.selectExpr(*ENSEMBLE_SCORES.names) for year in scored),
-        local_frame(spark, [], ENSEMBLE_SCORES),
-    )
+    # Each year fits two tree models at once.
+    scored = side_by_side(spark, score_year, years, threads=max(1, settings.parallel_fits // 2))
+    no_rows = local_frame(spark, [], ENSEMBLE_SCORES)
+    return reduce(DataFrame.unionByName, (year for year in scored if year is not None), no_rows)

@@ -19,22 +19,19 @@ def value_profile(uncleaned: DataFrame) -> DataFrame:
 
     Unlike other operators, this one wants its input with NaN and infinity still in place.
     """
-    statistics = {
-        "null_count": "count_if({} IS NULL)",
-        "non_finite_count": f"count({{0}}) - count({finite('{0}')})",
-        "zero_count": "count_if({} = 0)",
-        "min_value": f"CAST(min({finite('{0}')}) AS DOUBLE)",
-        "max_value": f"CAST(max({finite('{0}')}) AS DOUBLE)",
-    }
-    profiles = ", ".join(
-        f"struct('{field}' AS field_name, count(*) AS row_count, "
-        + ", ".join(f"{formula.format(field)} AS {name}" for name, formula in statistics.items())
-        + ")"
-        for field in NUMERIC_FIELDS
-    )
-    return aggregate(uncleaned, ["trade_date"], f"array({profiles}) AS fields").selectExpr(
-        "trade_date", "inline(fields)"
-    )
+
+    def profile(field: str) -> str:
+        return f"""struct(
+            '{field}' AS field_name,
+            count(*) AS row_count,
+            count_if({field} IS NULL) AS null_count,
+            count({field}) - count({finite(field)}) AS non_finite_count,
+            count_if({field} = 0) AS zero_count,
+            CAST(min({finite(field)}) AS DOUBLE) AS min_value,
+            CAST(max({finite(field)}) AS DOUBLE) AS max_value)"""
+
+    by_date = aggregate(uncleaned, ["trade_date"], f"array({', '.join(map(profile, NUMERIC_FIELDS))}) AS fields")
+    return by_date.selectExpr("trade_date", "inline(fields)")
 
 
 def history_gaps(raw: DataFrame) -> DataFrame:

@@ -81,10 +81,9 @@ def signal_decay(predictions: DataFrame, raw: DataFrame, periods: int = 12, top_
     horizons = range(1, periods + 1)
     outcomes = with_outcomes(with_label(predictions, top_n).selectExpr(*KEY, "signal_label"), raw, horizons)
     listed = ", ".join(f"{h}, outcome_{h}" for h in horizons)
+    by_horizon = outcomes.selectExpr("signal_label", f"stack({periods}, {listed}) AS (horizon, outcome)")
     return aggregate(
-        outcomes.selectExpr("signal_label", f"stack({periods}, {listed}) AS (horizon, outcome)").where(
-            "outcome IS NOT NULL"
-        ),
+        by_horizon.where("outcome IS NOT NULL"),
         ["horizon", "signal_label"],
         "count(*) AS outcome_count",
         "avg(outcome) AS mean_return",

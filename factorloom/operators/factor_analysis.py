@@ -7,22 +7,20 @@ from itertools import combinations, combinations_with_replacement
 from pyspark.sql import DataFrame
 
 from factorloom.functions.aggregates import deviation
-from factorloom.functions.scalars import total
+from factorloom.functions.scalars import all_present, total
 from factorloom.operators.grouping import aggregate
 from factorloom.operators.lookups import local_frame
-from factorloom.operators.ranking import rank_correlation, with_standing
+from factorloom.operators.ranking import bucket_totals, rank_correlation
 from factorloom.schemas import FEATURES, LABEL
 
-_CROSS_SECTION = ("trade_date", "feature_name")
-
-
-def feature_values(features: DataFrame, *keep: str) -> DataFrame:
-    """One row per non-null feature value: ``trade_date``, ``feature_name``, ``value`` and the ``keep`` columns."""
-    return features.unpivot(["trade_date", *keep], list(FEATURES), "feature_name", "value").where("value IS NOT NULL")
+_CROSS_SECTION = ("trade_date", "feature_no")
+_FEATURE_NAME = f"array({', '.join(map(repr, FEATURES))})[feature_no] AS feature_name"
 
 
 def _values_and_returns(features: DataFrame) -> DataFrame:
-    return feature_values(features.where("target_raw IS NOT NULL"), "target_raw")
+    """One row per feature value that has a return. Features go by number, which is cheaper to sort than a name."""
+    values = f"posexplode(array({', '.join(FEATURES)})) AS (feature_no, value)"
+    return features.selectExpr("trade_date", "target_raw", values).where(all_present(["value", "target_raw"]))
 
 
 def factor_rank_ic(features: DataFrame) -> DataFrame:
@@ -30,7 +28,7 @@ def factor_rank_ic(features: DataFrame) -> DataFrame:
     by_date = rank_correlation(_values_and_returns(features), _CROSS_SECTION, "value", "target_raw")
     every_feature = local_frame(features.sparkSession, [(name,) for name in FEATURES], "feature_name STRING")
     summary = aggregate(
-        by_date.unionByName(every_feature, allowMissingColumns=True),
+        by_date.selectExpr(_FEATURE_NAME, "rank_ic").unionByName(every_feature, allowMissingColumns=True),
         ["feature_name"],
         "count(rank_ic) AS date_count",
         "avg(rank_ic) AS mean_ic",
@@ -41,12 +39,9 @@ def factor_rank_ic(features: DataFrame) -> DataFrame:
 
 def factor_decile_returns(features: DataFrame) -> DataFrame:
     """Per date, feature and decile of it, the mean return. Equal values share a decile."""
-    standing = with_standing(_values_and_returns(features), _CROSS_SECTION, ["value"])
-    return aggregate(
-        standing,
-        [*_CROSS_SECTION, "CAST(1 + 10 * value_below DIV group_size AS INT) AS decile"],
-        "count(*) AS row_count",
-        "avg(target_raw) AS mean_return",
+    deciles = bucket_totals(_values_and_returns(features), _CROSS_SECTION, "value", "target_raw", buckets=10)
+    return deciles.selectExpr(
+        "trade_date", _FEATURE_NAME, "bucket AS decile", "row_count", "total / row_count AS mean_return"
     )
 
 

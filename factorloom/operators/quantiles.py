@@ -124,9 +124,8 @@ def expanding_quantiles(rows: DataFrame, column: str, probabilities: dict[str, f
         targets = as_lookup(
             located.selectExpr("date_no", "name", "fraction", "side", "cell + slice AS cell", "position")
         )
-        narrowed = sliced.selectExpr("cell + slice AS cell", "trade_date", "value", "copies").join(
-            targets, "cell", "left_semi"
-        )
+        regrouped = sliced.selectExpr("cell + slice AS cell", "trade_date", "value", "copies")
+        narrowed = regrouped.join(targets, "cell", "left_semi")
         candidates = materialize(aggregate(narrowed, ["cell", "trade_date", "value"], "sum(copies) AS copies"))
         cells = aggregate(candidates, ["cell"], "count(*) AS size")
         candidate_count, largest_cell = cells.selectExpr("sum(size)", "max(size)").first()

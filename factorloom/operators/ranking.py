@@ -1,74 +1,57 @@
-"""Exact ranks within groups of any size."""
+"""Exact ranks within groups of any size. Group keys and values must not be null.
+
+Groups are counted first. If none is large, a plain window does the work. Otherwise the values are
+cut into ordered slices, and a row's place is the size of its group's lower slices plus its place in
+its own slice.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from factorloom.functions.aggregates import correlation
 from factorloom.operators.grouping import aggregate
 from factorloom.operators.lookups import as_lookup
-from factorloom.operators.slicing import with_slices
+from factorloom.operators.slicing import ONE_VALUE, with_slices
 from factorloom.session import materialize, rows_per_task
 
-_MIN_SLICES = 64
+_MIN_SLICES = 128
+
+
+class _Slicing(NamedTuple):
+    row_count: int
+    slice_count: int
 
 
 def with_standing(
     rows: DataFrame, by: Sequence[str], values: Sequence[str], *, sized_by: DataFrame | None = None
 ) -> DataFrame:
-    """Say where each row stands in its group. Keys and values must not be null.
+    """Say where each row stands in its group.
 
     For each column ``v`` of ``values`` this adds ``v_below``, the number of the group's rows with a
-    smaller value, and ``v_up_to``, which includes the ties. ``group_size`` counts them all. Ranks
-    under any tie rule, and quantile buckets, follow from these.
-
-    Groups are counted first. They are sorted in slices if one is too large for a task, or is large
-    and holds so much of the data that the other tasks would wait for it; otherwise a plain window
-    does the work. ``sized_by`` may name a superset of ``rows`` that is cheaper to count.
+    smaller value, and ``v_up_to``, which includes the ties. Ranks under any tie rule follow from
+    these. ``sized_by`` may name a superset of ``rows`` that is cheaper to count.
     """
-    sizes = aggregate(rows if sized_by is None else sized_by, by, "count(*) AS size")
-    row_count, largest = sizes.selectExpr("sum(size)", "coalesce(max(size), 0)").first()
-    limit = rows_per_task(rows.sparkSession)
-    if largest <= limit // 10 or largest <= min(limit, row_count // 10):
-        group = ", ".join(by)
-        counts = [count for value in values for count in _window_counts(group, value, offset="0L")]
-        return rows.selectExpr("*", *counts, f"count(*) OVER (PARTITION BY {group}) AS group_size")
-    slice_count = max(_MIN_SLICES, ceil(4 * row_count / limit))
+    slicing = _slicing_for(rows if sized_by is None else sized_by, by)
+    if slicing is None:
+        return rows.selectExpr("*", *(count for value in values for count in _window_counts(by, value)))
     for value in values:
-        # Slices are counted and sorted in separate passes, which must see the same values to the last bit.
-        settled = materialize(rows.drop("group_size"))
-        rows = _standing_from_slices(with_slices(settled, value, row_count, slice_count), by, value)
+        sliced, slices = _slice(rows, by, value, slicing)
+        placed = sliced.join(slices, [*by, "slice"])
+        tied = placed.where(ONE_VALUE).selectExpr(
+            *rows.columns, f"slice_start AS {value}_below", f"slice_start + slice_size AS {value}_up_to"
+        )
+        spread = placed.where(f"NOT {ONE_VALUE}").selectExpr(
+            *rows.columns, *_window_counts([*by, "slice"], value, offset="slice_start")
+        )
+        rows = spread.unionByName(tied)
     return rows
 
 
-def _window_counts(partition: str, value: str, offset: str) -> list[str]:
-    window = f"OVER (PARTITION BY {partition} ORDER BY {value})"
-    return [f"{offset} + rank() {window} - 1 AS {value}_below", f"{offset} + count(*) {window} AS {value}_up_to"]
-
-
-def _standing_from_slices(sliced: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """A row's standing is the size of its group's lower slices plus its standing in its own slice."""
-    group = ", ".join(by)
-    columns = [name for name in sliced.columns if name != "slice"]
-    offsets = aggregate(sliced, [*by, "slice"], "count(*) AS slice_size").selectExpr(
-        "*",
-        f"sum(slice_size) OVER (PARTITION BY {group} ORDER BY slice) - slice_size AS slice_start",
-        f"sum(slice_size) OVER (PARTITION BY {group}) AS group_size",
-    )
-    placed = sliced.join(as_lookup(offsets), [*by, "slice"])
-    on_a_cut = "(slice & 1) = 1"
-    tied = placed.where(on_a_cut).selectExpr(
-        *columns, f"slice_start AS {value}_below", f"slice_start + slice_size AS {value}_up_to", "group_size"
-    )
-    spread = placed.where(f"NOT {on_a_cut}").selectExpr(
-        *columns, *_window_counts(f"{group}, slice", value, offset="slice_start"), "group_size"
-    )
-    return spread.unionByName(tied)
-
-
 def with_average_ranks(rows: DataFrame, by: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add ``<value>_rank`` for each value: its rank from 1 in the group, with ties sharing their average."""
     ranks = (f"({value}_below + {value}_up_to + 1) / 2 AS {value}_rank" for value in values)
@@ -79,3 +62,62 @@ def rank_correlation(rows: DataFrame, by: Sequence[str], x: str, y: str) -> Data
     """Per group, ``pair_count`` and the Spearman correlation ``rank_ic``. Ranks that are already there are used."""
     ranked = with_average_ranks(rows, by, [value for value in (x, y) if f"{value}_rank" not in rows.columns])
     return aggregate(ranked, by, "count(*) AS pair_count", f"{correlation(f'{x}_rank', f'{y}_rank')} AS rank_ic")
+
+
+def bucket_totals(rows: DataFrame, by: Sequence[str], value: str, measure: str, buckets: int) -> DataFrame:
+    """Per group and quantile ``bucket`` of ``value``, counted from 1: ``row_count`` and the ``total`` of ``measure``.
+
+    Equal values share a bucket. Of a large group, only the few slices that straddle two buckets are
+    sorted; the others are added up whole.
+    """
+
+    def bucket(smaller_rows: str) -> str:
+        return f"CAST(1 + {buckets} * ({smaller_rows}) DIV group_size AS INT)"
+
+    def row_by_row(placed: DataFrame) -> DataFrame:
+        return placed.selectExpr(*by, f"{bucket(f'{value}_below')} AS bucket", "1L AS size", f"{measure} AS total")
+
+    slicing = _slicing_for(rows, by)
+    if slicing is None:
+        group_size = f"count(*) OVER (PARTITION BY {', '.join(by)}) AS group_size"
+        parts = row_by_row(rows.selectExpr("*", *_window_counts(by, value), group_size))
+    else:
+        sliced, slices = _slice(rows, by, value, slicing, f"sum({measure}) AS total")
+        in_one_bucket = f"({ONE_VALUE} OR {bucket('slice_start')} = {bucket('slice_start + slice_size - 1')})"
+        whole = slices.where(in_one_bucket).selectExpr(
+            *by, f"{bucket('slice_start')} AS bucket", "slice_size AS size", "total"
+        )
+        straddling = sliced.join(slices.where(f"NOT {in_one_bucket}"), [*by, "slice"])
+        ranked = straddling.selectExpr("*", *_window_counts([*by, "slice"], value, offset="slice_start"))
+        parts = row_by_row(ranked).unionByName(whole)
+    return aggregate(parts, [*by, "bucket"], "sum(size) AS row_count", "sum(total) AS total")
+
+
+def _slicing_for(rows: DataFrame, by: Sequence[str]) -> _Slicing | None:
+    """None unless a group is too large for a task, or is large and would keep the other tasks waiting."""
+    sizes = aggregate(rows, by, "count(*) AS size")
+    row_count, largest = sizes.selectExpr("sum(size)", "coalesce(max(size), 0)").first()
+    limit = rows_per_task(rows.sparkSession)
+    if largest <= limit // 10 or largest <= min(limit, row_count // 10):
+        return None
+    return _Slicing(row_count, max(_MIN_SLICES, ceil(4 * row_count / limit)))
+
+
+def _slice(
+    rows: DataFrame, by: Sequence[str], value: str, slicing: _Slicing, *totals: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``slice``, and a lookup of each group's slices with their size, start and ``totals``."""
+    # Slices are counted and sorted in separate passes, which must see the same values to the last bit.
+    sliced = with_slices(materialize(rows), value, *slicing)
+    group = f"PARTITION BY {', '.join(by)}"
+    slices = aggregate(sliced, [*by, "slice"], "count(*) AS slice_size", *totals).selectExpr(
+        "*",
+        f"sum(slice_size) OVER ({group} ORDER BY slice) - slice_size AS slice_start",
+        f"sum(slice_size) OVER ({group}) AS group_size",
+    )
+    return sliced, as_lookup(slices)
+
+
+def _window_counts(partition: Sequence[str], value: str, offset: str = "0L") -> list[str]:
+    window = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {value})"
+    return [f"{offset} + rank() {window} - 1 AS {value}_below", f"{offset} + count(*) {window} AS {value}_up_to"]

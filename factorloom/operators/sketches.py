@@ -7,10 +7,10 @@ from math import ceil
 from pyspark.sql import DataFrame
 
 from factorloom.functions.scalars import all_present, double, month_start
-from factorloom.operators.factor_analysis import feature_values
 from factorloom.operators.grouping import aggregate
 from factorloom.operators.quantiles import MAX_SKETCHES
 from factorloom.operators.winsorize import RETURN, TAILS
+from factorloom.schemas import FEATURES
 
 
 def approx_return_bounds(raw: DataFrame, rank_error: float = 0.0002) -> DataFrame:
@@ -22,13 +22,17 @@ def approx_return_bounds(raw: DataFrame, rank_error: float = 0.0002) -> DataFram
 
 def approx_feature_quantiles(features: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Per date and feature, values within ``rank_error`` of the 1st, 50th and 99th percentiles."""
-    estimates = aggregate(
-        feature_values(features.coalesce(MAX_SKETCHES)),
-        ["trade_date", "feature_name"],
-        "count(*) AS value_count",
-        f"percentile_approx(value, array(0.01D, 0.5D, 0.99D), {ceil(1 / rank_error)}) AS at",
+    sketches = ", ".join(
+        f"""struct('{name}' AS feature_name, count({name}) AS value_count,
+                   percentile_approx({name}, array(0.01D, 0.5D, 0.99D), {ceil(1 / rank_error)}) AS at)"""
+        for name in FEATURES
+    )
+    return (
+        aggregate(features.coalesce(MAX_SKETCHES), ["trade_date"], f"array({sketches}) AS sketches")
+        .selectExpr("trade_date", "inline(sketches)")
+        .where("value_count > 0")
+        .selectExpr("* EXCEPT (at)", "at[0] AS p01", "at[1] AS p50", "at[2] AS p99")
     )
-    return estimates.selectExpr("* EXCEPT (at)", "at[0] AS p01", "at[1] AS p50", "at[2] AS p99")
 
 
 def approx_symbol_coverage(quotes: DataFrame, log2_buckets: int = 14) -> DataFrame:

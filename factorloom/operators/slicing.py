@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 MAX_SLICES = 100_000
 _DRAWS_PER_SLICE = 20
 
+# True in slices whose rows are all equal.
+ONE_VALUE = "((slice & 1) = 1)"
+
 
 def with_slices(rows: DataFrame, value: str, row_count: int, slice_count: int) -> DataFrame:
     """Add ``slice``, a number that never falls as the non-null double ``value`` rises.

@@ -21,6 +21,7 @@ from factorloom.models.ensemble import score_latest
 from factorloom.models.settings import DEFAULT_SETTINGS, ModelSettings
 from factorloom.operators.cleaning import conform
 from factorloom.operators.deliveries import newer_than
+from factorloom.operators.downloads import trailing_window
 from factorloom.operators.features import engineer_features
 from factorloom.operators.grouping import aggregate
 from factorloom.operators.returns import monthly_delta
@@ -111,6 +112,8 @@ def ingest(downloads: DataFrame, universe: DataFrame, raw: Table, as_of: date) -
     """Append the returns of the run on ``as_of`` that are newer than the stored history; return their number."""
     appended = append_newer(raw, monthly_delta(downloads, universe, as_of))
     log.info("Appended %d raw rows as of %s", appended, as_of)
+    if not appended and trailing_window(downloads, as_of).isEmpty():
+        log.warning("No bars were downloaded on %s", as_of)
     return appended
 
 

@@ -30,10 +30,10 @@ def land_lines(lines: DataFrame, folder: str) -> DataFrame:
     Each file name becomes a subfolder, so that many tasks can write a large file in parts.
     """
     present = lines.select("file_name", "line_text").where("line_text IS NOT NULL")
+    if present.isEmpty():
+        return present
     present.hint("rebalance", "file_name").write.partitionBy("file_name").text(folder)
     landed = lines.sparkSession.read.schema("line_text STRING, file_name STRING").text(folder, lineSep="\n")
-    if not landed.inputFiles():
-        return present
     return landed.selectExpr("coalesce(file_name, '') AS file_name", "line_text")
 
 

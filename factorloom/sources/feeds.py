@@ -24,7 +24,13 @@ FOLDER_CONTENTS = {
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet file or folder, with NaN and infinity read as null."""
+    """A Parquet file or folder, with NaN and infinity read as null.
+
+    Spark would read a declared column that the files lack as null, so a wrong path would pass for an empty feed.
+    """
+    stored = {name.lower() for name in spark.read.parquet(path).columns}
+    if missing := [name for name in schema.names if name not in stored]:
+        raise schemas.SchemaMismatch(f"{path} lacks the columns {missing}.")
     return null_non_finite(spark.read.schema(schema).parquet(path))
 
 

@@ -60,7 +60,6 @@ def replay(
     per_wave = max(1, ceil(len(dates) / waves))
     for first in range(0, len(dates), per_wave):
         wave = dates[first : first + per_wave]
-        archive.where(f"{arrival} BETWEEN {day(wave[0])} AND {day(wave[-1])}").write.parquet(
-            f"{inbox.folder}/{wave[0]}"
-        )
+        arriving = archive.where(f"{arrival} BETWEEN {day(wave[0])} AND {day(wave[-1])}")
+        arriving.write.parquet(f"{inbox.folder}/{wave[0]}")
         start(inbox).awaitTermination()

@@ -140,3 +140,11 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, undisturbed, sma
     assert counts == report._asdict()
     assert command("run", *month, *stored)["saved"] == 0
     _assert_contents(Warehouse.in_folder(spark, str(tmp_path)), contents)
+
+
+def test_a_wrong_feed_is_refused_and_a_day_without_downloads_is_reported(spark, small_data_dir, tmp_path, caplog):
+    common = ("ingest", "--warehouse", str(tmp_path), "--symbols", feed_path(small_data_dir, "tracked_symbols"))
+    with pytest.raises(SchemaMismatch, match="download_id"):
+        main([*common, "--as-of", "2025-01-03", "--downloads", feed_path(small_data_dir, "quotes")])
+    main([*common, "--as-of", "2025-01-04", "--downloads", feed_path(small_data_dir, "bar_downloads")])
+    assert "No bars were downloaded on 2025-01-04" in caplog.text

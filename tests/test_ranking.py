@@ -1,9 +1,10 @@
 import math
+from collections import defaultdict
 
 import numpy as np
 
 from factorloom.operators.lookups import local_frame
-from factorloom.operators.ranking import rank_correlation, with_standing
+from factorloom.operators.ranking import bucket_totals, rank_correlation, with_standing
 from factorloom.operators.signals import in_rank_order, rank_signals, top_signals, with_label
 from factorloom.operators.slicing import with_slices
 from tests.builders import month
@@ -23,10 +24,20 @@ def test_standing_counts_smaller_and_tied_values(spark, at_any_size):
     expected = []
     for group, x in rows:
         peers = [y for other, y in rows if other == group]
-        expected.append((group, x, sum(y < x for y in peers), sum(y <= x for y in peers), len(peers)))
+        expected.append((group, x, sum(y < x for y in peers), sum(y <= x for y in peers)))
     assert_rows(with_standing(local_frame(spark, rows, "g STRING, x DOUBLE"), ["g"], ["x"]), expected)
 
 
+def test_bucket_totals_equal_those_of_ranking_every_row(spark, at_any_size):
+    rows = [("hot", x, float(n)) for n, x in enumerate(_skewed_values())] + [("cold", 0.3, 1.0), ("cold", 5.0, 2.0)]
+    members = defaultdict(list)
+    for group, x, measure in rows:
+        peers = [y for other, y, _ in rows if other == group]
+        members[group, 1 + 10 * sum(y < x for y in peers) // len(peers)].append(measure)
+    totals = bucket_totals(local_frame(spark, rows, "g STRING, x DOUBLE, m DOUBLE"), ["g"], "x", "m", buckets=10)
+    assert_rows(totals, [(*key, len(measures), sum(measures)) for key, measures in members.items()])
+
+
 def test_slices_keep_order_and_leave_little_to_sort_under_skew(spark):
     values = _skewed_values()
     sliced = with_slices(local_frame(spark, [(x,) for x in values], "x DOUBLE"), "x", len(values), 30).collect()

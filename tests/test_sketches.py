@@ -6,10 +6,9 @@ import numpy as np
 import pytest
 
 from factorloom.operators import sketches
-from factorloom.operators.factor_analysis import feature_values
 from factorloom.operators.lookups import local_frame
 from factorloom.queries import quality
-from factorloom.schemas import QUOTES
+from factorloom.schemas import FEATURES, QUOTES
 from factorloom.sources.feeds import read_feed
 from tests.builders import month, quote, raw_frame, raw_row
 from tests.compare import assert_rows
@@ -35,8 +34,10 @@ def test_no_returns_give_one_row_without_bounds(spark):
 
 def test_estimated_feature_quantiles_are_close_in_rank(spark, data_dir):
     groups = defaultdict(list)
-    for when, name, value in feature_values(read_feed(spark, data_dir, "stored_features")).collect():
-        groups[when, name].append(value)
+    for row in read_feed(spark, data_dir, "stored_features").collect():
+        for name in FEATURES:
+            if row[name] is not None:
+                groups[row.trade_date, name].append(row[name])
     result = quality.approx_feature_quantiles(spark, data_dir).collect()
     assert {row[:2]: row.value_count for row in result} == {key: len(values) for key, values in groups.items()}
     for row in result:
