@@ -11,7 +11,7 @@ from factorloom.functions.factors import LOOKBACK, RETURN_FACTORS, SIZE_FACTORS,
 from factorloom.functions.scalars import all_present, day, month_number, on_days
 from factorloom.operators.cleaning import null_non_finite
 from factorloom.operators.grouping import TICKER_HISTORY, aggregate, distinct_dates, newest_rows
-from factorloom.operators.lookups import as_lookup
+from factorloom.operators.lookups import as_stored_lookup
 from factorloom.operators.standardize import with_zscores
 from factorloom.operators.winsorize import RETURN, Bounds, return_bounds
 from factorloom.schemas import FACTORS, FEATURE_TABLE, KEY, LABEL, NEWEST_FACTORS
@@ -113,5 +113,5 @@ def _history_from(raw: DataFrame, start: date, earlier_rows: int) -> DataFrame:
     is_recent = f"trade_date >= add_months({day(start)}, -{earlier_rows + _SPARE_MONTHS})"
     recent = raw.where(is_recent)
     counted = aggregate(recent, ["ticker"], f"count_if(trade_date < {day(start)}) AS earlier", "count(*) AS total")
-    short = as_lookup(counted.where(f"earlier < {earlier_rows} AND earlier < total").select("ticker"))
+    short = as_stored_lookup(counted.where(f"earlier < {earlier_rows} AND earlier < total").select("ticker"))
     return recent.unionByName(raw.where(f"NOT {is_recent}").join(short, "ticker", "left_semi"))

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from factorloom.session import broadcast_rows, materialize
 
+# Up to this many rows of a lookup are held in the query plan itself, which saves writing them.
+_ROWS_IN_PLAN = 20_000
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a DataFrame. They travel as Arrow, so reading them needs no Python worker."""
@@ -25,17 +28,19 @@ def broadcast_if_small(lookup: DataFrame, row_bound: int) -> DataFrame:
     return F.broadcast(lookup) if row_bound <= broadcast_rows(lookup.sparkSession) else lookup
 
 
-def as_lookup(summary: DataFrame) -> DataFrame:
-    """Compute ``summary`` now, so that every later use sees the same values.
+def as_stored_lookup(summary: DataFrame) -> DataFrame:
+    """Compute ``summary`` now, so that every later use sees the same values, and broadcast it if it is small."""
+    stored = materialize(summary)
+    return broadcast_if_small(stored, stored.count())
 
-    It is broadcast if it turns out small, and otherwise materialized for a shuffle join.
-    """
+
+def as_lookup(summary: DataFrame) -> DataFrame:
+    """Like ``as_stored_lookup``, but quicker for a summary that is nearly always tiny, such as one row per month."""
     spark = summary.sparkSession
-    limit = broadcast_rows(spark)
-    fetched = summary.limit(limit + 1).toArrow()
-    if fetched.num_rows > limit:
-        return materialize(summary)
-    return F.broadcast(spark.createDataFrame(fetched, summary.schema))
+    probe = summary.limit(_ROWS_IN_PLAN + 1).toArrow()
+    if probe.num_rows > _ROWS_IN_PLAN:
+        return as_stored_lookup(summary)
+    return broadcast_if_small(spark.createDataFrame(probe, summary.schema), probe.num_rows)
 
 
 def calendar_days(rows: DataFrame) -> int:

@@ -8,14 +8,14 @@ it are sorted. The full column is scanned a few times but never shuffled.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import ceil, floor
+from math import ceil, floor, inf
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from factorloom.functions.scalars import double
 from factorloom.operators.grouping import aggregate
-from factorloom.operators.lookups import as_lookup
+from factorloom.operators.lookups import as_lookup, as_stored_lookup
 from factorloom.operators.slicing import with_slices
 from factorloom.session import materialize, rows_per_task
 
@@ -26,8 +26,8 @@ MAX_SKETCHES = 4096
 _SKETCH_ACCURACY = 5000
 _BRACKET_MARGIN = 3 / _SKETCH_ACCURACY
 
-# Each pass of ``expanding_quantiles`` splits a range of values into about this many parts.
-_FANOUT = 256
+_MIN_PARTS = 16
+_TARGET = ("trade_date", "name", "fraction")
 
 
 class _Bracket(NamedTuple):
@@ -97,80 +97,71 @@ def expanding_quantiles(rows: DataFrame, column: str, probabilities: dict[str, f
     """Per ``trade_date``, the named quantiles of all values dated on or before it.
 
     Every date has its own *targets*, the positions on either side of each quantile. A target points
-    into a *cell*, a range of values, and all targets narrow their cells in the same passes. Dates
-    before the first value get no row.
+    into a *cell*, a range of values, and all targets narrow their cells in the same passes until the
+    cells hold few different values. Dates before the first value get no row.
     """
     dated = rows.selectExpr("trade_date", f"{column} AS value")
-    calendar = as_lookup(
+    known = as_lookup(
         aggregate(dated, ["trade_date"], "count(value) AS added").selectExpr(
-            "trade_date",
-            "row_number() OVER (ORDER BY trade_date) AS date_no",
-            "sum(added) OVER (ORDER BY trade_date) AS value_count",
+            "trade_date", "sum(added) OVER (ORDER BY trade_date) AS value_count", "0 AS cell"
         )
     )
-    date_count, value_count = calendar.selectExpr("count(*)", "coalesce(max(value_count), 0)").first()
-    targets = _first_targets(calendar, probabilities)
+    date_count, candidate_count = known.selectExpr("count(*)", "coalesce(max(value_count), 0)").first()
+    targets = _first_targets(known, probabilities)
     candidates = dated.where("value IS NOT NULL").selectExpr("0 AS cell", "trade_date", "value", "1L AS copies")
 
-    # The last step lists a cell once per date, so cells must end far smaller than a task. A cell of
-    # one value can't shrink below one row per date.
-    small_cell = max(rows_per_task(rows.sparkSession) // 100, date_count)
-    candidate_count = largest_cell = value_count
-    while largest_cell > small_cell:
-        slice_size = max(largest_cell / _FANOUT, small_cell / 4)
+    # Each target looks at every part of its cell, so the more dates there are, the fewer parts a cell gets.
+    parts = max(_MIN_PARTS, rows_per_task(rows.sparkSession) // max(date_count, 500))
+    widest, widest_before = candidate_count, inf
+    while parts < widest < widest_before:
+        slice_size = max(widest / parts, parts / 2)
         sliced = with_slices(candidates, "value", candidate_count, ceil(candidate_count / slice_size))
         # Cell and slice both rise with the value, so their sum identifies the pair.
-        located = _locate(targets, sliced, "slice", calendar, date_count)
-        targets = as_lookup(
-            located.selectExpr("date_no", "name", "fraction", "side", "cell + slice AS cell", "position")
-        )
-        regrouped = sliced.selectExpr("cell + slice AS cell", "trade_date", "value", "copies")
-        narrowed = regrouped.join(targets, "cell", "left_semi")
-        candidates = materialize(aggregate(narrowed, ["cell", "trade_date", "value"], "sum(copies) AS copies"))
-        cells = aggregate(candidates, ["cell"], "count(*) AS size")
-        candidate_count, largest_cell = cells.selectExpr("sum(size)", "max(size)").first()
-
-    neighbours = _locate(targets, candidates, "value", calendar, date_count)
-    interpolated = []
-    for name in probabilities:
+        narrower = "cell + slice AS cell"
+        targets = as_stored_lookup(_locate(targets, sliced, "slice").selectExpr(*_TARGET, narrower, "position"))
+        wanted = sliced.selectExpr(narrower, "trade_date", "value", "copies").join(targets, "cell", "left_semi")
+        candidates = materialize(aggregate(wanted, ["cell", "trade_date", "value"], "sum(copies) AS copies"))
+        cells = aggregate(candidates, ["cell"], "count(*) AS size", "count(DISTINCT value) AS width")
+        widest_before = widest
+        candidate_count, widest = cells.selectExpr("sum(size)", "max(width)").first()
+
+    def interpolated(name: str) -> str:
         own = f"FILTER (WHERE name = '{name}')"
-        interpolated.append(f"min(value) {own} + (max(value) {own} - min(value) {own}) * max(fraction) {own} AS {name}")
-    return aggregate(neighbours.join(calendar, "date_no"), ["trade_date"], *interpolated)
+        return f"min(value) {own} + (max(value) {own} - min(value) {own}) * max(fraction) {own} AS {name}"
+
+    return aggregate(_locate(targets, candidates, "value"), ["trade_date"], *map(interpolated, probabilities))
 
 
-def _first_targets(calendar: DataFrame, probabilities: dict[str, float]) -> DataFrame:
+def _first_targets(known: DataFrame, probabilities: dict[str, float]) -> DataFrame:
     places = ", ".join(f"'{name}', (value_count - 1) * {double(p)}" for name, p in probabilities.items())
     return (
-        calendar.where("value_count > 0")
-        .selectExpr("date_no", f"stack({len(probabilities)}, {places}) AS (name, place)")
+        known.where("value_count > 0")
+        .selectExpr("trade_date", "cell", f"stack({len(probabilities)}, {places}) AS (name, place)")
         .selectExpr(
-            "date_no",
-            "name",
+            "* EXCEPT (place)",
             "place - floor(place) AS fraction",
-            "0 AS cell",
-            "posexplode(array(floor(place), ceil(place))) AS (side, position)",
+            "explode(array(floor(place), ceil(place))) AS position",
         )
     )
 
 
-def _locate(targets: DataFrame, candidates: DataFrame, part: str, calendar: DataFrame, date_count: int) -> DataFrame:
-    """For each target, the ``part`` of its cell that holds it and its position within that part."""
-    over_time = f"OVER (PARTITION BY cell, {part} ORDER BY date_no)"
-    known_by_date = (
-        aggregate(candidates, ["cell", part, "trade_date"], "sum(copies) AS copies")
-        .join(calendar, "trade_date")
-        .selectExpr(
-            "cell",
-            part,
-            "date_no",
-            f"sum(copies) {over_time} AS known",
-            f"lead(date_no - 1, 1, {date_count}) {over_time} AS valid_to",
-        )
-        .selectExpr("cell", part, "known", "explode(sequence(date_no, valid_to)) AS date_no")
-    )
-    before = f"sum(known) OVER (PARTITION BY date_no, name, side ORDER BY {part}) - known"
+def _locate(targets: DataFrame, candidates: DataFrame, part: str) -> DataFrame:
+    """For each target, the ``part`` of its cell that holds it and its position within that part.
+
+    The dates of a cell's targets are sorted in among each part's counts by date, where a running sum
+    tells how many of the part's values were known by then.
+    """
+    counts = as_stored_lookup(aggregate(candidates, ["cell", part, "trade_date"], "sum(copies) AS copies"))
+    probes = targets.select("cell", "trade_date").distinct().join(counts.select("cell", part).distinct(), "cell")
+    so_far = "ROWS UNBOUNDED PRECEDING"
+    known = f"sum(copies) OVER (PARTITION BY {part}, cell ORDER BY trade_date, copies NULLS LAST {so_far})"
+    before = f"sum(known) OVER (PARTITION BY trade_date, cell ORDER BY {part} {so_far}) - known"
     return (
-        known_by_date.join(targets, ["cell", "date_no"])
-        .selectExpr("date_no", "name", "fraction", "side", "cell", part, "known", f"position - ({before}) AS position")
-        .where("position >= 0 AND position < known")
+        probes.unionByName(counts, allowMissingColumns=True)
+        .selectExpr("*", f"{known} AS known")
+        .where("copies IS NULL AND known > 0")
+        .selectExpr("*", f"{before} AS before")
+        .join(targets, ["cell", "trade_date"])
+        .where("position >= before AND position < before + known")
+        .selectExpr(*_TARGET, "cell", part, "position - before AS position")
     )

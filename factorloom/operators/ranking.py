@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from factorloom.functions.aggregates import correlation
 from factorloom.operators.grouping import aggregate
-from factorloom.operators.lookups import as_lookup
+from factorloom.operators.lookups import as_stored_lookup
 from factorloom.operators.slicing import ONE_VALUE, with_slices
 from factorloom.session import materialize, rows_per_task
 
@@ -115,7 +115,7 @@ def _slice(
         f"sum(slice_size) OVER ({group} ORDER BY slice) - slice_size AS slice_start",
         f"sum(slice_size) OVER ({group}) AS group_size",
     )
-    return sliced, as_lookup(slices)
+    return sliced, as_stored_lookup(slices)
 
 
 def _window_counts(partition: Sequence[str], value: str, offset: str = "0L") -> list[str]:

@@ -36,12 +36,13 @@ class DatabaseTable:
     """A table keyed by date and ticker that Spark reads and writes over ``connections`` connections.
 
     ``options`` are Spark's JDBC options, such as ``url``, ``user`` and ``createTableColumnTypes``.
+    ``name`` is a plain name in the connection's default schema.
     The table has one column beyond ``schema``: ``shard``, a hash of the key. Reads are split by it
     and so stay even when one date holds most of the rows.
 
     Spark commits each partition by itself, so a failed job leaves some rows behind and a retried
-    task may write its rows twice. Rows therefore go to a staging table, are counted there, and move
-    into the real table with one statement.
+    task may write its rows twice. Rows therefore go to a staging table, are counted there, and are
+    published in one transaction.
     """
 
     def __init__(
@@ -71,24 +72,35 @@ class DatabaseTable:
 
     def append(self, rows: DataFrame) -> int:
         """Add all of ``rows`` or none, and return their number."""
-        return self._write(rows, "append")
+        return self._write(rows, replacing=False)
 
     def replace(self, rows: DataFrame) -> int:
-        """Recreate the table with ``rows`` once they are all staged, and return their number."""
-        return self._write(rows, "overwrite")
+        """Swap in a new table of ``rows`` once they are all staged, and return their number."""
+        return self._write(rows, replacing=True)
 
-    def _write(self, rows: DataFrame, mode: str) -> int:
+    def _write(self, rows: DataFrame, *, replacing: bool) -> int:
         shard = f"CAST(pmod(xxhash64({', '.join(KEY)}), {_SHARDS}) AS INT) AS shard"
         sharded = null_non_finite(rows.selectExpr(*self.schema.names, shard)).repartition(self.connections, "shard")
-        columns = ", ".join(map(self._dialect.quoteIdentifier, sharded.columns))
         with cached(sharded):
             count = sharded.count()
-            if count or mode == "overwrite":
-                with self._staged(sharded, count) as staging:
-                    self._save(sharded.limit(0), self.name, mode)
+            if not count and not replacing:
+                return 0
+            with self._staged(sharded, count) as staging:
+                if replacing or not self._exists(self.name):
+                    self._swap_in(staging)
+                else:
+                    columns = ", ".join(map(self._dialect.quoteIdentifier, sharded.columns))
                     self._execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
         return count
 
+    def _swap_in(self, staging: str) -> None:
+        identifier = self.spark._jvm.org.apache.spark.sql.connector.catalog.Identifier
+        no_namespace = self.spark.sparkContext._gateway.new_array(self.spark._jvm.String, 0)
+        rename = self._dialect.renameTable(
+            *(identifier.of(no_namespace, self._folded(n)) for n in (staging, self.name))
+        )
+        self._execute(*([f"DROP TABLE {self.name}"] if self._exists(self.name) else []), rename)
+
     @contextmanager
     def _staged(self, rows: DataFrame, count: int) -> Iterator[str]:
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
@@ -113,19 +125,30 @@ class DatabaseTable:
     def _scalar(self, aggregate: str, table: str):
         return self._reader().load(query=f"SELECT {aggregate} AS answer FROM {table}").first()[0]
 
-    def _execute(self, statement: str) -> None:
+    def _execute(self, *statements: str) -> None:
+        """Run the statements in one transaction."""
         with self._connection() as connection:
-            connection.createStatement().executeUpdate(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
 
     def _exists(self, table: str) -> bool:
+        with self._connection() as connection:
+            place = connection.getCatalog(), connection.getSchema(), self._folded(table)
+            return connection.getMetaData().getTables(*place, None).next()
+
+    def _folded(self, table: str) -> str:
+        """An unquoted table name in the case in which the database keeps it."""
         with self._connection() as connection:
             catalog = connection.getMetaData()
             if catalog.storesUpperCaseIdentifiers():
-                table = table.upper()
-            elif catalog.storesLowerCaseIdentifiers():
-                table = table.lower()
-            namespace, _, name = table.rpartition(".")
-            return catalog.getTables(connection.getCatalog(), namespace or connection.getSchema(), name, None).next()
+                return table.upper()
+            return table.lower() if catalog.storesLowerCaseIdentifiers() else table
 
     @contextmanager
     def _connection(self):

@@ -48,7 +48,7 @@ def test_each_line_gets_the_first_fault_that_applies(spark, tmp_path):
 def test_a_folder_of_files_is_loaded_once(spark, tmp_path, new_table):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "bars.csv").write_bytes(b"trade_date,symbol\r\n2020-02-29,A,1,2.5,-3,NaN,,007\r\ncut off\r\n")
-    bars, quarantine = new_table("bars", schemas.BARS), new_table("bad", schemas.BAD_LINES, None)
+    bars, quarantine = new_table("bars", schemas.BARS_BY_FILE), new_table("bad", schemas.BAD_LINES, None)
     counts = [
         bar_loads.load_bar_lines(read_lines(spark, str(tmp_path / "in")), bars, quarantine, "in") for _ in range(2)
     ]

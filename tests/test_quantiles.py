@@ -1,3 +1,5 @@
+from datetime import timedelta
+
 import numpy as np
 import pytest
 
@@ -52,6 +54,14 @@ def test_expanding_quantiles_use_each_date_and_all_before_it(spark, at_any_size)
     assert_rows(expanding_quantiles(rows, "x", {"low": 0.01, "high": 0.99}), expected)
 
 
+def test_expanding_quantiles_of_one_ticker_with_thousands_of_dates(spark):
+    values = np.random.default_rng(8).normal(size=3000).cumsum().tolist()
+    days = [month(1) + timedelta(days=n) for n in range(len(values))]
+    rows = local_frame(spark, zip(days, values), "trade_date DATE, x DOUBLE")
+    expected = [(when, float(np.quantile(values[: n + 1], 0.99))) for n, when in enumerate(days)]
+    assert_rows(expanding_quantiles(rows, "x", {"high": 0.99}), expected)
+
+
 def test_clipping_interpolates_its_bounds_and_keeps_missing_values(spark):
     returns = [1.0, 2.0, 3.0, 4.0, 100.0, None, NAN, -INF]
     raw = null_non_finite(raw_frame(spark, [raw_row(month(1), str(i), value) for i, value in enumerate(returns)]))
