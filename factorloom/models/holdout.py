@@ -19,7 +19,7 @@ from factorloom.models.trees import boosted, fit_trees, forest, with_tree_scores
 from factorloom.operators.grouping import aggregate
 from factorloom.operators.lookups import local_frame
 from factorloom.operators.signals import PREDICTION
-from factorloom.schemas import FEATURES, LABEL
+from factorloom.schemas import FEATURES, KEY, LABEL
 
 
 def _mean_squared_error(score: str) -> str:
@@ -70,7 +70,7 @@ def feature_importance(
         return local_frame(features.sparkSession, [], "blanked_feature STRING, ridge_mse DOUBLE, ensemble_mse DOUBLE")
     choices = ", ".join(f"'{name}'" for name in ("none", *FEATURES))
     variants = holdout.selectExpr("*", f"explode(array({choices})) AS blanked_feature").selectExpr(
-        "blanked_feature", LABEL, *(f"IF(blanked_feature = '{name}', 0D, {name}) AS {name}" for name in FEATURES)
+        *KEY, "blanked_feature", LABEL, *(f"IF(blanked_feature = '{name}', 0D, {name}) AS {name}" for name in FEATURES)
     )
     return aggregate(
         ensemble.score(variants),

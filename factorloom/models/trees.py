@@ -84,8 +84,12 @@ def _partition_count(row_count: int) -> int:
 
 
 def with_tree_scores(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """Add each model's score column."""
-    scored = with_vectors(rows)
+    """Add each model's score column.
+
+    Walking hundreds of trees costs far more per row than a shuffle, and the rows of one month often lie
+    in few input partitions, so they are spread by key first.
+    """
+    scored = with_vectors(rows.repartition(*KEY))
     for model in models.values():
         scored = model.transform(scored)
     return scored.drop("features")

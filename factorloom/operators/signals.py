@@ -26,7 +26,8 @@ def with_ensemble_mean(scores: DataFrame) -> DataFrame:
 def with_rank(scored: DataFrame, score: str = PREDICTION, *, sized_by: DataFrame | None = None) -> DataFrame:
     """Add ``rank_order``: one plus the number of higher scores on that date, so ties share a rank."""
     ordered = scored.where(f"{score} IS NOT NULL").selectExpr("*", f"0D - {score} AS descent")
-    standing = with_standing(ordered, ["trade_date"], ["descent"], sized_by=sized_by)
+    # Counting the unfiltered rows needs no scores, which may be costly to compute.
+    standing = with_standing(ordered, ["trade_date"], ["descent"], sized_by=scored if sized_by is None else sized_by)
     return standing.selectExpr(*scored.columns, "descent_below + 1 AS rank_order")
 
 
