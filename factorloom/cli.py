@@ -38,10 +38,11 @@ def _feeds(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
 
 def run(spark: SparkSession, args: Arguments) -> dict:
     """Load the month, rebuild the features and publish signals."""
-    options = {"top_n": args.top_n, "score_newest": args.score_newest}
-    return monthly.run_month(
-        *_feeds(spark, args), _warehouse(spark, args), args.as_of, args.models, **options
-    )._asdict()
+    warehouse = _warehouse(spark, args)
+    report = monthly.run_month(
+        *_feeds(spark, args), warehouse, args.as_of, args.models, top_n=args.top_n, score_newest=args.score_newest
+    )
+    return report._asdict()
 
 
 def preview(spark: SparkSession, args: Arguments) -> dict:

@@ -3,7 +3,7 @@
 All that a squared-error linear model needs from its rows is one 9 × 9 matrix of sums. Spark
 aggregates that matrix, per date or year where several models are wanted, and the small system is
 solved from it. Matrices of different periods add up, so refitting every month costs one scan in all.
-Nothing is rescaled, and the intercept is never penalized.
+Nothing is rescaled or centred, which suits z-scores, and the intercept is never penalized.
 """
 
 from __future__ import annotations

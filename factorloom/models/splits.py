@@ -40,6 +40,5 @@ def split_at(features: DataFrame, holdout_start: date) -> tuple[DataFrame, DataF
 
 def with_split_name(training: DataFrame, scoring: DataFrame) -> DataFrame:
     """Both sets together, with ``split_name`` 'train' or 'score'."""
-    return training.selectExpr("*", "'train' AS split_name").unionByName(
-        scoring.selectExpr("*", "'score' AS split_name")
-    )
+    past = training.selectExpr("*", "'train' AS split_name")
+    return past.unionByName(scoring.selectExpr("*", "'score' AS split_name"))

@@ -1,4 +1,4 @@
-"""Transformations from DataFrames to DataFrames. None of them reads or writes a table.
+"""Transformations from DataFrames to DataFrames. None of them reads a feed or keeps a table.
 
 Operators take null as the only missing value; the sources turn NaN and infinity into null.
 

@@ -226,9 +226,8 @@ def vol_6m(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_section_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The z-scores of every raw row, before any row is dropped."""
-    return with_zscores(features.unscaled_features(_history(spark, data_dir)), features.MEASURES).drop(
-        *features.MEASURES
-    )
+    unscaled = features.unscaled_features(_history(spark, data_dir))
+    return with_zscores(unscaled, features.MEASURES).drop(*features.MEASURES)
 
 
 def feature_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -191,9 +191,9 @@ class ParquetTable:
 
     def _manifest(self, version: int | None = None) -> _Manifest:
         version = self.version() if version is None else version
-        return _Manifest(
-            **json.loads(self._root.read_text(_manifest_name(version)))
-        ) if version else _Manifest(0, {}, [])
+        if not version:
+            return _Manifest(0, {}, [])
+        return _Manifest(**json.loads(self._root.read_text(_manifest_name(version))))
 
 
 def _manifest_name(version: int) -> str:

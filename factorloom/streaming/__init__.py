@@ -2,5 +2,5 @@
 
 Late rows must count however late they are, which rules out watermarks, and without one Spark's
 state store could never drop anything. Each job therefore reduces its micro-batch and merges it into
-stored tables. Spark replays a batch after a stop, so every merge has no effect the second time.
+stored tables. Spark replays a batch after a stop, so every merge leaves the same rows the second time.
 """

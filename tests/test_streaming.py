@@ -1,5 +1,7 @@
 """Each stream ends with the batch result whatever the order of arrival, and whichever write is cut off."""
 
+import os
+import time
 from functools import partial
 from itertools import count
 
@@ -23,6 +25,7 @@ from tests import brute_force
 from tests.builders import (
     NAN,
     bar,
+    delivery_frame,
     feature_frame,
     month,
     quote,
@@ -182,3 +185,23 @@ def test_each_delivery_publishes_the_signals_of_the_history_as_it_then_was(spark
     assert len(expected) == 3 * 14
     assert_rows(signals.read(), expected)
     assert_rows(features.read(), brute_force.features(history))
+
+
+def test_with_an_interval_a_stream_keeps_running_and_takes_files_of_any_age(spark, tmp_path, new_table, quarantine):
+    raw, landing = new_table("raw", schemas.RAW_BY_RECORD), tmp_path / "inbox"
+    landing.mkdir()
+    stream = upsert_deliveries(Inbox(str(landing), str(tmp_path / "progress"), "200 milliseconds"), raw, quarantine)
+    try:
+        for number, age_days in ((1, 0), (2, 400)):
+            outgoing = tmp_path / f"delivery-{number}"
+            delivery_frame(spark, [record(number, month(2, 3), month(1), f"T{number}")]).write.parquet(str(outgoing))
+            for part in outgoing.iterdir():
+                os.utime(part, (time.time() - age_days * 86_400,) * 2)
+            outgoing.rename(landing / outgoing.name)
+            deadline = time.monotonic() + 120
+            while raw.version() < number and time.monotonic() < deadline:
+                stream.processAllAvailable()
+        assert stream.isActive
+    finally:
+        stream.stop()
+    assert_rows(raw.read().select("ticker"), [("T1",), ("T2",)])
