@@ -1,0 +1,31 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from factorloom.operators.lookups import as_stored_lookup
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, where a key may be very frequent, to ``lookup``, where it isn't.
+
+    The rows of a key are dealt over all partitions by ``spread_by``. A lookup row is copied only to
+    the salts that its key has, so rare keys cost no copies. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    salts = salted.groupBy(key).agg(F.collect_set("salt").alias("salt"))
+    copies = lookup.join(salts, key).withColumn("salt", F.explode("salt"))
+    return salted.join(copies, [key, "salt"], how).drop("salt")
+
+
+def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose ``doc_id`` is not in ``unwanted``. Null counts as one id."""
+    ids = as_stored_lookup(unwanted.select("doc_id").distinct())
+    return documents.join(ids, documents["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
