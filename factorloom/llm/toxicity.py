@@ -4,9 +4,9 @@ A logistic model scores each sentence from its words and their stems, and noisy-
 
     P(document is clean) = (1 - leak) * product over sentences of (1 - P(sentence is toxic))
 
-Training sees only document labels, yet the fitted sentence scores show where the offence lies, and
-one bad sentence isn't diluted by a long clean text. The leak takes the toxic documents that no word
-explains, which would otherwise be blamed on length.
+Training sees only document labels, yet the fitted sentence scores show where the offence lies. The
+leak takes the toxic documents that no word explains. A sentence's score also has a learned term for
+the length of its document, since a long text holds some doubtful words by chance alone.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from factorloom.session import materialize
 
 # Stems of these lengths let the model know unseen forms of a word.
 _STEMS = (4, 5, 6, 7)
+# The length of a document whose length term is zero.
+_USUAL_WORDS = 250
 _SENTENCE_ENDS = [ord(character) for character in "\n.!?。！？"]
 _SCORES = "doc_id long, score double, toxic boolean, offending array<struct<start: long, end: long, score: double>>"
 
@@ -47,18 +49,19 @@ class ToxicitySettings:
     max_documents: int = 20_000
     max_features: int = 20_000
     max_occurrences: int = 2_000_000
-    min_evidence: float = 4.0
+    min_evidence: float = 5.0
     penalty: float = 0.3
     steps: int = 400
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight per feature, and the log-odds of a sentence without features and of the leak."""
+    """A sentence's log-odds are ``bias``, its features' ``weights`` and its length term. ``leak`` is in log-odds too."""
 
     features: SortedHashes
     weights: np.ndarray
     bias: float
+    length_weight: float
     leak: float
 
 
@@ -72,6 +75,7 @@ class _Sentences:
         borders = borders[runs(borders)[0]]
         self.first_words, self.lengths = borders[:-1], np.diff(borders)
         self.counts = np.diff(np.searchsorted(self.first_words, self.words.offsets))
+        self.log_lengths = np.log((1 + self.words.counts) / _USUAL_WORDS)
 
     def features(self) -> tuple[np.ndarray, np.ndarray]:
         """Every word and stem: the position of its word, and its hash."""
@@ -95,6 +99,7 @@ class _Bags(NamedTuple):
     """Training documents. Sentences that have no feature all score alike and are only counted."""
 
     toxic: np.ndarray
+    log_lengths: np.ndarray
     plain_sentences: np.ndarray
     document_of_sentence: np.ndarray
     sentence_of_occurrence: np.ndarray
@@ -117,8 +122,8 @@ def train_toxicity(
     examples = materialize(examples.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
     features = _select_features(examples, settings)
-    weights, bias, leak = _fit(_collect_bags(examples, features), len(features), settings)
-    return ToxicityModel(SortedHashes(features.hashes[weights > 0]), weights[weights > 0], bias, leak)
+    weights, intercepts = _fit(_collect_bags(examples, features), len(features), settings)
+    return ToxicityModel(SortedHashes(features.hashes[weights > 0]), weights[weights > 0], *intercepts.tolist())
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -136,7 +141,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
         document = owners(sentences.counts)
         sentence, feature = sentences.occurrences(model.features)
         evidence = np.bincount(sentence, model.weights[feature], len(document))
-        hazards = _softplus(model.bias + evidence)
+        hazards = _softplus(model.bias + model.length_weight * sentences.log_lengths[document] + evidence)
         scores = -np.expm1(-sums(hazards, sentences.counts) - _softplus(model.leak))
 
         own_scores, worst = -np.expm1(-hazards), np.zeros(len(chunk))
@@ -201,38 +206,47 @@ def _collect_bags(examples: DataFrame, features: SortedHashes) -> _Bags:
         return {
             "draw": chunk["draw"],
             "toxic": chunk["toxic"],
+            "log_length": sentences.log_lengths,
             "sentences": sentences.counts,
             "widths": as_lists(np.diff(np.searchsorted(sentence[starts], borders)), widths),
             "features": as_lists(np.diff(np.searchsorted(sentence, borders)), feature),
         }
 
-    schema = "draw long, toxic boolean, sentences long, widths array<long>, features array<long>"
+    schema = "draw long, toxic boolean, log_length double, sentences long, widths array<long>, features array<long>"
     bags = map_texts(examples.withColumn("draw", F.xxhash64("text")), reduce_to_bags, schema).toArrow().sort_by("draw")
     marked, widths = from_lists(bags["widths"])
     plain = bags["sentences"].to_numpy() - marked
-    return _Bags(bags["toxic"].to_numpy(), plain, owners(marked), owners(widths), from_lists(bags["features"])[1])
+    toxic, log_lengths = bags["toxic"].to_numpy(), bags["log_length"].to_numpy()
+    return _Bags(toxic, log_lengths, plain, owners(marked), owners(widths), from_lists(bags["features"])[1])
 
 
-def _fit(bags: _Bags, feature_count: int, settings: ToxicitySettings) -> tuple[np.ndarray, float, float]:
-    """Maximise the likelihood of the document labels. Weights stay at or above zero: no word excuses another."""
-    prior = np.array([-9.0, -4.0])
+def _fit(bags: _Bags, feature_count: int, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
+    """Maximise the likelihood of the document labels; return the weights, and bias, length weight and leak.
+
+    Weights stay at or above zero, as no word excuses another.
+    """
+    prior = np.array([-9.0, 0.0, -4.0])
     weights, intercepts = np.zeros(feature_count), prior.copy()
     optimizer = Adam([weights, intercepts])
+    document, count = bags.document_of_sentence, len(bags.toxic)
     for step in range(settings.steps):
-        bias, leak = intercepts
-        log_odds = bias + np.bincount(bags.sentence_of_occurrence, weights[bags.feature_of_occurrence])
-        hazard = np.bincount(bags.document_of_sentence, _softplus(log_odds), len(bags.toxic))
-        hazard = hazard + bags.plain_sentences * _softplus(bias) + _softplus(leak)
+        bias, length_weight, leak = intercepts
+        plain = bias + length_weight * bags.log_lengths
+        log_odds = plain[document] + np.bincount(bags.sentence_of_occurrence, weights[bags.feature_of_occurrence])
+        hazard = np.bincount(document, _softplus(log_odds), count) + bags.plain_sentences * _softplus(plain)
+        hazard += _softplus(leak)
 
         by_hazard = np.where(bags.toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
-        by_log_odds = by_hazard[bags.document_of_sentence] * _sigmoid(log_odds)
+        by_log_odds = by_hazard[document] * _sigmoid(log_odds)
         by_weight = np.bincount(bags.feature_of_occurrence, by_log_odds[bags.sentence_of_occurrence], feature_count)
-        by_bias = by_log_odds.sum() + by_hazard @ bags.plain_sentences * _sigmoid(bias)
-        by_intercept = np.array([by_bias, by_hazard.sum() * _sigmoid(leak)]) + (intercepts - prior)
+        by_plain = np.bincount(document, by_log_odds, count) + by_hazard * bags.plain_sentences * _sigmoid(plain)
+        by_intercept = np.array([by_plain.sum(), by_plain @ bags.log_lengths, by_hazard.sum() * _sigmoid(leak)])
 
-        optimizer.step([by_weight + settings.penalty, by_intercept], rate=0.3 * (1 - step / settings.steps))
+        # Near zero a weight hardly changes any score, so the full penalty would keep all of them there.
+        penalty = settings.penalty * min(1, 4 * step / settings.steps) ** 3
+        optimizer.step([by_weight + penalty, by_intercept + intercepts - prior], rate=0.3 * (1 - step / settings.steps))
         np.maximum(weights, 0, out=weights)
-    return weights, *map(float, intercepts)
+    return weights, intercepts
 
 
 def _sigmoid(log_odds: np.ndarray | float) -> np.ndarray:
