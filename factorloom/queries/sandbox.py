@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from factorloom.plans.monthly import Warehouse
 from factorloom.schemas import DELIVERIES, RAW
-from factorloom.session import partition_from_bytes, scratch_folder
-from factorloom.sources.feeds import feed_bytes, read_feed
+from factorloom.session import scratch_folder
+from factorloom.sources.feeds import read_feed
 from factorloom.sources.tables import ParquetTable
 
 AS_OF = date(2025, 1, 3)
@@ -29,15 +29,10 @@ class Sandbox:
         self.spark = spark
         self.data_dir = data_dir
         self.folder = scratch_folder(spark, "tables")
-        self.partitioned = feed_bytes(spark, data_dir) >= partition_from_bytes(spark)
 
     def table(self, name: str, schema: StructType, date_column: str | None = "trade_date") -> ParquetTable:
-        """The named table, empty at first, and partitioned if the market data is large."""
-        return ParquetTable(self.spark, f"{self.folder}/{name}", schema, date_column, partitioned=self.partitioned)
-
-    def table_by_date(self, name: str, schema: StructType) -> ParquetTable:
-        """A table with a folder per date at any size, for a job that revises a few dates and leaves the rest."""
-        return ParquetTable(self.spark, f"{self.folder}/{name}", schema)
+        """The named table, empty at first, with a folder per date."""
+        return ParquetTable(self.spark, f"{self.folder}/{name}", schema, date_column)
 
     def raw_copy(self, schema: StructType = RAW) -> ParquetTable:
         """Copy the folder's raw history. Any further columns of ``schema`` are null in the copied rows."""
@@ -47,7 +42,7 @@ class Sandbox:
     def warehouse(self) -> Warehouse:
         """A copy of the raw history, with empty feature and signal tables."""
         self.raw_copy()
-        return Warehouse.in_folder(self.spark, self.folder, partitioned=self.partitioned)
+        return Warehouse.in_folder(self.spark, self.folder)
 
     def quarantine(self) -> ParquetTable:
         """The table for delivered records that can't be loaded."""

@@ -54,8 +54,8 @@ def stream_signal_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly bars kept current from trades as they are published."""
     sandbox = Sandbox(spark, data_dir)
-    bars = sandbox.table_by_date("monthly_bars", schemas.MERGEABLE_BARS)
-    seen = sandbox.table_by_date("seen_quotes", schemas.SEEN_QUOTES)
+    bars = sandbox.table("monthly_bars", schemas.MERGEABLE_BARS)
+    seen = sandbox.table("seen_quotes", schemas.SEEN_QUOTES)
     quotes = scan_feed(spark, data_dir, "quotes")
     replay(quotes, "CAST(published_at AS DATE)", sandbox.folder, lambda inbox: maintain_monthly_bars(inbox, bars, seen))
     return bars.read().selectExpr(*BAR_COLUMNS)
@@ -87,7 +87,7 @@ def stream_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_scoring(spark: SparkSession, data_dir: str, stream_start: date = HOLDOUT_START) -> DataFrame:
     """Signals for the feature rows from ``stream_start`` on, scored on arrival by a ridge model of the earlier ones."""
     sandbox = Sandbox(spark, data_dir)
-    signals = sandbox.table_by_date("scores", schemas.SIGNALS)
+    signals = sandbox.table("scores", schemas.SIGNALS)
     stored = sandbox.table("ridge_model", schemas.COEFFICIENTS, None)
     training, _ = split_at(read_feed(spark, data_dir, "stored_features"), stream_start)
     model = ridge(moments(training))

@@ -14,7 +14,6 @@ from factorloom.sources.folders import Folder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.factorloom.rowsPerTask"
 BROADCAST_ROWS = "spark.factorloom.broadcastRows"
-PARTITION_FROM_BYTES = "spark.factorloom.partitionFromBytes"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -23,6 +22,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         map={
             "spark.ui.enabled": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Listing a few decades of monthly folders directly is quicker than starting a job for it.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
             **(settings or {}),
         }
     )
@@ -39,11 +40,6 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS, "200000"))
 
 
-def partition_from_bytes(spark: SparkSession) -> int:
-    """The size of market data from which a folder per date saves more than its many files cost."""
-    return int(spark.conf.get(PARTITION_FROM_BYTES, str(1 << 30)))
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, registered for checkpoints on first use.
 

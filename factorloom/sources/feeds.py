@@ -7,7 +7,6 @@ from pyspark.sql.types import StructType
 
 from factorloom import schemas
 from factorloom.operators.cleaning import null_non_finite
-from factorloom.sources.folders import Folder
 
 # What a market data folder holds, each as ``<name>.parquet``.
 FOLDER_CONTENTS = {
@@ -39,12 +38,6 @@ def feed_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def feed_bytes(spark: SparkSession, data_dir: str) -> int:
-    """The size of all inputs in a market data folder."""
-    folder = Folder(spark, data_dir)
-    return sum(folder.size(f"{name}.parquet") for name in FOLDER_CONTENTS)
-
-
 def scan_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named input of a market data folder, exactly as it is stored."""
     return spark.read.schema(FOLDER_CONTENTS[name]).parquet(feed_path(data_dir, name))

@@ -34,11 +34,6 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(listed))
 
-    def size(self, name: str) -> int:
-        """The bytes in the named file or subfolder; zero if there is none."""
-        entry = self._at(name)
-        return self._system.getContentSummary(entry).getLength() if self._system.exists(entry) else 0
-
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._at(name))

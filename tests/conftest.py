@@ -7,7 +7,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from factorloom.session import BROADCAST_ROWS, CHECKPOINT_DIR, PARTITION_FROM_BYTES, ROWS_PER_TASK, build_session
+from factorloom.session import BROADCAST_ROWS, CHECKPOINT_DIR, ROWS_PER_TASK, build_session
 from factorloom.sources.tables import ParquetTable
 
 pytest.register_assert_rewrite("tests.compare")
@@ -53,7 +53,6 @@ def _configured(spark: SparkSession, settings: dict[str, int]) -> Iterator[None]
 _TINY_LIMITS = {
     ROWS_PER_TASK: 10,
     BROADCAST_ROWS: 2,
-    PARTITION_FROM_BYTES: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 

@@ -31,7 +31,7 @@ def test_retried_tasks_neither_lose_nor_repeat_rows(spark, new_table):
     history = random_history(flawed=False)
     unreliable = _failing_once(raw_frame(spark, history))
     for raw in (
-        new_table("raw", RAW, partitioned=False),
+        new_table("raw", RAW),
         DatabaseTable(spark, embedded_database(spark), "history", RAW),
     ):
         assert raw.append(unreliable) == len(history)

@@ -47,7 +47,7 @@ def undisturbed(spark, tmp_path_factory, with_history, feeds):
 
 @pytest.fixture
 def warehouse(spark, tmp_path, with_history):
-    return with_history(Warehouse.in_folder(spark, str(tmp_path), partitioned=False))
+    return with_history(Warehouse.in_folder(spark, str(tmp_path)))
 
 
 def test_a_run_stores_each_stage_and_reports_its_rows(undisturbed, small_data_dir):
@@ -126,7 +126,7 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, undisturbed, sma
         main(arguments)
         return json.loads(capsys.readouterr().out.splitlines()[-1])
 
-    stored = ("--warehouse", str(tmp_path), "--unpartitioned")
+    stored = ("--warehouse", str(tmp_path))
     month = ("--downloads", feed_path(small_data_dir, "bar_downloads"), "--as-of", AS_OF.isoformat())
     month += ("--symbols", feed_path(small_data_dir, "tracked_symbols"))
     _, report, contents = undisturbed

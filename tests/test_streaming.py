@@ -163,7 +163,7 @@ def test_a_month_that_arrives_in_parts_is_ranked_as_a_whole(spark, feed, new_tab
 
 def test_each_delivery_publishes_the_signals_of_the_history_as_it_then_was(spark, feed, new_table, quarantine):
     raw, features, signals = (
-        new_table(name, schema, partitioned=False)
+        new_table(name, schema)
         for name, schema in (
             ("raw", schemas.RAW),
             ("features", schemas.FEATURE_TABLE),

@@ -5,6 +5,7 @@ import pytest
 
 from factorloom.operators.lookups import local_frame
 from factorloom.plans.writes import append_newer, insert_missing
+from factorloom.queries.sandbox import Sandbox
 from factorloom.schemas import RAW, RAW_BY_RUN, SIGNALS
 from factorloom.session import CHECKPOINT_DIR, scratch_folder, shared_folder
 from factorloom.sources.database import DatabaseTable, embedded_database
@@ -108,6 +109,13 @@ def test_replacing_dates_keeps_other_dates_and_earlier_reads(spark, parquet):
     assert len(parquet.unused_folders()) == (2 if parquet.partitioned else 1)
 
 
+def test_even_the_smallest_scratch_table_rewrites_only_the_replaced_date(spark, small_data_dir):
+    raw = Sandbox(spark, small_data_dir).raw_copy()
+    newest = raw.read([raw.latest_date()])
+    raw.replace_dates(newest, [raw.latest_date()])
+    assert_rows(raw.written_since(1), newest)
+
+
 def test_a_table_may_change_its_layout_and_gain_columns(spark, new_table):
     new_table("raw", RAW, partitioned=False).append(raw_frame(spark, [JAN_A]))
     grown = new_table("raw", RAW_BY_RUN)
