@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from factorloom.session import broadcast_rows, materialize
+from factorloom.session import broadcast_rows, materialize, shuffle_partitions
 
 # Up to this many rows of a lookup are held in the query plan itself, which saves writing them.
 _ROWS_IN_PLAN = 20_000
 
+CALENDAR_DAYS = "coalesce(datediff(max(trade_date), min(trade_date)) + 1, 0)"
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a DataFrame. They travel as Arrow, so reading them needs no Python worker."""
@@ -43,6 +45,26 @@ def as_lookup(summary: DataFrame) -> DataFrame:
     return broadcast_if_small(spark.createDataFrame(probe, summary.schema), probe.num_rows)
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that have one of the ``keys``, a size-checked lookup, and all the others."""
+    return tuple(rows.join(keys, keys.columns, how).select(*rows.columns) for how in ("left_semi", "left_anti"))
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, where a key may be very frequent, to a ``lookup`` of any size, where it isn't.
+
+    The rows of a key are dealt over all partitions by ``spread_by``. A lookup row is copied only to
+    the salts that its key has, so rare keys cost no copies. ``rows`` is read twice.
+    """
+    key = [key] if isinstance(key, str) else list(key)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    salts = salted.groupBy(*key).agg(F.collect_set("salt").alias("salt"))
+    copies = lookup.join(salts, key).withColumn("salt", F.explode("salt"))
+    return salted.join(copies, [*key, "salt"], how).drop("salt")
+
+
 def calendar_days(rows: DataFrame) -> int:
     """The days from the first ``trade_date`` to the last: a bound on the size of any per-date summary."""
-    return rows.selectExpr("coalesce(datediff(max(trade_date), min(trade_date)) + 1, 0)").first()[0]
+    return rows.selectExpr(CALENDAR_DAYS).first()[0]

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.factorloom.rowsPerTask"
 BROADCAST_ROWS = "spark.factorloom.broadcastRows"
 
+_SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Anything not given here comes from ``spark-submit``."""
@@ -40,6 +43,11 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS, "200000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, registered for checkpoints on first use.
 
@@ -64,15 +72,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor.
 
     They are kept as Parquet, which is several times faster to read again than a checkpoint, and
-    are removed when the application ends.
+    are removed when the enclosing ``scratch_scope`` ends, or else the application.
     """
-    spark = rows.sparkSession
-    with Folder(spark, shared_folder(spark)).attempt("rows-", until_exit=True) as copy:
+    spark, scope = rows.sparkSession, _SCRATCH_SCOPE.get()
+    with ExitStack() as own:
+        copy = (scope or own).enter_context(Folder(spark, shared_folder(spark)).attempt("rows-", until_exit=True))
         rows.write.parquet(copy.path)
-        copy.kept = True
+        copy.kept = scope is None
     return spark.read.schema(rows.schema).parquet(copy.path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove at the end of the block what it has materialized. No frame made in it may be read afterwards."""
+    with ExitStack() as scope:
+        scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a ``with`` block."""

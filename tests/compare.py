@@ -9,18 +9,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from factorloom.sources.feeds import FOLDER_CONTENTS, feed_path
-
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER"}
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process connection with one view per input of a market data folder."""
+    """An in-process connection with one view per table of a data folder."""
     connection = duckdb.connect()
-    for name in FOLDER_CONTENTS:
-        path = Path(feed_path(data_dir, name))
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 

@@ -40,7 +40,7 @@ def small_data_dir() -> str:
 
 
 @contextmanager
-def _configured(spark: SparkSession, settings: dict[str, int]) -> Iterator[None]:
+def configured(spark: SparkSession, settings: dict[str, int]) -> Iterator[None]:
     for name, value in settings.items():
         spark.conf.set(name, str(value))
     try:
@@ -60,14 +60,14 @@ _TINY_LIMITS = {
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
     """Limits so low that small inputs take the paths meant for very large ones."""
-    with _configured(spark, _TINY_LIMITS):
+    with configured(spark, _TINY_LIMITS):
         yield
 
 
 @pytest.fixture(params=["small", "huge"])
 def at_any_size(spark, request) -> Iterator[None]:
     """Runs a test with the usual limits and again with tiny ones."""
-    with _configured(spark, _TINY_LIMITS if request.param == "huge" else {}):
+    with configured(spark, _TINY_LIMITS if request.param == "huge" else {}):
         yield
 
 
