@@ -31,6 +31,7 @@ from factorloom.session import materialize, rows_per_task
 
 # A step's rows are gaps (with a sequence_id), waiting pieces (with an item) and placed pieces (with both).
 _IS_PLACED = "NOT is_gap AND sequence_id IS NOT NULL"
+_RUN = ["size", "is_gap", "part"]
 _PIECE_KEY = ["doc_id", "piece", "length", "ids_crc32"]
 
 
@@ -75,30 +76,22 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     size = F.when(F.col("length").between(1, capacity), F.col("length").cast("long")).otherwise(
         F.raise_error(f"Every length must lie between 1 and {capacity}.")
     )
-    state = materialize(
-        pieces.select(
-            size.alias("size"),
-            F.lit(False).alias("is_gap"),
-            F.lit(None).cast("long").alias("sequence_id"),
-            F.struct("*").alias("item"),
-        )
-    )
+    waiting = pieces.select(size.alias("size"), F.lit(False).alias("is_gap"), F.struct("*").alias("item"))
+    waiting = materialize(waiting.withColumn("sequence_id", F.lit(None).cast("long")))
+    state = _range_sort(waiting, waiting.count())
     placed, opened = state.where(_IS_PLACED), 0
-    runs = state.groupBy("size", "is_gap").agg(F.count("*").alias("rows")).toArrow().to_pandas()
 
-    while len(waiting := runs.loc[~runs["is_gap"], "size"]):
+    while not (runs := _live_runs(state)).empty:
         needed = _sequences_needed(runs, capacity)
+        # Empty sequences are the largest gaps, so they form a part of their own ahead of the sorted rows.
+        runs.loc[len(runs)] = capacity, True, -1, needed, opened
         empty = pieces.sparkSession.range(opened, opened + needed).selectExpr(
-            f"CAST({capacity} AS long) AS size", "true AS is_gap", "id AS sequence_id"
+            f"{capacity}L AS size", "true AS is_gap", "id AS sequence_id", "-1 AS part", "id AS number"
         )
         opened += needed
-        # Gaps too small for any waiting piece are final.
-        live = state.where(f"NOT ({_IS_PLACED}) AND size >= {waiting.min()}")
-        ordered = _range_sort(live.unionByName(empty, allowMissingColumns=True), int(runs["rows"].sum()) + needed)
-        state = materialize(_match(_sweep(ordered, int(waiting.max()))))
+        unplaced = state.where(f"NOT ({_IS_PLACED})").unionByName(empty, allowMissingColumns=True)
+        state = _range_sort(_match(_sweep(unplaced, runs)), int(runs["rows"].sum()))
         placed = placed.unionByName(state.where(_IS_PLACED))
-        unplaced = state.where(f"NOT ({_IS_PLACED})")
-        runs = unplaced.groupBy("size", "is_gap").agg(F.count("*").alias("rows")).toArrow().to_pandas()
 
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), F.xxhash64("item"))
     filled = F.sum("size").over(in_sequence.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -138,27 +131,36 @@ def _sequences_needed(runs: pd.DataFrame, capacity: int) -> int:
 def _range_sort(rows: DataFrame, row_bound: int) -> DataFrame:
     """Number the rows from the largest size down, gaps before pieces. Numbers are consecutive within a ``part``."""
     order = [F.desc("size"), F.desc("is_gap"), "sequence_id", F.xxhash64("item")]
-    parts = math.ceil(row_bound / rows_per_task(rows.sparkSession))
+    parts = 1 + row_bound // rows_per_task(rows.sparkSession)
     ordered = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     return materialize(ordered.withColumns({"part": F.spark_partition_id(), "number": F.monotonically_increasing_id()}))
 
 
-def _sweep(ordered: DataFrame, longest: int) -> DataFrame:
+def _live_runs(state: DataFrame) -> pd.DataFrame:
+    """The runs of equal ``size``, ``is_gap`` and ``part`` that a step works on: their ``rows`` and ``first`` number.
+
+    A gap that is too small for every waiting piece is final.
+    """
+    grouped = state.where(f"NOT ({_IS_PLACED})").groupBy(*_RUN)
+    runs = grouped.agg(F.count("*").alias("rows"), F.min("number").alias("first")).toArrow().to_pandas()
+    return runs[runs["size"] >= runs.loc[~runs["is_gap"], "size"].min()].reset_index(drop=True)
+
+
+def _sweep(ordered: DataFrame, runs: pd.DataFrame) -> DataFrame:
     """Give each piece the ``depth`` at which it takes from the stack, and each gap those at which it lies there.
 
-    A gap that holds the ``longest`` waiting piece several times is stacked that often, so that many
-    short pieces fill it in one step.
+    A gap that holds the longest waiting piece several times is stacked that often, so that many short
+    pieces fill it in one step.
     """
-    run = ["size", "is_gap", "part"]
-    runs = ordered.groupBy(*run).agg(F.count("*").alias("rows"), F.min("number").alias("first")).toArrow().to_pandas()
-    runs = runs.sort_values(run, ascending=[False, False, True])
+    runs = runs.sort_values(_RUN, ascending=[False, False, True])
+    longest = runs.loc[~runs["is_gap"], "size"].max()
     runs["change"] = np.where(runs["is_gap"], np.maximum(runs["size"] // longest, 1), -1)
     runs["entry_depth"] = (runs["change"] * runs["rows"]).cumsum().shift(fill_value=0)
     carried = ordered.sparkSession.createDataFrame(pa.Table.from_pandas(runs, preserve_index=False))
 
     before = "(entry_depth + (number - first) * change)"
     depths = f"explode(sequence({before} + IF(is_gap, 1, 0), {before} + greatest(change, 0))) AS depth"
-    swept = ordered.join(broadcast_if_small(carried, len(runs)), run)
+    swept = ordered.join(broadcast_if_small(carried, len(runs)), _RUN)
     return swept.selectExpr("size", "is_gap", "sequence_id", "item", depths)
 
 
