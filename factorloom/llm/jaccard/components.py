@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.joins import salted_join
+from factorloom.operators.lookups import salted_join
 from factorloom.session import materialize
 
 

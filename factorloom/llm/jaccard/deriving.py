@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from factorloom.llm.arrays import offsets_of, owners, ranges
 from factorloom.llm.jaccard.tiles import LINKS, TileSets, report
-from factorloom.llm.joins import salted_join
 from factorloom.llm.tasks import Columns, map_groups
+from factorloom.operators.lookups import salted_join
 from factorloom.session import materialize
 
 

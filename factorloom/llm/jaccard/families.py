@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from factorloom.llm.arrays import sums
 from factorloom.llm.jaccard.tiles import LOAD
-from factorloom.llm.joins import salted_join
 from factorloom.llm.tasks import Columns, from_lists, map_batches
+from factorloom.operators.lookups import salted_join
 from factorloom.session import materialize
 
 

@@ -16,13 +16,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.llm.filtering import without_documents
 from factorloom.llm.jaccard.components import connected_components
 from factorloom.llm.jaccard.deriving import derive_links
 from factorloom.llm.jaccard.families import assign_members, summarize_families
 from factorloom.llm.jaccard.probing import probe_centres
 from factorloom.llm.jaccard.sets import count_shingles, weighted_sets
-from factorloom.llm.joins import salted_join, without_documents
-from factorloom.operators.lookups import broadcast_if_small
+from factorloom.operators.lookups import broadcast_if_small, salted_join
 from factorloom.session import materialize
 
 

@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from factorloom.llm.arrays import mix, offsets_of, owners, ranges, runs, window_hashes
-from factorloom.llm.joins import shuffle_partitions
 from factorloom.llm.tasks import Columns, as_lists, from_lists, map_batches, map_groups, text_chunks, texts_of
 from factorloom.llm.words import Words, spaced_alphabet
-from factorloom.session import materialize
+from factorloom.session import materialize, shuffle_partitions
 
 _CHUNK_BYTES = 2 << 20
 _TEXT_BYTES_PER_BUCKET = 8 << 20

@@ -22,10 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from factorloom.llm.joins import salted_join, shuffle_partitions
 from factorloom.llm.tasks import Columns, clean_text, map_texts, texts_of
-from factorloom.operators.lookups import local_frame
-from factorloom.session import materialize, scratch_folder
+from factorloom.operators.lookups import local_frame, salted_join
+from factorloom.session import materialize, scratch_folder, shuffle_partitions
 from factorloom.sources.folders import Folder
 from factorloom.sources.tables import ConcurrentWrite
 
@@ -128,7 +127,9 @@ class LineStore:
     def _merge(self, runs: list[str]) -> DataFrame:
         if not runs:
             return local_frame(self.spark, [], _RUN)
-        entries = reduce(DataFrame.unionByName, map(self._read_run, runs))
+        # Spark 4.1 takes a union of bare bucketed scans for aligned by bucket, but doesn't align it, and
+        # would leave counts unmerged. Behind any filter the scans are aligned.
+        entries = reduce(DataFrame.unionByName, (self._read_run(run).where("documents > 0") for run in runs))
         return entries.groupBy("line_hash").agg(F.sum("documents").alias("documents"))
 
     def _write_run(self, counts: DataFrame) -> str:

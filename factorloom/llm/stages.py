@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.llm.decontamination import find_leaks
+from factorloom.llm.filtering import without_documents
 from factorloom.llm.jaccard import drop_near_duplicates
-from factorloom.llm.joins import without_documents
 from factorloom.llm.line_dedup import dedup_lines
 from factorloom.llm.packing import cut_pieces, pack_pieces
 from factorloom.llm.tokenizing import TokenizerFile

@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factorloom.llm.joins import salted_join
 from factorloom.llm.tasks import Columns, map_texts, texts_of
 from factorloom.llm.tokenizing import TOKEN_ID, TokenizerFile
-from factorloom.operators.lookups import broadcast_if_small
+from factorloom.operators.lookups import broadcast_if_small, salted_join
 from factorloom.session import materialize
 from factorloom.sources.tables import ParquetTable
 

@@ -17,12 +17,11 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.llm.joins import salted_join
 from factorloom.llm.tasks import clean_text, map_rows
 from factorloom.llm.warc import files
 from factorloom.llm.warc.capture_index import CaptureIndex, host_key, url_key
 from factorloom.llm.warc.records import RECORDS, info_record, page_record, parse_record
-from factorloom.operators.lookups import broadcast_if_small
+from factorloom.operators.lookups import broadcast_if_small, salted_join
 from factorloom.session import materialize
 from factorloom.sources.folders import Folder
 
