@@ -22,7 +22,7 @@ from factorloom.llm.warc import files
 from factorloom.llm.warc.capture_index import CaptureIndex, host_key, url_key
 from factorloom.llm.warc.records import RECORDS, info_record, page_record, parse_record
 from factorloom.operators.lookups import broadcast_if_small, salted_join
-from factorloom.session import materialize
+from factorloom.session import materialize, shuffle_partitions
 from factorloom.sources.folders import Folder
 
 # Records that begin within the same stretch of a file are read by one task.
@@ -57,7 +57,9 @@ class Archive:
         and ``payload``, which is null for a revisit.
         """
         stretch = F.expr(f"offset DIV {_STRETCH_BYTES}")
-        ranges = captures.select("file", "offset", "length").repartition("file", stretch)
+        # The rows are tiny beside what they stand for, so Spark must not size the tasks by them.
+        tasks = shuffle_partitions(captures.sparkSession)
+        ranges = captures.select("file", "offset", "length").repartition(tasks, "file", stretch)
         return map_rows(ranges.sortWithinPartitions("file", "offset"), partial(_read_records, self.records), RECORDS)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from factorloom.llm.tasks import map_rows
 from factorloom.llm.warc import files
-from factorloom.session import rows_per_task
+from factorloom.session import rows_per_task, shuffle_partitions
 
 CAPTURES = "url_key string, page_id long, file string, offset long, length long"
 
@@ -69,8 +69,8 @@ class CaptureIndex:
         schema = "shard string, offset long, length long, low string, high string"
         blocks = map_rows(by_key, partial(_find_blocks, self.folder, shards), schema)
         # Dealing the reads out by block spreads a wide range over many tasks, and reads each block once.
-        by_block = blocks.repartition("shard", "offset").sortWithinPartitions("shard", "offset")
-        return map_rows(by_block, partial(_search_blocks, self.folder), CAPTURES)
+        by_block = blocks.repartition(shuffle_partitions(self.spark), "shard", "offset")
+        return map_rows(by_block.sortWithinPartitions("shard", "offset"), partial(_search_blocks, self.folder), CAPTURES)
 
 
 def _write_shard(folder: str, block_lines: int, captures: Iterator[dict]) -> Iterator[dict]:
