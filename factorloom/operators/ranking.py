@@ -2,7 +2,7 @@
 
 Groups are counted first. If none is large, a plain window does the work. Otherwise the values are
 cut into ordered slices, and a row's place is the size of its group's lower slices plus its place in
-its own slice.
+its own slice. The copies of a frequent value all have the same place, and are dealt over many tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from factorloom.functions.aggregates import correlation
 from factorloom.operators.grouping import aggregate
 from factorloom.operators.lookups import as_stored_lookup
-from factorloom.operators.slicing import ONE_VALUE, with_slices
+from factorloom.operators.slicing import ONE_VALUE, Slicer, with_slices
 from factorloom.session import materialize, rows_per_task
 
 _MIN_SLICES = 128
@@ -39,17 +39,19 @@ def with_standing(
     slicing = _slicing_for(rows if sized_by is None else sized_by, by)
     if slicing is None:
         return rows.selectExpr("*", *(count for value in values for count in _window_counts(by, value)))
+
+    # Slices are counted and sorted in separate passes, which must see the same values to the last bit.
+    standing = stored = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS row_no"))
+    cell = [*by, "slice", "part"]
     for value in values:
-        sliced, slices = _slice(rows, by, value, slicing)
-        placed = sliced.join(slices, [*by, "slice"])
-        tied = placed.where(ONE_VALUE).selectExpr(
-            *rows.columns, f"slice_start AS {value}_below", f"slice_start + slice_size AS {value}_up_to"
+        slicer = Slicer(stored, value, *slicing)
+        placed = slicer.with_parts(standing, "row_no").join(_slices(slicer.with_parts(stored, "row_no"), by, cell), cell)
+        standing = placed.selectExpr("*", *_window_counts(cell, value, offset="slice_start")).selectExpr(
+            *standing.columns,
+            f"{value}_below",
+            f"IF({ONE_VALUE}, slice_start + slice_size, {value}_up_to) AS {value}_up_to",
         )
-        spread = placed.where(f"NOT {ONE_VALUE}").selectExpr(
-            *rows.columns, *_window_counts([*by, "slice"], value, offset="slice_start")
-        )
-        rows = spread.unionByName(tied)
-    return rows
+    return standing.drop("row_no")
 
 
 def with_average_ranks(rows: DataFrame, by: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -82,12 +84,13 @@ def bucket_totals(rows: DataFrame, by: Sequence[str], value: str, measure: str,
         group_size = f"count(*) OVER (PARTITION BY {', '.join(by)}) AS group_size"
         parts = row_by_row(rows.selectExpr("*", *_window_counts(by, value), group_size))
     else:
-        sliced, slices = _slice(rows, by, value, slicing, f"sum({measure}) AS total")
+        sliced = with_slices(materialize(rows), value, *slicing)
+        slices = _slices(sliced, by, [*by, "slice"], f"sum({measure}) AS total")
         in_one_bucket = f"({ONE_VALUE} OR {bucket('slice_start')} = {bucket('slice_start + slice_size - 1')})"
         whole = slices.where(in_one_bucket).selectExpr(
             *by, f"{bucket('slice_start')} AS bucket", "slice_size AS size", "total"
         )
-        straddling = sliced.join(slices.where(f"NOT {in_one_bucket}"), [*by, "slice"])
+        straddling = sliced.where(f"NOT {ONE_VALUE}").join(slices.where(f"NOT {in_one_bucket}"), [*by, "slice"])
         ranked = straddling.selectExpr("*", *_window_counts([*by, "slice"], value, offset="slice_start"))
         parts = row_by_row(ranked).unionByName(whole)
     return aggregate(parts, [*by, "bucket"], "sum(size) AS row_count", "sum(total) AS total")
@@ -103,19 +106,17 @@ def _slicing_for(rows: DataFrame, by: Sequence[str]) -> _Slicing | None:
     return _Slicing(row_count, max(_MIN_SLICES, ceil(4 * row_count / limit)))
 
 
-def _slice(
-    rows: DataFrame, by: Sequence[str], value: str, slicing: _Slicing, *totals: str
-) -> tuple[DataFrame, DataFrame]:
-    """The rows with their ``slice``, and a lookup of each group's slices with their size, start and ``totals``."""
-    # Slices are counted and sorted in separate passes, which must see the same values to the last bit.
-    sliced = with_slices(materialize(rows), value, *slicing)
+def _slices(sliced: DataFrame, by: Sequence[str], cell: Sequence[str], *totals: str) -> DataFrame:
+    """A lookup of each ``cell``, a slice of a group or a part of one, with its ``totals`` and its slice's size and start."""
     group = f"PARTITION BY {', '.join(by)}"
-    slices = aggregate(sliced, [*by, "slice"], "count(*) AS slice_size", *totals).selectExpr(
-        "*",
-        f"sum(slice_size) OVER ({group} ORDER BY slice) - slice_size AS slice_start",
-        f"sum(slice_size) OVER ({group}) AS group_size",
+    in_order = f"{group} ORDER BY slice RANGE BETWEEN"
+    slices = aggregate(sliced, cell, "count(*) AS size", *totals).selectExpr(
+        "* EXCEPT (size)",
+        f"sum(size) OVER ({in_order} CURRENT ROW AND CURRENT ROW) AS slice_size",
+        f"coalesce(sum(size) OVER ({in_order} UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS slice_start",
+        f"sum(size) OVER ({group}) AS group_size",
     )
-    return sliced, as_stored_lookup(slices)
+    return as_stored_lookup(slices)
 
 
 def _window_counts(partition: Sequence[str], value: str, offset: str = "0L") -> list[str]:

@@ -15,29 +15,41 @@ _DRAWS_PER_SLICE = 20
 ONE_VALUE = "((slice & 1) = 1)"
 
 
-def with_slices(rows: DataFrame, value: str, row_count: int, slice_count: int) -> DataFrame:
-    """Add ``slice``, a number that never falls as the non-null double ``value`` rises.
+class Slicer:
+    """Cut points for the non-null double ``value``, drawn at random. They balance the work, and no more.
 
     An odd slice holds the copies of one cut point, and an even slice the values between two. A value
     that fills a large share of the rows becomes a cut point, so even slices stay near
     ``row_count / slice_count`` rows under any skew, and odd slices need no sorting at all.
     """
-    cuts = _cut_points(rows, value, row_count, min(max(slice_count, 2), MAX_SLICES))
-    locate = Bucketizer(
-        inputCols=["rising", "falling"],
-        outputCols=["cuts_at_or_below", "cuts_at_or_above"],
-        splitsArray=[[-inf, *cuts, inf], [-inf, *(0.0 - cut for cut in reversed(cuts)), inf]],
-    )
-    # Adding to zero removes negative zeros, which the bucket search would order below zero.
-    located = locate.transform(rows.selectExpr("*", f"0D + {value} AS rising", f"0D - {value} AS falling"))
-    return located.selectExpr(*rows.columns, f"CAST(cuts_at_or_below + {len(cuts)} - cuts_at_or_above AS INT) AS slice")
-
-
-def _cut_points(rows: DataFrame, value: str, row_count: int, slice_count: int) -> list[float]:
-    """Evenly spaced values of a random draw. They decide how work is balanced, never what it returns."""
-    fraction = min(1.0, slice_count * _DRAWS_PER_SLICE / row_count)
-    drawn = rows.selectExpr(f"0D + {value}").sample(fraction=fraction, seed=0).toArrow().column(0).to_numpy()
-    drawn = drawn[np.isfinite(drawn)]
-    if not len(drawn):
-        return [0.0]
-    return np.unique(np.quantile(drawn, np.arange(1, slice_count) / slice_count, method="nearest")).tolist()
+
+    def __init__(self, rows: DataFrame, value: str, row_count: int, slice_count: int):
+        slice_count = min(max(slice_count, 2), MAX_SLICES)
+        fraction = min(1.0, slice_count * _DRAWS_PER_SLICE / row_count)
+        drawn = rows.selectExpr(f"0D + {value}").sample(fraction=fraction, seed=0).toArrow().column(0).to_numpy()
+        drawn = drawn[np.isfinite(drawn)]
+        spaced = np.quantile(drawn, np.arange(1, slice_count) / slice_count, method="nearest") if len(drawn) else [0.0]
+        self._value = value
+        self._cuts, self._repeats = (found.tolist() for found in np.unique(spaced, return_counts=True))
+
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add ``slice``, a number that never falls as the value rises."""
+        locate = Bucketizer(
+            inputCols=["rising", "falling"],
+            outputCols=["cuts_at_or_below", "cuts_at_or_above"],
+            splitsArray=[[-inf, *self._cuts, inf], [-inf, *(0.0 - cut for cut in reversed(self._cuts)), inf]],
+        )
+        # Adding to zero removes negative zeros, which the bucket search would order below zero.
+        signed = rows.selectExpr("*", f"0D + {self._value} AS rising", f"0D - {self._value} AS falling")
+        number = f"CAST(cuts_at_or_below + {len(self._cuts)} - cuts_at_or_above AS INT) AS slice"
+        return locate.transform(signed).selectExpr(*rows.columns, number)
+
+    def with_parts(self, rows: DataFrame, row_number: str) -> DataFrame:
+        """Add ``slice`` and ``part``, which deals the copies of a value over as many parts as they would fill slices."""
+        parts = f"IF({ONE_VALUE}, from_json('{self._repeats}', 'array<int>')[shiftright(slice, 1)], 1)"
+        return self.with_slices(rows).selectExpr("*", f"pmod(hash({row_number}), {parts}) AS part")
+
+
+def with_slices(rows: DataFrame, value: str, row_count: int, slice_count: int) -> DataFrame:
+    """``rows`` with the ``slice`` that a ``Slicer`` of their own gives them."""
+    return Slicer(rows, value, row_count, slice_count).with_slices(rows)

@@ -3,12 +3,15 @@ from collections import defaultdict
 
 import numpy as np
 
+from factorloom.operators import ranking
 from factorloom.operators.lookups import local_frame
 from factorloom.operators.ranking import bucket_totals, rank_correlation, with_standing
 from factorloom.operators.signals import in_rank_order, rank_signals, top_signals, with_label
 from factorloom.operators.slicing import with_slices
 from tests.builders import month
 from tests.compare import assert_rows
+from tests.conftest import configured
+from tests.metering import metered
 
 SCORED = "trade_date DATE, ticker STRING, predicted_return_z DOUBLE"
 
@@ -28,6 +31,19 @@ def test_standing_counts_smaller_and_tied_values(spark, at_any_size):
     assert_rows(with_standing(local_frame(spark, rows, "g STRING, x DOUBLE"), ["g"], ["x"]), expected)
 
 
+def test_no_task_holds_a_tie_of_half_the_rows_and_the_rows_are_stored_once(spark, as_if_huge, monkeypatch):
+    rows = spark.range(20_000).selectExpr("0 AS g", *(f"double(IF(id % 2 = 0, 9999.5, id)) AS {v}" for v in "xy"))
+    stored, store = [], ranking.materialize
+    monkeypatch.setattr(ranking, "materialize", lambda frame: stored.append(frame) or store(frame))
+    without_rescue = {"spark.sql.adaptive.enabled": "false", "spark.factorloom.rowsPerTask": 1000}
+    with configured(spark, without_rescue), metered(spark) as work:
+        standing = with_standing(rows, ["g"], ["x", "y"]).toPandas()
+    assert len(stored) == 1 and 0 < work.largest_task < 5000
+    for v in "xy":
+        assert (standing[f"{v}_below"] == standing[v].rank(method="min") - 1).all()
+        assert (standing[f"{v}_up_to"] == standing[v].rank(method="max")).all()
+
+
 def test_bucket_totals_equal_those_of_ranking_every_row(spark, at_any_size):
     rows = [("hot", x, float(n)) for n, x in enumerate(_skewed_values())] + [("cold", 0.3, 1.0), ("cold", 5.0, 2.0)]
     members = defaultdict(list)
