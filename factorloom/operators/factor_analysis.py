@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 
@@ -48,33 +48,36 @@ def factor_decile_returns(features: DataFrame) -> DataFrame:
 def feature_correlations(features: DataFrame) -> DataFrame:
     """The Pearson correlation of each two of the features and the label, over the rows that have both.
 
-    Rows are summed once, grouped by which columns they have. Two columns then add up the few groups
+    Rows are aggregated once, grouped by which columns they have. Two columns then pool the few groups
     that have both, which is far cheaper than a separate aggregate for each of the 28 combinations.
+    All moments are taken about means, so a column far from zero loses no precision.
     """
     names = sorted([*FEATURES, LABEL])
     pairs = list(combinations(names, 2))
+    measures = ("avg", "var_pop", "min", "max")
     by_pattern = aggregate(
         features,
         [total([f"IF({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(names)])],
         "count(*) AS n",
-        *(f"{function}({name}) AS {function}_{name}" for name in names for function in ("sum", "min", "max")),
-        *(f"sum({a} * {b}) AS {a}_by_{b}" for a, b in combinations_with_replacement(names, 2)),
+        *(f"{measure}({name}) AS {measure}_{name}" for name in names for measure in measures),
+        *(f"covar_pop({a}, {b}) AS {a}_with_{b}" for a, b in pairs),
     )
-    listed = ", ".join(
-        f"'{a}', '{b}', n, sum_{a}, sum_{b}, {a}_by_{a}, {b}_by_{b}, {a}_by_{b}, min_{a}, max_{a}, min_{b}, max_{b}"
-        for a, b in pairs
-    )
-    parts = by_pattern.selectExpr(
-        f"stack({len(pairs)}, {listed}) AS (name_a, name_b, n, a, b, aa, bb, ab, min_a, max_a, min_b, max_b)"
+
+    def measures_of(a: str, b: str) -> str:
+        return ", ".join(f"{measure}_{name}" for name in (a, b) for measure in measures)
+
+    listed = ", ".join(f"'{a}', '{b}', n, {a}_with_{b}, {measures_of(a, b)}" for a, b in pairs)
+    parts = by_pattern.selectExpr(f"stack({len(pairs)}, {listed}) AS (name_a, name_b, n, ab, {measures_of('a', 'b')})")
+    pooled = "OVER (PARTITION BY name_a, name_b)"
+    shifted = parts.where("ab IS NOT NULL").selectExpr(
+        "*", *(f"avg_{x} - sum(n * avg_{x}) {pooled} / sum(n) {pooled} AS shift_{x}" for x in "ab")
     )
     every_pair = local_frame(features.sparkSession, pairs, "name_a STRING, name_b STRING")
 
-    def centred(x: str, y: str) -> str:
-        return f"(sum({x}{y}) - sum({x}) * sum({y}) / sum(n))"
-
-    ratio = f"try_divide({centred('a', 'b')}, sqrt({centred('a', 'a')} * {centred('b', 'b')}))"
+    spreads = " * ".join(f"sqrt(sum(n * (var_pop_{x} + shift_{x} * shift_{x})))" for x in "ab")
+    ratio = f"try_divide(sum(n * (ab + shift_a * shift_b)), {spreads})"
     return aggregate(
-        parts.where("ab IS NOT NULL").unionByName(every_pair, allowMissingColumns=True),
+        shifted.unionByName(every_pair, allowMissingColumns=True),
         ["name_a", "name_b"],
         "coalesce(sum(n), 0) AS pair_count",
         f"IF(min(min_a) < max(max_a) AND min(min_b) < max(max_b), {ratio}, NULL) AS correlation",
