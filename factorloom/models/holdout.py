@@ -45,7 +45,7 @@ def tree_depth_search(
         **{f"boosted_{depth}": boosted(replace(settings, boosted_depth=depth)) for depth in boosted_depths},
         **{f"forest_{depth}": forest(replace(settings, forest_depth=depth)) for depth in forest_depths},
     }
-    scored = with_tree_scores(holdout, fit_trees(training, row_count, estimators, settings.parallel_fits))
+    scored = with_tree_scores(holdout, fit_trees(training, row_count, estimators, settings))
     errors = scored.selectExpr(
         "count(*) AS holdout_rows",
         f"{_mean_squared_error(double(training_mean))} AS baseline",
@@ -107,7 +107,7 @@ def boosting_early_stopping(
     if not training_rows or not holdout_rows:
         return local_frame(features.sparkSession, [], schema)
 
-    model = fit_trees(training, training_rows, {"score": boosted(settings)})["score"]
+    model = fit_trees(training, training_rows, {"score": boosted(settings)}, settings)["score"]
     fitted, held_out = (model.evaluateEachIteration(with_vectors(rows), "squared") for rows in (training, holdout))
     followed = list(errors_until_stop(held_out, patience))
     best = followed.index(min(followed))

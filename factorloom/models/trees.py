@@ -13,7 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.models.settings import ModelSettings
+from factorloom.models.settings import DEFAULT_SETTINGS, ModelSettings
 from factorloom.operators.lookups import local_frame
 from factorloom.schemas import FEATURES, KEY, LABEL
 from factorloom.session import cached, shared_folder
@@ -59,7 +59,7 @@ def boosted(settings: ModelSettings) -> GBTRegressor:
 
 
 def fit_trees(
-    training: DataFrame, row_count: int, estimators: Mapping[str, Estimator], parallel_fits: int = 1
+    training: DataFrame, row_count: int, estimators: Mapping[str, Estimator], settings: ModelSettings = DEFAULT_SETTINGS
 ) -> dict[str, Model]:
     """Fit the estimators on the same ``row_count`` rows. Each model scores into the column named by its key.
 
@@ -69,13 +69,12 @@ def fit_trees(
     spark = training.sparkSession
     # Boosting cuts its growing lineage only if a checkpoint folder is registered.
     shared_folder(spark)
-    laid_out = training.repartition(_partition_count(row_count), *KEY).sortWithinPartitions(*KEY)
+    partitions = settings.training_partitions or _partition_count(row_count)
+    laid_out = training.repartition(partitions, *KEY).sortWithinPartitions(*KEY)
     with cached(with_vectors(laid_out).select("features", LABEL)) as vectors:
         vectors.count()
-        models = side_by_side(
-            spark, lambda name: estimators[name].fit(vectors).setPredictionCol(name), estimators, parallel_fits
-        )
-    return dict(zip(estimators, models))
+        models = side_by_side(spark, lambda name: estimators[name].fit(vectors), estimators, settings.parallel_fits)
+    return {name: model.setPredictionCol(name) for name, model in zip(estimators, models)}
 
 
 def _partition_count(row_count: int) -> int:

@@ -11,9 +11,10 @@ from factorloom.functions.factors import LOOKBACK, RETURN_FACTORS, SIZE_FACTORS,
 from factorloom.functions.scalars import all_present, day, month_number, on_days
 from factorloom.operators.cleaning import null_non_finite
 from factorloom.operators.grouping import TICKER_HISTORY, aggregate, distinct_dates, newest_rows
-from factorloom.operators.lookups import as_stored_lookup
+from factorloom.operators.lookups import CALENDAR_DAYS, as_stored_lookup
+from factorloom.operators.quantiles import exact_quantiles_beside
 from factorloom.operators.standardize import with_zscores
-from factorloom.operators.winsorize import RETURN, Bounds, return_bounds
+from factorloom.operators.winsorize import RETURN, TAILS, Bounds, return_bounds
 from factorloom.schemas import FACTORS, FEATURE_TABLE, KEY, LABEL, NEWEST_FACTORS
 
 MEASURES = (*FACTORS, "target")
@@ -76,7 +77,11 @@ def engineer_features(raw: DataFrame, bounds: Bounds | None = None, *, keep_unla
     The newest date has no label yet and is left out unless ``keep_unlabeled`` is set. Fixed
     ``bounds`` keep old features from changing as history grows.
     """
-    standardized = with_zscores(unscaled_features(null_non_finite(raw), bounds), MEASURES)
+    raw, date_bound = null_non_finite(raw), None
+    if bounds is None:
+        tails, date_bound = exact_quantiles_beside(raw, RETURN, TAILS, CALENDAR_DAYS)
+        bounds = Bounds(*tails)
+    standardized = with_zscores(unscaled_features(raw, bounds), MEASURES, date_bound)
     return model_ready(standardized, keep_unlabeled=keep_unlabeled)
 
 

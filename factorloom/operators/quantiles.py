@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from math import ceil, floor, inf
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from factorloom.functions.scalars import double
 from factorloom.operators.grouping import aggregate
@@ -49,32 +50,43 @@ class _Bracket(NamedTuple):
 
 def exact_quantiles(rows: DataFrame, column: str, probabilities: Sequence[float]) -> list[float | None]:
     """Quantiles of the non-null values; the p-quantile of n values lies at position (n - 1) * p."""
-    values = rows.selectExpr(f"{column} AS value").where("value IS NOT NULL")
-    count, brackets = _count_and_bracket(values, probabilities)
+    return exact_quantiles_beside(rows, column, probabilities, "NULL")[0]
+
+
+def exact_quantiles_beside(
+    rows: DataFrame, column: str, probabilities: Sequence[float], other: str
+) -> tuple[list[float | None], Any]:
+    """``exact_quantiles``, and the result of one ``other`` aggregate of all rows, which shares their first scan."""
+    valued = rows.withColumn("value", F.expr(column))
+    count, ends, other_result = _sketch(valued, probabilities, other)
     if not count:
-        return [None] * len(probabilities)
+        return [None] * len(probabilities), other_result
     places = [(count - 1) * probability for probability in probabilities]
-    neighbours = _values_at(values, [[floor(place), ceil(place)] for place in places], count, brackets)
-    return [low + (high - low) * (place - floor(place)) for place, (low, high) in zip(places, neighbours)]
+    values = valued.select("value").where("value IS NOT NULL")
+    neighbours = _values_at(values, [[floor(place), ceil(place)] for place in places], count, ends)
+    quantiles = [low + (high - low) * (place - floor(place)) for place, (low, high) in zip(places, neighbours)]
+    return quantiles, other_result
 
 
-def _count_and_bracket(values: DataFrame, probabilities: Sequence[float]) -> tuple[int, list[_Bracket]]:
-    """The number of values, and a narrow bracket around each quantile."""
+def _sketch(values: DataFrame, probabilities: Sequence[float], *others: str) -> Row:
+    """The number of values, and the ends of their whole range and of a narrow bracket around each quantile."""
     probes = [min(1.0, max(0.0, p + side * _BRACKET_MARGIN)) for p in probabilities for side in (-1, 1)]
     sketch = f"percentile_approx(value, array({', '.join(map(double, [0, 1, *probes]))}), {_SKETCH_ACCURACY})"
-    count, ends = values.coalesce(MAX_SKETCHES).selectExpr("count(*)", sketch).first()
-    if not count:
-        return 0, []
+    return values.coalesce(MAX_SKETCHES).selectExpr("count(value)", sketch, *others).first()
+
+
+def _brackets(count: int, ends: list[float]) -> list[_Bracket]:
     whole_range, *brackets = map(_Bracket, ends[::2], ends[1::2])
     # With very few values, the margin may not reach from one value to the next.
-    return count, brackets if count >= _SKETCH_ACCURACY else [whole_range] * len(brackets)
+    return brackets if count >= _SKETCH_ACCURACY else [whole_range] * len(brackets)
 
 
-def _values_at(values: DataFrame, runs: list[list[int]], count: int, brackets: list[_Bracket]) -> list[list[float]]:
+def _values_at(values: DataFrame, runs: list[list[int]], count: int, ends: list[float]) -> list[list[float]]:
     """The values that sorting would put at each run of neighbouring, zero-based positions.
 
     Copies of a bracket's ends are only counted, so a value that fills much of the column costs nothing.
     """
+    brackets = _brackets(count, ends)
     fits = count < _SKETCH_ACCURACY or 3 * _BRACKET_MARGIN * count <= rows_per_task(values.sparkSession)
     tallies = values.selectExpr(*(bracket.tally(with_values=fits) for bracket in brackets)).first()
     found = []
@@ -87,7 +99,7 @@ def _values_at(values: DataFrame, runs: list[list[int]], count: int, brackets: l
         else:
             narrowed = materialize(values.where(bracket.inside()))
             share = inner[0] / (seen.below_high - seen.up_to_low)
-            [middle] = _values_at(narrowed, [inner], *_count_and_bracket(narrowed, [share]))
+            [middle] = _values_at(narrowed, [inner], *_sketch(narrowed, [share]))
         at_low = sum(position < seen.up_to_low for position in run)
         found.append([bracket.low] * at_low + middle + [bracket.high] * (len(run) - at_low - len(middle)))
     return found

@@ -5,9 +5,16 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from factorloom.queries import features, loading, models, monthly, quality, signals, steps
+from factorloom.operators.returns import monthly_delta
+from factorloom.queries import features, loading, models, quality, signals, steps
+from factorloom.queries.sandbox import AS_OF, downloads_and_universe
 from factorloom.schemas import RAW
 from factorloom.sources.feeds import read_feed
+from tests.metering import metered
+
+
+def _delta(spark, data_dir: str) -> DataFrame:
+    return monthly_delta(*downloads_and_universe(spark, data_dir), AS_OF)
 
 
 def _plan(result: DataFrame) -> str:
@@ -27,7 +34,7 @@ def _shuffle_keys(plan: str) -> list[str]:
 @pytest.mark.parametrize(
     "query",
     [
-        monthly.monthly_delta,
+        _delta,
         loading.monthly_bars,
         loading.run_day_prices,
         quality.constraint_check,
@@ -51,13 +58,19 @@ def test_the_feature_table_shuffles_the_history_once(spark, data_dir):
     assert re.search(r"Exchange hashpartitioning\(trade_date.*\n.*HashAggregate.*partial_", plan)
 
 
+def test_the_feature_table_scans_the_history_three_times(spark, data_dir):
+    with metered(spark) as work:
+        features.engineered_features(spark, data_dir).collect()
+    assert work.scanned == 3 * read_feed(spark, data_dir, "raw_market_data").count()
+
+
 def test_calendar_features_shuffle_and_sort_once(spark, small_data_dir):
     plan = _plan(features.calendar_features(spark, small_data_dir))
     assert _shuffle_keys(plan) == ["ticker"] and plan.count("Sort [") == 1
 
 
 def test_the_run_date_and_its_window_reach_the_scan(spark, small_data_dir, capsys):
-    details = _details(monthly.monthly_delta(spark, small_data_dir), capsys)
+    details = _details(_delta(spark, small_data_dir), capsys)
     assert "EqualTo(run_date,2025-01-03)" in details and "GreaterThan(trade_date,2024-11-03)" in details
 
 
@@ -89,5 +102,5 @@ def test_trades_are_never_put_in_a_window(spark, small_data_dir):
 
 def test_beyond_the_limits_a_date_is_sorted_in_slices_and_nothing_is_broadcast(spark, small_data_dir, as_if_huge):
     plan = _plan(signals.ensemble_ranking(spark, small_data_dir))
-    assert set(_shuffle_keys(plan)) == {"trade_date, slice"} and "Broadcast" not in plan
+    assert set(_shuffle_keys(plan)) == {"trade_date, slice, part"} and "Broadcast" not in plan
     assert "Broadcast" not in _plan(features.engineered_features(spark, small_data_dir))
