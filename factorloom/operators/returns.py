@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from factorloom.functions.scalars import relative_change
 from factorloom.operators.downloads import COMPLETE_BAR, run_bars
 from factorloom.operators.grouping import keep_first, keep_last
+from factorloom.operators.lookups import as_stored_lookup, split_by_keys
 from factorloom.schemas import KEY, RAW
 
 # The security type under which loaded rows are stored.
@@ -95,11 +96,15 @@ def return_history(bars: DataFrame, universe: DataFrame) -> DataFrame:
 def rekey_to_isin(raw: DataFrame, universe: DataFrame) -> DataFrame:
     """Move rows stored under a symbol to its ISIN; ``old_ticker`` says where a moved row came from.
 
-    On a clash, a row that was already under the ISIN wins, and else the smallest symbol.
+    On a clash, a row that was already under the ISIN wins, and else the smallest symbol. Only the rows
+    of the symbols that move, and of the ISINs that they move to, are shuffled to settle that.
     """
     renames = universe.where("isin != symbol").selectExpr("symbol AS ticker", "isin")
-    moved = raw.join(renames, "ticker", "left").selectExpr(
+    moves = as_stored_lookup(renames.join(raw.select("ticker").distinct(), "ticker", "left_semi"))
+    involved = as_stored_lookup(moves.selectExpr("explode(array(ticker, isin)) AS ticker").distinct())
+    affected, others = split_by_keys(raw, involved)
+    moved = affected.join(moves, "ticker", "left").selectExpr(
         *("coalesce(isin, ticker) AS ticker" if name == "ticker" else name for name in raw.columns),
         "IF(isin IS NULL, NULL, ticker) AS old_ticker",
     )
-    return keep_first(moved, KEY, ["old_ticker"])
+    return others.unionByName(keep_first(moved, KEY, ["old_ticker"]), allowMissingColumns=True)

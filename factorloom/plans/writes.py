@@ -1,4 +1,4 @@
-"""The three ways in which new rows meet a stored table. Each touches only the dates that it must."""
+"""The ways in which new rows meet a stored table. Each touches only the dates or keys that it must."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from factorloom.operators.deliveries import newer_than
-from factorloom.operators.grouping import distinct_dates
+from factorloom.operators.grouping import aggregate, distinct_dates
+from factorloom.operators.lookups import as_stored_lookup, broadcast_if_small, split_by_keys
 from factorloom.schemas import KEY
-from factorloom.session import cached
+from factorloom.session import cached, materialize, scratch_scope
 from factorloom.sources.tables import ParquetTable, Table
 
 
@@ -22,7 +23,7 @@ def append_newer(table: Table, rows: DataFrame) -> int:
     return table.append(newer_than(rows, table.latest_date()))
 
 
-def insert_missing(table: ParquetTable, rows: DataFrame, key: Sequence[str] = KEY) -> int:
+def insert_missing(table: Table, rows: DataFrame, key: Sequence[str] = KEY) -> int:
     """Insert the rows whose key isn't stored yet, whatever their date, and return their number."""
     with cached(rows):
         dates = distinct_dates(rows, table.date_column)
@@ -30,13 +31,44 @@ def insert_missing(table: ParquetTable, rows: DataFrame, key: Sequence[str] = KE
 
 
 def upsert(
-    table: ParquetTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None
+    table: ParquetTable,
+    changes: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    label: str | None = None,
+    key: Sequence[str] = KEY,
 ) -> list[date]:
     """Merge ``changes`` into the table, and return the dates that they touched.
 
-    ``combine`` gets the changes together with the stored rows of those dates and returns one row per key.
+    ``combine`` reduces rows to one per ``key``. It gets the changes, and then its own result together with
+    the stored rows of those keys. The other rows of the touched dates are copied as they lie.
     """
-    dates = distinct_dates(changes, table.date_column)
-    if dates:
-        table.replace_dates(combine(table.read(dates).unionByName(changes)), dates, label)
-    return dates
+    with scratch_scope():
+        winners = materialize(combine(changes))
+        per_date = dict(aggregate(winners, [table.date_column], "count(*)").collect())
+        if per_date:
+            keys = broadcast_if_small(winners.select(*key), sum(per_date.values()))
+            affected, others = split_by_keys(table.read(per_date), keys)
+            table.replace_dates(combine(affected.unionByName(winners)), per_date, label, keeping=others)
+    return sorted(per_date)
+
+
+def refresh_keys(
+    state: ParquetTable,
+    result: ParquetTable,
+    batch: DataFrame,
+    key: str,
+    fold: Callable[[DataFrame], DataFrame],
+    derive: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Bring two tables up to date for the values of ``key`` in ``batch``; other rows are copied as they lie.
+
+    ``fold`` makes the new state of those keys from their old state and the batch, and ``derive`` their
+    result from that. A batch may be folded in twice, so that must change nothing.
+    """
+    with scratch_scope():
+        keys = as_stored_lookup(batch.select(key).distinct())
+        affected, others = split_by_keys(state.read(), keys)
+        folded = materialize(fold(affected.unionByName(batch)))
+        state.replace(others.unionByName(folded))
+        _, other_results = split_by_keys(result.read(), keys)
+        result.replace(other_results.unionByName(derive(folded).select(*result.schema.names)))

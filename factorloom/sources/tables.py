@@ -35,8 +35,10 @@ _WRITE = "write="
 class Table(Protocol):
     """What the monthly run needs from a table. One that doesn't exist yet is empty."""
 
-    def read(self) -> DataFrame:
-        """All stored rows."""
+    date_column: str | None
+
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The stored rows, of all dates or of the given ones."""
 
     def latest_date(self) -> date | None:
         """The greatest stored date; None if the table is empty."""
@@ -116,20 +118,26 @@ class ParquetTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add all of ``rows`` or none, and return their number. No rows leave the table as it is."""
-        return self._write(rows, self._manifest(), (), label)
+        return self._write(self._laid_out(rows), self._manifest(), (), label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> int:
         """Make ``rows`` the whole table, whatever columns it had, and return their number."""
         current = self._manifest()
-        return self._write(rows, current, current.folders, label)
+        return self._write(self._laid_out(rows), current, current.folders, label)
 
-    def replace_dates(self, rows: DataFrame, dates: Collection[date], label: str | None = None) -> None:
-        """Put ``rows`` in place of everything stored for ``dates``. Folders that hold none of those dates stay."""
+    def replace_dates(
+        self, rows: DataFrame, dates: Collection[date], label: str | None = None, *, keeping: DataFrame | None = None
+    ) -> None:
+        """Put ``rows`` in place of everything stored for ``dates``. Folders that hold none of those dates stay.
+
+        ``keeping`` are stored rows of those dates that stay too. They already lie by date, and are not shuffled.
+        """
         current = self._manifest()
         outdated = _holding(current.folders, dates)
         if neighbours := _dates_in(outdated) - set(dates):
             rows = self._scan(outdated).where(on_days(self.date_column, neighbours)).unionByName(self._typed(rows))
-        self._write(rows, current, outdated, label)
+        laid_out = self._laid_out(rows)
+        self._write(laid_out if keeping is None else self._typed(keeping).union(laid_out), current, outdated, label)
 
     def unused_folders(self) -> list[str]:
         """Replaced or abandoned folders, which a retention job may delete while no job uses the table."""
@@ -142,7 +150,7 @@ class ParquetTable:
     def _write(self, rows: DataFrame, current: _Manifest, outdated: Collection[str], label: str | None) -> int:
         folders = {folder: held for folder, held in current.folders.items() if folder not in outdated}
         with self._root.attempt(_WRITE) as write:
-            count, added = self._save(self._typed(rows), write.name)
+            count, added = self._save(rows, write.name)
             if count:
                 write.kept = True
                 folders.update(added)
@@ -155,8 +163,7 @@ class ParquetTable:
     def _save(self, rows: DataFrame, write: str) -> tuple[int, dict[str, list[str]]]:
         """Write the rows, and return their number and their folders as read back."""
         if self.partitioned:
-            # Rebalancing gathers a small date in one file and splits a large one over many tasks.
-            rows.hint("rebalance", self.date_column).write.partitionBy(self.date_column).parquet(f"{self.path}/{write}")
+            rows.write.partitionBy(self.date_column).parquet(f"{self.path}/{write}")
             folders = [f"{write}/{name}" for name in self._root.names(write) if name.startswith(f"{self.date_column}=")]
         else:
             rows.write.parquet(f"{self.path}/{write}")
@@ -171,6 +178,10 @@ class ParquetTable:
         added = {f"{write}/{self.date_column}={day}": [day] for day in held} if self.partitioned else {write: held}
         return sum(per_date.values()), added
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers a small date in one file and splits a large one over many tasks."""
+        return self._typed(rows).hint("rebalance", self.date_column) if self.partitioned else self._typed(rows)
+
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
 

@@ -12,6 +12,7 @@ from factorloom.operators.grouping import distinct_dates, newest_rows
 from factorloom.operators.signals import PREDICTION, TOP_N, rank_signals
 from factorloom.operators.winsorize import Bounds
 from factorloom.plans.model_store import load_model
+from factorloom.plans.writes import refresh_keys
 from factorloom.schemas import FEATURE_TABLE, KEY, RAW
 from factorloom.sources.tables import ParquetTable
 from factorloom.streaming.inbox import Inbox, consume
@@ -26,19 +27,20 @@ def maintain_newest_factors(
     and a row that has dropped out can never matter again.
     """
 
+    def fold(rows: DataFrame) -> DataFrame:
+        return newest_rows(rows.distinct(), "ticker", LOOKBACK + 1)
+
     def handle(batch: DataFrame) -> None:
-        recent.replace(newest_rows(recent.read().unionByName(batch).distinct(), "ticker", LOOKBACK + 1))
-        factors.replace(newest_factors(recent.read(), bounds))
+        refresh_keys(recent, factors, batch, "ticker", fold, lambda rows: newest_factors(rows, bounds))
 
     return consume(factors.spark, inbox, RAW, handle)
 
 
 def score_features(inbox: Inbox, model: ParquetTable, signals: ParquetTable, top_n: int = TOP_N) -> StreamingQuery:
-    """Score arriving rows with the stored ridge model, and rank anew the dates that they belong to."""
-    prediction = f"{load_model(model).score()} AS {PREDICTION}"
+    """Score arriving rows with the ridge model stored at that time, and rank anew the dates that they belong to."""
 
     def handle(batch: DataFrame) -> None:
-        scored = scorable(batch).selectExpr(*KEY, prediction).distinct()
+        scored = scorable(batch).selectExpr(*KEY, f"{load_model(model).score()} AS {PREDICTION}").distinct()
         dates = distinct_dates(scorable(batch))
         if dates:
             others = signals.read(dates).selectExpr(*KEY, PREDICTION).join(scored, list(KEY), "left_anti")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from factorloom.functions.scalars import day
 from factorloom.operators.cleaning import null_non_finite
 from factorloom.operators.grouping import distinct_dates
+from factorloom.session import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,15 @@ class Inbox:
 def consume(
     spark: SparkSession, inbox: Inbox, schema: StructType, handle: Callable[[DataFrame], object]
 ) -> StreamingQuery:
-    """Start calling ``handle`` on each micro-batch, from where an earlier run left off."""
+    """Start calling ``handle`` on each micro-batch, from where an earlier run left off.
+
+    Whatever a batch materializes is removed when it is done.
+    """
+
+    def run_batch(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            handle(null_non_finite(batch))
+
     # By default Spark would skip a file that was written a week before the newest one and moved in later.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if inbox.max_files:
@@ -40,7 +49,7 @@ def consume(
     trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
     return (
         reader.parquet(inbox.folder)
-        .writeStream.foreachBatch(lambda batch, _: handle(null_non_finite(batch)))
+        .writeStream.foreachBatch(run_batch)
         .option("checkpointLocation", inbox.progress)
         .trigger(**trigger)
         .start()

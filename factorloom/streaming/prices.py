@@ -11,6 +11,7 @@ from factorloom.operators.grouping import aggregate, keep_last, newest_rows
 from factorloom.operators.quotes import usable_quotes
 from factorloom.operators.returns import complete_bars, with_returns, with_ticker
 from factorloom.plans.bar_loads import merge_quote_load
+from factorloom.plans.writes import refresh_keys
 from factorloom.schemas import DOWNLOADS, QUOTES
 from factorloom.session import cached
 from factorloom.sources.tables import ParquetTable
@@ -46,13 +47,18 @@ def maintain_latest_returns(
     """Keep each tracked symbol's latest return current as downloads arrive in any order.
 
     ``recent`` holds the best version of each symbol's two latest complete bars; no older bar can matter again.
+    A change of the universe reaches a symbol with its next bar.
     """
 
+    def fold(bars: DataFrame) -> DataFrame:
+        return newest_rows(keep_last(bars, ["symbol", "trade_date"], ["download_id", "entry_no"]), "symbol", 2)
+
+    def derive(bars: DataFrame) -> DataFrame:
+        measured = with_returns(with_ticker(bars, universe))
+        return measured.where("previous_date IS NOT NULL").withColumnRenamed("close_price", "generic")
+
     def handle(batch: DataFrame) -> None:
         offered = complete_bars(entries(batch)).where("symbol IS NOT NULL").selectExpr(*recent.schema.names)
-        best = keep_last(recent.read().unionByName(offered), ["symbol", "trade_date"], ["download_id", "entry_no"])
-        recent.replace(newest_rows(best, "symbol", 2))
-        measured = with_returns(with_ticker(recent.read(), universe))
-        returns.replace(measured.where("previous_date IS NOT NULL").withColumnRenamed("close_price", "generic"))
+        refresh_keys(recent, returns, offered, "symbol", fold, derive)
 
     return consume(returns.spark, inbox, DOWNLOADS, handle)

@@ -9,13 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from factorloom import schemas
-from factorloom.models.linear import moments, ridge
+from factorloom.models.linear import LinearModel, moments, ridge
 from factorloom.operators.cleaning import null_non_finite
 from factorloom.operators.features import newest_factors
+from factorloom.operators.grouping import newest_rows
 from factorloom.operators.lookups import local_frame
 from factorloom.operators.quotes import BAR_COLUMNS
 from factorloom.operators.winsorize import Bounds
 from factorloom.plans.model_store import save_model
+from factorloom.plans.writes import refresh_keys
+from factorloom.session import shared_folder
 from factorloom.sources.folders import Folder
 from factorloom.streaming.deliveries import ingest_deliveries, refresh_signals, upsert_deliveries
 from factorloom.streaming.features import maintain_newest_factors, score_features
@@ -36,6 +39,7 @@ from tests.builders import (
     record,
 )
 from tests.compare import assert_rows
+from tests.metering import metered
 
 
 @pytest.fixture
@@ -161,6 +165,38 @@ def test_a_month_that_arrives_in_parts_is_ranked_as_a_whole(spark, feed, new_tab
     assert_rows(signals.read(), brute_force.ridge_signals(rows))
 
 
+def test_a_batch_shuffles_only_the_state_of_its_own_keys(spark, new_table):
+    state, newest = new_table("state", schemas.RAW, None), new_table("newest", schemas.RAW, None)
+    steps = partial(newest_rows, series="ticker", count=2), partial(newest_rows, series="ticker", count=1)
+    history = [raw_row(month(1 + number % 2), f"T{number // 2}") for number in range(2000)]
+    refresh_keys(state, newest, raw_frame(spark, history), "ticker", *steps)
+    with metered(spark) as work:
+        refresh_keys(state, newest, raw_frame(spark, [raw_row(month(3), "T0")]), "ticker", *steps)
+    assert 0 < work.shuffled < 50
+    assert_rows(state.read(), [raw_row(month(3), "T0"), *history[1:]])
+    assert_rows(newest.read(), [raw_row(month(3), "T0"), *history[3::2]])
+
+
+def test_a_running_stream_uses_a_newly_stored_model_and_leaves_no_scratch_data(spark, tmp_path, new_table, as_if_huge):
+    model, signals = new_table("model", schemas.COEFFICIENTS, None), new_table("signals", schemas.SIGNALS)
+    rows, landing, shared = random_features(tickers=30, months=2), tmp_path / "inbox", Folder(spark, shared_folder(spark))
+    landing.mkdir()
+    scratch_before = shared.names()
+    stream = score_features(Inbox(str(landing), str(tmp_path / "progress"), "200 milliseconds"), model, signals)
+    try:
+        for number in (1, 2):
+            save_model(spark, LinearModel((float(number), *[0.0] * 7), 1), model)
+            feature_frame(spark, [row for row in rows if row[0] == month(number)]).write.parquet(str(tmp_path / "out"))
+            (tmp_path / "out").rename(landing / str(number))
+            deadline = time.monotonic() + 120
+            while signals.version() < number and time.monotonic() < deadline:
+                stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(signals.read().select("trade_date", "predicted_return_z").distinct(), [(month(1), 1.0), (month(2), 2.0)])
+    assert shared.names() == scratch_before
+
+
 def test_each_delivery_publishes_the_signals_of_the_history_as_it_then_was(spark, feed, new_table, quarantine):
     raw, features, signals = (
         new_table(name, schema)
