@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from factorloom.functions.scalars import finite
 from factorloom.schemas import SchemaMismatch
 
+# Columns that other systems know by a different word.
+_OTHER_NAMES = {"signal": "signallabel"}
+
 
 def null_non_finite(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinity into null in every double column.
@@ -19,18 +24,24 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*(f"{finite(name)} AS {name}" if kind == "double" else name for name, kind in quoted))
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Rows kept by another system, renamed and cast to ``schema``.
+def match_columns(available: Sequence[str], schema: StructType) -> dict[str, str]:
+    """For each column of ``schema``, the one of ``available`` that stands for it.
 
-    Names match regardless of case, spaces and underscores, so a timestamp ``TradeDate`` becomes the
-    date ``trade_date``. Further columns are dropped.
+    Names match regardless of case, spaces and underscores, so ``TradeDate`` stands for ``trade_date``.
     """
 
     def plain(name: str) -> str:
-        return name.lower().replace("_", "").replace(" ", "")
+        squeezed = name.lower().replace("_", "").replace(" ", "")
+        return _OTHER_NAMES.get(squeezed, squeezed)
 
-    found = {plain(name): name for name in rows.columns}
+    found = {plain(name): name for name in available}
     if missing := [name for name in schema.names if plain(name) not in found]:
-        raise SchemaMismatch(f"Found no column for {missing} among {rows.columns}.")
-    casts = (f"CAST(`{found[plain(f.name)]}` AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+        raise SchemaMismatch(f"Found no column for {missing} among {list(available)}.")
+    return {name: found[plain(name)] for name in schema.names}
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Rows kept by another system, renamed by ``match_columns`` and cast to ``schema``. Further columns are dropped."""
+    theirs = match_columns(rows.columns, schema)
+    casts = (f"CAST(`{theirs[f.name]}` AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
     return null_non_finite(null_non_finite(rows).selectExpr(*casts))

@@ -16,6 +16,9 @@ MAX_TICKER_LENGTH = 50
 
 LOADABLE = f"({all_present(KEY)} AND length(ticker) <= {MAX_TICKER_LENGTH})"
 
+# SQL databases ignore trailing spaces when they compare keys.
+FITS_DATABASE_KEY = f"({LOADABLE} AND NOT endswith(ticker, ' '))"
+
 # Later deliveries, and within one the later records, are newer versions of a row.
 VERSION = ("run_date", "record_id")
 

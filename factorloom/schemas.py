@@ -61,6 +61,9 @@ BAR_HISTORY = schema_of(bar_id=LONG, symbol=STRING, trade_date=DATE, **_BAR_VALU
 BAR_LINES = schema_of(line_id=LONG, file_name=STRING, line_text=STRING)
 DELIVERIES = schema_of(record_id=LONG, run_date=DATE, trade_date=DATE, ticker=STRING, **_RAW_VALUES)
 SCORES = schema_of(_KEYED, **_doubles(*MODEL_SCORES))
+HISTORY_EXPORT = schema_of(
+    row_id=LONG, ticker=STRING, tradedate=TIME, **{name.replace("_", ""): kind for name, kind in _RAW_VALUES.items()}
+)
 
 # The three tables of the monthly run. ``generic`` is the closing price.
 RAW = schema_of(_KEYED, **_RAW_VALUES)
@@ -79,6 +82,8 @@ BARS_BY_FILE = schema_of(BARS, file_name=STRING)
 BAD_LINES = schema_of(file_name=STRING, status=STRING, bad_line=STRING)
 SYMBOL_REJECTS = schema_of(run_date=DATE, symbol=STRING, bar_count=LONG, complete_count=LONG, reason=STRING)
 FAILED_RECORDS = schema_of(DELIVERIES, failed_rules=STRING)
+REFUSED_ROWS = schema_of(RAW, row_id=LONG, status=STRING)
+SERVED_SIGNALS = StructType([*schema_of(symbol=STRING), *SIGNALS, *schema_of(is_current=BooleanType())])
 CLIP_BOUNDS = schema_of(lower_bound=DOUBLE, upper_bound=DOUBLE)
 MODEL_INPUTS = schema_of(_KEYED, **_doubles(*FEATURES, LABEL))
 COEFFICIENTS = schema_of(term=STRING, coefficient=DOUBLE, training_rows=LONG)
@@ -95,6 +100,7 @@ MERGEABLE_BARS = schema_of(
     closed_at=TIME,
     closing_id=LONG,
 )
+BARS_BY_PUBLICATION = schema_of(MERGEABLE_BARS, published_month=DATE)
 SEEN_QUOTES = schema_of(trade_date=DATE, quote_id=LONG)
 RECENT_BARS = schema_of(
     symbol=STRING, trade_date=DATE, download_id=LONG, entry_no=LONG, close_price=DOUBLE, adj_close=DOUBLE

@@ -3,20 +3,33 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
+from math import ceil
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, IntegralType, StructType
 
-from factorloom.operators.cleaning import null_non_finite
+from factorloom.functions.scalars import on_days
+from factorloom.operators.cleaning import conform, match_columns
+from factorloom.operators.grouping import aggregate
 from factorloom.operators.lookups import local_frame
-from factorloom.schemas import KEY
+from factorloom.schemas import KEY, STRING, SchemaMismatch, schema_of
 from factorloom.session import cached
+from factorloom.sources.jdbc import Database
+
+CONNECTIONS = 8
 
 _SHARDS = 1024
 _STAGING_ATTEMPTS = 3
+# Columns that tables made here have beyond their schema, and how they follow from the key.
+_HELPERS = {
+    "shard": f"CAST(pmod(xxhash64({', '.join(KEY)}), {_SHARDS}) AS INT)",
+    "ticker_digest": "sha2(ticker, 256)",
+}
+_HELPER_COLUMNS = schema_of(shard=IntegerType(), ticker_digest=STRING)
 
 
 def embedded_database(spark: SparkSession) -> dict[str, str]:
@@ -35,71 +48,100 @@ def embedded_database(spark: SparkSession) -> dict[str, str]:
 class DatabaseTable:
     """A table keyed by date and ticker that Spark reads and writes over ``connections`` connections.
 
-    ``options`` are Spark's JDBC options, such as ``url``, ``user`` and ``createTableColumnTypes``.
-    ``name`` is a plain name in the connection's default schema.
-    The table has one column beyond ``schema``: ``shard``, a hash of the key. Reads are split by it
-    and so stay even when one date holds most of the rows.
+    ``options`` are Spark's JDBC options. A table that exists is used as it is: its columns may be spelt
+    differently, as in ``TradeDate``, and none is added or renamed.
+
+    A table that is created here has a primary key. With a ``ticker_length`` that is the date and the
+    ticker; without one tickers may be of any length, which no database can index, so their digest stands
+    in. It also has an indexed ``shard``, a hash of the key by which reads are split evenly.
 
     Spark commits each partition by itself, so a failed job leaves some rows behind and a retried
     task may write its rows twice. Rows therefore go to a staging table, are counted there, and are
-    published in one transaction.
+    published in one transaction. One that breaks the key raises ``KeyViolation``.
     """
 
+    date_column = "trade_date"
+
     def __init__(
-        self, spark: SparkSession, options: Mapping[str, str], name: str, schema: StructType, connections: int = 8
+        self,
+        spark: SparkSession,
+        options: Mapping[str, str],
+        name: str,
+        schema: StructType,
+        connections: int = CONNECTIONS,
+        *,
+        ticker_length: int | None = None,
     ):
         self.spark = spark
-        self.options = dict(options)
+        self.database = Database(spark, options)
         self.name = name
         self.schema = schema
         self.connections = connections
-        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+        self.ticker_length = ticker_length
 
-    def read(self) -> DataFrame:
-        """All stored rows. Filters and column lists are pushed into the database."""
-        if not self._exists(self.name):
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The stored rows, of all dates or of the given ones. Filters and column lists are pushed into the database."""
+        stored = self.database.schema_of(self.name)
+        if stored is None:
             return local_frame(self.spark, [], self.schema)
-        stored = self._reader().load(
-            dbtable=self.name, partitionColumn="shard", lowerBound=0, upperBound=_SHARDS, numPartitions=self.connections
-        )
-        return null_non_finite(stored.to(self.schema))
+        parts = self._shard_ranges() if "shard" in stored.names else self._date_ranges(stored)
+        rows = conform(self.database.reader().jdbc(self.database.options["url"], self.name, predicates=parts), self.schema)
+        return rows if dates is None else rows.where(on_days(self.date_column, dates))
 
     def latest_date(self) -> date | None:
         """The greatest ``trade_date``, computed inside the database; None if the table is empty."""
-        if not self._exists(self.name):
+        stored = self.database.schema_of(self.name)
+        if stored is None:
             return None
-        return self._scalar(f"MAX({self._dialect.quoteIdentifier('trade_date')})", self.name)
+        column = self.database.quoted(match_columns(stored.names, self.schema)[self.date_column])
+        latest = self.database.query(f"SELECT MAX({column}) AS latest FROM {self.name}")
+        return latest.selectExpr("CAST(latest AS DATE)").first()[0]
 
     def append(self, rows: DataFrame) -> int:
         """Add all of ``rows`` or none, and return their number."""
-        return self._write(rows, replacing=False)
+        stored = self.database.schema_of(self.name)
+        return self._write(rows, *self._definition()) if stored is None else self._write(rows, stored)
 
     def replace(self, rows: DataFrame) -> int:
-        """Swap in a new table of ``rows`` once they are all staged, and return their number."""
-        return self._write(rows, replacing=True)
-
-    def _write(self, rows: DataFrame, *, replacing: bool) -> int:
-        shard = f"CAST(pmod(xxhash64({', '.join(KEY)}), {_SHARDS}) AS INT) AS shard"
-        sharded = null_non_finite(rows.selectExpr(*self.schema.names, shard)).repartition(self.connections, "shard")
-        with cached(sharded):
-            count = sharded.count()
-            if not count and not replacing:
-                return 0
-            with self._staged(sharded, count) as staging:
-                if replacing or not self._exists(self.name):
-                    self._swap_in(staging)
-                else:
-                    columns = ", ".join(map(self._dialect.quoteIdentifier, sharded.columns))
-                    self._execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
-        return count
-
-    def _swap_in(self, staging: str) -> None:
-        identifier = self.spark._jvm.org.apache.spark.sql.connector.catalog.Identifier
-        no_namespace = self.spark.sparkContext._gateway.new_array(self.spark._jvm.String, 0)
-        rename = self._dialect.renameTable(
-            *(identifier.of(no_namespace, self._folded(n)) for n in (staging, self.name))
+        """Make ``rows`` the whole table, and return their number. It is created anew only if it lacks a column."""
+        stored = self.database.schema_of(self.name)
+        if stored is None:
+            return self.append(rows)
+        try:
+            match_columns(stored.names, self.schema)
+        except SchemaMismatch:
+            columns, *create = self._definition()
+            return self._write(rows, columns, f"DROP TABLE {self.name}", *create)
+        return self._write(rows, stored, f"DELETE FROM {self.name}")
+
+    def _definition(self) -> tuple[StructType, str, str]:
+        """The columns of a new table, and the statements that create it."""
+        quoted = self.database.quoted
+        types = {field.name: self.database.type_of(field.dataType) for field in self.schema} | {"shard": "INTEGER"}
+        # Databases count UTF-16 units or bytes, of which a character has up to four.
+        keyed = {"ticker": f"VARCHAR({4 * self.ticker_length})"} if self.ticker_length else {"ticker_digest": "CHAR(64)"}
+        types |= keyed
+        columns = (f"{quoted(name)} {kind}{' NOT NULL' * (name in (*KEY, *keyed))}" for name, kind in types.items())
+        return (
+            StructType([*self.schema, *(_HELPER_COLUMNS[name] for name in _HELPERS if name in types)]),
+            f"CREATE TABLE {self.name} ({', '.join(columns)}, PRIMARY KEY ({quoted(self.date_column, *keyed)}))",
+            f"CREATE INDEX {self.name}_by_shard ON {self.name} ({quoted('shard')})",
         )
-        self._execute(*([f"DROP TABLE {self.name}"] if self._exists(self.name) else []), rename)
+
+    def _write(self, rows: DataFrame, columns: StructType, *preparations: str) -> int:
+        """Insert ``rows`` into a table with these ``columns``, in one transaction with the ``preparations``."""
+        theirs = match_columns(columns.names, self.schema)
+        helpers = {name: F.expr(formula) for name, formula in _HELPERS.items() if name in columns.names}
+        targets = self.database.quoted(*theirs.values(), *helpers)
+        dated = F.col(self.date_column).cast(columns[theirs[self.date_column]].dataType)
+        shaped = conform(rows, self.schema).withColumns(helpers).withColumn(self.date_column, dated)
+        with cached(shaped.repartition(self.connections, *KEY)) as dealt:
+            count = dealt.count()
+            if count or preparations:
+                with self._staged(dealt, count) as staging:
+                    staged = f"SELECT {self.database.quoted(*dealt.columns)} FROM {staging}"
+                    self.database.execute(*preparations, f"INSERT INTO {self.name} ({targets}) {staged}")
+        return count
 
     @contextmanager
     def _staged(self, rows: DataFrame, count: int) -> Iterator[str]:
@@ -107,57 +149,64 @@ class DatabaseTable:
         try:
             for _ in range(_STAGING_ATTEMPTS):
                 self._save(rows, staging, "overwrite")
-                if self._scalar("COUNT(*)", staging) == count:
+                if self.database.query(f"SELECT COUNT(*) AS staged FROM {staging}").first()[0] == count:
                     break
             else:
                 raise RuntimeError(f"Retried tasks kept repeating rows meant for {self.name}; it was left unchanged.")
             yield staging
         finally:
-            if self._exists(staging):
-                self._execute(f"DROP TABLE {staging}")
+            if self.database.schema_of(staging) is not None:
+                self.database.execute(f"DROP TABLE {staging}")
 
     def _save(self, rows: DataFrame, table: str, mode: str) -> None:
-        rows.write.format("jdbc").option("batchsize", 10_000).options(**self.options).save(mode=mode, dbtable=table)
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").option("fetchsize", 10_000).options(**self.options)
-
-    def _scalar(self, aggregate: str, table: str):
-        return self._reader().load(query=f"SELECT {aggregate} AS answer FROM {table}").first()[0]
-
-    def _execute(self, *statements: str) -> None:
-        """Run the statements in one transaction."""
-        with self._connection() as connection:
-            connection.setAutoCommit(False)
-            try:
-                for statement in statements:
-                    connection.createStatement().execute(statement)
-                connection.commit()
-            except Exception:
-                connection.rollback()
-                raise
-
-    def _exists(self, table: str) -> bool:
-        with self._connection() as connection:
-            place = connection.getCatalog(), connection.getSchema(), self._folded(table)
-            return connection.getMetaData().getTables(*place, None).next()
-
-    def _folded(self, table: str) -> str:
-        """An unquoted table name in the case in which the database keeps it."""
-        with self._connection() as connection:
-            catalog = connection.getMetaData()
-            if catalog.storesUpperCaseIdentifiers():
-                return table.upper()
-            return table.lower() if catalog.storesLowerCaseIdentifiers() else table
-
-    @contextmanager
-    def _connection(self):
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for option, value in self.options.items():
-            properties.setProperty(option, value)
-        connection = java.sql.DriverManager.getConnection(self.options["url"], properties)
-        try:
-            yield connection
-        finally:
-            connection.close()
+        writer = rows.write.format("jdbc").option("batchsize", 10_000).options(**self.database.options)
+        writer.save(mode=mode, dbtable=table)
+
+    def _shard_ranges(self) -> list[str]:
+        borders = [str(_SHARDS * part // self.connections) for part in range(1, self.connections)]
+        return _ranges(self.database.quoted("shard"), borders)
+
+    def _date_ranges(self, stored: StructType) -> list[str]:
+        """Conditions that split a table without shards into about equal parts, whatever is added meanwhile.
+
+        Dates are dealt out in runs. One with more than a connection's share of the rows is split
+        further by the remainder of a whole-number column, if there is such a column.
+        """
+        dated = stored[match_columns(stored.names, self.schema)[self.date_column]]
+        column = self.database.quoted(dated.name)
+        counted = self.database.query(f"SELECT {column} AS dated, COUNT(*) AS held FROM {self.name} GROUP BY {column}")
+        per_date = sorted(aggregate(counted.dropna(), ["CAST(dated AS DATE)"], "CAST(sum(held) AS BIGINT)").collect())
+        share = sum(rows for _, rows in per_date) / self.connections
+
+        starts, sizes = [], [0]
+        for day, rows in per_date:
+            if sizes[-1] and sizes[-1] + rows > share / 2:
+                starts.append(f"{{d '{day}'}}" if isinstance(dated.dataType, DateType) else f"{{ts '{day} 00:00:00'}}")
+                sizes.append(0)
+            sizes[-1] += rows
+        number = next((self.database.quoted(f.name) for f in stored if isinstance(f.dataType, IntegralType)), None)
+        pieces = []
+        for run, rows in zip(_ranges(column, starts), sizes):
+            parts = ceil(rows / share) if number and rows > share else 1
+            # Taking a prime first spreads round lots too.
+            remainder = f"{{fn MOD({{fn ABS({{fn MOD({number}, 1021)}})}}, {parts})}}"
+            pieces += [(rows / parts, f"{run} AND {part}") for part in _ranges(remainder, [*map(str, range(1, parts))])]
+        return _balanced(pieces, self.connections)
+
+
+def _ranges(value: str, borders: list[str]) -> list[str]:
+    """SQL conditions, one more than the rising ``borders``, of which every ``value`` meets exactly one."""
+    if not borders:
+        return ["1 = 1"]
+    between = (f"{value} >= {low} AND {value} < {high}" for low, high in zip(borders, borders[1:]))
+    return [f"({value} < {borders[0]} OR {value} IS NULL)", *between, f"{value} >= {borders[-1]}"]
+
+
+def _balanced(pieces: list[tuple[float, str]], count: int) -> list[str]:
+    """Combine (rows, condition) pieces into at most ``count`` conditions, always adding to the lightest."""
+    loads, conditions = [0.0] * count, [[] for _ in range(count)]
+    for rows, condition in sorted(pieces, reverse=True):
+        lightest = loads.index(min(loads))
+        loads[lightest] += rows
+        conditions[lightest].append(f"({condition})")
+    return [" OR ".join(own) for own in conditions if own]
