@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from factorloom import schemas
 from factorloom.models.settings import DEFAULT_SETTINGS, ModelSettings
 from factorloom.operators.signals import TOP_N
-from factorloom.plans import bar_loads, monthly
+from factorloom.plans import bar_loads, imports, monthly
 from factorloom.queries import features, loading, models, quality, signals, steps, streams
 from factorloom.queries import monthly as monthly_queries
 from factorloom.session import build_session
 from factorloom.sources.bar_files import read_lines
+from factorloom.sources.database import CONNECTIONS
 from factorloom.sources.feeds import read_parquet
 from factorloom.sources.tables import ParquetTable
 
@@ -28,7 +29,7 @@ Arguments = argparse.Namespace
 
 def _warehouse(spark: SparkSession, args: Arguments) -> monthly.Warehouse:
     if getattr(args, "database", None):
-        return monthly.Warehouse.in_database(spark, json.loads(Path(args.database).read_text()))
+        return monthly.Warehouse.in_database(spark, json.loads(Path(args.database).read_text()), args.connections)
     return monthly.Warehouse.in_folder(spark, args.warehouse, partitioned=not args.unpartitioned)
 
 
@@ -72,9 +73,10 @@ def publish_signals(spark: SparkSession, args: Arguments) -> dict:
 
 
 def import_history(spark: SparkSession, args: Arguments) -> dict:
-    """Start the raw table from a history kept elsewhere, whose column names may be spelt differently."""
+    """Insert the keys that the raw table lacks from a history whose column names may be spelt differently."""
     source = spark.read.format(args.format).option("header", True).load(args.source)
-    return {"appended": monthly.import_history(source, _warehouse(spark, args).raw)}
+    refused = ParquetTable(spark, args.refused, schemas.REFUSED_ROWS, None) if args.refused else None
+    return imports.import_history(source, _warehouse(spark, args).raw, refused)._asdict()
 
 
 def catch_up(spark: SparkSession, args: Arguments) -> dict:
@@ -92,10 +94,10 @@ def backfill(spark: SparkSession, args: Arguments) -> dict:
 
 
 def load_bar_files(spark: SparkSession, args: Arguments) -> dict:
-    """Load a folder of CSV bar files, once, and quarantine its malformed lines."""
+    """Load the new lines of a folder of CSV bar files, and quarantine the malformed ones."""
     bars = ParquetTable(spark, f"{args.warehouse}/bars", schemas.BARS_BY_FILE, partitioned=not args.unpartitioned)
     quarantine = ParquetTable(spark, f"{args.warehouse}/bad_lines", schemas.BAD_LINES, None)
-    stored, quarantined = bar_loads.load_bar_lines(read_lines(spark, args.source), bars, quarantine, args.source)
+    stored, quarantined = bar_loads.load_bar_lines(read_lines(spark, args.source), bars, quarantine)
     return {"stored": stored, "quarantined": quarantined}
 
 
@@ -132,7 +134,9 @@ _OPTIONS = {
     "--format": {"default": "parquet", "choices": ["parquet", "csv", "orc", "json"], "help": "format of the source"},
     "--as-of": {"required": True, "type": date.fromisoformat, "help": "the day of the run, as YYYY-MM-DD"},
     "--warehouse": {"help": "folder of the stored tables"},
-    "--database": {"help": "JSON file of JDBC options, to keep the tables in a database instead"},
+    "--database": {"help": "JSON file of JDBC options (url, driver, user, ...), to keep the tables in a database"},
+    "--connections": {"type": int, "default": CONNECTIONS, "help": "how many connections the database gets at once"},
+    "--refused": {"help": "table for rows with missing or repeated keys; without one they stop the import"},
     "--unpartitioned": {"action": "store_true", "help": "write no folder per date; faster for small tables"},
     "--score-newest": {"action": "store_true", "help": "keep the newest month, whose outcome is unknown, for scoring"},
     "--top-n": {"type": int, "default": TOP_N, "help": "the last rank that is labelled BUY"},
@@ -146,13 +150,14 @@ _OPTIONS = {
     "name": {"choices": sorted(_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
+_STORAGE = "--warehouse --database --connections --unpartitioned"
 _COMMANDS = {
-    run: "--downloads --symbols --as-of --warehouse --database --unpartitioned --score-newest --top-n --models",
+    run: f"--downloads --symbols --as-of {_STORAGE} --score-newest --top-n --models",
     preview: "--downloads --symbols --as-of",
-    ingest: "--downloads --symbols --as-of --warehouse --database --unpartitioned",
-    rebuild_features: "--warehouse --database --unpartitioned --score-newest",
-    publish_signals: "--warehouse --database --unpartitioned --top-n --models",
-    import_history: "--source --format --warehouse --database --unpartitioned",
+    ingest: f"--downloads --symbols --as-of {_STORAGE}",
+    rebuild_features: f"{_STORAGE} --score-newest",
+    publish_signals: f"{_STORAGE} --top-n --models",
+    import_history: f"--source --format {_STORAGE}",
     catch_up: "--downloads --symbols --warehouse --unpartitioned",
     backfill: "--source --symbols --warehouse --unpartitioned",
     load_bar_files: "--source --warehouse --unpartitioned",

@@ -27,11 +27,6 @@ def finished_months(quotes: DataFrame, as_of: date) -> DataFrame:
     return quotes.where(f"published_at < {_midnight(as_of)} AND quoted_at < {_midnight(as_of.replace(day=1))}")
 
 
-def published_in(quotes: DataFrame, month: date) -> DataFrame:
-    """Quotes published in the month that starts on ``month``."""
-    return quotes.where(f"published_at >= {_midnight(month)} AND published_at < {_midnight(month)} + INTERVAL 1 MONTH")
-
-
 def usable_quotes(quotes: DataFrame) -> DataFrame:
     """Each quote that has a symbol, a time and a price, once, with its month as ``trade_date``."""
     return (
@@ -42,12 +37,18 @@ def usable_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def mergeable_bars(usable: DataFrame) -> DataFrame:
+def bars_by_publication(quotes: DataFrame) -> DataFrame:
+    """The ``mergeable_bars`` of each ``published_month``, from one scan of the quotes."""
+    dated = quotes.selectExpr("*", f"{month_start('published_at')} AS published_month")
+    return mergeable_bars(usable_quotes(dated), ["published_month", *BAR_KEY])
+
+
+def mergeable_bars(usable: DataFrame, by: Sequence[str] = BAR_KEY) -> DataFrame:
     """The bars of one load of usable quotes, with what ``merge_bars`` needs to combine them with others."""
     return _spread_ends(
         aggregate(
             usable,
-            BAR_KEY,
+            by,
             "min(struct(quoted_at AS opened_at, quote_id AS opening_id, price AS open_price)) AS opening",
             """max(struct(quoted_at AS closed_at, quote_id AS closing_id,
                           price AS close_price, adj_price AS adj_close)) AS closing""",

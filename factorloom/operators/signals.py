@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from factorloom.functions.scalars import all_present, mean
+from factorloom.functions.scalars import all_present, day, mean
 from factorloom.operators.features import unscaled_features
-from factorloom.operators.grouping import aggregate
+from factorloom.operators.grouping import aggregate, keep_last, latest_date
 from factorloom.operators.lookups import broadcast_if_small, calendar_days
 from factorloom.operators.ranking import with_standing
 from factorloom.operators.standardize import with_zscores
 from factorloom.schemas import KEY, MODEL_SCORES
+from factorloom.session import materialize
 
 PREDICTION = "predicted_return_z"
 
@@ -44,6 +45,13 @@ def in_rank_order(signals: DataFrame) -> DataFrame:
     return signals.orderBy("trade_date", "rank_order", "ticker")
 
 
+def latest_by_symbol(signals: DataFrame, universe: DataFrame) -> DataFrame:
+    """Each tracked symbol with its ticker's latest signal, if any, and whether that ``is_current``: of the latest date."""
+    latest = materialize(keep_last(signals, ["ticker"], ["trade_date"]))
+    listed = universe.selectExpr("symbol", "coalesce(isin, symbol) AS ticker").join(latest, "ticker", "left")
+    return listed.selectExpr("*", f"coalesce(trade_date = {day(latest_date(latest))}, false) AS is_current")
+
+
 def top_signals(scored: DataFrame, top_n: int = TOP_N, score: str = PREDICTION) -> DataFrame:
     """The first ``top_n`` rows of each date by score, then ticker.
 

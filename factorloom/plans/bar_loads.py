@@ -7,21 +7,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from factorloom.functions.scalars import month_start
+from factorloom.functions.scalars import on_days
 from factorloom.operators.deliveries import with_lateness
 from factorloom.operators.downloads import symbol_rejects
 from factorloom.operators.grouping import aggregate, distinct_dates
 from factorloom.operators.quotes import (
+    BAR_KEY,
+    bars_by_publication,
     finished_months,
     merge_bars,
     mergeable_bars,
     monthly_bars,
-    published_in,
     usable_quotes,
 )
 from factorloom.operators.returns import current_bars, return_history, run_deltas
 from factorloom.plans.writes import append_newer, insert_missing, upsert
-from factorloom.session import cached
+from factorloom.session import cached, materialize, scratch_scope
 from factorloom.sources.bar_files import parse_lines
 from factorloom.sources.tables import ParquetTable, Table
 
@@ -62,16 +63,16 @@ def record_rejects(downloads: DataFrame, universe: DataFrame, rejects: ParquetTa
     rejects.replace_dates(symbol_rejects(downloads, universe), distinct_dates(downloads, "run_date"))
 
 
-def load_bar_lines(lines: DataFrame, bars: ParquetTable, quarantine: ParquetTable, load: str) -> tuple[int, int]:
-    """Store the good lines as bars and the others in quarantine, and return both numbers.
+def load_bar_lines(lines: DataFrame, bars: ParquetTable, quarantine: ParquetTable) -> tuple[int, int]:
+    """Store the new good lines as bars and the other new ones in quarantine, and return both numbers.
 
-    Lines have no key, so it is the name of the ``load`` that keeps a rerun from storing them again.
+    Lines have no key, so a line is new as often as its file holds it beyond what is stored from that
+    file. A rerun thus stores nothing, while a file that has landed or grown since is picked up.
     """
     with cached(parse_lines(lines)) as parsed:
-        good, bad = (
-            0 if load in table.labels() else table.append(parsed.where(condition), load)
-            for table, condition in ((bars, "status = 'ok'"), (quarantine, "status != 'ok'"))
-        )
+        good_lines, bad_lines = parsed.where("status = 'ok'"), parsed.where("status != 'ok'")
+        good = bars.append(good_lines.select(*bars.schema.names).exceptAll(bars.read(distinct_dates(good_lines))))
+        bad = quarantine.append(bad_lines.select(*quarantine.schema.names).exceptAll(quarantine.read()))
     log.info("Stored %d bars and quarantined %d lines", good, bad)
     return good, bad
 
@@ -81,11 +82,41 @@ def merge_quote_load(usable: DataFrame, bars: ParquetTable, load: str) -> list[d
 
     Volumes would add up twice, so a ``load`` whose name the table has seen is skipped.
     """
-    return [] if load in bars.labels() else upsert(bars, mergeable_bars(usable), merge_bars, load)
+    return [] if load in bars.labels() else upsert(bars, mergeable_bars(usable), merge_bars, load, BAR_KEY)
 
 
-def merge_published_months(quotes: DataFrame, bars: ParquetTable) -> None:
-    """Merge quotes as one load per month of publication, oldest first. Each month must be complete."""
-    for month in distinct_dates(quotes, month_start("published_at")):
-        touched = merge_quote_load(usable_quotes(published_in(quotes, month)), bars, f"published-{month:%Y-%m}")
+def merge_published_months(quotes: DataFrame, bars: ParquetTable, loads: ParquetTable) -> None:
+    """Merge quotes as one load per month of publication, oldest first.
+
+    The feed is scanned once, into partial bars that ``loads`` keeps by ``published_month``. Of a month
+    that it has at all, the feed must hold everything published so far. If a month has grown since it
+    was merged, the bars that it touches are put together anew; if it has lost quotes, it is refused.
+    """
+    sizes = _store_loads(quotes, loads)
+    for month, size in sorted(sizes.items()):
+        label, merged = f"{month} with {size} quotes", bars.labels()
+        if label in merged:
+            continue
+        load = loads.read([month]).drop("published_month")
+        merged_months = {other for other in loads.dates() if any(done.startswith(str(other)) for done in merged)}
+        if month in merged_months:
+            touched = distinct_dates(load)
+            bars.replace_dates(merge_bars(loads.read(merged_months).where(on_days("trade_date", touched))), touched, label)
+        else:
+            touched = upsert(bars, load, merge_bars, label, BAR_KEY)
         log.info("Quotes published in %s touched the bars of %d months", f"{month:%Y-%m}", len(touched))
+
+
+def _store_loads(quotes: DataFrame, loads: ParquetTable) -> dict[date, int]:
+    """Store the partial bars of the months that are new or have grown; return each offered month's number of quotes."""
+    with scratch_scope():
+        offered = materialize(bars_by_publication(quotes))
+        sizes = dict(aggregate(offered, ["published_month"], "sum(quote_count)").collect())
+        stored = loads.read(sizes).selectExpr("* EXCEPT (quote_count)", "-quote_count AS quote_count")
+        growth = aggregate(offered.unionByName(stored), ["published_month", *BAR_KEY], "sum(quote_count) AS added")
+        changed = dict(aggregate(growth.where("added != 0"), ["published_month"], "min(added)").collect())
+        if shrunk := [f"{month:%Y-%m}" for month, added in sorted(changed.items()) if added < 0]:
+            raise ValueError(f"Nothing was merged, because the feed lacks quotes that were merged for {shrunk}.")
+        if changed:
+            loads.replace_dates(offered.where(on_days("published_month", changed)), changed)
+    return sizes

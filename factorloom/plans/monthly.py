@@ -16,20 +16,17 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.functions.scalars import all_present
 from factorloom.models.ensemble import score_latest
 from factorloom.models.settings import DEFAULT_SETTINGS, ModelSettings
-from factorloom.operators.cleaning import conform
 from factorloom.operators.deliveries import newer_than
 from factorloom.operators.downloads import trailing_window
 from factorloom.operators.features import engineer_features
-from factorloom.operators.grouping import aggregate
 from factorloom.operators.returns import monthly_delta
-from factorloom.operators.signals import TOP_N, in_rank_order, rank_signals
+from factorloom.operators.signals import TOP_N, in_rank_order, latest_by_symbol, rank_signals
 from factorloom.plans.writes import append_newer
 from factorloom.schemas import FEATURE_TABLE, KEY, RAW, SIGNALS
-from factorloom.session import cached
-from factorloom.sources.database import DatabaseTable
+from factorloom.session import cached, materialize
+from factorloom.sources.database import CONNECTIONS, DatabaseTable
 from factorloom.sources.tables import ParquetTable, Table
 
 log = logging.getLogger(__name__)
@@ -58,9 +55,13 @@ class Warehouse:
         )
 
     @classmethod
-    def in_database(cls, spark: SparkSession, options: Mapping[str, str]) -> Warehouse:
-        """Tables in the database that the JDBC ``options`` name."""
-        return cls(*(DatabaseTable(spark, options, name, schema) for name, schema in _TABLES.items()))
+    def in_database(cls, spark: SparkSession, options: Mapping[str, str], connections: int = CONNECTIONS) -> Warehouse:
+        """Tables in the database that the JDBC ``options`` name. Those that exist keep their own column names."""
+        return cls(*(DatabaseTable(spark, options, name, schema, connections) for name, schema in _TABLES.items()))
+
+    def panel(self) -> DataFrame:
+        """Every raw row with its features and its signal, which are null where it has none."""
+        return self.raw.read().join(self.features.read(), list(KEY), "left").join(self.signals.read(), list(KEY), "left")
 
 
 class SignalCounts(NamedTuple):
@@ -87,23 +88,14 @@ class StageFailed(RuntimeError):
         self.stage = stage
 
 
-def import_history(history: DataFrame, raw: Table) -> int:
-    """Append a history that was kept elsewhere, and return the rows added. Its keys must be present and unique."""
-    rows = conform(history, RAW)
-    faulty = aggregate(rows, KEY, "count(*) AS copies").where(f"copies > 1 OR NOT {all_present(KEY)}").first()
-    if faulty:
-        raise ValueError(f"Nothing was imported, because the history has missing or repeated keys, such as {faulty}.")
-    return append_newer(raw, rows)
-
-
 def delta_preview(delta: DataFrame) -> DataFrame:
     """The first few rows of a delta by ticker."""
     return delta.orderBy("ticker").limit(PREVIEW_ROWS)
 
 
 def dry_run(downloads: DataFrame, universe: DataFrame, as_of: date) -> DataFrame:
-    """Show a preview of what ``ingest`` would be offered and return all of it, writing nothing."""
-    delta = monthly_delta(downloads, universe, as_of)
+    """Show a preview of what ``ingest`` would be offered and return all of it, writing no table."""
+    delta = materialize(monthly_delta(downloads, universe, as_of))
     delta_preview(delta).show(truncate=False)
     return delta
 
@@ -148,6 +140,13 @@ def publish_signals(
         return SignalCounts(trained_on, save_signals(ranked, signals))
 
 
+def serve_signals(signals: DataFrame, universe: DataFrame, lookup: Table) -> int:
+    """Replace the table in which users look up each tracked symbol's latest signal, and return its rows."""
+    served = lookup.replace(latest_by_symbol(signals, universe))
+    log.info("Published the signals of %d symbols", served)
+    return served
+
+
 def run_month(
     downloads: DataFrame,
     universe: DataFrame,

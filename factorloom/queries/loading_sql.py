@@ -117,3 +117,35 @@ TICKER_REKEY = query(
     """SELECT * FROM moved
 QUALIFY row_number() OVER (PARTITION BY trade_date, ticker ORDER BY old_ticker NULLS FIRST) = 1""",
 )
+
+IMPORTED_HISTORY = query(
+    f"""export AS (
+    SELECT row_id, CAST(tradedate AS DATE) AS trade_date, ticker, securitytype AS security_type, generic, volume,
+           returngeneric AS return_generic, returnadjgeneric AS return_adj_generic
+    FROM ({cleaned('history_export', 'generic', 'returngeneric', 'returnadjgeneric')}))""",
+    """SELECT *, CASE WHEN trade_date IS NULL OR ticker IS NULL THEN 'missing_key'
+               WHEN count(*) OVER (PARTITION BY trade_date, ticker) > 1 THEN 'repeated_key'
+               ELSE 'imported' END AS status
+FROM export""",
+)
+
+_FITS_KEY = "length(ticker) <= 50 AND NOT ends_with(ticker, ' ')"
+
+KEYED_APPEND = "WITH RECURSIVE" + query(
+    RAW,
+    DELIVERIES,
+    f"history AS (SELECT * FROM raw WHERE {_FITS_KEY})",
+    f"""offers AS (
+    SELECT *, dense_rank() OVER (ORDER BY run_date) AS turn FROM deliveries
+    WHERE {_FITS_KEY} AND trade_date > coalesce((SELECT max(trade_date) FROM history), DATE '-infinity')
+    QUALIFY row_number() OVER (PARTITION BY run_date, trade_date, ticker ORDER BY record_id DESC) = 1)""",
+    """clashes AS (
+    SELECT a.turn, list(DISTINCT b.turn) AS rivals FROM offers a JOIN offers b USING (trade_date, ticker) GROUP BY 1)""",
+    """progress(turn, stored) AS (
+    SELECT CAST(0 AS BIGINT), CAST([] AS BIGINT[])
+    UNION ALL
+    SELECT c.turn, CASE WHEN list_has_any(stored, rivals) THEN stored ELSE list_append(stored, c.turn) END
+    FROM progress p JOIN clashes c ON c.turn = p.turn + 1)""",
+    f"""SELECT * FROM history UNION ALL
+SELECT {RAW_LIST} FROM offers WHERE turn IN (SELECT unnest(stored) FROM progress)""",
+).removeprefix("WITH")

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.operators import backtest, factor_analysis, signals
+from factorloom.plans.monthly import serve_signals
+from factorloom.queries.sandbox import Sandbox
+from factorloom.schemas import SERVED_SIGNALS
 from factorloom.sources.feeds import read_feed
 
 
@@ -23,6 +26,13 @@ def top_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.top_signals(ensemble_mean(spark, data_dir))
 
 
+def signal_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published lookup table: each tracked symbol's latest logged signal, and whether it is still current."""
+    lookup = Sandbox(spark, data_dir).table("served_signals", SERVED_SIGNALS, None)
+    serve_signals(ensemble_ranking(spark, data_dir), read_feed(spark, data_dir, "tracked_symbols"), lookup)
+    return lookup.read().selectExpr("symbol", "ticker", "* EXCEPT (symbol, ticker)")
+
+
 def momentum_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals from twelve-month momentum: the baseline that a model has to beat."""
     return signals.momentum_signals(read_feed(spark, data_dir, "raw_market_data"))

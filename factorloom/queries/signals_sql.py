@@ -138,3 +138,11 @@ FROM stored WHERE {a} IS NOT NULL AND {b} IS NOT NULL"""
         for a, b in combinations(sorted([*FEATURES, "target_z"]), 2)
     ),
 )
+
+SERVED_SIGNALS = query(
+    PREDICTIONS,
+    "latest AS (SELECT * FROM signals QUALIFY trade_date = max(trade_date) OVER (PARTITION BY ticker))",
+    """SELECT symbol, ticker, trade_date, predicted_return_z, rank_order, signal_label,
+       coalesce(trade_date = (SELECT max(trade_date) FROM signals), false) AS is_current
+FROM (SELECT symbol, coalesce(isin, symbol) AS ticker FROM tracked_symbols) LEFT JOIN latest USING (ticker)""",
+)

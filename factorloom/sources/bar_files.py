@@ -27,14 +27,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def land_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Unpack archived lines into text files under a new ``folder``, and return them as read from there.
 
-    Each file name becomes a subfolder, so that many tasks can write a large file in parts.
+    Each line lands as one line of JSON beside its file's name. That keeps line breaks and byte order
+    marks inside it, and makes no folder or file per name.
     """
-    present = lines.select("file_name", "line_text").where("line_text IS NOT NULL")
-    if present.isEmpty():
-        return present
-    present.hint("rebalance", "file_name").write.partitionBy("file_name").text(folder)
-    landed = lines.sparkSession.read.schema("line_text STRING, file_name STRING").text(folder, lineSep="\n")
-    return landed.selectExpr("coalesce(file_name, '') AS file_name", "line_text")
+    records = lines.select("file_name", "line_text")
+    records.write.json(folder)
+    return lines.sparkSession.read.schema(records.schema).json(folder, mode="FAILFAST")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ FOLDER_CONTENTS = {
     "raw_deliveries": schemas.DELIVERIES,
     "stored_features": schemas.FEATURE_TABLE,
     "score_history": schemas.SCORES,
+    "history_export": schemas.HISTORY_EXPORT,
 }
 
 

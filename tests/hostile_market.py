@@ -136,3 +136,10 @@ class HostileMarket:
             return self._spoiled(self._pick(-0.5, -0.0, 0.0, 0.1, 0.2, 0.3))
 
         return [(*key, score(), score(), score()) for key in self._panel(44, [*TICKERS, "NO_HISTORY"])]
+
+    def history_export(self):
+        def moment() -> datetime | None:
+            day = month(self.rng.randrange(40, 48), 28)
+            return self._pick(*[datetime.combine(day, self._pick(time.min, time.max))] * 12, None)
+
+        return [(row_id, self._pick(*TICKERS, None), moment(), *self._raw_values()) for row_id in range(150)]

@@ -6,17 +6,20 @@ from factorloom import schemas
 from factorloom.operators.deliveries import constraint_violations
 from factorloom.operators.lookups import local_frame
 from factorloom.operators.quotes import BAR_COLUMNS, monthly_bars
+from factorloom.operators.returns import rekey_to_isin
 from factorloom.plans import bar_loads, delivery_loads
 from factorloom.plans.monthly import ingest
 from factorloom.sources.bar_files import land_lines, parse_lines, read_lines
 from factorloom.sources.feeds import read_feed
 from tests.builders import NAN, delivery_frame, month, quote, raw_frame, raw_row, record
 from tests.compare import assert_rows
+from tests.metering import metered
 
 LINES = "file_name STRING, line_text STRING"
 
 # Made-up lines, most of them corrupted on purpose.
 LINE_STATUS = {
+    "\ufeff2020-02-29,A,1,1,1,1,1,1": "bad_date",
     "2020-02-29,A,1,2.5,-3,NaN,,007": "ok",
     "2020-02-29, A ,1,1,1,1,1,": "ok",
     "2020-02-29,A,1,1,1,1,1," + "9" * 18: "ok",
@@ -33,27 +36,36 @@ LINE_STATUS = {
     '2020-02-29,"A,B",1,1,1,1,1,1': "bad_shape",
     "<p>" + "try again later " * 2000: "bad_shape",
     " ": "bad_shape",
+    "<html>\n2020-02-29,A,1,1,1,1,1,1": "bad_date",
+    "2020-02-29,A,1,1,1,1,1,1\n": "bad_number",
 }
 
 
-def test_each_line_gets_the_first_fault_that_applies(spark, tmp_path):
+@pytest.mark.parametrize("name", ["a b/001.csv", "é/" * 150], ids=["short name", "long name"])
+def test_each_line_gets_the_first_fault_that_applies(spark, tmp_path, name):
     texts = [*LINE_STATUS, None, "", "trade_date,symbol"]
-    landed = land_lines(local_frame(spark, [("a b/001.csv", text) for text in texts], LINES), str(tmp_path / "landing"))
+    landed = land_lines(local_frame(spark, [(name, text) for text in texts], LINES), str(tmp_path / "landing"))
     assert_rows(
         parse_lines(landed).select("file_name", "status", "bad_line"),
-        [("a b/001.csv", status, None if status == "ok" else text) for text, status in LINE_STATUS.items()],
+        [(name, status, None if status == "ok" else text) for text, status in LINE_STATUS.items()],
     )
+    assert not any(entry.is_dir() for entry in (tmp_path / "landing").iterdir())
 
 
-def test_a_folder_of_files_is_loaded_once(spark, tmp_path, new_table):
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "bars.csv").write_bytes(b"trade_date,symbol\r\n2020-02-29,A,1,2.5,-3,NaN,,007\r\ncut off\r\n")
+def test_every_line_of_a_folder_is_loaded_once_whenever_it_lands(spark, tmp_path, new_table):
+    folder, line = tmp_path / "in", b"2020-02-29,A,1,2.5,-3,NaN,,007\r\n"
     bars, quarantine = new_table("bars", schemas.BARS_BY_FILE), new_table("bad", schemas.BAD_LINES, None)
-    counts = [
-        bar_loads.load_bar_lines(read_lines(spark, str(tmp_path / "in")), bars, quarantine, "in") for _ in range(2)
-    ]
-    assert counts == [(1, 1), (0, 0)]
-    assert_rows(bars.read(), [(date(2020, 2, 29), "A", 1.0, 2.5, -3.0, None, None, 7, "bars.csv")])
+
+    def land_and_load_twice(name: str, content: bytes) -> list[tuple[int, int]]:
+        (folder / name).write_bytes(content)
+        return [bar_loads.load_bar_lines(read_lines(spark, str(folder)), bars, quarantine) for _ in range(2)]
+
+    folder.mkdir()
+    assert land_and_load_twice("bars.csv", b"trade_date,symbol\r\n" + line + b"cut off\r\n") == [(1, 1), (0, 0)]
+    assert land_and_load_twice("later.csv", line) == [(1, 0), (0, 0)]
+    assert land_and_load_twice("later.csv", line * 3) == [(2, 0), (0, 0)]
+    values = (date(2020, 2, 29), "A", 1.0, 2.5, -3.0, None, None, 7)
+    assert_rows(bars.read(), [(*values, "bars.csv"), *[(*values, "later.csv")] * 3])
     assert_rows(quarantine.read(), [("bars.csv", "bad_shape", "cut off")])
 
 
@@ -82,7 +94,12 @@ def test_a_backfill_uses_the_last_version_of_each_bar_and_skips_stored_keys(spar
     assert_rows(raw.read(), [*stored, raw_row(month(6), "A", 0.5, price=30.0)])
 
 
-def test_late_quotes_revise_an_old_bar_and_a_repeated_load_changes_nothing(spark, new_table):
+@pytest.fixture
+def loads(new_table):
+    return new_table("loads", schemas.BARS_BY_PUBLICATION, "published_month")
+
+
+def test_late_quotes_revise_an_old_bar_and_a_repeated_load_changes_nothing(spark, new_table, loads):
     rows = [
         quote(2, "A", "2020-01-10 10:00", 5.0),
         quote(3, "B", "2020-01-10 10:00", 1.0),
@@ -91,12 +108,36 @@ def test_late_quotes_revise_an_old_bar_and_a_repeated_load_changes_nothing(spark
     ]
     quotes, bars = local_frame(spark, rows, schemas.QUOTES), new_table("bars", schemas.MERGEABLE_BARS)
     for _ in range(2):
-        bar_loads.merge_published_months(quotes, bars)
+        bar_loads.merge_published_months(quotes, bars, loads)
     assert bars.version() == 2
     assert_rows(bars.read().select(*BAR_COLUMNS), monthly_bars(quotes))
     assert_rows(bars.read().select("load_count"), [(2,), (1,), (1,)])
 
 
+def test_a_month_merged_while_unfinished_is_completed_and_one_that_shrank_is_refused(spark, new_table, loads):
+    rows = [
+        quote(1, "A", "2020-01-10 10:00", 5.0),
+        quote(2, "A", "2020-02-10 10:00", 6.0),
+        quote(3, "A", "2020-02-20 10:00", 7.0),
+        quote(4, "A", "2020-01-31 10:00", 8.0, published_at="2020-02-21 00:00"),
+    ]
+    bars = new_table("bars", schemas.MERGEABLE_BARS)
+    for feed in (rows[:2], rows[1:]):
+        bar_loads.merge_published_months(local_frame(spark, feed, schemas.QUOTES), bars, loads)
+    with pytest.raises(ValueError, match="2020-02"):
+        bar_loads.merge_published_months(local_frame(spark, rows[2:], schemas.QUOTES), bars, loads)
+    assert_rows(bars.read().select(*BAR_COLUMNS), monthly_bars(local_frame(spark, rows, schemas.QUOTES)))
+
+
+def test_the_feed_is_scanned_once_however_many_months_it_has(spark, tmp_path, new_table, loads):
+    rows = [quote(number, "A", f"2020-0{number % 5 + 1}-10 10:00", 5.0) for number in range(5000)]
+    local_frame(spark, rows, schemas.QUOTES).write.parquet(str(tmp_path / "quotes.parquet"))
+    bars = new_table("bars", schemas.MERGEABLE_BARS)
+    with metered(spark) as work:
+        bar_loads.merge_published_months(read_feed(spark, str(tmp_path), "quotes"), bars, loads)
+    assert bars.version() == 5 and 5000 <= work.scanned < 5500
+
+
 FIRST, SECOND = month(4, 3), month(5, 3)
 STORED = [raw_row(month(2), "A", 0.0)]
 RECORDS = [
@@ -132,6 +173,19 @@ def test_each_load_treats_late_and_corrected_rows_its_own_way(spark, new_table,
         assert_rows(raw.read().selectExpr("month(trade_date)", "ticker", "return_generic"), expected)
 
 
+def test_a_merge_and_a_rekeying_shuffle_only_the_affected_keys(spark, new_table):
+    history = raw_frame(spark, [raw_row(month(1 + number % 20), f"T{number // 20}") for number in range(4000)])
+    new_table("raw", schemas.RAW).append(history)
+    raw = new_table("raw", schemas.RAW_BY_RECORD)
+    corrections = delivery_frame(spark, [record(number, FIRST, month(number), "T7", 1.0) for number in range(1, 21)])
+    with metered(spark) as merge:
+        delivery_loads.merge_deliveries(corrections, raw)
+    assert 0 < merge.shuffled < 400 and raw.read().count() == 4000
+    with metered(spark) as rekeying:
+        rekeyed = rekey_to_isin(history, local_frame(spark, [("T7", "T8")], schemas.UNIVERSE)).collect()
+    assert 0 < rekeying.shuffled < 400 and len(rekeyed) == 3980
+
+
 def test_unloadable_records_are_set_aside_once(spark, new_table):
     quarantine = new_table("quarantine", schemas.DELIVERIES, "run_date")
     assert [delivery_loads.set_aside(delivery_frame(spark, RECORDS * 2), quarantine) for _ in range(2)] == [2, 0]

@@ -6,13 +6,14 @@ import pytest
 
 from factorloom import StageFailed, Warehouse, run_month
 from factorloom.cli import main
-from factorloom.plans.monthly import import_history, rebuild_features
+from factorloom.plans.imports import import_history
+from factorloom.plans.monthly import rebuild_features
 from factorloom.queries import monthly_sql, steps_sql
 from factorloom.queries.sandbox import AS_OF, downloads_and_universe
-from factorloom.schemas import FEATURE_TABLE, RAW, SchemaMismatch
+from factorloom.schemas import FEATURE_TABLE, RAW, REFUSED_ROWS, SchemaMismatch
 from factorloom.sources.database import embedded_database
 from factorloom.sources.feeds import feed_path, read_feed
-from tests.builders import FEW_TREES, feature_frame, random_features, raw_frame
+from tests.builders import FEW_TREES, feature_frame, month, random_features, raw_frame, raw_row
 from tests.compare import assert_matches_sql, assert_rows, duckdb_over, rows_of
 
 
@@ -117,28 +118,38 @@ def test_a_history_with_other_spellings_is_imported_if_its_keys_are_sound(spark,
         import_history(history.drop("Volume"), raw)
     with pytest.raises(ValueError, match="repeated keys"):
         import_history(history.union(history), raw)
-    assert import_history(history, raw) == 1
+    assert import_history(history, raw) == (1, 0, 0)
     assert_rows(raw.read(), [(date(2020, 1, 31), "ZZ1", "Ordinary Shares", 10.5, 7, None, 0.25)])
 
 
+def test_an_import_after_the_first_ingest_inserts_the_older_keys_and_sets_faulty_rows_aside_once(spark, new_table):
+    raw, refused = new_table("raw", RAW), new_table("refused", REFUSED_ROWS, None)
+    stored, older = raw_row(month(9), "A", 1.0), raw_row(month(1), "A")
+    raw.append(raw_frame(spark, [stored]))
+    export = raw_frame(spark, [older, raw_row(month(9), "A", 2.0), raw_row(None, "B"), *[raw_row(month(2), "C")] * 2])
+    assert [import_history(export, raw, refused) for _ in range(2)] == [(1, 1, 3), (0, 2, 3)]
+    assert_rows(raw.read(), [stored, older])
+    assert_rows(refused.read().select("ticker", "status"), [("B", "missing_key"), *[("C", "repeated_key")] * 2])
+
+
 def test_the_stages_run_one_by_one_from_the_command_line(spark, undisturbed, small_data_dir, tmp_path, capsys):
     def command(*arguments: str) -> dict:
         main(arguments)
         return json.loads(capsys.readouterr().out.splitlines()[-1])
 
     stored = ("--warehouse", str(tmp_path))
-    month = ("--downloads", feed_path(small_data_dir, "bar_downloads"), "--as-of", AS_OF.isoformat())
-    month += ("--symbols", feed_path(small_data_dir, "tracked_symbols"))
+    feeds = ("--downloads", feed_path(small_data_dir, "bar_downloads"), "--as-of", AS_OF.isoformat())
+    feeds += ("--symbols", feed_path(small_data_dir, "tracked_symbols"))
     _, report, contents = undisturbed
-    assert command("preview", *month)["offered"] >= report.appended and not list(tmp_path.iterdir())
+    assert command("preview", *feeds)["offered"] >= report.appended and not list(tmp_path.iterdir())
     command("import-history", "--source", feed_path(small_data_dir, "raw_market_data"), *stored)
     counts = {
-        **command("ingest", *month, *stored),
+        **command("ingest", *feeds, *stored),
         **command("rebuild-features", *stored),
         **command("publish-signals", *stored, "--models", json.dumps(vars(FEW_TREES))),
     }
     assert counts == report._asdict()
-    assert command("run", *month, *stored)["saved"] == 0
+    assert command("run", *feeds, *stored)["saved"] == 0
     _assert_contents(Warehouse.in_folder(spark, str(tmp_path)), contents)
 
 
