@@ -5,20 +5,23 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from importlib.metadata import version
-from itertools import chain, islice
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Token ids travel as little-endian unsigned 32-bit integers in a binary value.
 TOKEN_ID = np.dtype("<u4")
 
-# The most words whose ids a worker remembers, and the longest such word in bytes: about 150 MB of usual words.
-_REMEMBERED_WORDS = 1_000_000
+# The most words whose ids a worker remembers, and the longest such word: about 120 MB of usual words.
+_REMEMBERED_WORDS = 650_000
 _REMEMBERED_LENGTH = 32
 # Many words in one call are twice as fast to encode as a call per word. This rare word is put between them.
 _DIVIDER = "`"
@@ -91,29 +94,53 @@ class _TextEncoder:
 
 
 class _WordEncoder(_TextEncoder):
-    """For vocabularies that mark word ends and drop white space, where a text's ids are those of its words.
+    """For vocabularies that mark word ends, fold case and drop white space. A text's ids are those of its words.
 
-    Nine words in ten have been seen before, and looking one up is far cheaper than encoding it.
+    Nineteen words in twenty have been seen before, and looking one up is far cheaper than encoding it.
     """
 
     def __init__(self, content: bytes):
         super().__init__(content)
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[str, bytes] = {}
         self._divider = self._ids(_DIVIDER)
+        self._special = [token.content.encode().lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
 
     def agrees_with_whole_texts(self) -> bool:
-        probe = " It's  a\tTEST,\r\n\x0b1 23\x0cend. "
+        probe = "".join(f"It{sign}S {sign * 2}é1" for sign in map(chr, range(128)))
         return len(self._divider) == 1 and self.encode([probe]) == super().encode([probe])
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
-        split = [text.encode().split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self._known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            words = new[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(words, self._encode_words([word.decode() for word in words]), strict=True))
-        encoded = [b"".join(map(self._known.__getitem__, words)) for words in split]
-        self._forget_surplus(new)
-        return encoded
+        split = pc.ascii_split_whitespace(pa.array(map(self._simplified, texts), pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        in_order = pa.array(distinct, pa.large_binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), pa.scalar(b"", in_order.type)).to_pylist()
+
+    def _simplified(self, text: str) -> bytes:
+        """A to Z in lower case and parted from the signs after them, which halves the number of distinct words.
+
+        A text in which that could affect a special token or a combining accent stays as it is.
+        """
+        original = text.encode()
+        folded = original.lower()
+        if any(token in folded for token in self._special) or not unicodedata.is_normalized("NFC", folded.decode()):
+            return original
+        codes = np.frombuffer(folded, np.uint8)
+        letter = codes - ord("a") < 26
+        cuts = (np.flatnonzero(letter[:-1] & ~letter[1:] & (codes[1:] - ord("!") < 94)) + 1).tolist()
+        return b" ".join([folded[start:end] for start, end in pairwise([0, *cuts, None])])
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        found = list(map(self._known.get, words))
+        missing = [place for place, ids in enumerate(found) if ids is None]
+        for start in range(0, len(missing), _WORDS_PER_CALL):
+            places = missing[start : start + _WORDS_PER_CALL]
+            for place, ids in zip(places, self._encode_words([words[place] for place in places]), strict=True):
+                found[place] = ids
+                # Frequent words come early, so those that find the memory full are hardly missed.
+                if len(self._known) < _REMEMBERED_WORDS and len(words[place]) <= _REMEMBERED_LENGTH:
+                    self._known[words[place]] = ids
+        return found
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         ids = self._ids("".join(f"{word} {_DIVIDER} " for word in words))
@@ -122,9 +149,3 @@ class _WordEncoder(_TextEncoder):
             return super().encode(words)
         joined = ids.tobytes()
         return [joined[start + TOKEN_ID.itemsize : end] for start, end in zip([-TOKEN_ID.itemsize, *ends], ends)]
-
-    def _forget_surplus(self, new: list[bytes]) -> None:
-        """Frequent words come early and are short, so the longest of the newest words go first."""
-        too_long = sum(len(word) > _REMEMBERED_LENGTH for word in new)
-        for word in islice(sorted(new, key=len, reverse=True), max(too_long, len(self._known) - _REMEMBERED_WORDS)):
-            del self._known[word]

@@ -18,6 +18,7 @@ from tests.llm.builders import documents, table_rows
 
 NAMES = ("piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json")
 TRICKY = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 ́`'Σİ1😀▁", "'s", "It", "<|endoftext|>", "<s>", "x" * 40]
+TRICKY += ["<|EndOfText|>", "J\u030c", "I\u0307", "=\u0338", "a.", ",", "'LL"]
 
 
 @cache
