@@ -12,7 +12,6 @@ them, so no shingle, however frequent, brings a bucket more than one entry per c
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
@@ -61,7 +60,8 @@ def count_shingles(documents: DataFrame, width: int) -> tuple[DataFrame, DataFra
     rows have.
     """
     text_bytes = documents.selectExpr("ifnull(sum(octet_length(text)), 0)").first()[0]
-    buckets = max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), shuffle_partitions(documents.sparkSession))
+    partitions = shuffle_partitions(documents.sparkSession)
+    buckets = partitions * max(1, round(text_bytes / _TEXT_BYTES_PER_BUCKET / partitions))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
@@ -69,7 +69,8 @@ def count_shingles(documents: DataFrame, width: int) -> tuple[DataFrame, DataFra
 
     # The sort makes a task that is run again hand out the same keys and form the same groups.
     keyed = texts_of(documents).sortWithinPartitions("doc_id", "text").withColumn("key", F.monotonically_increasing_id())
-    posted = map_batches(keyed, post, f"bucket long, {_ROW}, {_POSTINGS}")
+    # Hashing so few buckets per partition would give some partitions several times their share.
+    posted = map_batches(keyed, post, f"bucket int, {_ROW}, {_POSTINGS}").repartitionById(partitions, "bucket")
     counted = materialize(map_groups(posted, ["bucket"], _count_bucket, f"{_ROW}, {_SHARE}"))
     return counted.where("row IS NOT NULL").select("row.*"), counted.where("share IS NOT NULL").select("share.*")
 
