@@ -20,15 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.arrays import SortedHashes, offsets_of, owners, ranges, runs, slices_within, window_hashes
+from factorloom.llm.arrays import SortedHashes, offsets_of, owners, ranges, runs, slices_within, sums, window_hashes
 from factorloom.llm.tasks import Columns, clean_text, map_batches, map_texts, text_chunks, texts_of
 from factorloom.llm.words import Words, alphanumeric_alphabet
 
 # Alignment points for an equal word, a replaced word, and a missing or inserted word.
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-# The most cells of an alignment row that are held at once.
-_ROW_CELLS = 1 << 18
+# The most seed hits, or cells of an alignment row, that are worked on at once.
+_CELLS = 1 << 18
 _LEAKS = "doc_id long, item_id long, points long, similarity double, start long, end long"
 
 
@@ -37,15 +37,19 @@ class LeakSettings:
     """What counts as a leak.
 
     Seeds are the n-grams of ``seed_words`` words whose chance at any one place is at most
-    ``seed_chance``, and in any case the rarer half of each item's. An alignment's similarity is its
-    points as a share of those of an exact copy. It is a leak if that is at least ``min_similarity``
-    and it is worth ``min_words`` equal words (or the whole of a shorter item), or if it is worth
-    ``sure_words`` equal words however long the item is. About ``block_bytes`` of items are broadcast at
-    a time; a larger benchmark takes several passes over the documents.
+    ``seed_chance``, and in any case the rarer half of each item's. An n-gram that the benchmark has more
+    than ``template_repeats`` times is wording common to its items, and serves only those with nothing else.
+
+    An alignment's similarity is its points as a share of those of an exact copy. It is a leak if that
+    is at least ``min_similarity`` and it is worth ``min_words`` equal words (or the whole of a shorter
+    item), or if it is worth ``sure_words`` equal words however long the item is.
+
+    About ``block_bytes`` of items are broadcast at a time; a larger benchmark takes several passes.
     """
 
     seed_words: int = 3
     seed_chance: float = 1e-8
+    template_repeats: int = 20
     min_similarity: float = 0.5
     min_words: int = 6
     sure_words: int = 13
@@ -121,16 +125,22 @@ class _Items:
         self.offsets = offsets_of(self.lengths)
         self.words = words.hashes()[ranges(words.offsets[order], self.lengths)]
 
-        seeds = self._rare_ngrams(np.log(_corpus_frequencies(texts, self.words)), settings)
-        hashes = window_hashes(self.words, settings.seed_words)[seeds]
+        ngrams = window_hashes(self.words, settings.seed_words)
+        seeds = self._rare_ngrams(ngrams, np.log(_corpus_frequencies(texts, self.words)), settings)
+        hashes = ngrams[seeds]
         by_hash = np.argsort(hashes)
         self._seed_places = seeds[by_hash]
         self._seed_starts, self._seed_counts = runs(hashes[by_hash])
         self._seeds = SortedHashes(hashes[by_hash][self._seed_starts])
 
-    def _rare_ngrams(self, log_frequencies: np.ndarray, settings: LeakSettings) -> np.ndarray:
+    def _rare_ngrams(self, ngrams: np.ndarray, log_frequencies: np.ndarray, settings: LeakSettings) -> np.ndarray:
         counts = np.maximum(self.lengths - settings.seed_words + 1, 0)
         places, item = ranges(self.offsets[:-1], counts), owners(counts)
+        _, which, repeats = np.unique(ngrams[places], return_inverse=True, return_counts=True)
+        usable = repeats[which] <= settings.template_repeats
+        usable |= sums(usable, counts)[item] == 0
+        places, item, counts = places[usable], item[usable], sums(usable, counts)
+
         log_chance = sum(log_frequencies[places + shift] for shift in range(settings.seed_words))
         median = log_chance[np.lexsort((log_chance, item))][(offsets_of(counts)[:-1] + counts // 2)[item]]
         return places[log_chance <= np.maximum(median, math.log(settings.seed_chance))]
@@ -140,20 +150,29 @@ class _Items:
         found, seed = self._seeds.find(window_hashes(hashes, seed_words))
         inside = words.text_of(found) == words.text_of(found + seed_words - 1)
         found, seed = found[inside], seed[inside]
+        merged = np.zeros((3, 0), np.int64)
+        for hits in slices_within(self._seed_counts[seed], _CELLS):
+            merged = _merge_overlaps(*np.hstack([merged, self._around(words, found[hits], seed[hits])]))
+        return merged[0], merged[1], merged[2] - merged[1]
+
+    def _around(self, words: Words, found: np.ndarray, seed: np.ndarray) -> np.ndarray:
         places = self._seed_places[ranges(self._seed_starts[seed], self._seed_counts[seed])]
         found = np.repeat(found, self._seed_counts[seed])
         item, text = np.searchsorted(self.offsets, places, "right") - 1, words.text_of(found)
-
         # An item's word pays for this many words of passage at most, which bounds any alignment through the seed.
         stretch = 1 + MATCH // -GAP
         starts = np.maximum(found - (places - self.offsets[item]) * stretch, words.offsets[text])
         ends = np.minimum(found + (self.offsets[item + 1] - places) * stretch, words.offsets[text + 1])
-        order = np.lexsort((starts, item))
-        item, starts, ends = item[order], starts[order], ends[order]
-        apart = item * len(hashes)
-        covered = np.maximum.accumulate(np.concatenate([[0], ends + apart]))[:-1]
-        firsts = np.flatnonzero(starts + apart >= covered)
-        return item[firsts], starts[firsts], np.maximum.reduceat(ends, firsts) - starts[firsts]
+        return np.array([item, starts, ends])
+
+
+def _merge_overlaps(item: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    order = np.lexsort((starts, item))
+    item, starts, ends = item[order], starts[order], ends[order]
+    apart = item * ends.max()
+    covered = np.maximum.accumulate(np.concatenate([[0], ends + apart]))[:-1]
+    firsts = np.flatnonzero(starts + apart >= covered)
+    return np.array([item[firsts], starts[firsts], np.maximum.reduceat(ends, firsts)])
 
 
 def _corpus_frequencies(texts: DataFrame, wanted: np.ndarray) -> np.ndarray:
@@ -188,7 +207,7 @@ def _find_block(texts: DataFrame, block: pa.Table, settings: LeakSettings) -> Da
         item_lengths, text = items.lengths[item], words.text_of(starts)
 
         points, first, last = aligned = np.zeros((3, len(item)), np.int64)
-        for part in slices_within(lengths, _ROW_CELLS):
+        for part in slices_within(lengths, _CELLS):
             item_words = items.words[ranges(items.offsets[item[part]], item_lengths[part])]
             passage_words = hashes[ranges(starts[part], lengths[part])]
             aligned[:, part] = align(item_words, item_lengths[part], passage_words, lengths[part])

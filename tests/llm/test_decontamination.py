@@ -52,6 +52,14 @@ def test_an_item_that_has_leaked_into_most_documents_is_still_found(spark):
     assert find_leaks(corpus, documents(spark, [(0, " ".join(item))], ITEMS)).count() == 2000
 
 
+def test_wording_that_all_items_share_is_no_leak_unless_it_is_the_whole_item(spark):
+    rng = random.Random(4)
+    template, repeated = " ".join(words(rng, 15)), " ".join(words(rng, 15))
+    items = [f"{template} {' '.join(words(rng, 10))}" for _ in range(30)] + [repeated] * 30
+    leaks = find_leaks(documents(spark, enumerate([template, items[7], repeated])), documents(spark, enumerate(items), ITEMS))
+    assert_rows(leaks.select("doc_id", "item_id"), [(1, 7), *((2, item_id) for item_id in range(30, 60))])
+
+
 def test_odd_rows(spark):
     rng = random.Random(3)
     item, padding = " ".join(words(rng, 10)), " ".join(words(rng, 200_000))
