@@ -18,7 +18,7 @@ from factorloom.llm.line_dedup import dedup_lines
 from factorloom.llm.packing import cut_pieces, pack_pieces
 from factorloom.llm.tokenizing import TokenizerFile
 from factorloom.llm.toxicity import score_toxicity, train_toxicity
-from factorloom.session import materialize
+from factorloom.session import scratch_folder, scratch_scope
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
@@ -35,7 +35,10 @@ def run_stages(spark: SparkSession, stages: Iterable[Stage], data_dir: str) -> D
     """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
     documents = read_table(spark, data_dir, "documents")
     for stage in stages:
-        documents = materialize(stage(spark, documents, data_dir))
+        result = scratch_folder(spark, "stage")
+        with scratch_scope():
+            stage(spark, documents, data_dir).write.parquet(result)
+        documents = spark.read.parquet(result)
     return documents
 
 

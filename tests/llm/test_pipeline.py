@@ -11,7 +11,6 @@ import corpus_pipeline
 from factorloom.llm import stages
 from factorloom.llm.jaccard import similarity_components
 from factorloom.llm.warc import write_archive
-from factorloom.session import materialize
 from tests.compare import assert_rows
 from tests.llm.builders import documents, edited, words
 from tests.llm.test_jaccard import compare_all_pairs, tangled_corpus
@@ -49,9 +48,14 @@ def write_corpus(spark, folder, texts: dict, labels: list[tuple], items: list[tu
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path, monkeypatch):
     labels = [(doc_id, int(doc_id in TOXIC)) for doc_id in range(20, 125)]
-    folder, results = write_corpus(spark, tmp_path, TEXTS, labels, [(0, " ".join(ITEM))]), []
-    monkeypatch.setattr(stages, "materialize", lambda rows: results.append(materialize(rows)) or results[-1])
-    placed = corpus_pipeline.run(spark, folder).collect()
+    folder, inputs = write_corpus(spark, tmp_path, TEXTS, labels, [(0, " ".join(ITEM))]), []
+
+    def recording(stage: stages.Stage) -> stages.Stage:
+        return lambda session, rows, data_dir: inputs.append(rows) or stage(session, rows, data_dir)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, recording(stage)) for name, stage in corpus_pipeline.STAGES])
+    packed = corpus_pipeline.run(spark, folder)
+    placed, results = packed.collect(), [*inputs[1:], packed]
 
     kept = [set(TEXTS), *({row.doc_id for row in result.collect()} for result in results)]
     assert [before - after for before, after in zip(kept, kept[1:])] == [set(TOXIC), {200}, {201, 202}, {203}, set()]
