@@ -45,7 +45,8 @@ def with_standing(
     cell = [*by, "slice", "part"]
     for value in values:
         slicer = Slicer(stored, value, *slicing)
-        placed = slicer.with_parts(standing, "row_no").join(_slices(slicer.with_parts(stored, "row_no"), by, cell), cell)
+        cells = _slices(slicer.with_parts(stored, "row_no"), by, cell)
+        placed = slicer.with_parts(standing, "row_no").join(cells, cell)
         standing = placed.selectExpr("*", *_window_counts(cell, value, offset="slice_start")).selectExpr(
             *standing.columns,
             f"{value}_below",
@@ -107,7 +108,7 @@ def _slicing_for(rows: DataFrame, by: Sequence[str]) -> _Slicing | None:
 
 
 def _slices(sliced: DataFrame, by: Sequence[str], cell: Sequence[str], *totals: str) -> DataFrame:
-    """A lookup of each ``cell``, a slice of a group or a part of one, with its ``totals`` and its slice's size and start."""
+    """A lookup of each ``cell`` (a group's slice, or a part of it): its ``totals``, the slice's size and start."""
     group = f"PARTITION BY {', '.join(by)}"
     in_order = f"{group} ORDER BY slice RANGE BETWEEN"
     slices = aggregate(sliced, cell, "count(*) AS size", *totals).selectExpr(

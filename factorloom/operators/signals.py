@@ -46,7 +46,7 @@ def in_rank_order(signals: DataFrame) -> DataFrame:
 
 
 def latest_by_symbol(signals: DataFrame, universe: DataFrame) -> DataFrame:
-    """Each tracked symbol with its ticker's latest signal, if any, and whether that ``is_current``: of the latest date."""
+    """Each tracked symbol with its ticker's latest signal, if any, which ``is_current`` if no other is later."""
     latest = materialize(keep_last(signals, ["ticker"], ["trade_date"]))
     listed = universe.selectExpr("symbol", "coalesce(isin, symbol) AS ticker").join(latest, "ticker", "left")
     return listed.selectExpr("*", f"coalesce(trade_date = {day(latest_date(latest))}, false) AS is_current")

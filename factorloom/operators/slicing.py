@@ -45,7 +45,7 @@ class Slicer:
         return locate.transform(signed).selectExpr(*rows.columns, number)
 
     def with_parts(self, rows: DataFrame, row_number: str) -> DataFrame:
-        """Add ``slice`` and ``part``, which deals the copies of a value over as many parts as they would fill slices."""
+        """Add ``slice`` and ``part``, which deals a value's copies over as many parts as they would fill slices."""
         parts = f"IF({ONE_VALUE}, from_json('{self._repeats}', 'array<int>')[shiftright(slice, 1)], 1)"
         return self.with_slices(rows).selectExpr("*", f"pmod(hash({row_number}), {parts}) AS part")
 

@@ -18,7 +18,6 @@ from factorloom.operators.quotes import (
     merge_bars,
     mergeable_bars,
     monthly_bars,
-    usable_quotes,
 )
 from factorloom.operators.returns import current_bars, return_history, run_deltas
 from factorloom.plans.writes import append_newer, insert_missing, upsert
@@ -101,7 +100,8 @@ def merge_published_months(quotes: DataFrame, bars: ParquetTable, loads: Parquet
         merged_months = {other for other in loads.dates() if any(done.startswith(str(other)) for done in merged)}
         if month in merged_months:
             touched = distinct_dates(load)
-            bars.replace_dates(merge_bars(loads.read(merged_months).where(on_days("trade_date", touched))), touched, label)
+            parts = loads.read(merged_months).where(on_days("trade_date", touched))
+            bars.replace_dates(merge_bars(parts), touched, label)
         else:
             touched = upsert(bars, load, merge_bars, label, BAR_KEY)
         log.info("Quotes published in %s touched the bars of %d months", f"{month:%Y-%m}", len(touched))

@@ -37,7 +37,7 @@ def with_status(export: DataFrame) -> DataFrame:
         export = materialize(conform(export, RAW).withColumn("row_id", F.monotonically_increasing_id()))
     rows = conform(export, schema_of(RAW, row_id=LONG))
     repeated = aggregate(rows, KEY, "count(*) AS copies").where("copies > 1")
-    status = f"CASE WHEN NOT {all_present(KEY)} THEN 'missing_key' WHEN copies > 1 THEN 'repeated_key' ELSE 'imported' END"
+    status = f"IF({all_present(KEY)}, IF(copies > 1, 'repeated_key', 'imported'), 'missing_key')"
     return salted_join(rows, repeated, KEY, "row_id", "left").selectExpr(*rows.columns, f"{status} AS status")
 
 

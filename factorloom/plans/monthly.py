@@ -61,7 +61,8 @@ class Warehouse:
 
     def panel(self) -> DataFrame:
         """Every raw row with its features and its signal, which are null where it has none."""
-        return self.raw.read().join(self.features.read(), list(KEY), "left").join(self.signals.read(), list(KEY), "left")
+        with_features = self.raw.read().join(self.features.read(), list(KEY), "left")
+        return with_features.join(self.signals.read(), list(KEY), "left")
 
 
 class SignalCounts(NamedTuple):

@@ -140,7 +140,8 @@ KEYED_APPEND = "WITH RECURSIVE" + query(
     WHERE {_FITS_KEY} AND trade_date > coalesce((SELECT max(trade_date) FROM history), DATE '-infinity')
     QUALIFY row_number() OVER (PARTITION BY run_date, trade_date, ticker ORDER BY record_id DESC) = 1)""",
     """clashes AS (
-    SELECT a.turn, list(DISTINCT b.turn) AS rivals FROM offers a JOIN offers b USING (trade_date, ticker) GROUP BY 1)""",
+    SELECT a.turn, list(DISTINCT b.turn) AS rivals
+    FROM offers a JOIN offers b USING (trade_date, ticker) GROUP BY 1)""",
     """progress(turn, stored) AS (
     SELECT CAST(0 AS BIGINT), CAST([] AS BIGINT[])
     UNION ALL

@@ -85,7 +85,8 @@ class DatabaseTable:
         if stored is None:
             return local_frame(self.spark, [], self.schema)
         parts = self._shard_ranges() if "shard" in stored.names else self._date_ranges(stored)
-        rows = conform(self.database.reader().jdbc(self.database.options["url"], self.name, predicates=parts), self.schema)
+        theirs = self.database.reader().jdbc(self.database.options["url"], self.name, predicates=parts)
+        rows = conform(theirs, self.schema)
         return rows if dates is None else rows.where(on_days(self.date_column, dates))
 
     def latest_date(self) -> date | None:
@@ -118,13 +119,13 @@ class DatabaseTable:
         """The columns of a new table, and the statements that create it."""
         quoted = self.database.quoted
         types = {field.name: self.database.type_of(field.dataType) for field in self.schema} | {"shard": "INTEGER"}
+        keyed = "ticker" if self.ticker_length else "ticker_digest"
         # Databases count UTF-16 units or bytes, of which a character has up to four.
-        keyed = {"ticker": f"VARCHAR({4 * self.ticker_length})"} if self.ticker_length else {"ticker_digest": "CHAR(64)"}
-        types |= keyed
-        columns = (f"{quoted(name)} {kind}{' NOT NULL' * (name in (*KEY, *keyed))}" for name, kind in types.items())
+        types[keyed] = f"VARCHAR({4 * self.ticker_length})" if self.ticker_length else "CHAR(64)"
+        columns = (f"{quoted(name)} {kind}{' NOT NULL' * (name in (*KEY, keyed))}" for name, kind in types.items())
         return (
             StructType([*self.schema, *(_HELPER_COLUMNS[name] for name in _HELPERS if name in types)]),
-            f"CREATE TABLE {self.name} ({', '.join(columns)}, PRIMARY KEY ({quoted(self.date_column, *keyed)}))",
+            f"CREATE TABLE {self.name} ({', '.join(columns)}, PRIMARY KEY ({quoted(self.date_column, keyed)}))",
             f"CREATE INDEX {self.name}_by_shard ON {self.name} ({quoted('shard')})",
         )
 

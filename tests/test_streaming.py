@@ -179,7 +179,8 @@ def test_a_batch_shuffles_only_the_state_of_its_own_keys(spark, new_table):
 
 def test_a_running_stream_uses_a_newly_stored_model_and_leaves_no_scratch_data(spark, tmp_path, new_table, as_if_huge):
     model, signals = new_table("model", schemas.COEFFICIENTS, None), new_table("signals", schemas.SIGNALS)
-    rows, landing, shared = random_features(tickers=30, months=2), tmp_path / "inbox", Folder(spark, shared_folder(spark))
+    rows = random_features(tickers=30, months=2)
+    landing, shared = tmp_path / "inbox", Folder(spark, shared_folder(spark))
     landing.mkdir()
     scratch_before = shared.names()
     stream = score_features(Inbox(str(landing), str(tmp_path / "progress"), "200 milliseconds"), model, signals)
@@ -193,7 +194,8 @@ def test_a_running_stream_uses_a_newly_stored_model_and_leaves_no_scratch_data(s
                 stream.processAllAvailable()
     finally:
         stream.stop()
-    assert_rows(signals.read().select("trade_date", "predicted_return_z").distinct(), [(month(1), 1.0), (month(2), 2.0)])
+    scores = signals.read().select("trade_date", "predicted_return_z").distinct()
+    assert_rows(scores, [(month(1), 1.0), (month(2), 2.0)])
     assert shared.names() == scratch_before
 
 
