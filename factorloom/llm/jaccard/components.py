@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether each node that points to another has that one edge only."""
     ends = edges.selectExpr("inline(array((node AS id, true AS points), (root AS id, false AS points)))")
-    return ends.groupBy("id").agg(F.expr("any(points) AND count(*) > 1").alias("unsettled")).where("unsettled").isEmpty()
+    nodes = ends.groupBy("id").agg(F.expr("any(points) AND count(*) > 1").alias("unsettled"))
+    return nodes.where("unsettled").isEmpty()
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def derive_links(
         salted_join(related, hosts, "host", "centre").withColumn("role", F.lit("guest"))
     )
     labelled = roles.join(families.select("centre", "label"), "centre")
-    sets = salted_join(members.select("centre", "key", "size", "copies", "tokens", "weights"), labelled, "centre", "key")
+    contents = members.select("centre", "key", "size", "copies", "tokens", "weights")
+    sets = salted_join(contents, labelled, "centre", "key")
     centres = at_home.join(families.selectExpr("centre", "label", "tokens", "weights", "'centre' AS role"), "centre")
 
     def deal(rows: DataFrame, role: str) -> DataFrame:

@@ -52,10 +52,9 @@ def assign_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
     radius = family_radius(threshold)
     union = F.col("size") + F.col("centre_size") - F.col("common")
     near = (union - F.col("common")) * radius.denominator <= union * radius.numerator
-    members = weighed.withColumns(
-        {"centre": F.when(near, F.col("centre")).otherwise(F.col("key")), "added": F.when(near, F.col("added")).otherwise(0)}
-    )
-    return materialize(members.drop("centre_size", "common"))
+    centre = F.when(near, F.col("centre")).otherwise(F.col("key"))
+    added = F.when(near, F.col("added")).otherwise(0)
+    return materialize(weighed.withColumns({"centre": centre, "added": added}).drop("centre_size", "common"))
 
 
 def summarize_families(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -22,6 +22,7 @@ from factorloom.llm.jaccard.deriving import derive_links
 from factorloom.llm.jaccard.families import assign_members, summarize_families
 from factorloom.llm.jaccard.probing import probe_centres
 from factorloom.llm.jaccard.sets import count_shingles, weighted_sets
+from factorloom.operators.grouping import aggregate
 from factorloom.operators.lookups import broadcast_if_small, salted_join
 from factorloom.session import materialize
 
@@ -74,7 +75,7 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, width: i
     One row of that id stays, the one with the greatest text if there are several. Rows without an id all stay.
     """
     components = similarity_components(documents, threshold, width).where("doc_id IS NOT NULL")
-    by_id = components.groupBy("doc_id").agg(F.expr("any(doc_id = component_id)").alias("stays"), F.count("*").alias("n"))
+    by_id = aggregate(components, ["doc_id"], "any(doc_id = component_id) AS stays", "count(*) AS n")
     affected = materialize(by_id.where("NOT stays OR n > 1"))
     kept = without_documents(documents, affected)
 

@@ -42,7 +42,8 @@ class BlockIndex:
         """The entries of the tokens' lists, list by list, that demand at most that reach and can meet ``demand``."""
         firsts = np.searchsorted(self._block_keys, tokens * self._span)
         blocks = ranges(firsts, np.searchsorted(self._block_keys, tokens * self._span + reaches, "right") - firsts)
-        starts, ends = self._block_starts[blocks], np.searchsorted(self._entry_keys, blocks * self._span - demand, "right")
+        starts = self._block_starts[blocks]
+        ends = np.searchsorted(self._entry_keys, blocks * self._span - demand, "right")
         return self._entries[ranges(starts, ends - starts)]
 
 
@@ -62,7 +63,7 @@ def _visits(families: DataFrame, scale: int) -> DataFrame:
     """For each centre and ``home``, the ``positions`` of its entries there that some other entry might meet."""
     prefix = "filter(arrays_zip(tokens, remaining), entry -> entry.remaining >= min_overlap)"
     entries = families.selectExpr("centre", "demand", f"{LOAD} AS load", f"posexplode({prefix}) AS (position, entry)")
-    entries = entries.selectExpr("*", "entry.tokens AS token", f"{scale} * entry.remaining - demand AS reach").drop("entry")
+    entries = entries.selectExpr("*", "entry.tokens AS token", f"{scale} * entry.remaining - demand AS reach")
     lists = entries.groupBy("token").agg(
         F.min("centre").alias("home"),
         F.count("*").alias("length"),

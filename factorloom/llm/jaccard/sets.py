@@ -68,7 +68,8 @@ def count_shingles(documents: DataFrame, width: int) -> tuple[DataFrame, DataFra
             yield from _post(chunk, width, buckets)
 
     # The sort makes a task that is run again hand out the same keys and form the same groups.
-    keyed = texts_of(documents).sortWithinPartitions("doc_id", "text").withColumn("key", F.monotonically_increasing_id())
+    ordered = texts_of(documents).sortWithinPartitions("doc_id", "text")
+    keyed = ordered.withColumn("key", F.monotonically_increasing_id())
     # Hashing so few buckets per partition would give some partitions several times their share.
     posted = map_batches(keyed, post, f"bucket int, {_ROW}, {_POSTINGS}").repartitionById(partitions, "bucket")
     counted = materialize(map_groups(posted, ["bucket"], _count_bucket, f"{_ROW}, {_SHARE}"))

@@ -50,7 +50,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest language of every document, learned from two thirds so that the rest can measure it."""
     documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
     identified = identify_languages(documents, train_languages(documents.where(~held_out)))
-    return identified.select("doc_id", held_out, F.col("closest").alias("lang_pred"), "score", "cross_entropy", "rejected")
+    predicted = F.col("closest").alias("lang_pred")
+    return identified.select("doc_id", held_out, predicted, "score", "cross_entropy", "rejected")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

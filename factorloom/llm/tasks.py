@@ -63,7 +63,7 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[dict
     """Apply ``function`` to the stream of each partition's rows, for work that goes record by record."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        parts = (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
+        parts = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
         columns, size = defaultdict(list), 0
         for row in function(row for part in parts for row in part.to_pylist()):
             for name, value in row.items():

@@ -47,14 +47,15 @@ def count_tokens(
     if normalise is not None:
         texts = texts_of(texts.withColumn("text", normalise(F.col("text"))))
     texts = texts.withColumn("content_digest", F.unhex(F.sha2("text", 256)))
-    digests = materialize(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "content_digest"))
+    digests = materialize(texts.selectExpr("doc_id", "bigint(octet_length(text)) AS n_bytes", "content_digest"))
 
     wanted = digests.select("content_digest").distinct()
     misses = materialize(wanted.join(_stored_counts(cache, tokenizer), "content_digest", "left_anti"))
     if missing := misses.count():
         # Copies are combined before the shuffle. Spark moves a broadcast filter ahead of even that.
         contents = texts.select("content_digest", "text").dropDuplicates(["content_digest"])
-        cache.append(_encode(contents.join(broadcast_if_small(misses, missing), "content_digest", "left_semi"), tokenizer))
+        unseen = contents.join(broadcast_if_small(misses, missing), "content_digest", "left_semi")
+        cache.append(_encode(unseen, tokenizer))
 
     counted = salted_join(digests, _stored_counts(cache, tokenizer), "content_digest", "doc_id")
     return counted.select("doc_id", "n_bytes", "n_tokens", "content_digest")

@@ -103,7 +103,8 @@ class _WordEncoder(_TextEncoder):
         super().__init__(content)
         self._known: dict[str, bytes] = {}
         self._divider = self._ids(_DIVIDER)
-        self._special = [token.content.encode().lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._special = [token.content.encode().lower() for token in added]
 
     def agrees_with_whole_texts(self) -> bool:
         probe = "".join(f"It{sign}S {sign * 2}é1" for sign in map(chr, range(128)))
@@ -114,7 +115,8 @@ class _WordEncoder(_TextEncoder):
         words = split.flatten().dictionary_encode()
         distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         in_order = pa.array(distinct, pa.large_binary()).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), pa.scalar(b"", in_order.type)).to_pylist()
+        by_text = pa.ListArray.from_arrays(split.offsets, in_order)
+        return pc.binary_join(by_text, pa.scalar(b"", in_order.type)).to_pylist()
 
     def _simplified(self, text: str) -> bytes:
         """A to Z in lower case and parted from the signs after them, which halves the number of distinct words.

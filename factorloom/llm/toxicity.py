@@ -56,7 +56,7 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds are ``bias``, its features' ``weights`` and its length term. ``leak`` is in log-odds too."""
+    """A sentence's log-odds are ``bias``, its features' ``weights`` and a length term; ``leak`` is log-odds too."""
 
     features: SortedHashes
     weights: np.ndarray
@@ -146,7 +146,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
 
         own_scores, worst = -np.expm1(-hazards), np.zeros(len(chunk))
         np.maximum.at(worst, document, own_scores)
-        blamed = (scores >= threshold)[document] & (evidence > 0) & (own_scores >= np.minimum(worst, threshold)[document])
+        needed = np.where(scores >= threshold, np.minimum(worst, threshold), np.inf)
+        blamed = (evidence > 0) & (own_scores >= needed[document])
         first = sentences.first_words[blamed]
         starts, ends = sentences.words.spans(first, first + sentences.lengths[blamed] - 1)
         offending = pa.StructArray.from_arrays([starts, ends, own_scores[blamed]], ["start", "end", "score"])

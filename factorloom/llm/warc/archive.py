@@ -21,6 +21,7 @@ from factorloom.llm.tasks import clean_text, map_rows
 from factorloom.llm.warc import files
 from factorloom.llm.warc.capture_index import CaptureIndex, host_key, url_key
 from factorloom.llm.warc.records import RECORDS, info_record, page_record, parse_record
+from factorloom.operators.grouping import aggregate
 from factorloom.operators.lookups import broadcast_if_small, salted_join
 from factorloom.session import materialize, shuffle_partitions
 from factorloom.sources.folders import Folder
@@ -126,7 +127,7 @@ def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
     """The ``original`` of each ``page`` that is a revisit. Only ids, URLs and digests are shuffled to find them."""
     large = materialize(rows.select("page", "url", F.length("payload").alias("bytes")))
     large = large.where(F.col("bytes") >= min_bytes).select("page", "page.*", "url")
-    originals = large.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    originals = aggregate(large, ["digest"], "max(struct(page_id, url)) AS original", "count(*) AS n")
     copies = salted_join(large.drop("url"), originals.where("n > 1"), "digest", "page_id")
     revisits = materialize(copies.where("NOT page_id <=> original.page_id").select("page", "original").distinct())
     size = revisits.selectExpr(f"ifnull(sum(1 + octet_length(original.url) DIV {_LOOKUP_ROW_BYTES}), 0)").first()[0]

@@ -70,7 +70,8 @@ class CaptureIndex:
         blocks = map_rows(by_key, partial(_find_blocks, self.folder, shards), schema)
         # Dealing the reads out by block spreads a wide range over many tasks, and reads each block once.
         by_block = blocks.repartition(shuffle_partitions(self.spark), "shard", "offset")
-        return map_rows(by_block.sortWithinPartitions("shard", "offset"), partial(_search_blocks, self.folder), CAPTURES)
+        in_order = by_block.sortWithinPartitions("shard", "offset")
+        return map_rows(in_order, partial(_search_blocks, self.folder), CAPTURES)
 
 
 def _write_shard(folder: str, block_lines: int, captures: Iterator[dict]) -> Iterator[dict]:

@@ -56,7 +56,8 @@ def test_wording_that_all_items_share_is_no_leak_unless_it_is_the_whole_item(spa
     rng = random.Random(4)
     template, repeated = " ".join(words(rng, 15)), " ".join(words(rng, 15))
     items = [f"{template} {' '.join(words(rng, 10))}" for _ in range(30)] + [repeated] * 30
-    leaks = find_leaks(documents(spark, enumerate([template, items[7], repeated])), documents(spark, enumerate(items), ITEMS))
+    corpus = documents(spark, enumerate([template, items[7], repeated]))
+    leaks = find_leaks(corpus, documents(spark, enumerate(items), ITEMS))
     assert_rows(leaks.select("doc_id", "item_id"), [(1, 7), *((2, item_id) for item_id in range(30, 60))])
 
 
@@ -82,6 +83,7 @@ def test_the_query_flags_the_documents_that_share_thirteen_words_with_an_item(sp
         return set(zip(*(found[shift:] for shift in range(13))))
 
     known = set().union(*(runs_of(text) for (text,) in table_rows(data_dir, "benchmark", "text")))
-    expected = [(doc_id, bool(known & runs_of(text))) for doc_id, text in table_rows(data_dir, "documents", "doc_id", "text")]
+    texts = table_rows(data_dir, "documents", "doc_id", "text")
+    expected = [(doc_id, bool(known & runs_of(text))) for doc_id, text in texts]
     assert any(leaked for _, leaked in expected)
     assert_rows(queries.contamination(spark, data_dir).select("doc_id", "contaminated"), expected)

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from factorloom.llm import queries
+from factorloom.llm.__main__ import main
 from factorloom.llm.neighbours import Shard, build_index, search
 from tests.builders import INF, NAN
 from tests.compare import assert_rows
@@ -62,13 +62,15 @@ def test_estimates_are_unbiased_keep_their_bound_and_spare_most_reranking(index)
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [NAN, 1.0], [-INF, 1.0]]
     usable = [(-20, [1.0, 0.0]), (1, [2.0]), (2, [2.0, 0.0, 5.0]), *[(3, [-1.0, 0.0])] * 2, (4, [2.0**127, 1.0])]
-    rows = documents(spark, [*((20 * n, vector) for n, vector in enumerate(unusable)), *usable, (None, [9.0])], EMBEDDINGS)
+    asking = [(20 * number, vector) for number, vector in enumerate(unusable)]
+    rows = documents(spark, [*asking, *usable, (None, [9.0])], EMBEDDINGS)
     expected = [(-20, 1, 4, 2.0**127), (-20, 2, 1, 2.0), (-20, 3, 2, 2.0), (-20, 4, 3, -1.0)]
     assert_rows(search(build_index(rows), rows.where("vec_id % 20 = 0")), expected)
     nothing = documents(spark, [], EMBEDDINGS)
     assert search(build_index(nothing), rows).isEmpty() and search(build_index(rows), nothing).isEmpty()
 
 
-def test_the_recall_of_the_query(spark, data_dir):
+def test_the_recall_of_the_query_as_run_from_the_command_line(spark, data_dir, tmp_path):
+    main(["nearest_neighbours", "--data-dir", data_dir, "--output", str(tmp_path / "found")])
     exact = search_all(table_rows(data_dir, "embeddings", "vec_id", "embedding"))
-    assert recall(queries.nearest_neighbours(spark, data_dir).collect(), exact) > 0.99
+    assert recall(spark.read.parquet(str(tmp_path / "found")).collect(), exact) > 0.99

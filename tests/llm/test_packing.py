@@ -70,7 +70,8 @@ def test_each_piece_takes_the_tightest_gap_whatever_the_partitions(spark, reques
 
 def test_odd_documents_come_back_from_their_sequences(spark):
     rows = [(1, None), (2, ""), (3, "a " * 15), (4, "a " * 16), (None, "no id"), *[(5, "twice")] * 2, (6, "x, y" * 999)]
-    pieces, expected = cut_pieces(documents(spark, rows), TokenizerFile.read(PACKING_TOKENIZER), 16), plain_pieces(rows, 16)
+    pieces = cut_pieces(documents(spark, rows), TokenizerFile.read(PACKING_TOKENIZER), 16)
+    expected = plain_pieces(rows, 16)
     assert_rows(pieces, expected)
     unpacked = [
         (doc_id, row.ids[4 * start : 4 * end])

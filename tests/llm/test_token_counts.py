@@ -70,5 +70,6 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, at_any_s
 
 
 def test_the_query_counts_as_the_library_does(spark, data_dir):
-    counts = [(n, len(text.encode()), len(library(NAMES[0])(text))) for n, text in table_rows(data_dir, "documents", "doc_id", "text")]
+    texts = table_rows(data_dir, "documents", "doc_id", "text")
+    counts = [(doc_id, len(text.encode()), len(library(NAMES[0])(text))) for doc_id, text in texts]
     assert_rows(queries.token_counts(spark, data_dir), [(*row, row[2] > 4096) for row in counts])

@@ -76,7 +76,8 @@ def test_a_bounded_sample_gives_the_same_model_whatever_the_layout(corpus):
 
 
 def test_the_query_finds_held_out_toxic_documents(spark, data_dir):
-    labels, rows = dict(table_rows(data_dir, "labels", "doc_id", "toxic")), queries.toxicity_scores(spark, data_dir).collect()
+    labels = dict(table_rows(data_dir, "labels", "doc_id", "toxic"))
+    rows = queries.toxicity_scores(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     outcomes = [(labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels]
