@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -12,6 +13,8 @@ from factorloom.sources.tables import ParquetTable
 
 pytest.register_assert_rewrite("tests.compare")
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -79,3 +82,21 @@ def new_table(spark, tmp_path):
         return ParquetTable(spark, str(tmp_path / name), schema, date_column, partitioned=partitioned)
 
     return make
+
+
+@pytest.fixture
+def side_by_side(request) -> Callable[[Callable[..., None]], None]:
+    """Runs a check for all selected cases of a parametrized test at once, and gives each case its own outcome.
+
+    One small query leaves most cores idle. Streams go one after the other, as they share a callback channel.
+    """
+
+    def run(check: Callable[..., None]) -> None:
+        if _OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(4) as batches, ThreadPoolExecutor(1) as streams:
+                for case in (item for item in request.session.items if item.function is request.function):
+                    pool = streams if "[stream" in case.name else batches
+                    case.stash[_OUTCOME] = pool.submit(check, **case.callspec.params)
+        request.node.stash[_OUTCOME].result()
+
+    return run
