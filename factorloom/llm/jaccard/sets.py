@@ -135,15 +135,11 @@ def _post(chunk: pa.RecordBatch, width: int, buckets: int) -> Iterator[Columns]:
 def _count_bucket(bucket: pa.Table) -> Columns:
     """A token is named by the sum of the hashed keys of all rows that have it, whichever way they were grouped."""
     rows, postings = bucket["row"].drop_null(), bucket["postings"].drop_null()
-    shingles, holders, holding = (from_lists(column)[1] for column in postings.flatten())
-    order = np.argsort(shingles)
-    starts, entries = runs(shingles[order])
-    frequency = np.add.reduceat(holding[order], starts, dtype=np.int64)
-
-    shared = frequency > 1
-    holders, entries = holders[order[ranges(starts[shared], entries[shared])]], entries[shared]
-    sums = np.add.reduceat(np.where(holders < 0, holders.view(np.uint64), mix(holders)), offsets_of(entries)[:-1])
-    token, frequency = np.repeat((sums | _GROUP).view(np.int64), entries), np.repeat(frequency[shared], entries)
+    shingles, holders, holding = _shared_entries(*postings.flatten())
+    starts, entries = runs(shingles)
+    sums = np.add.reduceat(np.where(holders < 0, holders.view(np.uint64), mix(holders)), starts)
+    token = np.repeat((sums | _GROUP).view(np.int64), entries)
+    frequency = np.repeat(np.add.reduceat(holding, starts, dtype=np.int64), entries)
 
     order = np.lexsort((token, holders))
     firsts, weight = runs(holders[order], token[order])
@@ -155,5 +151,15 @@ def _count_bucket(bucket: pa.Table) -> Columns:
     }
 
 
+def _shared_entries(shingles: pa.ChunkedArray, holders: pa.ChunkedArray, holding: pa.ChunkedArray) -> list[np.ndarray]:
+    """The postings of the shingles that more than one row has, by shingle. They are a small part of all."""
+    order = np.argsort(from_lists(shingles)[1])
+    repeated = np.diff(from_lists(shingles)[1][order]) == 0
+    shared = from_lists(holding)[1][order] > 1
+    shared[:-1] |= repeated
+    shared[1:] |= repeated
+    return [from_lists(column)[1][order[shared]] for column in (shingles, holders, holding)]
+
+
 def _struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -48,6 +48,8 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield from pa.table(dict(columns), arrow).to_batches()
+        # A worker outlives its task, and the next one may need the memory for NumPy instead.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 

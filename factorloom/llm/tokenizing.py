@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from importlib.metadata import version
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,9 +20,9 @@ import pyarrow.compute as pc
 # Token ids travel as little-endian unsigned 32-bit integers in a binary value.
 TOKEN_ID = np.dtype("<u4")
 
-# The most words whose ids a worker remembers, and the longest such word: about 120 MB of usual words.
-_REMEMBERED_WORDS = 650_000
-_REMEMBERED_LENGTH = 32
+# What a worker remembers of the words that it has encoded. This much holds about a million.
+_WORD_IDS = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
+_MEMORY_BYTES = 48 << 20
 # Many words in one call are twice as fast to encode as a call per word. This rare word is put between them.
 _DIVIDER = "`"
 _WORDS_PER_CALL = 200
@@ -101,7 +101,7 @@ class _WordEncoder(_TextEncoder):
 
     def __init__(self, content: bytes):
         super().__init__(content)
-        self._known: dict[str, bytes] = {}
+        self._known = _WORD_IDS.empty_table()
         self._divider = self._ids(_DIVIDER)
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._special = [token.content.encode().lower() for token in added]
@@ -113,8 +113,7 @@ class _WordEncoder(_TextEncoder):
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         split = pc.ascii_split_whitespace(pa.array(map(self._simplified, texts), pa.large_string()))
         words = split.flatten().dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        in_order = pa.array(distinct, pa.large_binary()).take(words.indices)
+        in_order = self._look_up(words.dictionary).take(words.indices)
         by_text = pa.ListArray.from_arrays(split.offsets, in_order)
         return pc.binary_join(by_text, pa.scalar(b"", in_order.type)).to_pylist()
 
@@ -132,17 +131,20 @@ class _WordEncoder(_TextEncoder):
         cuts = (np.flatnonzero(letter[:-1] & ~letter[1:] & (codes[1:] - ord("!") < 94)) + 1).tolist()
         return b" ".join([folded[start:end] for start, end in pairwise([0, *cuts, None])])
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_words([words[place] for place in places]), strict=True):
-                found[place] = ids
-                # Frequent words come early, so those that find the memory full are hardly missed.
-                if len(self._known) < _REMEMBERED_WORDS and len(words[place]) <= _REMEMBERED_LENGTH:
-                    self._known[words[place]] = ids
-        return found
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words."""
+        places = pc.index_in(self._known["word"], value_set=words)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        unknown = words.take(missing).to_numpy(zero_copy_only=False).tolist()
+        calls = (unknown[start : start + _WORDS_PER_CALL] for start in range(0, len(unknown), _WORDS_PER_CALL))
+        new = pa.table([unknown, list(chain.from_iterable(map(self._encode_words, calls)))], schema=_WORD_IDS)
+
+        ids = pa.concat_tables([self._known.filter(places.is_valid()), new])["ids"].combine_chunks()
+        # Frequent words come early, so those that find the memory full are hardly missed.
+        if unknown and self._known.nbytes + new.nbytes <= _MEMORY_BYTES:
+            self._known = pa.concat_tables([self._known, new])
+        return ids.take(np.argsort(np.concatenate([found, missing])))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         ids = self._ids("".join(f"{word} {_DIVIDER} " for word in words))

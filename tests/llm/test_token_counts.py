@@ -42,10 +42,12 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(by_word, texts):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in by_word.encode(texts)] == [*map(library(NAMES[1]), texts)]
 
 
-def test_a_worker_remembers_a_bounded_number_of_words(by_word, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 50)
-    encoder, text = tokenizing._WordEncoder(by_word.content), " ".join(map(str, range(500)))
-    assert encoder.encode([text]) == encoder.encode([text]) == by_word.encode([text]) and len(encoder._known) == 50
+def test_a_worker_remembers_words_only_up_to_its_bound(by_word, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 2000)
+    encoder = tokenizing._WordEncoder(by_word.content)
+    for text in (" ".join(map(str, range(count))) for count in range(0, 500, 25)):
+        assert encoder.encode([text]) == [np.array(library(NAMES[1])(text), "<u4").tobytes()]
+    assert 1000 < encoder._known.nbytes <= 2000
 
 
 def test_odd_rows_with_every_tokenizer_in_one_cache(spark, tmp_path):
