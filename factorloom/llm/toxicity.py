@@ -163,7 +163,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
 
 def _softplus(log_odds: np.ndarray | float) -> np.ndarray:
     """The hazard -log(1 - p) of an event with these log-odds. Under noisy-or, hazards add up."""
-    return np.logaddexp(0, log_odds)
+    return np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
 
 
 def _count_features(chunk: pa.RecordBatch) -> Columns:
@@ -251,4 +251,4 @@ def _fit(bags: _Bags, feature_count: int, settings: ToxicitySettings) -> tuple[n
 
 
 def _sigmoid(log_odds: np.ndarray | float) -> np.ndarray:
-    return np.exp(-_softplus(-log_odds))
+    return 1 / (1 + np.exp(-log_odds))
