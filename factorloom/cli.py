@@ -157,7 +157,7 @@ _COMMANDS = {
     ingest: f"--downloads --symbols --as-of {_STORAGE}",
     rebuild_features: f"{_STORAGE} --score-newest",
     publish_signals: f"{_STORAGE} --top-n --models",
-    import_history: f"--source --format {_STORAGE}",
+    import_history: f"--source --format --refused {_STORAGE}",
     catch_up: "--downloads --symbols --warehouse --unpartitioned",
     backfill: "--source --symbols --warehouse --unpartitioned",
     load_bar_files: "--source --warehouse --unpartitioned",
