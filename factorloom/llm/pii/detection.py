@@ -33,13 +33,13 @@ def train_tagger(
     """Train the tagger on ``annotated`` texts, on excerpts of ``documents`` and on ``made_up`` values.
 
     One excerpt is cut from each document, around its first digit or @ if it has one, and at most
-    ``max_excerpts`` distinct ones are drawn by their hash. No documents leave the other two sources.
+    ``max_excerpts`` of them are drawn by a hash. No documents leave the other two sources.
     """
     anchor = "ifnull(nullif(regexp_instr(text, '[0-9@]'), 0), length(text) DIV 2)"
     excerpt = f"substring(text, greatest({anchor} - {_EXCERPT_LENGTH // 3}, 1), {_EXCERPT_LENGTH}) AS excerpt"
-    excerpts = texts_of(documents).selectExpr(excerpt).distinct()
-    drawn = excerpts.orderBy(F.xxhash64("excerpt")).limit(max_excerpts).toArrow()["excerpt"].to_pylist()
-    return fit_network([*annotated, *labelled_examples(drawn, made_up, settings.seed)], settings)
+    excerpts = texts_of(documents).selectExpr("doc_id", excerpt)
+    drawn = excerpts.orderBy(F.xxhash64("doc_id", "excerpt")).limit(max_excerpts).toArrow()["excerpt"].unique()
+    return fit_network([*annotated, *labelled_examples(drawn.to_pylist(), made_up, settings.seed)], settings)
 
 
 def find_personal_data(documents: DataFrame, tagger: Network) -> DataFrame:

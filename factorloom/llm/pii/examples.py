@@ -83,6 +83,7 @@ HARMLESS_FORMS = (
 _TOP_LEVEL_DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "co.uk")
 # What may stand around a value in running text.
 _SURROUNDINGS = ((" ", " "),) * 6 + ((" ", ". "), (" ", ", "), (": ", "\n"), ("\n", " "), (" (", ") "), (" <", "> "))
+_VALUES_PER_EXAMPLE = 5
 _WORD = re.compile(r"[^\W\d_]{2,12}")
 
 
@@ -102,7 +103,7 @@ def labelled_examples(excerpts: Sequence[str], count: int, seed: int = 0) -> lis
     invented = ["".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 9))) for _ in range(500)]
     prose += [word + rng.choice(["", "", "", "", ",", ".", ".\n", rng.choice(string.punctuation)]) for word in invented]
     words = _WORD.findall(" ".join(prose))
-    examples += [_made_up_example(rng, prose, words) for _ in range(count)]
+    examples += [_made_up_example(rng, prose, words) for _ in range(count // _VALUES_PER_EXAMPLE)]
     rng.shuffle(examples)
     return examples
 
@@ -114,10 +115,14 @@ def fill_form(form: str, rng: random.Random, words: Sequence[str]) -> str:
 
 
 def _made_up_example(rng: random.Random, prose: Sequence[str], words: Sequence[str]) -> LabelledText:
-    kind = rng.choice([*PERSONAL_FORMS, "email", None, None, None, None])
-    value = fill_form(rng.choice(PERSONAL_FORMS[kind] if kind else HARMLESS_FORMS), rng, words)
-    opening, closing = rng.choice((*_SURROUNDINGS, (" ", rng.choice("!?;*#&$%") * rng.randint(1, 3) + " ")))
-    place = rng.randrange(len(prose))
-    before = " ".join(prose[max(place - rng.randint(0, 4), 0) : place]) + opening
-    text = before + value + closing + " ".join(prose[place : place + rng.randint(0, 3)])
-    return text, [Span(kind, len(before), len(before) + len(value))] if kind else []
+    """Values often follow one another closely, so that the network learns to start afresh after each."""
+    text, spans = "", []
+    for _ in range(_VALUES_PER_EXAMPLE):
+        kind = rng.choice([*PERSONAL_FORMS, "email", None, None, None])
+        value = fill_form(rng.choice(PERSONAL_FORMS[kind] if kind else HARMLESS_FORMS), rng, words)
+        opening, closing = rng.choice((*_SURROUNDINGS, (" ", rng.choice("!?;*#&$%") * rng.randint(1, 3) + " ")))
+        place = rng.randrange(len(prose))
+        text += " ".join(prose[place : place + rng.choice([1, 1, 1, 2, 4])]) + opening
+        spans += [Span(kind, len(text), len(text) + len(value))] if kind else []
+        text += value + closing
+    return text, spans

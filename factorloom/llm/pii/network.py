@@ -46,17 +46,30 @@ class Network:
         """The arrays that training changes."""
         return [self.embedding, self.recurrent, self.output, self.bias, self.transitions]
 
-    def emissions(self, windows: np.ndarray) -> np.ndarray:
-        """The score of each tag at each position, for symbols given as (position, window)."""
-        return self._forward(windows, None, None)[0]
+    def emissions(self, windows: np.ndarray, margin: int = 0) -> np.ndarray:
+        """The tag scores for symbols given as (position, window), but not of the ``margin`` at either end.
+
+        Only the current step's state is kept, so that all working arrays stay in the processor's cache.
+        """
+        (steps, batch), hidden = windows.shape, self.output.shape[2]
+        emissions = np.tile(self.bias, (steps - 2 * margin, 1, batch))
+        for weights, output, order in zip(self.recurrent, self.output, (1, -1)):
+            state, cell = np.ones((weights.shape[1], batch), weights.dtype), np.zeros((hidden, batch), weights.dtype)
+            state[:hidden] = 0
+            for step, symbols in enumerate(windows[::order][: steps - margin]):
+                self.embedding.take(symbols, axis=1, out=state[hidden:-1], mode="clip")
+                _step(weights, state, cell, state[:hidden])
+                if step >= margin:
+                    emissions[::order][step - margin] += output @ state[:hidden]
+        return emissions
 
     def loss_and_gradients(self, windows: np.ndarray, tags: np.ndarray) -> tuple[float, list[np.ndarray]]:
         """The negative log-likelihood of ``tags``, summed over the windows, and its gradient per parameter."""
-        tapes = [], []
-        emissions, states = self._forward(windows, *tapes)
-        loss, by_emission, by_transition = _crf_loss(emissions, self.transitions, tags)
+        embedded, hidden = self.embedding.take(windows, axis=1).swapaxes(0, 1), self.output.shape[2]
+        states, tapes = zip(_record(self.recurrent[0], embedded), _record(self.recurrent[1], embedded[::-1]))
+        ahead, back = (output @ own[1:, :hidden] for output, own in zip(self.output, states))
+        loss, by_emission, by_transition = _crf_loss(ahead + back[::-1] + self.bias, self.transitions, tags)
 
-        hidden = self.output.shape[2]
         by_output, by_recurrent, by_input = [], [], 0
         for direction, order in enumerate((1, -1)):
             by_score = by_emission[::order]
@@ -70,15 +83,6 @@ class Network:
         by_bias = by_emission.sum(axis=(0, 2))[:, None]
         return loss, [np.array(by_embedding), np.array(by_recurrent), np.array(by_output), by_bias, by_transition]
 
-    def _forward(self, windows: np.ndarray, *tapes: list | None) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
-        embedded, hidden = self.embedding.take(windows, axis=1).swapaxes(0, 1), self.output.shape[2]
-        ahead = _recur(self.recurrent[0], embedded, tapes[0])
-        back = _recur(self.recurrent[1], embedded[::-1], tapes[1])
-        emissions = self.output[0] @ ahead[1:, :hidden]
-        emissions += (self.output[1] @ back[1:, :hidden])[::-1]
-        emissions += self.bias
-        return emissions, (ahead, back)
-
 
 def viterbi(emissions: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The best tags of sequences whose (position, tag) scores lie end to end. Each lies between two tags 0."""
@@ -102,35 +106,38 @@ def viterbi(emissions: np.ndarray, lengths: np.ndarray, transitions: np.ndarray)
     return tags
 
 
-def _recur(weights: np.ndarray, embedded: np.ndarray, tape: list | None) -> np.ndarray:
-    """Run one LSTM. Row t of the result is what step t reads: the hidden state before it, its input and 1."""
+def _step(weights: np.ndarray, state: np.ndarray, cell: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One LSTM step: update ``cell``, write the new ``hidden`` state, and return the gates and squashed cell."""
+    gates = (weights @ state).reshape(4, *cell.shape)
+    # One tanh serves all four gates, as a sigmoid is a shifted tanh.
+    enter, keep, show, candidate = np.tanh(gates, out=gates)
+    sigmoids = gates[:3]
+    sigmoids += 1
+    sigmoids *= 0.5
+    cell *= keep
+    cell += enter * candidate
+    squashed = np.tanh(cell)
+    np.multiply(show, squashed, out=hidden)
+    return enter, keep, show, candidate, squashed
+
+
+def _record(weights: np.ndarray, embedded: np.ndarray) -> tuple[np.ndarray, list]:
+    """Run one LSTM and keep what each step read (the hidden state before it, its input and 1) and computed."""
     steps, _, batch = embedded.shape
     hidden = len(weights) // 4
-    states = np.empty((steps + 1, weights.shape[1], batch), weights.dtype)
-    states[0, :hidden], states[:-1, hidden:-1], states[:, -1] = 0, embedded, 1
+    states = np.ones((steps + 1, weights.shape[1], batch), weights.dtype)
+    states[0, :hidden], states[:-1, hidden:-1] = 0, embedded
     cell = np.zeros((hidden, batch), weights.dtype)
-    for step in range(steps):
-        gates = weights @ states[step]
-        # One tanh serves all four gates, as a sigmoid is a shifted tanh.
-        np.tanh(gates, out=gates)
-        sigmoids = gates[: 3 * hidden]
-        sigmoids += 1
-        sigmoids *= 0.5
-        enter, keep, show, candidate = gates.reshape(4, hidden, batch)
-        before, cell = cell, keep * cell
-        cell += enter * candidate
-        squashed = np.tanh(cell)
-        np.multiply(show, squashed, out=states[step + 1, :hidden])
-        if tape is not None:
-            tape.append((enter, keep, show, candidate, before, squashed))
-    return states
+    tape = [(cell.copy(), *_step(weights, states[step], cell, states[step + 1, :hidden])) for step in range(steps)]
+    return states, tape
 
 
 def _unroll(weights: np.ndarray, states: np.ndarray, tape: list, by_hidden: np.ndarray) -> tuple[np.ndarray, ...]:
     """Backpropagation through time: the gradients of one LSTM's weights and of its inputs."""
     steps, hidden, batch = by_hidden.shape
-    enter, keep, show, candidate, before, squashed = (np.array(column) for column in zip(*tape))
-    slopes = [2 * gate * (1 - gate) * partner for gate, partner in ((enter, candidate), (keep, before), (show, squashed))]
+    before, enter, keep, show, candidate, squashed = (np.array(column) for column in zip(*tape))
+    gated = (enter, candidate), (keep, before), (show, squashed)
+    slopes = [2 * gate * (1 - gate) * value for gate, value in gated]
     by_gate = np.stack([*slopes, enter * (1 - candidate**2)], axis=1)
     through_cell = show * (1 - squashed**2)
 

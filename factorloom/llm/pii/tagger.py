@@ -26,7 +26,7 @@ TAGS = 1 + 2 * len(KINDS)
 _OTHER_LETTER, _OTHER_SIGN = 128, 129
 # Each window decides on this many characters and sees the margin's more on either side.
 _STRIDE, _MARGIN = 320, 32
-_WINDOWS_AT_ONCE = 384
+_WINDOWS_AT_ONCE = 1000
 
 LabelledText = tuple[str, Sequence[Span]]
 
@@ -39,8 +39,8 @@ class TaggerSettings:
     hidden: int = 12
     window: int = 72
     batch: int = 48
-    steps: int = 500
-    rate: float = 0.03
+    steps: int = 700
+    rate: float = 0.05
     seed: int = 0
 
 
@@ -115,7 +115,7 @@ def _stitched_emissions(network: Network, texts: Sequence[str], windows: np.ndar
     for first in range(0, len(starts), _WINDOWS_AT_ONCE):
         batch = slice(first, first + _WINDOWS_AT_ONCE)
         read = symbols.take(np.arange(_STRIDE + 2 * _MARGIN)[:, None] + starts[batch])
-        emissions[:, :, batch] = network.emissions(read)[_MARGIN:-_MARGIN]
+        emissions[:, :, batch] = network.emissions(read, _MARGIN)
     return emissions
 
 

@@ -62,10 +62,22 @@ def test_gradients_equal_finite_differences():
     for parameter, gradient in zip(small.parameters(), gradients):
         for place in np.ndindex(parameter.shape):
             parameter[place] += 1e-6
-            assert (small.loss_and_gradients(windows, tags)[0] - loss) / 1e-6 == pytest.approx(gradient[place], abs=1e-4)
+            slope = (small.loss_and_gradients(windows, tags)[0] - loss) / 1e-6
+            assert slope == pytest.approx(gradient[place], abs=1e-4)
             parameter[place] -= 1e-6
 
 
+def test_tagging_uses_the_scores_that_training_does():
+    rng = np.random.default_rng(5)
+    small = Network.random(rng, 5, 3, width=2, hidden=3)
+    windows, tags = rng.integers(0, 5, (9, 1)), rng.integers(0, 3, 9)
+    scores = small.emissions(windows)[:, :, 0]
+    # An untrained network has no transition scores, so its positions are independent.
+    expected = np.log(np.exp(scores).sum(axis=1)).sum() - scores[range(9), tags].sum()
+    assert small.loss_and_gradients(windows, tags[:, None])[0] == pytest.approx(expected, rel=1e-5)
+    assert np.allclose(small.emissions(windows, margin=2)[:, :, 0], scores[2:-2])
+
+
 def test_viterbi_finds_the_best_of_all_paths():
     rng, lengths = np.random.default_rng(1), np.array([3, 1, 5, 3])
     emissions, transitions = rng.normal(size=(lengths.sum(), 3)), rng.normal(size=(3, 3))
@@ -122,7 +134,8 @@ def test_odd_rows(spark, network):
 
 def test_redaction_masks_overlapping_spans_once(spark, network):
     text = "write to ann@example.com or call +0 0000 0000 0000 or (555) 010-4477 today"
-    assert redact(documents(spark, [(1, text)]), network).first().text == "write to [EMAIL] or call [PHONE] or [PHONE] today"
+    masked = redact(documents(spark, [(1, text)]), network).first().text
+    assert masked == "write to [EMAIL] or call [PHONE] or [PHONE] today"
 
 
 def test_the_query_keeps_every_pattern_span_and_marks_nothing_in_plain_prose(spark, data_dir):
