@@ -1,12 +1,22 @@
-"""Applying an operator's verdicts to the documents."""
+"""Choosing rows: a bounded sample to fit a model on, and the documents that an operator lets pass."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factorloom.operators.lookups import as_stored_lookup
 
 
+def draw(rows: DataFrame, count: int, by: str) -> DataFrame:
+    """At most ``count`` rows: those with the smallest hashes of ``by``, whatever their layout.
+
+    A plain top list would gather ``count`` rows from every partition, so about twice that many are picked first.
+    """
+    lot = F.xxhash64(by) / 2.0**64 + 0.5
+    return rows.where(lot * rows.count() <= 2 * count).orderBy(lot, *rows.columns).limit(count)
+
+
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``documents`` whose ``doc_id`` is not in ``unwanted``. Null counts as one id."""
     ids = as_stored_lookup(unwanted.select("doc_id").distinct())

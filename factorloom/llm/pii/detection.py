@@ -7,8 +7,8 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from factorloom.llm.filtering import draw
 from factorloom.llm.pii.examples import labelled_examples
 from factorloom.llm.pii.network import Network
 from factorloom.llm.pii.patterns import KINDS, Span, digits_of, pattern_spans
@@ -38,7 +38,7 @@ def train_tagger(
     anchor = "ifnull(nullif(regexp_instr(text, '[0-9@]'), 0), length(text) DIV 2)"
     excerpt = f"substring(text, greatest({anchor} - {_EXCERPT_LENGTH // 3}, 1), {_EXCERPT_LENGTH}) AS excerpt"
     excerpts = texts_of(documents).selectExpr("doc_id", excerpt)
-    drawn = excerpts.orderBy(F.xxhash64("doc_id", "excerpt")).limit(max_excerpts).toArrow()["excerpt"].unique()
+    drawn = draw(excerpts, max_excerpts, "doc_id").toArrow()["excerpt"].unique()
     return fit_network([*annotated, *labelled_examples(drawn.to_pylist(), made_up, settings.seed)], settings)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.arrays import SortedHashes, offsets_of, owners, runs, sums
+from factorloom.llm.filtering import draw
 from factorloom.llm.optimizer import Adam
 from factorloom.llm.tasks import Columns, as_lists, from_lists, map_texts, texts_of
 from factorloom.llm.words import Words, alphanumeric_alphabet
@@ -32,6 +33,7 @@ _STEMS = (4, 5, 6, 7)
 # The length of a document whose length term is zero.
 _USUAL_WORDS = 250
 _SENTENCE_ENDS = [ord(character) for character in "\n.!?。！？"]
+_BAGS = "text_hash long, toxic boolean, log_length double, sentences long, widths array<int>, features array<int>"
 _SCORES = "doc_id long, score double, toxic boolean, offending array<struct<start: long, end: long, score: double>>"
 
 
@@ -117,7 +119,7 @@ def train_toxicity(
     marked = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
     texts = texts_of(documents)
     present = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(texts, "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_documents)
+    drawn = draw(present, settings.max_documents, "doc_id")
     examples = texts.join(broadcast_if_small(drawn, settings.max_documents), "doc_id")
     examples = materialize(examples.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
@@ -205,7 +207,7 @@ def _collect_bags(examples: DataFrame, features: SortedHashes) -> _Bags:
         starts, widths = runs(sentence)
         borders = offsets_of(sentences.counts)
         return {
-            "draw": chunk["draw"],
+            "text_hash": chunk["text_hash"],
             "toxic": chunk["toxic"],
             "log_length": sentences.log_lengths,
             "sentences": sentences.counts,
@@ -213,8 +215,8 @@ def _collect_bags(examples: DataFrame, features: SortedHashes) -> _Bags:
             "features": as_lists(np.diff(np.searchsorted(sentence, borders)), feature),
         }
 
-    schema = "draw long, toxic boolean, log_length double, sentences long, widths array<long>, features array<long>"
-    bags = map_texts(examples.withColumn("draw", F.xxhash64("text")), reduce_to_bags, schema).toArrow().sort_by("draw")
+    hashed = examples.withColumn("text_hash", F.xxhash64("text"))
+    bags = map_texts(hashed, reduce_to_bags, _BAGS).toArrow().sort_by("text_hash")
     marked, widths = from_lists(bags["widths"])
     plain = bags["sentences"].to_numpy() - marked
     toxic, log_lengths = bags["toxic"].to_numpy(), bags["log_length"].to_numpy()
