@@ -54,7 +54,7 @@ def cut_pieces(documents: DataFrame, tokenizer: TokenizerFile, capacity: int = 2
             "ids": [encoded[row][start : start + step] for row, start in cuts],
         }
 
-    return map_texts(texts_of(documents), cut, "doc_id long, piece int, ids binary", 4 << 20).selectExpr(
+    return map_texts(texts_of(documents), cut, "doc_id long, piece int, ids binary", 2 << 20).selectExpr(
         "doc_id",
         "piece",
         f"CAST(piece AS long) * {capacity} AS start",

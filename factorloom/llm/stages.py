@@ -7,6 +7,7 @@ Each is a function of ``(spark, documents, data_dir)``, where ``data_dir`` holds
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from factorloom.llm.decontamination import find_leaks
 from factorloom.llm.filtering import without_documents
 from factorloom.llm.jaccard import drop_near_duplicates
 from factorloom.llm.line_dedup import dedup_lines
+from factorloom.llm.memory import release_free_memory
 from factorloom.llm.packing import cut_pieces, pack_pieces
 from factorloom.llm.tokenizing import TokenizerFile
 from factorloom.llm.toxicity import score_toxicity, train_toxicity
@@ -42,12 +44,25 @@ def run_stages(spark: SparkSession, stages: Iterable[Stage], data_dir: str) -> D
     return documents
 
 
+def _after_tidying_up(stage: Stage) -> Stage:
+    """A stage plans dozens of jobs, so it first gives back the memory that those before it have left unused."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
+        release_free_memory(spark)
+        return stage(spark, documents, data_dir)
+
+    return run
+
+
+@_after_tidying_up
 def remove_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a model of the labels finds toxic, and any other row with such a ``doc_id``."""
     model = train_toxicity(documents, read_table(spark, data_dir, "labels"))
     return without_documents(documents, score_toxicity(documents, model).where("toxic"))
 
 
+@_after_tidying_up
 def remove_repeated_lines(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents share, and the documents that this leaves blank.
 
@@ -62,16 +77,19 @@ def remove_repeated_lines(spark: SparkSession, documents: DataFrame, data_dir: s
     return stripped.select(row.alias("row")).select("row.*")
 
 
+@_after_tidying_up
 def remove_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies."""
     return drop_near_duplicates(documents)
 
 
+@_after_tidying_up
 def remove_contaminated(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, and any other row with such a ``doc_id``."""
     return without_documents(documents, find_leaks(documents, read_table(spark, data_dir, "benchmark")))
 
 
+@_after_tidying_up
 def pack_sequences(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Tokenize the documents and return the sequence and offset of each of their pieces."""
     pieces = cut_pieces(documents, TokenizerFile.read(PACKING_TOKENIZER), SEQUENCE_LENGTH)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 import unicodedata
 from collections.abc import Sequence
@@ -20,9 +19,9 @@ import pyarrow.compute as pc
 # Token ids travel as little-endian unsigned 32-bit integers in a binary value.
 TOKEN_ID = np.dtype("<u4")
 
-# What a worker remembers of the words that it has encoded. This much holds about a million.
+# What a worker remembers of the words that it has encoded. This much holds about 700,000.
 _WORD_IDS = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
-_MEMORY_BYTES = 48 << 20
+_MEMORY_BYTES = 32 << 20
 # Many words in one call are twice as fast to encode as a call per word. This rare word is put between them.
 _DIVIDER = "`"
 _WORDS_PER_CALL = 200
@@ -60,10 +59,8 @@ class TokenizerFile:
 def _encoder(file: TokenizerFile) -> _PieceEncoder | _TextEncoder:
     if file.library == "sentencepiece":
         return _PieceEncoder(file.content)
-    marks_word_ends = json.loads(file.content)["model"].get("end_of_word_suffix")
-    if marks_word_ends and (by_word := _WordEncoder(file.content)).agrees_with_whole_texts():
-        return by_word
-    return _TextEncoder(file.content)
+    by_word = _WordEncoder(file.content)
+    return by_word if by_word.agrees_with_whole_texts() else _TextEncoder(file.content)
 
 
 class _PieceEncoder:
@@ -108,7 +105,8 @@ class _WordEncoder(_TextEncoder):
 
     def agrees_with_whole_texts(self) -> bool:
         probe = "".join(f"It{sign}S {sign * 2}é1" for sign in map(chr, range(128)))
-        return len(self._divider) == 1 and self.encode([probe]) == super().encode([probe])
+        marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
+        return marks_word_ends and len(self._divider) == 1 and self.encode([probe]) == super().encode([probe])
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         split = pc.ascii_split_whitespace(pa.array(map(self._simplified, texts), pa.large_string()))

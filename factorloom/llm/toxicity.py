@@ -185,7 +185,7 @@ def _count_features(chunk: pa.RecordBatch) -> Columns:
 
 
 def _select_features(examples: DataFrame, settings: ToxicitySettings) -> SortedHashes:
-    partial = map_texts(examples, _count_features, "feature long, toxic long, clean long, occurrences long", 1 << 21)
+    partial = map_texts(examples, _count_features, "feature long, toxic long, clean long, occurrences long", 1 << 20)
     totals = [F.sum(name).alias(name) for name in ("toxic", "clean", "occurrences")]
     # A word is likelier in a long text, so chance goes by the toxic share of the text and not of the documents.
     share = examples.selectExpr("(ifnull(sum(int(toxic) * length(text)), 0) + 1) / (ifnull(sum(length(text)), 0) + 2)")
