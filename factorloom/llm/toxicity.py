@@ -45,14 +45,15 @@ class ToxicitySettings:
     words and stems it considers the ``max_features`` that are most clearly, and by at least
     ``min_evidence`` (a log-likelihood ratio), more common in toxic ones. The fit itself runs in one
     process on at most ``max_occurrences`` occurrences of those, the weakest features yielding first.
-    ``penalty`` is the L1 cost of a unit of weight.
+    A feature's L2 penalty is ``penalty`` over its evidence, so a stem that many toxic documents share
+    is preferred to a word that a few of them hold by chance.
     """
 
     max_documents: int = 20_000
     max_features: int = 20_000
     max_occurrences: int = 2_000_000
-    min_evidence: float = 5.0
-    penalty: float = 0.3
+    min_evidence: float = 7.0
+    penalty: float = 3.0
     steps: int = 400
 
 
@@ -123,8 +124,8 @@ def train_toxicity(
     examples = texts.join(broadcast_if_small(drawn, settings.max_documents), "doc_id")
     examples = materialize(examples.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
-    features = _select_features(examples, settings)
-    weights, intercepts = _fit(_collect_bags(examples, features), len(features), settings)
+    features, evidence = _select_features(examples, settings)
+    weights, intercepts = _fit(_collect_bags(examples, features), settings.penalty / evidence, settings.steps)
     return ToxicityModel(SortedHashes(features.hashes[weights > 0]), weights[weights > 0], *intercepts.tolist())
 
 
@@ -169,22 +170,28 @@ def _softplus(log_odds: np.ndarray | float) -> np.ndarray:
 
 
 def _count_features(chunk: pa.RecordBatch) -> Columns:
-    """In how many toxic and clean documents of the chunk each feature occurs, and how often in all."""
+    """Each feature's votes from the chunk's toxic and clean documents, and how often it occurs in all.
+
+    A document has one vote, and one more each time its uses double: abuse repeats itself, a stray word doesn't.
+    """
     sentences = _Sentences(chunk["text"].to_pylist())
     positions, hashes = sentences.features()
     features, feature, occurrences = np.unique(hashes, return_inverse=True, return_counts=True)
     pairs = np.sort(feature * len(chunk) + owners(sentences.words.counts)[positions])
-    feature, document = np.divmod(pairs[runs(pairs)[0]], len(chunk))
+    firsts, uses = runs(pairs)
+    feature, document = np.divmod(pairs[firsts], len(chunk))
     toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[document]
+    votes = 1 + np.log2(uses).astype(np.int64)
     return {
         "feature": features.view(np.int64),
-        "toxic": np.bincount(feature[toxic], minlength=len(features)),
-        "clean": np.bincount(feature[~toxic], minlength=len(features)),
+        "toxic": np.bincount(feature, votes * toxic).astype(np.int64),
+        "clean": np.bincount(feature, votes * ~toxic).astype(np.int64),
         "occurrences": occurrences,
     }
 
 
-def _select_features(examples: DataFrame, settings: ToxicitySettings) -> SortedHashes:
+def _select_features(examples: DataFrame, settings: ToxicitySettings) -> tuple[SortedHashes, np.ndarray]:
+    """The features worth fitting, and the evidence for each."""
     partial = map_texts(examples, _count_features, "feature long, toxic long, clean long, occurrences long", 1 << 20)
     totals = [F.sum(name).alias(name) for name in ("toxic", "clean", "occurrences")]
     # A word is likelier in a long text, so chance goes by the toxic share of the text and not of the documents.
@@ -197,7 +204,9 @@ def _select_features(examples: DataFrame, settings: ToxicitySettings) -> SortedH
     clear = enriched.where(F.col("evidence") >= settings.min_evidence)
     best = clear.orderBy(F.desc("evidence"), "feature").limit(settings.max_features).toArrow()
     affordable = np.cumsum(best["occurrences"].to_numpy()) <= settings.max_occurrences
-    return SortedHashes(np.sort(best["feature"].to_numpy()[affordable].view(np.uint64)))
+    hashes = best["feature"].to_numpy()[affordable].view(np.uint64)
+    order = np.argsort(hashes)
+    return SortedHashes(hashes[order]), best["evidence"].to_numpy()[order]
 
 
 def _collect_bags(examples: DataFrame, features: SortedHashes) -> _Bags:
@@ -223,16 +232,16 @@ def _collect_bags(examples: DataFrame, features: SortedHashes) -> _Bags:
     return _Bags(toxic, log_lengths, plain, owners(marked), owners(widths), from_lists(bags["features"])[1])
 
 
-def _fit(bags: _Bags, feature_count: int, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
+def _fit(bags: _Bags, penalties: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
     """Maximise the likelihood of the document labels; return the weights, and bias, length weight and leak.
 
     Weights stay at or above zero, as no word excuses another.
     """
     prior = np.array([-9.0, 0.0, -4.0])
-    weights, intercepts = np.zeros(feature_count), prior.copy()
+    weights, intercepts = np.zeros(len(penalties)), prior.copy()
     optimizer = Adam([weights, intercepts])
     document, count = bags.document_of_sentence, len(bags.toxic)
-    for step in range(settings.steps):
+    for step in range(steps):
         bias, length_weight, leak = intercepts
         plain = bias + length_weight * bags.log_lengths
         log_odds = plain[document] + np.bincount(bags.sentence_of_occurrence, weights[bags.feature_of_occurrence])
@@ -241,13 +250,13 @@ def _fit(bags: _Bags, feature_count: int, settings: ToxicitySettings) -> tuple[n
 
         by_hazard = np.where(bags.toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_log_odds = by_hazard[document] * _sigmoid(log_odds)
-        by_weight = np.bincount(bags.feature_of_occurrence, by_log_odds[bags.sentence_of_occurrence], feature_count)
+        by_weight = np.bincount(bags.feature_of_occurrence, by_log_odds[bags.sentence_of_occurrence], len(weights))
         by_plain = np.bincount(document, by_log_odds, count) + by_hazard * bags.plain_sentences * _sigmoid(plain)
         by_intercept = np.array([by_plain.sum(), by_plain @ bags.log_lengths, by_hazard.sum() * _sigmoid(leak)])
 
         # Near zero a weight hardly changes any score, so the full penalty would keep all of them there.
-        penalty = settings.penalty * min(1, 4 * step / settings.steps) ** 3
-        optimizer.step([by_weight + penalty, by_intercept + intercepts - prior], rate=0.3 * (1 - step / settings.steps))
+        shrinkage = penalties * weights * min(1, 4 * step / steps) ** 3
+        optimizer.step([by_weight + shrinkage, by_intercept + intercepts - prior], rate=0.3 * (1 - step / steps))
         np.maximum(weights, 0, out=weights)
     return weights, intercepts
 

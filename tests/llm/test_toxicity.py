@@ -81,4 +81,5 @@ def test_the_query_finds_held_out_toxic_documents(spark, data_dir):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     outcomes = [(labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels]
-    assert outcomes.count((1, 1)) > max(outcomes.count((1, 0)), 2 * outcomes.count((0, 1)))
+    caught, missed, wronged = (outcomes.count(outcome) for outcome in ((1, 1), (1, 0), (0, 1)))
+    assert caught / (caught + missed) >= 0.9 and caught / (caught + wronged) >= 0.8
