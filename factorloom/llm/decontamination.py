@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from factorloom.llm.arrays import SortedHashes, offsets_of, owners, ranges, runs, slices_within, sums, window_hashes
 from factorloom.llm.tasks import Columns, clean_text, map_batches, map_texts, text_chunks, texts_of
 from factorloom.llm.words import Words, alphanumeric_alphabet
+from factorloom.session import materialize
 
 # Alignment points for an equal word, a replaced word, and a missing or inserted word.
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -37,13 +38,17 @@ class LeakSettings:
     """What counts as a leak.
 
     Seeds are the n-grams of ``seed_words`` words whose chance at any one place is at most
-    ``seed_chance``, and in any case the rarer half of each item's. An n-gram that the benchmark has more
-    than ``template_repeats`` times is wording common to its items, and serves only those with nothing else.
+    ``seed_chance``, and in any case the rarer half of each item's, however many items share them.
 
     An alignment's similarity is its points as a share of those of an exact copy. It is a leak if that
     is at least ``min_similarity`` and it is worth ``min_words`` equal words (or the whole of a shorter
     item), or if it is worth ``sure_words`` equal words however long the item is.
 
+    Wording is shared if more than ``template_repeats`` items of the whole benchmark have its n-grams.
+    Shared stretches of up to ``template_words`` words are an item's template, provided that they make up
+    at most ``template_share`` of it and it has ``min_words`` unshared words. A copy of the template alone
+    is no leak. All other shared wording, such as a passage with many questions, counts in full.
+
     About ``block_bytes`` of items are broadcast at a time; a larger benchmark takes several passes.
     """
 
@@ -54,6 +59,8 @@ class LeakSettings:
     min_words: int = 6
     sure_words: int = 13
     block_bytes: int = 16 << 20
+    template_words: int = 25
+    template_share: float = 2 / 3
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
@@ -69,8 +76,18 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
     items = benchmark.select(F.col("item_id").cast("long"), clean_text().alias("text")).distinct()
     total_bytes = items.selectExpr("ifnull(sum(octet_length(text) + 8), 0)").first()[0]
     blocks = max(1, math.ceil(total_bytes / settings.block_bytes))
-    in_block = (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) for block in range(blocks))
-    return reduce(DataFrame.unionByName, (_find_block(texts, block.toArrow(), settings) for block in in_block))
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    shared = _shared_ngrams(items, settings)
+    if blocks > 1:
+        shared = materialize(shared)
+
+    def find(block: int) -> DataFrame:
+        ngrams = shared.where(F.array_contains("blocks", block)).select("ngram").toArrow()["ngram"]
+        known = SortedHashes(np.sort(ngrams.to_numpy().view(np.uint64)))
+        own = items.where(F.col("block") == block).toArrow()
+        return _find_block(texts, _Items(own, known, texts, settings), settings)
+
+    return reduce(DataFrame.unionByName, map(find, range(blocks)))
 
 
 def flag_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -116,9 +133,9 @@ def align(
 
 
 class _Items:
-    """A block of benchmark items as word hashes, longest first, with an index of their seeds."""
+    """A block of benchmark items as word hashes, longest first, with their templates and an index of their seeds."""
 
-    def __init__(self, block: pa.Table, texts: DataFrame, settings: LeakSettings):
+    def __init__(self, block: pa.Table, shared_ngrams: SortedHashes, texts: DataFrame, settings: LeakSettings):
         words = Words(block["text"].to_pylist(), alphanumeric_alphabet())
         order = np.argsort(-words.counts, kind="stable")
         self.ids, self.lengths = block["item_id"].take(order), words.counts[order]
@@ -126,34 +143,63 @@ class _Items:
         self.words = words.hashes()[ranges(words.offsets[order], self.lengths)]
 
         ngrams = window_hashes(self.words, settings.seed_words)
-        seeds = self._rare_ngrams(ngrams, np.log(_corpus_frequencies(texts, self.words)), settings)
+        places = ranges(self.offsets[:-1], np.maximum(self.lengths - settings.seed_words + 1, 0))
+        shared = np.zeros(len(self.words), bool)
+        shared[places[shared_ngrams.find(ngrams[places])[0]]] = True
+        self._template = self._template_words(shared, settings)
+
+        log_frequencies = np.log(_corpus_frequencies(texts, self.words))
+        # Shared wording may be an item's rarer half, and what the item has to itself needs seeds too.
+        seeds = np.union1d(*(self._rare(of, log_frequencies, settings) for of in (places, places[~shared[places]])))
         hashes = ngrams[seeds]
         by_hash = np.argsort(hashes)
-        self._seed_places = seeds[by_hash]
+        self._seed_places, self._telling = seeds[by_hash], ~(shared & self._template)
         self._seed_starts, self._seed_counts = runs(hashes[by_hash])
         self._seeds = SortedHashes(hashes[by_hash][self._seed_starts])
 
-    def _rare_ngrams(self, ngrams: np.ndarray, log_frequencies: np.ndarray, settings: LeakSettings) -> np.ndarray:
-        counts = np.maximum(self.lengths - settings.seed_words + 1, 0)
-        places, item = ranges(self.offsets[:-1], counts), owners(counts)
-        _, which, repeats = np.unique(ngrams[places], return_inverse=True, return_counts=True)
-        usable = repeats[which] <= settings.template_repeats
-        usable |= sums(usable, counts)[item] == 0
-        places, item, counts = places[usable], item[usable], sums(usable, counts)
-
+    def _template_words(self, shared_starts: np.ndarray, settings: LeakSettings) -> np.ndarray:
+        """Whether each word is part of its item's template, given the words at which shared n-grams start."""
+        shared = np.logical_or.reduce([np.roll(shared_starts, shift) for shift in range(settings.seed_words)])
+        stretches = runs(owners(self.lengths), shared)[1]
+        brief = shared & np.repeat(stretches <= settings.template_words, stretches)
+        framed = sums(brief, self.lengths) <= settings.template_share * self.lengths
+        framed &= sums(~shared, self.lengths) >= settings.min_words
+        return brief & np.repeat(framed, self.lengths)
+
+    def _rare(self, places: np.ndarray, log_frequencies: np.ndarray, settings: LeakSettings) -> np.ndarray:
+        item = np.searchsorted(self.offsets, places, "right") - 1
+        counts = np.bincount(item, minlength=len(self.lengths))
         log_chance = sum(log_frequencies[places + shift] for shift in range(settings.seed_words))
         median = log_chance[np.lexsort((log_chance, item))][(offsets_of(counts)[:-1] + counts // 2)[item]]
         return places[log_chance <= np.maximum(median, math.log(settings.seed_chance))]
 
-    def passages(self, words: Words, hashes: np.ndarray, seed_words: int) -> tuple[np.ndarray, ...]:
-        """Item, first word and length of the passages around seeds, by item. Overlapping ones are merged."""
+    def passages(self, words: Words, hashes: np.ndarray, seed_words: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """The passages around seeds, by item, for a few whole texts at a time. Overlapping ones are merged.
+
+        Each has its item, its first word, its length, and whether it holds a seed beyond the item's template.
+        """
         found, seed = self._seeds.find(window_hashes(hashes, seed_words))
         inside = words.text_of(found) == words.text_of(found + seed_words - 1)
         found, seed = found[inside], seed[inside]
-        merged = np.zeros((3, 0), np.int64)
-        for hits in slices_within(self._seed_counts[seed], _CELLS):
-            merged = _merge_overlaps(*np.hstack([merged, self._around(words, found[hits], seed[hits])]))
-        return merged[0], merged[1], merged[2] - merged[1]
+        borders, counts = np.searchsorted(found, words.offsets), self._seed_counts[seed]
+        for texts in slices_within(sums(counts, np.diff(borders)), _CELLS):
+            own, merged = slice(borders[texts.start], borders[texts.stop]), np.zeros((4, 0), np.int64)
+            for hits in slices_within(counts[own], _CELLS):
+                merged = _merge_overlaps(*np.hstack([merged, self._around(words, found[own][hits], seed[own][hits])]))
+            yield merged[0], merged[1], merged[2] - merged[1], merged[3] > 0
+
+    def aligned(
+        self, item: np.ndarray, hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, template_only: bool = False
+    ) -> np.ndarray:
+        """The result of ``align`` for these items, or for their templates alone, and passages of ``hashes``."""
+        aligned = np.zeros((3, len(item)), np.int64)
+        for part in slices_within(np.maximum(lengths, self.lengths[item]), _CELLS):
+            item_lengths = self.lengths[item[part]]
+            places = ranges(self.offsets[item[part]], item_lengths)
+            item_words = self.words[places] * self._template[places] if template_only else self.words[places]
+            passage_words = hashes[ranges(starts[part], lengths[part])]
+            aligned[:, part] = align(item_words, item_lengths, passage_words, lengths[part])
+        return aligned
 
     def _around(self, words: Words, found: np.ndarray, seed: np.ndarray) -> np.ndarray:
         places = self._seed_places[ranges(self._seed_starts[seed], self._seed_counts[seed])]
@@ -163,16 +209,33 @@ class _Items:
         stretch = 1 + MATCH // -GAP
         starts = np.maximum(found - (places - self.offsets[item]) * stretch, words.offsets[text])
         ends = np.minimum(found + (self.offsets[item + 1] - places) * stretch, words.offsets[text + 1])
-        return np.array([item, starts, ends])
+        return np.array([item, starts, ends, self._telling[places]])
 
 
-def _merge_overlaps(item: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _merge_overlaps(item: np.ndarray, starts: np.ndarray, ends: np.ndarray, telling: np.ndarray) -> np.ndarray:
     order = np.lexsort((starts, item))
-    item, starts, ends = item[order], starts[order], ends[order]
+    item, starts, ends, telling = item[order], starts[order], ends[order], telling[order]
     apart = item * ends.max()
     covered = np.maximum.accumulate(np.concatenate([[0], ends + apart]))[:-1]
     firsts = np.flatnonzero(starts + apart >= covered)
-    return np.array([item[firsts], starts[firsts], np.maximum.reduceat(ends, firsts)])
+    return np.array([item[firsts], starts[firsts], *np.maximum.reduceat([ends, telling], firsts, axis=1)])
+
+
+def _shared_ngrams(items: DataFrame, settings: LeakSettings) -> DataFrame:
+    """Each ``ngram`` that more than ``template_repeats`` items have, and the ``blocks`` of those items."""
+
+    def count(chunk: pa.RecordBatch) -> Columns:
+        words = Words(chunk["text"].to_pylist(), alphanumeric_alphabet())
+        counts = np.maximum(words.counts - settings.seed_words + 1, 0)
+        ngrams = window_hashes(words.hashes(), settings.seed_words)[ranges(words.offsets[:-1], counts)]
+        item = owners(counts)
+        order = np.lexsort((ngrams, item))
+        distinct = order[runs(item[order], ngrams[order])[0]]
+        return {"ngram": ngrams[distinct].view(np.int64), "block": chunk["block"].take(item[distinct])}
+
+    held = map_texts(items, count, "ngram long, block long").groupBy("ngram")
+    counted = held.agg(F.count("*").alias("items"), F.collect_set("block").alias("blocks"))
+    return counted.where(F.col("items") > settings.template_repeats)
 
 
 def _corpus_frequencies(texts: DataFrame, wanted: np.ndarray) -> np.ndarray:
@@ -196,34 +259,42 @@ def _corpus_frequencies(texts: DataFrame, wanted: np.ndarray) -> np.ndarray:
     return (counts / counts.sum())[which]
 
 
-def _find_block(texts: DataFrame, block: pa.Table, settings: LeakSettings) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(_Items(block, texts, settings))
-
-    def find(chunk: pa.RecordBatch) -> Columns:
-        items = shared.value
-        words = Words(chunk["text"].to_pylist(), alphanumeric_alphabet())
-        hashes = words.hashes()
-        item, starts, lengths = items.passages(words, hashes, settings.seed_words)
+def _best_copies(items: _Items, words: Words, settings: LeakSettings) -> Iterator[np.ndarray]:
+    """Item, points, and first and last word of the best copy of each item in each text."""
+    hashes = words.hashes()
+    for item, starts, lengths, telling in items.passages(words, hashes, settings.seed_words):
+        points, first, last = items.aligned(item, hashes, starts, lengths)
         item_lengths, text = items.lengths[item], words.text_of(starts)
+        needed = np.maximum(settings.min_similarity * item_lengths, np.minimum(settings.min_words, item_lengths))
+        leaked = points >= MATCH * np.minimum(needed, settings.sure_words)
 
-        points, first, last = aligned = np.zeros((3, len(item)), np.int64)
-        for part in slices_within(lengths, _CELLS):
-            item_words = items.words[ranges(items.offsets[item[part]], item_lengths[part])]
-            passage_words = hashes[ranges(starts[part], lengths[part])]
-            aligned[:, part] = align(item_words, item_lengths[part], passage_words, lengths[part])
+        # Where only the template led to a passage, the rest of the item must add more than one chance word.
+        doubtful = np.flatnonzero(leaked & ~telling)
+        template = items.aligned(item[doubtful], hashes, starts[doubtful], lengths[doubtful], template_only=True)
+        leaked[doubtful] = points[doubtful] > template[0] + MATCH
 
-        needed = np.maximum(settings.min_similarity * item_lengths, np.minimum(settings.min_words, item_lengths))
         order = np.lexsort((starts, -points, text, item))
+        order = order[leaked[order]]
         best = order[runs(item[order], text[order])[0]]
-        leaks = best[points[best] >= MATCH * np.minimum(needed[best], settings.sure_words)]
-        start, end = words.spans((starts + first)[leaks], (starts + last)[leaks])
-        return {
-            "doc_id": chunk["doc_id"].take(text[leaks]),
-            "item_id": items.ids.take(item[leaks]),
-            "points": points[leaks],
-            "similarity": points[leaks] / (MATCH * item_lengths[leaks]),
-            "start": start,
-            "end": end,
-        }
-
-    return map_texts(texts, find, _LEAKS)
+        yield np.array([item, points, starts + first, starts + last])[:, best]
+
+
+def _find_block(texts: DataFrame, block: _Items, settings: LeakSettings) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(block)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        items = shared.value
+        for chunk in text_chunks(batches, 1 << 19):
+            words = Words(chunk["text"].to_pylist(), alphanumeric_alphabet())
+            for item, points, first, last in _best_copies(items, words, settings):
+                start, end = words.spans(first, last)
+                yield {
+                    "doc_id": chunk["doc_id"].take(words.text_of(first)),
+                    "item_id": items.ids.take(item),
+                    "points": points,
+                    "similarity": points / (MATCH * items.lengths[item]),
+                    "start": start,
+                    "end": end,
+                }
+
+    return map_batches(texts, find, _LEAKS)

@@ -61,6 +61,32 @@ def test_wording_that_all_items_share_is_no_leak_unless_it_is_the_whole_item(spa
     assert_rows(leaks.select("doc_id", "item_id"), [(1, 7), *((2, item_id) for item_id in range(30, 60))])
 
 
+def test_a_passage_is_found_however_many_items_share_it(spark):
+    rng = random.Random(5)
+    passage, before, after = words(rng, 200), words(rng, 10), words(rng, 10)
+    questions = [passage + words(rng, 10) for _ in range(21)]
+    variants = [[*before, str(number), *after] for number in range(30)]
+    texts = [passage, passage[50:63], [*before, "99", *after], passage[:5], words(rng, 5000)]
+    benchmark = documents(spark, enumerate(map(" ".join, questions + variants)), ITEMS)
+    leaks = find_leaks(documents(spark, enumerate(map(" ".join, texts))), benchmark)
+    assert_rows(
+        leaks.select("doc_id", "item_id", "points"),
+        [(doc_id, item_id, MATCH * copied) for doc_id, copied in enumerate([200, 13]) for item_id in range(21)]
+        + [(2, item_id, 20 * MATCH + MISMATCH) for item_id in range(21, 51)],
+    )
+
+
+def test_templates_are_judged_after_alignment_and_over_all_blocks(spark):
+    rng = random.Random(6)
+    template = words(rng, 15)
+    items = [template + words(rng, 10) for _ in range(30)]
+    reworded = template + ["other" if place % 3 == 0 else word for place, word in enumerate(items[7][15:])]
+    corpus = documents(spark, enumerate(map(" ".join, [template, reworded])))
+    benchmark = documents(spark, enumerate(map(" ".join, items)), ITEMS)
+    for settings in (LeakSettings(), LeakSettings(block_bytes=2000)):
+        assert_rows(find_leaks(corpus, benchmark, settings).select("doc_id", "item_id"), [(1, 7)])
+
+
 def test_odd_rows(spark):
     rng = random.Random(3)
     item, padding = " ".join(words(rng, 10)), " ".join(words(rng, 200_000))
