@@ -11,27 +11,32 @@ the length of its document, since a long text holds some doubtful words by chanc
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.arrays import SortedHashes, offsets_of, owners, runs, sums
+from factorloom.llm.arrays import SortedHashes, offsets_of, owners, runs, slices_within, sums
 from factorloom.llm.filtering import draw
 from factorloom.llm.optimizer import Adam
-from factorloom.llm.tasks import Columns, as_lists, from_lists, map_texts, texts_of
+from factorloom.llm.tasks import Columns, as_lists, from_lists, map_batches, map_texts, texts_of
 from factorloom.llm.words import Words, alphanumeric_alphabet
 from factorloom.operators.lookups import broadcast_if_small
-from factorloom.session import materialize
+from factorloom.session import cached, materialize
 
 # Stems of these lengths let the model know unseen forms of a word.
 _STEMS = (4, 5, 6, 7)
 # The length of a document whose length term is zero.
 _USUAL_WORDS = 250
+# Chance is tabulated at this many counts for each doubling of a feature's occurrences.
+_CHANCE_STEPS = 8
 _SENTENCE_ENDS = [ord(character) for character in "\n.!?。！？"]
 _BAGS = "text_hash long, toxic boolean, log_length double, sentences long, widths array<int>, features array<int>"
 _SCORES = "doc_id long, score double, toxic boolean, offending array<struct<start: long, end: long, score: double>>"
@@ -43,8 +48,8 @@ class ToxicitySettings:
 
     It learns from at most ``max_documents`` labelled documents, drawn by a hash of their id. Of their
     words and stems it considers the ``max_features`` that are most clearly, and by at least
-    ``min_evidence`` (a log-likelihood ratio), more common in toxic ones. The fit itself runs in one
-    process on at most ``max_occurrences`` occurrences of those, the weakest features yielding first.
+    ``min_evidence`` (a log-likelihood ratio), more common in toxic ones. Up to ``max_occurrences``
+    occurrences of those are fitted in one process. With more, Spark sums the same gradients, one job per step.
     A feature's L2 penalty is ``penalty`` over its evidence, so a stem that many toxic documents share
     is preferred to a word that a few of them hold by chance.
     """
@@ -124,8 +129,17 @@ def train_toxicity(
     examples = texts.join(broadcast_if_small(drawn, settings.max_documents), "doc_id")
     examples = materialize(examples.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
-    features, evidence = _select_features(examples, settings)
-    weights, intercepts = _fit(_collect_bags(examples, features), settings.penalty / evidence, settings.steps)
+    features, evidence, occurrences = _select_features(examples, settings)
+    bags, penalties = _reduce_to_bags(examples, features), settings.penalty / evidence
+    if occurrences <= settings.max_occurrences:
+        gathered = _unpack_bags(bags.toArrow().sort_by("text_hash"))
+        weights, intercepts = _fit(partial(_gradient, gathered), penalties, settings.steps)
+    else:
+        tasks = math.ceil(occurrences / settings.max_occurrences)
+        dealt = bags.repartition(min(tasks, bags.sparkSession.sparkContext.defaultParallelism), "text_hash")
+        with cached(dealt.sortWithinPartitions("text_hash")) as spread:
+            gradient = partial(_summed_gradient, spread, settings.max_occurrences)
+            weights, intercepts = _fit(gradient, penalties, settings.steps)
     return ToxicityModel(SortedHashes(features.hashes[weights > 0]), weights[weights > 0], *intercepts.tolist())
 
 
@@ -190,26 +204,53 @@ def _count_features(chunk: pa.RecordBatch) -> Columns:
     }
 
 
-def _select_features(examples: DataFrame, settings: ToxicitySettings) -> tuple[SortedHashes, np.ndarray]:
-    """The features worth fitting, and the evidence for each."""
-    partial = map_texts(examples, _count_features, "feature long, toxic long, clean long, occurrences long", 1 << 20)
+def _expected_votes(mean_uses: np.ndarray) -> np.ndarray:
+    """The mean votes of a document whose uses of a feature are Poisson-distributed with these means."""
+    means, uses = np.geomspace(0.01, 64, 200), np.arange(1, 200)
+    probabilities = np.exp(np.log(means)[:, None] * uses - means[:, None] - np.cumsum(np.log(uses)))
+    votes = probabilities @ (1 + np.floor(np.log2(uses)))
+    return np.interp(mean_uses, [0, *means], [0, *votes]) + np.log2(np.maximum(mean_uses / means[-1], 1))
+
+
+def _by_chance(examples: DataFrame) -> dict[str, Column]:
+    """What the votes for a feature look like if its ``occurrences`` fall anywhere in the text.
+
+    ``chance`` is their toxic share: that of the text for a rare word, and nearer to that of the documents
+    for a common one, whose votes hardly grow with length. ``together`` is how many votes a document that
+    has the feature casts on average; they are one observation and not several.
+    """
+    sizes = examples.groupBy("toxic", F.length("text").alias("length")).count().toArrow()
+    sizes = sizes.sort_by([("toxic", "ascending"), ("length", "ascending")])
+    toxic, lengths, counts = (column.to_numpy() for column in sizes.columns)
+    total, tables = int(lengths @ counts) + 2, {"chance": [], "together": []}
+    for step in range(total.bit_length() * _CHANCE_STEPS + 1):
+        per_character = 2 ** (step / _CHANCE_STEPS) / total
+        votes, voters = counts * _expected_votes(lengths * per_character), counts @ -np.expm1(-lengths * per_character)
+        expected = votes.sum() + 2 * per_character
+        tables["chance"].append((votes[toxic].sum() + per_character) / expected)
+        tables["together"].append(expected / (voters + 2 * per_character))
+    place = F.round(F.log2("occurrences") * _CHANCE_STEPS).cast("int")
+    return {name: F.lit(np.array(table))[place] for name, table in tables.items()}
+
+
+def _select_features(examples: DataFrame, settings: ToxicitySettings) -> tuple[SortedHashes, np.ndarray, int]:
+    """The features worth fitting, the evidence for each, and the total of their occurrences."""
+    counted = map_texts(examples, _count_features, "feature long, toxic long, clean long, occurrences long", 1 << 20)
     totals = [F.sum(name).alias(name) for name in ("toxic", "clean", "occurrences")]
-    # A word is likelier in a long text, so chance goes by the toxic share of the text and not of the documents.
-    share = examples.selectExpr("(ifnull(sum(int(toxic) * length(text)), 0) + 1) / (ifnull(sum(length(text)), 0) + 2)")
-    chance, rate = share.first()[0], F.expr("toxic / (toxic + clean)")
+    votes = counted.groupBy("feature").agg(*totals).withColumns(_by_chance(examples))
+    chance, rate = F.col("chance"), F.expr("toxic / (toxic + clean)")
     from_clean = F.coalesce(F.col("clean") * F.log((1 - rate) / (1 - chance)), F.lit(0))
-    evidence = (F.col("toxic") * F.log(rate / chance) + from_clean).alias("evidence")
+    evidence = ((F.col("toxic") * F.log(rate / chance) + from_clean) / F.col("together")).alias("evidence")
 
-    enriched = partial.groupBy("feature").agg(*totals).where(rate > chance).select("feature", "occurrences", evidence)
+    enriched = votes.where(rate > chance).select("feature", "occurrences", evidence)
     clear = enriched.where(F.col("evidence") >= settings.min_evidence)
     best = clear.orderBy(F.desc("evidence"), "feature").limit(settings.max_features).toArrow()
-    affordable = np.cumsum(best["occurrences"].to_numpy()) <= settings.max_occurrences
-    hashes = best["feature"].to_numpy()[affordable].view(np.uint64)
+    hashes = best["feature"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    return SortedHashes(hashes[order]), best["evidence"].to_numpy()[order]
+    return SortedHashes(hashes[order]), best["evidence"].to_numpy()[order], int(best["occurrences"].to_numpy().sum())
 
 
-def _collect_bags(examples: DataFrame, features: SortedHashes) -> _Bags:
+def _reduce_to_bags(examples: DataFrame, features: SortedHashes) -> DataFrame:
     def reduce_to_bags(chunk: pa.RecordBatch) -> Columns:
         sentences = _Sentences(chunk["text"].to_pylist())
         sentence, feature = sentences.occurrences(features)
@@ -224,15 +265,49 @@ def _collect_bags(examples: DataFrame, features: SortedHashes) -> _Bags:
             "features": as_lists(np.diff(np.searchsorted(sentence, borders)), feature),
         }
 
-    hashed = examples.withColumn("text_hash", F.xxhash64("text"))
-    bags = map_texts(hashed, reduce_to_bags, _BAGS).toArrow().sort_by("text_hash")
+    return map_texts(examples.withColumn("text_hash", F.xxhash64("text")), reduce_to_bags, _BAGS)
+
+
+def _unpack_bags(bags: pa.Table) -> _Bags:
     marked, widths = from_lists(bags["widths"])
     plain = bags["sentences"].to_numpy() - marked
     toxic, log_lengths = bags["toxic"].to_numpy(), bags["log_length"].to_numpy()
     return _Bags(toxic, log_lengths, plain, owners(marked), owners(widths), from_lists(bags["features"])[1])
 
 
-def _fit(bags: _Bags, penalties: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
+def _gradient(bags: _Bags, weights: np.ndarray, intercepts: np.ndarray) -> np.ndarray:
+    """The gradient of the labels' negative log-likelihood: by the weights, and then by the intercepts."""
+    document, count = bags.document_of_sentence, len(bags.toxic)
+    bias, length_weight, leak = intercepts
+    plain = bias + length_weight * bags.log_lengths
+    log_odds = plain[document] + np.bincount(bags.sentence_of_occurrence, weights[bags.feature_of_occurrence])
+    hazard = np.bincount(document, _softplus(log_odds), count) + bags.plain_sentences * _softplus(plain)
+    hazard += _softplus(leak)
+
+    by_hazard = np.where(bags.toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
+    by_log_odds = by_hazard[document] * _sigmoid(log_odds)
+    by_weight = np.bincount(bags.feature_of_occurrence, by_log_odds[bags.sentence_of_occurrence], len(weights))
+    by_plain = np.bincount(document, by_log_odds, count) + by_hazard * bags.plain_sentences * _sigmoid(plain)
+    return np.append(by_weight, [by_plain.sum(), by_plain @ bags.log_lengths, by_hazard.sum() * _sigmoid(leak)])
+
+
+def _summed_gradient(bags: DataFrame, max_occurrences: int, weights: np.ndarray, intercepts: np.ndarray) -> np.ndarray:
+    """The gradient over all bags, from tasks that each unpack about ``max_occurrences`` at a time."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        total = np.zeros(len(weights) + len(intercepts))
+        for batch in batches:
+            for rows in slices_within(pc.list_value_length(batch["features"]).to_numpy(), max_occurrences):
+                total += _gradient(_unpack_bags(pa.table(batch[rows])), weights, intercepts)
+        yield {"gradient": as_lists(np.array([len(total)]), total)}
+
+    parts = map_batches(bags, add_up, "gradient array<double>").toArrow()["gradient"]
+    return from_lists(parts)[1].reshape(len(parts), -1).sum(axis=0)
+
+
+def _fit(
+    gradient: Callable[[np.ndarray, np.ndarray], np.ndarray], penalties: np.ndarray, steps: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Maximise the likelihood of the document labels; return the weights, and bias, length weight and leak.
 
     Weights stay at or above zero, as no word excuses another.
@@ -240,20 +315,8 @@ def _fit(bags: _Bags, penalties: np.ndarray, steps: int) -> tuple[np.ndarray, np
     prior = np.array([-9.0, 0.0, -4.0])
     weights, intercepts = np.zeros(len(penalties)), prior.copy()
     optimizer = Adam([weights, intercepts])
-    document, count = bags.document_of_sentence, len(bags.toxic)
     for step in range(steps):
-        bias, length_weight, leak = intercepts
-        plain = bias + length_weight * bags.log_lengths
-        log_odds = plain[document] + np.bincount(bags.sentence_of_occurrence, weights[bags.feature_of_occurrence])
-        hazard = np.bincount(document, _softplus(log_odds), count) + bags.plain_sentences * _softplus(plain)
-        hazard += _softplus(leak)
-
-        by_hazard = np.where(bags.toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
-        by_log_odds = by_hazard[document] * _sigmoid(log_odds)
-        by_weight = np.bincount(bags.feature_of_occurrence, by_log_odds[bags.sentence_of_occurrence], len(weights))
-        by_plain = np.bincount(document, by_log_odds, count) + by_hazard * bags.plain_sentences * _sigmoid(plain)
-        by_intercept = np.array([by_plain.sum(), by_plain @ bags.log_lengths, by_hazard.sum() * _sigmoid(leak)])
-
+        by_weight, by_intercept = np.split(gradient(weights, intercepts), [len(weights)])
         # Near zero a weight hardly changes any score, so the full penalty would keep all of them there.
         shrinkage = penalties * weights * min(1, 4 * step / steps) ** 3
         optimizer.step([by_weight + shrinkage, by_intercept + intercepts - prior], rate=0.3 * (1 - step / steps))

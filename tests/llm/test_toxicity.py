@@ -5,7 +5,8 @@ import zlib
 import pytest
 
 from factorloom.llm import queries
-from factorloom.llm.toxicity import ToxicitySettings, score_toxicity, train_toxicity
+from factorloom.llm.toxicity import ToxicitySettings, _select_features, score_toxicity, train_toxicity
+from factorloom.llm.words import Words, alphanumeric_alphabet
 from tests.llm.builders import documents, table_rows, words
 
 LABELS = "doc_id long, toxic int"
@@ -75,6 +76,31 @@ def test_a_bounded_sample_gives_the_same_model_whatever_the_layout(corpus):
     assert len(first.weights) and first.weights.tolist() == second.weights.tolist()
 
 
+def test_more_occurrences_than_one_process_may_hold_give_the_same_model(corpus):
+    whole = train_toxicity(*corpus, ToxicitySettings(steps=12))
+    spread = train_toxicity(*corpus, ToxicitySettings(steps=12, max_occurrences=150))
+    assert len(whole.weights) and spread.features.hashes.tolist() == whole.features.hashes.tolist()
+    assert spread.weights == pytest.approx(whole.weights)
+    for intercept in ("bias", "length_weight", "leak"):
+        assert getattr(spread, intercept) == pytest.approx(getattr(whole, intercept))
+
+
+def test_long_clean_documents_do_not_turn_common_words_into_evidence(spark):
+    rng = random.Random(4)
+    rows = [(document(rng, n % 5 == 0)[0].replace(".", " the."), n % 5 == 0) for n in range(500)]
+    rows += [(" the. ".join(sentence(rng) for _ in range(4000)), False) for _ in range(3)]
+    features = _select_features(spark.createDataFrame(rows, "text string, toxic boolean"), ToxicitySettings())[0]
+    known = [*INSULTS, "the", *VOCABULARY]
+    assert [known[place] for place in features.find(Words(known, alphanumeric_alphabet()).hashes())[0]] == INSULTS
+
+
+def test_votes_that_a_document_casts_together_are_not_independent_evidence(spark):
+    # 60 of 100 toxic and 40 of 100 clean documents use one common word, and the others another.
+    marks = [("the" if n < (60 if toxic else 40) else "der", toxic) for toxic in (True, False) for n in range(100)]
+    examples = spark.createDataFrame([(f"{word} " * 64, toxic) for word, toxic in marks], "text string, toxic boolean")
+    assert not len(_select_features(examples, ToxicitySettings())[0])
+
+
 def test_the_query_finds_held_out_toxic_documents(spark, data_dir):
     labels = dict(table_rows(data_dir, "labels", "doc_id", "toxic"))
     rows = queries.toxicity_scores(spark, data_dir).collect()
