@@ -15,7 +15,7 @@ from factorloom.functions.scalars import double
 from factorloom.models.ensemble import fit_ensemble
 from factorloom.models.settings import DEFAULT_SETTINGS, ModelSettings
 from factorloom.models.splits import split_at
-from factorloom.models.trees import boosted, fit_trees, forest, with_tree_scores, with_vectors
+from factorloom.models.trees import boosted, fit_trees, forest, with_tree_scores
 from factorloom.operators.grouping import aggregate
 from factorloom.operators.lookups import local_frame
 from factorloom.operators.signals import PREDICTION
@@ -108,7 +108,7 @@ def boosting_early_stopping(
         return local_frame(features.sparkSession, [], schema)
 
     model = fit_trees(training, training_rows, {"score": boosted(settings)}, settings)["score"]
-    fitted, held_out = (model.evaluateEachIteration(with_vectors(rows), "squared") for rows in (training, holdout))
+    fitted, held_out = (model.errors_by_tree(rows) for rows in (training, holdout))
     followed = list(errors_until_stop(held_out, patience))
     best = followed.index(min(followed))
     curve = [

@@ -12,11 +12,12 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """Rows read from files, rows written to shuffles, and the most shuffled rows that any one task got."""
+    """Rows read from files, rows written to shuffles, and the most shuffled rows and stored bytes of any one task."""
 
     scanned: int = 0
     shuffled: int = 0
     largest_task: int = 0
+    largest_read_bytes: int = 0
 
 
 @contextmanager
@@ -37,3 +38,4 @@ def metered(spark: SparkSession) -> Iterator[Work]:
                 work.scanned += metrics.get().inputMetrics().recordsRead()
                 work.shuffled += metrics.get().shuffleWriteMetrics().recordsWritten()
                 work.largest_task = max(work.largest_task, metrics.get().shuffleReadMetrics().recordsRead())
+                work.largest_read_bytes = max(work.largest_read_bytes, metrics.get().inputMetrics().bytesRead())
