@@ -41,15 +41,19 @@ def tree_depth_search(
     if not row_count or holdout.isEmpty():
         return local_frame(features.sparkSession, [], schema)
 
-    estimators = {
-        **{f"boosted_{depth}": boosted(replace(settings, boosted_depth=depth)) for depth in boosted_depths},
-        **{f"forest_{depth}": forest(replace(settings, forest_depth=depth)) for depth in forest_depths},
-    }
-    scored = with_tree_scores(holdout, fit_trees(training, row_count, estimators, settings))
+    estimators = {f"boosted_{depth}": boosted(replace(settings, boosted_depth=depth)) for depth in boosted_depths}
+    if forest_depths:
+        estimators["forest"] = forest(replace(settings, forest_depth=max(forest_depths)))
+    models = fit_trees(training, row_count, estimators, settings)
+    # A shallower forest is the top of the deepest one, so one fit gives them all.
+    deepest = models.pop("forest", None)
+    for depth in forest_depths:
+        models[f"forest_{depth}"] = deepest.cut_to(depth).setPredictionCol(f"forest_{depth}")
+    scored = with_tree_scores(holdout, models)
     errors = scored.selectExpr(
         "count(*) AS holdout_rows",
         f"{_mean_squared_error(double(training_mean))} AS baseline",
-        *(f"{_mean_squared_error(name)} AS {name}" for name in estimators),
+        *(f"{_mean_squared_error(name)} AS {name}" for name in models),
     ).first()
     report = []
     for model, depths in (("forest", forest_depths), ("boosted", boosted_depths)):

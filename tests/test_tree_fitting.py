@@ -1,13 +1,16 @@
 """Trees grown from compact blocks are those that MLlib grows from the same rows and seed."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
-from factorloom.models import trees
+from factorloom.models import holdout, trees
+from factorloom.models.bagging import Forest
 from factorloom.models.settings import ModelSettings
 from factorloom.schemas import FEATURES, KEY, LABEL
 from factorloom.session import cached
-from tests.builders import feature_frame, random_features
+from tests.builders import feature_frame, month, random_features
 from tests.metering import metered
 
 SETTINGS = ModelSettings(forest_trees=5, boosted_trees=6, boosted_depth=3)
@@ -39,3 +42,13 @@ def test_a_forest_reads_about_a_byte_per_row_and_tree(spark):
 @pytest.mark.parametrize("row_count", [1, 700_000, 4_000_000, 7_000_000, 42_000_000, 10**10])
 def test_the_rows_of_a_training_task_are_bounded(row_count):
     assert row_count / trees._partition_count(row_count) <= 500_000
+
+
+def test_the_depth_search_fits_one_forest_and_reports_the_errors_of_separate_ones(spark, monkeypatch):
+    features, fit, fitted = feature_frame(spark, random_features(tickers=100)), Forest._fit, []
+    monkeypatch.setattr(Forest, "_fit", lambda self, rows: fitted.append(self.settings) or fit(self, rows))
+    together = holdout.tree_depth_search(features, month(5), SETTINGS, (2, 4), ()).collect()
+    assert fitted == [replace(SETTINGS, forest_depth=4)]
+    [alone] = holdout.tree_depth_search(features, month(5), SETTINGS, (2,), ()).collect()
+    assert together[0].holdout_mse == pytest.approx(alone.holdout_mse, rel=1e-12)
+    assert together[1].holdout_mse != pytest.approx(alone.holdout_mse)
