@@ -69,7 +69,8 @@ def refresh_signals(
                 delivery = newer_than(batch.where(f"run_date = {day(run_date)}"), mark)
                 raw.append(final_in_delivery(delivery), f"{_DELIVERY_LABEL}{run_date}")
             if version_label(raw) not in features.labels():
-                features.replace(engineer_features(raw.read()), version_label(raw))
+                # The next delivery replaces these files, so fewer of them aren't worth a shuffle of all features.
+                features.replace(engineer_features(raw.read()), version_label(raw), gather_dates=False)
             if _is_after(features.latest_date(), signals.latest_date()):
                 credited = day(_last_appended(raw) or run_date)
                 save_signals(ridge_signals(features.read()).selectExpr("*", f"{credited} AS run_date"), signals)

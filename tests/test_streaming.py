@@ -225,6 +225,19 @@ def test_each_delivery_publishes_the_signals_of_the_history_as_it_then_was(spark
     assert_rows(features.read(), brute_force.features(history))
 
 
+def test_a_refresh_shuffles_the_history_but_not_its_features(spark, new_table, quarantine, monkeypatch):
+    raw, features = new_table("raw", schemas.RAW), new_table("features", schemas.FEATURE_TABLE)
+    history = random_history(tickers=100, months=30, flawed=False)
+    raw.append(raw_frame(spark, history))
+    batch = delivery_frame(spark, [record(0, month(31, 3), month(30), "LATE")])
+    monkeypatch.setattr("factorloom.streaming.deliveries.consume", lambda spark, inbox, schema, handle: handle(batch))
+    with metered(spark) as work:
+        refresh_signals(Inbox("", ""), raw, features, new_table("signals", schemas.SIGNALS_BY_RUN), quarantine)
+    expected = brute_force.features(history)
+    assert_rows(features.read(), expected)
+    assert work.shuffled < len(history) + len(expected)
+
+
 def test_with_an_interval_a_stream_keeps_running_and_takes_files_of_any_age(spark, tmp_path, new_table, quarantine):
     raw, landing = new_table("raw", schemas.RAW_BY_RECORD), tmp_path / "inbox"
     landing.mkdir()
