@@ -2,11 +2,13 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from factorloom.models import holdout, trees
-from factorloom.models.bagging import Forest
+from factorloom.models.bagging import Forest, _bootstrap
+from factorloom.models.histograms import Tree
 from factorloom.models.settings import ModelSettings
 from factorloom.schemas import FEATURES, KEY, LABEL
 from factorloom.session import cached
@@ -39,6 +41,24 @@ def test_a_forest_reads_about_a_byte_per_row_and_tree(spark):
     assert 100 * 4800 < work.largest_read_bytes < 200 * 4800
 
 
+def test_the_bootstrap_takes_one_record_per_row_however_many_trees_there_are(spark):
+    assert _bootstrap(spark.range(0, 500, 1, 3), tree_count=100, seed=123).count() == 500
+
+
+def test_counting_at_most_half_of_the_rows_gives_the_histogram_of_all():
+    random = np.random.default_rng(0)
+    bins, everyone = random.integers(0, 32, (len(FEATURES), 40_000), np.uint8), np.ones(40_000, bool)
+    targets = bins[:4].sum(axis=0) + random.normal(size=40_000)
+    tree = Tree()
+    above = tree.histogram(bins, 32, targets, None)
+    for _ in range(4):
+        tree = tree.deepened(above, leaf_rows=20)
+        rows = tree.rows_to_count(bins, everyone)
+        above = tree.completed(tree.histogram(bins[:, rows], 32, targets[rows], None) + tree.inherited(above))
+        assert len(rows) <= 20_000
+        np.testing.assert_allclose(above, tree.histogram(bins, 32, targets, None), rtol=1e-10)
+
+
 @pytest.mark.parametrize("row_count", [1, 700_000, 4_000_000, 7_000_000, 42_000_000, 10**10])
 def test_the_rows_of_a_training_task_are_bounded(row_count):
     assert row_count / trees._partition_count(row_count) <= 500_000
