@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
-from factorloom.models import holdout, trees
+from factorloom.models import boosting, holdout, trees
 from factorloom.models.bagging import Forest, _bootstrap
-from factorloom.models.histograms import Tree
+from factorloom.models.histograms import Tree, add_steps
 from factorloom.models.settings import ModelSettings
 from factorloom.schemas import FEATURES, KEY, LABEL
 from factorloom.session import cached
 from tests.builders import feature_frame, month, random_features
+from tests.conftest import configured
 from tests.metering import metered
 
 SETTINGS = ModelSettings(forest_trees=5, boosted_trees=6, boosted_depth=3)
@@ -59,6 +60,67 @@ def test_counting_at_most_half_of_the_rows_gives_the_histogram_of_all():
         np.testing.assert_allclose(above, tree.histogram(bins, 32, targets, None), rtol=1e-10)
 
 
+def _random_rows(spark, row_count, partitions):
+    features = (f"rand({1000 * number}) AS {name}" for number, name in enumerate(FEATURES, 1))
+    label = f"{FEATURES[0]} * {FEATURES[3]} - {FEATURES[6]} + randn(0) AS {LABEL}"
+    return spark.range(0, row_count, 1, partitions).selectExpr(*features).selectExpr("*", label)
+
+
+def test_models_grown_from_several_large_blocks_equal_those_of_mllib(spark):
+    alike = {"labelCol": LABEL, "predictionCol": "expected", "seed": 123}
+    forest = RandomForestRegressor(numTrees=2, maxDepth=7, minInstancesPerNode=20, featureSubsetStrategy="all", **alike)
+    boosted = GBTRegressor(maxIter=10, maxDepth=2, stepSize=0.025, subsamplingRate=0.6, **alike)
+    settings = ModelSettings(forest_trees=2, boosted_trees=10)
+    with cached(_random_rows(spark, 140_000, 1)) as rows:
+        vectors = trees.with_vectors(rows)
+        for own, theirs in ((trees.forest(settings), forest), (trees.boosted(settings), boosted)):
+            both = theirs.fit(vectors).transform(own.fit(vectors).transform(vectors))
+            assert both.selectExpr("max(abs(prediction - expected))").first()[0] < 1e-12
+
+
+def test_a_boosting_pass_is_one_wave_of_tasks_and_gives_the_same_trees_as_many(spark, monkeypatch):
+    cores, grow, tasks = spark.sparkContext.defaultParallelism, boosting._grow, []
+    monkeypatch.setattr(boosting, "_grow", lambda *given: tasks.append(given[0].getNumPartitions()) or grow(*given))
+    booster, rows = trees.boosted(ModelSettings(boosted_trees=3)), _random_rows(spark, 6_000, 3 * cores)
+    gathered = booster.fit(rows)
+    assert tasks == [cores] * 3
+    monkeypatch.setattr(boosting, "_PARTITIONS_PER_TASK", 1)
+    for tree, expected in zip(gathered.trees, booster.fit(rows).trees, strict=True):
+        assert (tree.splits, tree.steps.tolist()) == (expected.splits, expected.steps.tolist())
+    assert tasks[3:] == [3 * cores] * 3
+
+
+def test_the_form_of_arrow_batches_does_not_change_the_scores(spark):
+    rows, settings = _random_rows(spark, 500, 2), ModelSettings(forest_trees=2, forest_depth=2, boosted_trees=2)
+    arrow = {"spark.sql.execution.arrow.maxRecordsPerBatch": 7, "spark.sql.execution.arrow.useLargeVarTypes": True}
+    for estimator in (trees.forest(settings), trees.boosted(settings)):
+        expected = estimator.fit(rows).transform(rows).toPandas().prediction
+        with configured(spark, arrow):
+            np.testing.assert_allclose(estimator.fit(rows).transform(rows).toPandas().prediction, expected, atol=1e-12)
+
+
+def test_many_rows_are_counted_for_two_features_at_once(monkeypatch):
+    random, bincount, passes = np.random.default_rng(1), np.bincount, []
+    bins, targets = random.integers(0, 32, (len(FEATURES), 40_000), np.uint8), random.random(40_000)
+    expected = [[[bincount(column, targets**power) for column in bins]] for power in range(3)]
+    monkeypatch.setattr(np, "bincount", lambda *given: passes.append(given) or bincount(*given))
+    np.testing.assert_allclose(Tree().histogram(bins, 32, targets, None), expected, rtol=1e-12)
+    assert len(passes) == 12
+
+
+@pytest.mark.parametrize("width", [2, 16, 256, 300])
+def test_rows_reach_their_leaves_in_a_tree_of_many(width):
+    random, tree = np.random.default_rng(2), Tree()
+    bins, targets = random.integers(0, width, (len(FEATURES), 5_003), np.min_scalar_type(width)), random.random(5_003)
+    for _ in range(10):
+        tree = tree.deepened(tree.histogram(bins, width, targets + bins.sum(axis=0), None), leaf_rows=1)
+    nodes = np.zeros(len(targets), int)
+    for number, (node, feature, cut) in enumerate(tree.splits):
+        nodes = np.where(nodes == node, 2 * number + 1 + (bins[feature] > cut), nodes)
+    assert add_steps(0.0, [tree], bins).tolist() == tree.steps[nodes].tolist()
+    assert np.bincount(nodes)[nodes].tolist() == tree.totals[nodes, 0].tolist()
+
+
 @pytest.mark.parametrize("row_count", [1, 700_000, 4_000_000, 7_000_000, 42_000_000, 10**10])
 def test_the_rows_of_a_training_task_are_bounded(row_count):
     assert row_count / trees._partition_count(row_count) <= 500_000
