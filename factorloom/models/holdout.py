@@ -73,7 +73,8 @@ def feature_importance(
     if ensemble is None:
         return local_frame(features.sparkSession, [], "blanked_feature STRING, ridge_mse DOUBLE, ensemble_mse DOUBLE")
     choices = ", ".join(f"'{name}'" for name in ("none", *FEATURES))
-    variants = holdout.selectExpr("*", f"explode(array({choices})) AS blanked_feature").selectExpr(
+    # Rows that already lie by key aren't shuffled again for scoring, so their variants never are.
+    variants = holdout.repartition(*KEY).selectExpr("*", f"explode(array({choices})) AS blanked_feature").selectExpr(
         *KEY, "blanked_feature", LABEL, *(f"IF(blanked_feature = '{name}', 0D, {name}) AS {name}" for name in FEATURES)
     )
     return aggregate(

@@ -17,6 +17,7 @@ from factorloom.sources.feeds import read_feed
 from tests import brute_force
 from tests.builders import FEW_TREES, NAN, feature_frame, month, random_features
 from tests.compare import assert_rows, rows_of
+from tests.metering import metered
 
 # Few trees with large steps: enough to find the strong signal of ``random_features``.
 QUICK = ModelSettings(forest_trees=10, boosted_trees=12, learning_rate=0.4)
@@ -107,6 +108,13 @@ def test_blanking_a_feature_costs_only_if_it_carries_signal(spark):
     assert len(report) == 8 and report.ridge_mse["mom_12m_z"] == pytest.approx(expected)
 
 
+def test_held_out_rows_are_shuffled_once_and_not_once_per_blanked_feature(spark):
+    report = holdout.feature_importance(feature_frame(spark, CLEAR_SIGNAL), month(5), FEW_TREES)
+    with metered(spark) as work:
+        assert len(report.collect()) == 8
+    assert 400 <= work.shuffled <= 400 + 8 * 8
+
+
 def test_early_stopping_reports_the_error_of_a_model_cut_to_the_chosen_size(spark):
     features = feature_frame(spark, random_features(tickers=30))
     overfitting = ModelSettings(boosted_trees=14, boosted_depth=1, learning_rate=1.0)
