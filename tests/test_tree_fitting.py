@@ -1,12 +1,13 @@
 """Trees grown from compact blocks are those that MLlib grows from the same rows and seed."""
 
+import time
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
-from factorloom.models import boosting, holdout, trees
+from factorloom.models import bagging, boosting, histograms, holdout, trees
 from factorloom.models.bagging import Forest, _bootstrap
 from factorloom.models.histograms import Tree, add_steps
 from factorloom.models.settings import ModelSettings
@@ -108,6 +109,69 @@ def test_many_rows_are_counted_for_two_features_at_once(monkeypatch):
     assert len(passes) == 12
 
 
+def test_counts_and_sums_without_squares_take_four_passes(monkeypatch):
+    random, cell_sums, passes = np.random.default_rng(3), histograms._cell_sums, []
+    bins, targets = random.integers(0, 32, (len(FEATURES), 40_000), np.uint8), random.random(40_000)
+    counts = random.integers(1, 5, 40_000).astype(float)
+    expected = Tree().histogram(bins, 32, targets, counts)[:2]
+    monkeypatch.setattr(histograms, "_cell_sums", lambda *given: passes.append(given) or cell_sums(*given))
+    np.testing.assert_allclose(Tree().histogram(bins, 32, targets, counts, squares=False), expected, rtol=1e-12)
+    assert len(passes) == 4
+
+
+def test_equal_targets_are_not_split_without_squares():
+    bins, tree = np.random.default_rng(4).integers(0, 32, (len(FEATURES), 200_000), np.uint8), Tree()
+    for _ in range(2):
+        histogram = tree.histogram(bins, 32, np.where(bins[2] > 9, 0.1, -7.3), None, squares=False)
+        tree = tree.deepened(histogram, leaf_rows=1)
+    assert tree.splits == [(0, 2, 9)]
+
+
+@pytest.mark.parametrize("width", [1, 2, 6, 7, 33, 40])
+def test_sums_by_pairs_of_features_give_two_levels_whichever_feature_is_split(width):
+    random = np.random.default_rng(5)
+    bins = random.integers(0, width, (len(FEATURES), 3_000), np.uint8)
+    for column in bins:
+        targets, tree = column + random.random(3_000), Tree()
+        pairs = histograms.pair_sums(zip(np.split(bins, [0, 900], axis=1), np.split(targets, [0, 900])), width)
+        for _ in range(2):
+            counted = tree.histogram(bins, width, targets, None)
+            np.testing.assert_allclose(tree.histogram_from_pairs(pairs), counted[:2], rtol=1e-12)
+            tree = tree.deepened(counted, leaf_rows=1)
+
+
+def test_a_worker_converts_all_its_batches_before_it_passes_any_on(spark):
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
+        parts = histograms.per_batch(spark.range(0, 12, 1, 1), lambda batch: (time.time(), bytes(4_000_000)))
+        converted, received = zip(*parts.map(lambda part: (part[0], time.time())).collect())
+    assert len(converted) == 12 and max(converted) <= min(received)
+
+
+def test_many_rows_are_read_once_for_each_boosted_tree(spark):
+    def blocks_read(tree_count):
+        with metered(spark) as work:
+            model = trees.boosted(ModelSettings(boosted_trees=tree_count)).fit(rows)
+        assert [tree.depth for tree in model.trees] == [2] * tree_count
+        return work.scanned
+
+    with cached(_random_rows(spark, 120_000, 3)) as rows:
+        rows.count()
+        assert blocks_read(6) - blocks_read(1) == 5 * 3
+
+
+def test_many_rows_give_the_trees_that_counting_every_level_with_squares_gives(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_FAN_IN", 3)
+    with cached(_random_rows(spark, 120_000, 8)) as rows:
+        for module, estimator in ((bagging, trees.forest(SETTINGS)), (boosting, trees.boosted(SETTINGS))):
+            model = estimator.fit(rows)
+            monkeypatch.setattr(module, "MANY_ROWS", 120_001)
+            for tree, expected in zip(model.trees, estimator.fit(rows).trees, strict=True):
+                assert (tree.totals.shape[1], expected.totals.shape[1]) == (2, 3)
+                assert tree.splits == expected.splits
+                np.testing.assert_allclose(tree.steps, expected.steps, rtol=0, atol=1e-12)
+                np.testing.assert_allclose(tree.gains, expected.gains, rtol=1e-8)
+
+
 @pytest.mark.parametrize("width", [2, 16, 256, 300])
 def test_rows_reach_their_leaves_in_a_tree_of_many(width):
     random, tree = np.random.default_rng(2), Tree()
